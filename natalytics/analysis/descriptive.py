@@ -39,7 +39,8 @@ def baseline_characteristics(study: Study) -> DataFrame:
         .select(outcome_group().alias("outcome_group"), *(value.cast("double").alias(name) for name, value in characteristics.items()))
         .unpivot("outcome_group", list(characteristics), "characteristic", "value")
     )
-    return describe_exactly(values, ["outcome_group", "characteristic"], "value", _QUARTILES)
+    described = describe_exactly(values, ["outcome_group", "characteristic"], "value", _QUARTILES)
+    return described.drop("min_value", "max_value")
 
 
 @job

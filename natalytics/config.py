@@ -29,6 +29,12 @@ class StudyPeriod:
         if self.start >= self.end:
             raise ValueError(f"the study period must start before it ends: {self.start} to {self.end}")
 
+    @classmethod
+    def parse(cls, text: str) -> StudyPeriod:
+        """The period written as ``2023-07-06/2024-02-01``."""
+        start, end = text.split("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
 
 def _table(entries: Mapping[str, Any]) -> Any:
     return field(default_factory=lambda: dict(entries))
@@ -144,7 +150,7 @@ class Question:
     of ``answers``), or ``grade`` (the answer's place in ``answers``, counted from 1).
     """
 
-    item: str
+    item: str = ""
     reading: str = "text"
     answers: Codes = ()
 
@@ -290,18 +296,24 @@ class Site:
     @classmethod
     def from_json(cls, text: str) -> Site:
         """The defaults, changed where the JSON document says, e.g. ``{"chart": {"pulse": "88"}}``."""
-        return _overridden(cls(), json.loads(text))
+        return _overridden(cls(), json.loads(text), "site")
 
 
-def _overridden(default: Any, override: Any) -> Any:
-    if is_dataclass(default):
-        unknown = override.keys() - {setting.name for setting in fields(default)}
-        if unknown:
-            raise ValueError(f"{type(default).__name__} has no setting {', '.join(sorted(unknown))}")
-        changed = {name: _overridden(getattr(default, name), value) for name, value in override.items()}
-        return replace(default, **changed)
+def _overridden(default: Any, override: Any, place: str) -> Any:
+    is_nested = is_dataclass(default) or isinstance(default, Mapping)
+    expected = dict if is_nested else {tuple: list, float: int | float}.get(type(default), type(default))
+    if not isinstance(override, expected):
+        raise ValueError(f"{place} takes a value like {default!r}, not {override!r}")
+    if not is_nested:
+        return tuple(override) if isinstance(override, list) else override
     if isinstance(default, Mapping):
-        return {**default, **{name: _overridden(default.get(name), value) for name, value in override.items()}}
-    if isinstance(override, Mapping):
-        raise ValueError(f"there is no setting that {override} could change")
-    return tuple(override) if isinstance(override, list) else override
+        # A new entry must look like the table's other entries, but inherits nothing from them.
+        sample = next(iter(default.values()))
+        blank = type(sample)() if is_dataclass(sample) else sample
+        changed = {key: _overridden(default.get(key, blank), value, f"{place}.{key}") for key, value in override.items()}
+        return {**default, **changed}
+    unknown = override.keys() - {setting.name for setting in fields(default)}
+    if unknown:
+        raise ValueError(f"{place} has no setting {', '.join(sorted(unknown))}")
+    changed = {key: _overridden(getattr(default, key), value, f"{place}.{key}") for key, value in override.items()}
+    return replace(default, **changed)

@@ -38,3 +38,12 @@ def sums_by_code(code: ColumnOrName, value: ColumnOrName, codes: Mapping[str, st
     """One named total per code, to which rows of other codes contribute 0."""
     code, value = as_column(code), as_column(value)
     return [F.sum(F.when(code == own, value).otherwise(0)).alias(name) for name, own in codes.items()]
+
+
+def count_lines_once(line: str) -> tuple[Column, Column]:
+    """A grouping column and an aggregate that together count distinct line numbers, 64 to a group.
+
+    Each line sets a bit, so repeated rows count once although only one row per block is shuffled.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(line).bitwiseAND(63))
+    return F.shiftright(line, 6), F.bit_count(F.bit_or(bit))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from natalytics.functions.columns import ColumnOrName, as_column, flag
 
-Unit = Literal["month", "day", "hour", "minute"]
+Unit = Literal["month", "day", "hour", "minute", "microsecond"]
 Counting = Literal["boundary", "elapsed"]
 
 _SECONDS = {"day": 86_400, "hour": 3_600, "minute": 60}
@@ -42,22 +42,10 @@ def month_label(time: ColumnOrName) -> Column:
 
 
 def ordinal(time: ColumnOrName, unit: Unit) -> Column:
-    """The serial number of the month, day, hour or minute that holds ``time``."""
+    """The serial number of the month, day, hour, minute or microsecond that holds ``time``."""
     if unit == "month":
         return (F.year(time) * 12 + F.month(time)).cast("long")
-    if unit == "day":
-        return F.unix_date(day_of(time)).cast("long")
-    if unit == "hour":
-        return ordinal(time, "day") * 24 + F.hour(time)
-    if unit == "minute":
-        return ordinal(time, "hour") * 60 + F.minute(time)
-    raise ValueError(f"unknown unit of time: {unit!r}")
-
-
-def microseconds(time: ColumnOrName) -> Column:
-    """The serial number of the microsecond."""
-    within_minute = (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
-    return ordinal(time, "minute") * 60_000_000 + within_minute
+    return F.call_function("div", as_column(time) - moment(date.min), span(1, unit))
 
 
 def steps(start: ColumnOrName, end: ColumnOrName, unit: Unit) -> Column:
@@ -75,7 +63,7 @@ def start_of(time: ColumnOrName, unit: Unit) -> Column:
     """The first instant of the month, day, hour or minute that holds ``time``."""
     if unit == "month":
         return F.trunc(day_of(time), "month").cast("timestamp_ntz")
-    return moment(date(1970, 1, 1)) + span(1, unit) * ordinal(time, unit)
+    return moment(date.min) + span(1, unit) * ordinal(time, unit)
 
 
 def expiry(time: ColumnOrName, limit: int, unit: Unit, counting: Counting = "boundary") -> Column:

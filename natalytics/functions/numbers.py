@@ -23,7 +23,7 @@ def number(text: ColumnOrName) -> Column:
 
 def whole_number(text: ColumnOrName) -> Column:
     """The integer nearest to the text's number, halves away from zero."""
-    return F.round(number(text)).cast("int")
+    return F.when(is_number(text), as_column(text).try_cast("decimal(10,0)")).cast("int")
 
 
 def split_pair(text: ColumnOrName, separator: str = "/") -> tuple[Column, Column]:

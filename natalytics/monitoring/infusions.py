@@ -10,6 +10,7 @@ from natalytics.features.medications import LABOR_INFUSIONS, infusion_intervals
 from natalytics.functions.columns import flag, named, ratio
 from natalytics.functions.numbers import number
 from natalytics.operators.intervals import number_overlaps, summarize_within
+from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
@@ -34,10 +35,9 @@ def vitals_during_infusion(study: Study) -> DataFrame:
     items = study.site.chart
     identity = ["order_med_id", "line_no", "csn", "start_time", "end_time"]
     intervals = stage(infusion_intervals(study, LABOR_INFUSIONS).select(*identity), "infusions")
+    rows = chart_rows(study["flowsheet_meas"], [*items.heart_rates, items.respirations, items.oxygen])
     readings = (
-        chart_rows(study["flowsheet_meas"], [*items.heart_rates, items.respirations, items.oxygen])
-        .where(is_placed())
-        .join(intervals.select("csn").distinct(), "csn", "left_semi")
+        keep_matching(rows.where(is_placed()), intervals.select("csn"))
         .select("csn", *CHART_ORDER, "flo_meas_id", number("meas_value").alias("reading"))
         .distinct()
     )

@@ -24,7 +24,8 @@ def assemble(spine: DataFrame, key: str, blocks: Sequence[DataFrame], zero_fill:
     clashes = sorted(name for name, uses in names.items() if uses > 1)
     if clashes:
         raise ValueError(f"these columns come from more than one block: {', '.join(clashes)}")
-    for block in blocks:
+    # Each join copies the row built so far, so the wide blocks come last.
+    for block in sorted(blocks, key=lambda block: len(block.columns)):
         spine = spine.join(block, key, "left")
     return spine.fillna(0, subset=list(zero_fill)) if zero_fill else spine
 

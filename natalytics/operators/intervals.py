@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.functions.clock import microseconds
+from natalytics.functions.clock import ordinal
 from natalytics.functions.columns import flag, named
 from natalytics.operators.ordered import preceding, running_max, running_sum, scan
 
@@ -85,15 +85,14 @@ def summarize_within(
     place = [key, "_width", "_block_width", "_block"]
     own_cells = [F.struct(*block("_at", *level), floor_to("_at", level[0]).alias("_cell")) for level in levels]
     cells = (
-        points.withColumn("_at", microseconds(time))
+        points.withColumn("_at", ordinal(time, "microsecond"))
         .select(key, *figures, F.inline(F.array(*own_cells)))
         .groupBy(*place, "_cell")
         .agg(*merged)
     )
     edge_blocks = [F.struct(*block(edge, *level)) for level in levels for edge in ("_from", "_to")]
-    edges = intervals.withColumns({"_from": microseconds("start_time"), "_to": microseconds("end_time")}).select(
-        "*", F.inline(F.array_distinct(F.array(*edge_blocks)))
-    )
+    bounds = {"_from": ordinal("start_time", "microsecond"), "_to": ordinal("end_time", "microsecond")}
+    edges = intervals.withColumns(bounds).select("*", F.inline(F.array_distinct(F.array(*edge_blocks))))
 
     def covered(start: str, width: str) -> Column:
         return (F.col(start) >= F.col("_from")) & (F.col(start) + F.col(width) <= F.col("_to"))

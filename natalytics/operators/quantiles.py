@@ -14,8 +14,9 @@ from natalytics.operators.staging import stage
 
 
 def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per group of non-null ``keys``: ``present``, ``missing``, ``mean_value``, ``sd_value`` and quantiles.
+    """Per group of non-null ``keys``: the counts ``present`` and ``missing``, and statistics of ``value``.
 
+    These are ``mean_value``, ``sd_value``, ``min_value``, ``max_value`` and the named ``quantiles``.
     Quantiles are interpolated linearly. Spark's own exact percentile holds all of a group's values in
     one task; here each distinct value learns its ranks from a distributed running count.
     """
@@ -27,8 +28,8 @@ def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str, quantiles
         "missing": F.sum("_rows") - F.sum(weight),
         "mean_value": ratio(F.sum(number * weight), F.sum(weight)),
     }
-    totals = histogram.groupBy(*keys).agg(*named(moments))
-    ranked = scan(attach_summary(histogram, totals, list(keys)), keys, [value], {"_upto": running_sum(weight)}, census=histogram)
+    with_moments = attach_summary(histogram, histogram.groupBy(*keys).agg(*named(moments)), list(keys))
+    ranked = scan(with_moments, keys, [value], {"_upto": running_sum(weight)}, census=histogram)
 
     def at_rank(rank: Column) -> Column:
         return F.min(F.when(F.col("_upto") > rank, number))
@@ -39,5 +40,6 @@ def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str, quantiles
         return below + (above - below) * (place - F.floor(place))
 
     variance = ratio(F.sum(weight * (number - F.col("mean_value")) ** 2), F.col("present") - 1)
-    figures = {"sd_value": F.sqrt(variance)} | {name: quantile(share) for name, share in quantiles.items()}
+    figures = {"sd_value": F.sqrt(variance), "min_value": F.min(number), "max_value": F.max(number)}
+    figures |= {name: quantile(share) for name, share in quantiles.items()}
     return ranked.groupBy(*keys, *moments).agg(*named(figures))

@@ -63,3 +63,8 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how
     An aggregate is already partitioned by its key and would skip that shuffle, so it is spread first.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. A key may be hot on both sides."""
+    return attach_summary(rows, keys.distinct(), keys.columns, "left_semi")

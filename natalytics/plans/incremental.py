@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.cohort import find_deliveries
-from natalytics.config import StudyPeriod
+from natalytics.config import ChartItems, StudyPeriod
 from natalytics.features.flowsheet import chart_rows, is_item
+from natalytics.functions.aggregates import count_lines_once
 from natalytics.functions.clock import moment
 from natalytics.functions.columns import named
 from natalytics.functions.labels import classify
 from natalytics.functions.numbers import whole_number
+from natalytics.operators.assembly import assemble
 from natalytics.operators.staging import stage
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
@@ -24,6 +26,7 @@ _TWO_PERIODS = (StudyPeriod(date(2023, 7, 6), date(2023, 11, 1)), StudyPeriod(da
 
 # How the features of two sets of flowsheet rows combine into those of their union.
 _FEATURE_MERGES = {
+    "delivery_time": F.max,
     "measurements": F.sum,
     "charted_loss": F.sum,
     "max_pulse": F.max,
@@ -55,22 +58,26 @@ def study_period_upsert(
     return cohort.read()
 
 
-def _chart_features(study: Study, flowsheet: DataFrame) -> DataFrame:
-    items = study.site.chart
+def _chart_features(deliveries: DataFrame, flowsheet: DataFrame, items: ChartItems) -> DataFrame:
+    """The features of those ``deliveries`` that have rows in ``flowsheet``."""
+    block, lines = count_lines_once("line_no")
+    # Losses and pulses stay rows of their own. All others are merely counted, a block of lines at a time.
+    detail = F.struct("line_no", "flo_meas_id", "entry_time", whole_number("meas_value").alias("reading"))
+    condensed = (
+        chart_rows(flowsheet)
+        .groupBy("csn", "fsd_id", block, F.when(is_item(items.pulse, *items.losses), detail).alias("detail"))
+        .agg(lines.alias("lines"), F.min("load_time").alias("first_load"), F.max("load_time").alias("last_load"))
+        .select("csn", "lines", "first_load", "last_load", "detail.*")
+    )
     is_pulse = is_item(items.pulse) & (F.col("entry_time") <= F.col("delivery_time"))
-    readings = {
-        "loss": F.when(is_item(*items.losses), whole_number("meas_value")),
-        "pulse": F.when(is_pulse, whole_number("meas_value")),
-    }
-    rows = study.during_stay(chart_rows(flowsheet)).select("csn", "fsd_id", "line_no", "load_time", *named(readings))
     features = {
-        "measurements": F.count("*"),
-        "charted_loss": F.zeroifnull(F.sum("loss")),
-        "max_pulse": F.max("pulse"),
-        "first_load_time": F.min("load_time"),
-        "last_load_time": F.max("load_time"),
+        "measurements": F.sum("lines"),
+        "charted_loss": F.zeroifnull(F.sum(F.when(is_item(*items.losses), F.col("reading")))),
+        "max_pulse": F.max(F.when(is_pulse, F.col("reading"))),
+        "first_load_time": F.min("first_load"),
+        "last_load_time": F.max("last_load"),
     }
-    return rows.distinct().groupBy("csn").agg(*named(features))
+    return condensed.join(deliveries, "csn").groupBy("csn", "delivery_time").agg(*named(features))
 
 
 def refresh_features(study: Study, features: StoredTable, loaded_before: date | None = None) -> None:
@@ -78,20 +85,26 @@ def refresh_features(study: Study, features: StoredTable, loaded_before: date |
 
     The table's own greatest ``last_load_time`` says how far it reaches, so progress and features are
     always stored together and nothing counts twice. Copies of a row share its load time and so arrive
-    in the same refresh. Only the new rows are read, and only the deliveries they touch are written.
-    Pass ``loaded_before`` to keep out a load that is still being written.
+    in the same refresh. Earlier loads are read only for deliveries that are new or whose time was
+    corrected. Pass ``loaded_before`` to keep out a load that is still being written.
     """
-    flowsheet = study["flowsheet_meas"]
-    if loaded_before is not None:
-        flowsheet = flowsheet.where(F.col("load_time") < moment(loaded_before))
+    deliveries = study.deliveries.select("csn", "delivery_time")
+    flowsheet, load_time = study["flowsheet_meas"], F.col("load_time")
+    is_due = F.lit(True) if loaded_before is None else load_time < moment(loaded_before)
+
+    def from_scratch(wanted: DataFrame, loads: Column) -> DataFrame:
+        found = _chart_features(wanted, flowsheet.where(loads), study.site.chart).drop("delivery_time")
+        return assemble(wanted, "csn", [found], zero_fill=["measurements", "charted_loss"])
+
     reached = features.read().agg(F.max("last_load_time")).first()[0] if features.exists else None
     if reached is None:
-        features.replace(_chart_features(study, flowsheet))
+        features.replace(from_scratch(deliveries, is_due))
         return
-    additions = stage(_chart_features(study, flowsheet.where(F.col("load_time") > moment(reached))), "new-features")
-    touched = features.read().join(additions, "csn", "left_semi")
-    merged = (merge(name).alias(name) for name, merge in _FEATURE_MERGES.items())
-    features.add(touched.unionByName(additions).groupBy("csn").agg(*merged))
+    unseen = deliveries.subtract(features.read().select(*deliveries.columns))
+    if not unseen.isEmpty():
+        features.add(from_scratch(stage(unseen, "new-deliveries"), load_time <= moment(reached)))
+    additions = _chart_features(deliveries, flowsheet.where(is_due & (load_time > moment(reached))), study.site.chart)
+    features.merge(additions, {name: merge(name) for name, merge in _FEATURE_MERGES.items()})
 
 
 @job
@@ -103,5 +116,7 @@ def late_row_feature_refresh(study: Study, *, since: date = date(2023, 11, 1), o
     features = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'refresh')}/features", key=["csn"])
     refresh_features(study, features, loaded_before=since)
     refresh_features(study, features)
-    states = {"inserted": F.col("first_load_time") >= moment(since), "unchanged": F.col("last_load_time") < moment(since)}
-    return features.read().withColumn("refresh_state", classify(states, "updated")).drop("first_load_time")
+    start = moment(since)
+    states = {"inserted": F.col("first_load_time") >= start, "unchanged": F.col("last_load_time") < start}
+    charted = features.read().where(F.col("measurements") > 0)
+    return charted.withColumn("refresh_state", classify(states, "updated")).drop("delivery_time", "first_load_time")

@@ -38,8 +38,13 @@ SELECT DISTINCT
     first_sbp, max_sbp, min_sbp, first_dbp, max_dbp, min_dbp, first_pulse, max_pulse, min_pulse, first_hr, max_hr,
     min_hr, first_rr, max_rr, min_rr, first_o2sat, max_o2sat, min_o2sat, first_temp, max_temp, min_temp,
     ob_del_blood_loss, iu_tamponade_output, satellite_tbl, bc_tbl, ebl, volume_removed, tbl, pp_hemoglobin,
-    pp_hematocrit, methergine_total_postpartum, hemabate_total_postpartum, cytotec_total_postpartum,
-    oxytocin_total_postpartum, txa_postpartum, rbc, ffp, cryo, platelets
+    pp_hematocrit,
+    ifnull(methergine_total_postpartum, 0) AS methergine_total_postpartum,
+    ifnull(hemabate_total_postpartum, 0) AS hemabate_total_postpartum,
+    ifnull(cytotec_total_postpartum, 0) AS cytotec_total_postpartum,
+    ifnull(oxytocin_total_postpartum, 0) AS oxytocin_total_postpartum,
+    ifnull(txa_postpartum, 0) AS txa_postpartum,
+    rbc, ffp, cryo, platelets
 FROM delivery_cohort c
 LEFT JOIN race_ethnicity USING (pat_id)
 LEFT JOIN delivery_details b USING (csn)

@@ -33,8 +33,10 @@ def run_study(study: Study, output: str) -> dict[str, DataFrame]:
     tables = {name: StoredTable(study.spark, f"{output}/{name}") for name in STAGES}
     unfinished = [name for name, table in tables.items() if table.tag != tag]
     if unfinished:
-        study.prepare()
-        concurrently(study.spark, lambda name: tables[name].replace(STAGES[name].on(study), tag), unfinished)
+        # The tag describes the files as they are now, which a study opened earlier may not have seen.
+        current = Study.open(study.spark, study.warehouse.folder, study.period, study.site)
+        current.prepare()
+        concurrently(study.spark, lambda name: tables[name].replace(STAGES[name].on(current), tag), unfinished)
     return dict(zip(tables, concurrently(study.spark, StoredTable.read, tables.values()), strict=True))
 
 

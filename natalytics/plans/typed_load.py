@@ -11,6 +11,7 @@ from natalytics.functions.columns import any_of
 from natalytics.functions.labels import classify
 from natalytics.functions.numbers import number, split_pair
 from natalytics.operators.rows import count_copies, repeat_rows, union_all
+from natalytics.operators.staging import stage
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
@@ -20,38 +21,45 @@ _TYPED = ("number", "systolic", "diastolic")
 
 
 def check_rows(study: Study) -> DataFrame:
-    """The distinct flowsheet rows with their ``copies``, their numbers and the ``outcome`` of checking them."""
+    """The flowsheet with the numbers of each row and the ``outcome`` of checking it, repeats aside."""
     items = study.site.chart
+    flowsheet = study["flowsheet_meas"]
+    # Unknown encounters are usually few enough to broadcast, which the known ones are not.
+    encounters = flowsheet.select("pat_enc_csn_id").distinct()
+    unknown = stage(encounters.join(study["pat_enc"], "pat_enc_csn_id", "left_anti"), "unknown-encounters")
+
     is_pressure = is_item(items.pressure)
+    is_numeric = is_item(*items.vitals, items.weight, *items.volumes.values()) & ~is_pressure
     systolic, diastolic = (F.when(is_pressure, number(half)) for half in split_pair("meas_value"))
     faults = {
         "missing_field": any_of(F.col(name).isNull() for name in _REQUIRED),
-        "unknown_encounter": F.col("known").isNull(),
+        "unknown_encounter": F.col("unknown"),
         "bad_pressure": is_pressure & (F.col("systolic").isNull() | F.col("diastolic").isNull()),
-        "bad_number": ~is_pressure & is_item(*items.vitals, items.weight, *items.volumes.values()) & F.col("number").isNull(),
+        "bad_number": is_numeric & F.col("number").isNull(),
     }
     return (
-        count_copies(study["flowsheet_meas"])
-        .join(study["pat_enc"].select("pat_enc_csn_id", F.lit(True).alias("known")), "pat_enc_csn_id", "left")
+        flowsheet.join(unknown.withColumn("unknown", F.lit(True)), "pat_enc_csn_id", "left")
         .withColumns({"number": number("meas_value"), "systolic": systolic, "diastolic": diastolic})
-        .withColumn("outcome", classify(faults, "loaded"))
-        .drop("known")
+        .select(*flowsheet.columns, *_TYPED, classify(faults, "loaded").alias("outcome"))
     )
 
 
 def load_flowsheet(study: Study, loaded: StoredTable, quarantine: StoredTable) -> None:
-    """Replace both tables, so that together they hold every raw row exactly as often as the source does."""
+    """Replace both tables, so that together they hold every raw row exactly as often as the source does.
+
+    A loaded row notes how many ``copies`` of it the source had. The quarantine takes its repeats from
+    there, so the flowsheet is shuffled only once.
+    """
     raw = study["flowsheet_meas"].columns
-    checked = check_rows(study).persist()
+    checked = check_rows(study)
     passed = F.col("outcome") == "loaded"
-    good = checked.where(passed).select(*raw, *_TYPED, F.year("entry_time").alias("entry_year"))
-    surplus = checked.select(*raw, F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("times"))
-    bad = checked.where(~passed).select(*raw, "outcome").unionByName(repeat_rows(surplus, "times"))
-    try:
-        loaded.replace(good, partition_by=["entry_year"])
-        quarantine.replace(bad)
-    finally:
-        checked.unpersist()
+    sound = count_copies(checked.where(passed).drop("outcome"))
+    loaded.replace(sound.withColumn("entry_year", F.year("entry_time")), partition_by=["entry_year"])
+
+    faulty = count_copies(checked.where(~passed).drop(*_TYPED))
+    repeated = union_all(loaded.read(), faulty).where(F.col("copies") > 1)
+    surplus = repeated.select(*raw, F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("times"))
+    quarantine.replace(faulty.drop("copies").unionByName(repeat_rows(surplus, "times")))
 
 
 @job

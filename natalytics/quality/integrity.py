@@ -11,6 +11,7 @@ from natalytics.features.flowsheet import is_item
 from natalytics.functions.columns import named, ratio
 from natalytics.functions.numbers import is_number, number, split_pair
 from natalytics.operators.codes import match_rules
+from natalytics.operators.quantiles import describe_exactly
 from natalytics.operators.rows import label_grid, union_all
 from natalytics.operators.skew import attach_summary
 from natalytics.operators.staging import stage
@@ -46,8 +47,6 @@ _LINKS = {
 }
 
 _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-# The rank of an estimate is off by at most the inverse of this, as a share of the values.
-_QUANTILE_ACCURACY = 2_000
 
 
 def _link_values(study: Study, target: _Target, links: tuple[str, ...]) -> DataFrame:
@@ -115,16 +114,16 @@ def unreadable_value_report(study: Study) -> DataFrame:
 
 @job
 def approx_measure_quantiles(study: Study) -> DataFrame:
-    """Estimate the quantiles of every numeric item and lab test, to set limits and spot mixed-up units.
+    """Describe the distribution of every numeric item and lab test, to set limits and spot mixed-up units.
 
-    Counts and extremes are exact. Quantiles come from mergeable sketches, so no code is ever sorted.
+    Estimates would do for that. But charted values repeat so much that counting each distinct one is
+    several times cheaper than feeding every row to a sketch, so the quantiles come out exact.
     """
-    numbers = (
-        _measured_texts(study["flowsheet_meas"], study["order_results"])
-        .withColumn("number", number("raw_value").cast("double"))
-        .groupBy("source_table", "code")
+    texts = _measured_texts(study["flowsheet_meas"], study["order_results"])
+    numbers = texts.withColumn("number", number("raw_value").cast("double"))
+    figures = {"value_count": "present", "min_number": "min_value", "max_number": "max_value"}
+    return (
+        describe_exactly(numbers, ["source_table", "code"], "number", _QUANTILES)
+        .where(F.col("present") > 0)
+        .select("source_table", "code", *named(figures), *_QUANTILES)
     )
-    estimates = F.percentile_approx("number", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    figures = {"value_count": F.count("number"), "min_number": F.min("number"), "max_number": F.max("number")}
-    figures |= {name: estimates[place] for place, name in enumerate(_QUANTILES)}
-    return numbers.agg(*named(figures)).where(F.col("value_count") > 0)

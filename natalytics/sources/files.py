@@ -33,10 +33,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder below ``parent`` that disappears when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder below ``parent`` that lasts no longer than the application.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/natalytics-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from natalytics.sources.files import make_temporary_folder
+from natalytics.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -27,10 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return make_temporary_folder(spark, parent, "natalytics")
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, kept until the application or the current `scratch_scope` ends."""
+    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread stages inside the block when the block ends. No frame of it may be used later."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()

@@ -3,36 +3,53 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from natalytics.functions.columns import named
+from natalytics.operators.rows import pick_one
+from natalytics.operators.skew import keep_matching
+from natalytics.operators.staging import stage
 from natalytics.sources import files
 
 _VERSION = "_version"
+_MARKERS = "_committed"
+
+# The least and greatest value, among some rows, of a number of the writer's choice.
+Extent = tuple[int, int]
 
 
 class _Part(NamedTuple):
+    """One write. Its fields, joined by dots, name both its folder and its marker."""
+
     version: str
     kind: str
     tag: str
+    extent: str
     attempt: str
 
     @property
     def name(self) -> str:
         return ".".join(self)
 
+    def may_overlap(self, extent: Extent | None) -> bool:
+        if extent is None or not self.extent:
+            return True
+        low, high = map(int, self.extent.split("_"))
+        return low <= extent[1] and extent[0] <= high
+
 
 class StoredTable:
     """A table that one writer at a time replaces, appends to or upserts into.
 
     Each write goes to a new subfolder and counts only once an empty marker of the same name is in
     ``_committed``, so a job that stops midway leaves the earlier table readable. Nothing is ever
-    overwritten or deleted. A write carries a *tag*, such as a batch number; repeating the latest
+    overwritten or deleted. A write may carry a *tag*, such as a batch number; repeating the latest
     write under the same tag does nothing, which makes restarts safe.
 
     With a ``key``, `add` is an upsert that writes only the changed rows, and `read` takes each key's
@@ -58,9 +75,13 @@ class StoredTable:
         parts = self._live_parts()
         return parts[-1].tag if parts else None
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the returned frame."""
-        parts = self._live_parts()
+    def read(self, *, matching: DataFrame | None = None, extent: Extent | None = None) -> DataFrame:
+        """The table as of now; later writes do not change the returned frame.
+
+        ``matching``, a frame of key columns, keeps only the rows with those keys. ``extent`` skips the
+        appends whose own extent lies outside it, without even listing their files.
+        """
+        parts = [part for part in self._live_parts() if part.may_overlap(extent)]
         if not parts and self.schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         reader = self.spark.read
@@ -68,20 +89,29 @@ class StoredTable:
             reader = reader.schema(StructType(list(self.schema)).add(_VERSION, "long"))
         rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
         columns = [name for name in rows.columns if name != _VERSION]
+        if matching is not None:
+            rows = keep_matching(rows, matching)
         if self.key and len(parts) > 1:
-            newest = F.max_by(F.struct(*columns), _VERSION)
-            rows = rows.groupBy(*self.key).agg(newest.alias("_row")).select("_row.*")
+            rows = pick_one(rows, self.key, [_VERSION], "last")
         return rows.select(*columns)
 
-    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None, *, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. Only tables that are always replaced may be partitioned."""
-        if tag is None or tag != self.tag:
-            self._write(rows, "whole", tag, partition_by)
+        if not self._is_repeat(tag):
+            self._write(rows, "whole", tag, partition_by=partition_by)
 
-    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+    def add(self, rows: DataFrame, tag: str | None = None, *, extent: Extent | None = None) -> None:
         """Append ``rows``. On a keyed table they must hold each key once, and supersede its stored row."""
-        if tag is None or tag != self.tag:
-            self._write(rows, "added", tag)
+        if not self._is_repeat(tag):
+            self._write(rows, "added", tag, extent=extent)
+
+    def merge(self, rows: DataFrame, aggregates: Mapping[str, Column], tag: str | None = None) -> None:
+        """Upsert ``rows``, each combined with its key's stored row by the ``aggregates`` of the other columns."""
+        if self.exists and not self._is_repeat(tag):
+            rows = stage(rows, "changes")
+            touched = self.read(matching=rows.select(*self.key))
+            rows = touched.unionByName(rows).groupBy(*self.key).agg(*named(aggregates))
+        self.add(rows, tag)
 
     def compact(self, beyond_parts: int = 1) -> None:
         """Rewrite the table in one piece if it has more than ``beyond_parts``, to keep reading it cheap."""
@@ -89,23 +119,32 @@ class StoredTable:
             self._write(self.read(), "whole", self.tag)
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and unfinished subfolders, which may be archived or deleted while nothing runs."""
-        in_use = {"_committed", *(part.name for part in self._live_parts())}
+        """Superseded and unfinished subfolders, which their owner may remove while nothing runs."""
+        in_use = {_MARKERS, *(part.name for part in self._live_parts())}
         return [f"{self.path}/{name}" for name in files.child_names(self.spark, self.path) if name not in in_use]
 
+    def _is_repeat(self, tag: str | None) -> bool:
+        return tag is not None and tag == self.tag
+
     def _live_parts(self) -> list[_Part]:
-        parts = [_Part(*name.split(".")) for name in files.child_names(self.spark, f"{self.path}/_committed")]
+        parts = [_Part(*name.split(".")) for name in files.child_names(self.spark, f"{self.path}/{_MARKERS}")]
         start = max((place for place, part in enumerate(parts) if part.kind == "whole"), default=0)
         return parts[start:]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str | None,
+        extent: Extent | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         if tag and not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag consists of letters, digits, '_' and '-', unlike {tag!r}")
         parts = self._live_parts()
         version = int(parts[-1].version) + 1 if parts else 1
-        part = _Part(f"{version:010d}", kind, tag or "", uuid4().hex[:12])
-        self.schema = self.schema or rows.schema
-        if self.key:
-            rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        rows.write.parquet(f"{self.path}/{part.name}", partitionBy=list(partition_by) or None)
-        files.touch(self.spark, f"{self.path}/_committed/{part.name}")
+        part = _Part(f"{version:010d}", kind, tag or "", "_".join(map(str, extent or ())), uuid4().hex[:12])
+        versioned = rows.withColumn(_VERSION, F.lit(version).cast("long")) if self.key else rows
+        versioned.write.parquet(f"{self.path}/{part.name}", partitionBy=list(partition_by) or None)
+        files.touch(self.spark, f"{self.path}/{_MARKERS}/{part.name}")
+        self.schema = rows.schema

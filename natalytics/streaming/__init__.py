@@ -3,4 +3,5 @@
 Charting is corrected weeks after the fact, so no job sets a watermark: a row counts fully however late
 it comes, and results depend neither on the order of arrival nor on batch sizes or restarts. Each call
 takes in what has arrived since the last call with the same ``output`` folder, and returns the table.
+Given ``every``, such as '1 minute', it keeps running instead.
 """

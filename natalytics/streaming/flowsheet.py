@@ -22,88 +22,83 @@ from natalytics.functions.labels import classify, recode
 from natalytics.functions.numbers import number, whole_number
 from natalytics.operators.ordered import position, running_sum, scan
 from natalytics.operators.staging import stage
-from natalytics.streaming.sinks import StreamFolder, add_batch
+from natalytics.streaming.sinks import StreamRun, drop_copies
 from natalytics.study import Study, job
 
 _LATE_HOURS = 48
 _ALERT_LEVELS_ML = [500, 1000, 1500]
 _ALERT_SCHEMA = "csn bigint, level_ml int, alert_time timestamp_ntz, loss_at_alert bigint, entries bigint"
+_VITALS_SCHEMA = """
+    csn bigint, measure string, first struct<entry_time: timestamp_ntz, fsd_id: bigint, line_no: int, reading: int>,
+    min_reading int, max_reading int"""
 
 # Vital signs are abnormal beyond these limits, and this many abnormal ones in an hour give a warning.
 _HIGHEST_HEART_RATE, _LOWEST_SYSTOLIC, _LOWEST_OXYGEN = 120, 90, 95
 _ABNORMAL_FOR_WARNING = 2
 
 
-def ingest_flowsheet(feed: DataFrame, output: str | None = None) -> DataFrame:
-    """Append each measurement of the feed once to the stored table ``measurements``, and return that.
+@job
+def stream_flowsheet_ingest(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
+    """Ingest the flowsheet feed into a table that holds each measurement once, and report daily arrivals.
 
     Remembering every key ever seen would make the stream's state as large as the table. Copies share
     their load time, so a batch is checked against the stored rows of its own load times instead.
     """
-    folder = StreamFolder(feed.sparkSession, output)
-    table = folder.table("measurements", feed.schema)
+    run = StreamRun(study.spark, output, every)
+    feed = study.warehouse.feed("flowsheet_meas")
+    table = run.table("measurements", feed.schema)
 
     def take_batch(batch: DataFrame, tag: str) -> None:
         first, last = batch.agg(F.min("load_time"), F.max("load_time")).first()
         if first is not None:
-            stored = table.read().where(F.col("load_time").between(moment(first), moment(last)))
-            table.add(batch.distinct().join(stored, ["fsd_id", "line_no"], "left_anti"), tag)
-
-    folder.drain(feed, take_batch)
-    return table.read()
-
+            days = (first.toordinal(), last.toordinal())
+            stored = table.read(extent=days).where(F.col("load_time").between(moment(first), moment(last)))
+            table.add(batch.distinct().join(stored, ["fsd_id", "line_no"], "left_anti"), tag, extent=days)
 
-def daily_arrivals(measurements: DataFrame) -> DataFrame:
-    """Per load day: the measurements, their encounters, and how many came late or without a time."""
+    run.consume(feed, take_batch)
     figures = {
         "measurements": F.count("*"),
         "encounters": F.count_distinct("pat_enc_csn_id"),
         "late_rows": F.count_if(F.col("load_time") > F.col("entry_time") + span(_LATE_HOURS, "hour")),
         "untimed_rows": F.count_if(F.col("entry_time").isNull()),
     }
-    return measurements.groupBy(day_of("load_time").alias("load_date")).agg(*named(figures))
-
-
-@job
-def stream_flowsheet_ingest(study: Study, *, output: str | None = None) -> DataFrame:
-    """Ingest the flowsheet feed into a table that holds each measurement once, and report daily arrivals."""
-    return daily_arrivals(ingest_flowsheet(study.warehouse.feed("flowsheet_meas"), output))
+    return table.read().groupBy(day_of("load_time").alias("load_date")).agg(*named(figures))
 
 
 @job
-def stream_blood_loss_alerts(study: Study, *, output: str | None = None) -> DataFrame:
+def stream_blood_loss_alerts(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep a running blood loss per encounter, with an alert where it reaches 500, 1000 and 1500 mL.
 
     A late entry can only bring alerts forward. Entries after the last level are therefore of no further
     use, and each batch recomputes the encounters it touches from the few entries before that.
     """
-    folder = StreamFolder(study.spark, output)
+    run = StreamRun(study.spark, output, every)
     feed = (
         chart_rows(study.warehouse.feed("flowsheet_meas"), study.site.chart.losses)
         .select("csn", *CHART_ORDER, whole_number("meas_value").alias("loss"))
         .where(is_placed() & (F.col("loss") > 0))
     )
-    entries = folder.table("entries", feed.schema, key=["csn", "fsd_id", "line_no"])
-    alerts = folder.table("alerts", _ALERT_SCHEMA, key=["csn", "level_ml"])
+    entries = run.table("entries", feed.schema, key=["csn", "fsd_id", "line_no"])
+    alerts = run.table("alerts", _ALERT_SCHEMA, key=["csn", "level_ml"])
 
     def take_batch(batch: DataFrame, tag: str) -> None:
         batch = stage(batch.distinct(), "losses")
-        known = entries.read().join(batch.select("csn").distinct(), "csn", "left_semi").unionByName(batch)
+        known = entries.read(matching=batch.select("csn")).unionByName(batch)
         running = {"loss_at_alert": running_sum("loss"), "entries": position()}
         total, before = F.col("loss_at_alert"), F.col("loss_at_alert") - F.col("loss")
         totals = scan(known.distinct(), ["csn"], CHART_ORDER, running, census=known)
         decisive = stage(totals.where(before < max(_ALERT_LEVELS_ML)), "running-losses")
         crossed = F.filter(F.lit(_ALERT_LEVELS_ML), lambda level: (before < level) & (level <= total))
         raised = named({"level_ml": F.explode(crossed), "alert_time": "entry_time"})
-        add_batch(entries, decisive.select(*feed.columns), tag)
-        add_batch(alerts, decisive.select("csn", *raised, *running), tag)
+        entries.add(decisive.select(*feed.columns), tag)
+        alerts.add(decisive.select("csn", *raised, *running), tag)
 
-    folder.drain(feed, take_batch)
+    run.consume(feed, take_batch)
     return alerts.read()
 
 
 @job
-def stream_latest_vitals(study: Study, *, output: str | None = None) -> DataFrame:
+def stream_latest_vitals(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep each patient's last vital signs and body measures at hand, for lookup at admission."""
     key = ["pat_id", "flo_meas_id"]
     newest = (
@@ -113,29 +108,41 @@ def stream_latest_vitals(study: Study, *, output: str | None = None) -> DataFram
         .agg(last_row(CHART_ORDER, "meas_value", "csn").alias("last"))
         .select(*key, *(f"last.{name}" for name in ("meas_value", "entry_time", "csn", "fsd_id", "line_no")))
     )
-    return StreamFolder(study.spark, output).keep_current("latest_vitals", newest, key)
+    return StreamRun(study.spark, output, every).keep_current("latest_vitals", newest, key)
 
 
 @job
-def stream_delivery_vitals(study: Study, *, output: str | None = None) -> DataFrame:
-    """Keep the first, lowest and highest readable value of each vital sign before a delivery current."""
+def stream_delivery_vitals(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
+    """Keep the first, lowest and highest readable value of each vital sign before a delivery current.
+
+    The deliveries are those known when the call starts. Each batch is joined to them as an ordinary
+    query, because Spark splits hot join keys there but not inside a stateful stream.
+    """
+    study.prepare()
     items = study.site.chart
-    key = ["csn", "measure"]
-    rows = split_pressures(charted_before_birth(study, study.warehouse.feed("flowsheet_meas"), items.vitals), items)
+    run = StreamRun(study.spark, output, every)
+    table = run.table("delivery_vitals", _VITALS_SCHEMA, key=["csn", "measure"])
     measure = recode("flo_meas_id", {sign: [code] for sign, code in vital_signs(items).items()})
-    readings = rows.withColumns({"measure": measure, "reading": whole_number("meas_value")}).dropna(subset="reading")
-    first = first_row(CHART_ORDER, "reading")
     figures = {
-        "first_reading": first["reading"],
-        "first_time": first["entry_time"],
+        "first": first_row(CHART_ORDER, "reading"),
         "min_reading": F.min("reading"),
         "max_reading": F.max("reading"),
     }
-    return StreamFolder(study.spark, output).keep_current("delivery_vitals", readings.groupBy(*key).agg(*named(figures)), key)
+    merges = {"first": F.min("first"), "min_reading": F.min("min_reading"), "max_reading": F.max("max_reading")}
+
+    def take_batch(batch: DataFrame, tag: str) -> None:
+        rows = split_pressures(charted_before_birth(study, batch, items.vitals), items)
+        readings = rows.withColumns({"measure": measure, "reading": whole_number("meas_value")})
+        table.merge(readings.dropna(subset="reading").groupBy(*table.key).agg(*named(figures)), merges, tag)
+
+    feed = study.warehouse.feed("flowsheet_meas").where(is_item(*items.vitals))
+    run.consume(feed.drop("pat_id", "load_time"), take_batch)
+    first = named({"first_reading": "first.reading", "first_time": "first.entry_time"})
+    return table.read().select(*table.key, *first, "min_reading", "max_reading")
 
 
 @job
-def stream_early_warning_windows(study: Study, *, output: str | None = None) -> DataFrame:
+def stream_early_warning_windows(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Warn of hours, starting every half hour, in which an encounter has repeated abnormal vital signs.
 
     Only abnormal rows enter the stream's state. Hours with a single one are stored too, as a late row
@@ -148,14 +155,13 @@ def stream_early_warning_windows(study: Study, *, output: str | None = None) ->
         "low_pressure": is_item(items.pressure) & (reading < _LOWEST_SYSTOLIC),
         "low_oxygen": is_item(items.oxygen) & (reading < _LOWEST_OXYGEN),
     }
+    rows = chart_rows(study.warehouse.feed("flowsheet_meas"), [*items.heart_rates, items.pressure, items.oxygen])
+    abnormal = rows.select("csn", *CHART_ORDER, classify(signs).alias("sign")).dropna()
     windows = (
-        chart_rows(study.warehouse.feed("flowsheet_meas"), [*items.heart_rates, items.pressure, items.oxygen])
-        .select("csn", *CHART_ORDER, classify(signs).alias("sign"))
-        .where(is_placed() & F.col("sign").isNotNull())
-        .dropDuplicates(["fsd_id", "line_no"])
+        drop_copies(abnormal, ["fsd_id", "line_no"])
         .groupBy("csn", F.window("entry_time", "1 hour", "30 minutes"))
         .agg(*(F.count_if(F.col("sign") == sign).alias(sign) for sign in signs))
         .select("csn", F.col("window.start").alias("window_start"), *signs)
     )
-    stored = StreamFolder(study.spark, output).keep_current("windows", windows, key=["csn", "window_start"])
+    stored = StreamRun(study.spark, output, every).keep_current("windows", windows, key=["csn", "window_start"])
     return stored.where(sum(F.col(sign) for sign in signs) >= _ABNORMAL_FOR_WARNING)

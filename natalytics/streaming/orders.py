@@ -13,8 +13,9 @@ from natalytics.functions.clock import steps
 from natalytics.functions.columns import named
 from natalytics.functions.doses import concentration_factor, infused_sixtieths, total_amount
 from natalytics.functions.numbers import number
+from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import stage
-from natalytics.streaming.sinks import StreamFolder, add_batch
+from natalytics.streaming.sinks import StreamRun, drop_copies
 from natalytics.study import Study, job
 
 # Hemoglobin in g/dL is critical from the first value, below which it is an error, to under the second.
@@ -26,7 +27,7 @@ _TOTALS_SCHEMA = """
 
 
 @job
-def stream_low_hemoglobin(study: Study, *, output: str | None = None) -> DataFrame:
+def stream_low_hemoglobin(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Report each critically low hemoglobin once, with its patient and the lab's turnaround time.
 
     A result may arrive before or after its order, so both feeds are joined as streams. Of the results,
@@ -38,16 +39,17 @@ def stream_low_hemoglobin(study: Study, *, output: str | None = None) -> DataFra
         .where(is_component(*study.site.labs.hemoglobin))
         .select("order_proc_id", "line_no", "result_date", number("ord_value").alias("hemoglobin"))
         .where((hemoglobin >= _CRITICAL_FROM) & (hemoglobin < _CRITICAL_BELOW))
-        .dropDuplicates(["order_proc_id", "line_no"])
     )
     orders = study.warehouse.feed("order_proc").select(
         "order_proc_id", "pat_id", F.col("pat_enc_csn_id").alias("csn"), "order_inst"
     )
     turnaround = steps("order_inst", "result_date", "minute").alias("turnaround_minutes")
-    alerts = results.join(orders, "order_proc_id").select(
-        "order_proc_id", "line_no", "pat_id", "csn", "hemoglobin", "order_inst", "result_date", turnaround
+    alerts = (
+        drop_copies(results, ["order_proc_id", "line_no"])
+        .join(orders, "order_proc_id")
+        .select("order_proc_id", "line_no", "pat_id", "csn", "hemoglobin", "order_inst", "result_date", turnaround)
     )
-    return StreamFolder(study.spark, output).keep_current("alerts", alerts)
+    return StreamRun(study.spark, output, every).keep_current("alerts", alerts)
 
 
 def _order_totals(actions: DataFrame, codes: PharmacyCodes) -> DataFrame:
@@ -64,26 +66,25 @@ def _order_totals(actions: DataFrame, codes: PharmacyCodes) -> DataFrame:
 
 
 @job
-def stream_infusion_totals(study: Study, *, output: str | None = None) -> DataFrame:
+def stream_infusion_totals(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the amount delivered under each drug order current, and whether its infusion is still running.
 
     A late action splits the interval it falls into, so the actions are stored as well, and each batch
     recomputes the orders it touches.
     """
-    folder = StreamFolder(study.spark, output)
-    feed = (
-        study.warehouse.feed("mar_admin_info")
-        .where(F.col("taken_time").isNotNull())
-        .drop("dose_unit_c", "load_time")
-    )
+    run = StreamRun(study.spark, output, every)
+    feed = study.warehouse.feed("mar_admin_info").dropna(subset="taken_time").drop("dose_unit_c", "load_time")
     orders = study["order_med"].select("order_med_id", "conc_name_c")
-    actions = folder.table("actions", feed.schema)
-    totals = folder.table("totals", _TOTALS_SCHEMA, key=["order_med_id"])
+    actions = run.table("actions", feed.schema)
+    totals = run.table("totals", _TOTALS_SCHEMA, key=["order_med_id"])
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        add_batch(actions, batch, tag)
-        touched = stage(orders.join(batch.select("order_med_id").distinct(), "order_med_id"), "touched-orders")
-        add_batch(totals, _order_totals(actions.read().join(touched, "order_med_id"), study.site.pharmacy), tag)
+        touched = stage(keep_matching(orders, batch.select("order_med_id")), "touched-orders")
+        ids = tuple(touched.agg(F.min("order_med_id"), F.max("order_med_id")).first())
+        if None not in ids:
+            actions.add(batch.join(touched, "order_med_id", "left_semi"), tag, extent=ids)
+            history = actions.read(extent=ids).join(touched, "order_med_id")
+            totals.add(_order_totals(history, study.site.pharmacy), tag)
 
-    folder.drain(feed, take_batch)
+    run.consume(feed, take_batch)
     return totals.read()

@@ -1,14 +1,15 @@
-"""Driving a stream into a stored table, exactly once."""
+"""Running a stream into stored tables, exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from natalytics.session import set_defaults
-from natalytics.sources.scratch import scratch_path
+from natalytics.sources.scratch import scratch_path, scratch_scope
 from natalytics.sources.stored import StoredTable
 
 # State without a watermark only grows, so it is kept on disk and not in the executors' heaps.
@@ -21,41 +22,66 @@ _STATE_SETTINGS = {
 _MOST_UPSERT_PARTS = 32
 
 
-class StreamFolder:
-    """Where one streaming job keeps its progress and its tables; scratch space if ``path`` is None."""
+class StreamRun:
+    """One streaming job's progress and tables, in the folder ``output`` or else in scratch space.
 
-    def __init__(self, spark: SparkSession, path: str | None) -> None:
+    With ``every``, such as '1 minute', the job looks for new files at that interval until it is stopped.
+    Without, it ends once it has taken in all that is there.
+    """
+
+    def __init__(self, spark: SparkSession, output: str | None, every: str | None = None) -> None:
         self.spark = spark
-        self.path = path or scratch_path(spark, "stream")
+        self.output = output or scratch_path(spark, "stream")
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._upserted: list[StoredTable] = []
 
     def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> StoredTable:
-        """One of the job's tables."""
+        """One of the job's tables. Those with a ``key`` are compacted now and then."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return StoredTable(self.spark, f"{self.path}/{name}", key, schema)
+        table = StoredTable(self.spark, f"{self.output}/{name}", key, schema)
+        if key:
+            self._upserted.append(table)
+        return table
 
-    def drain(self, stream: DataFrame, take_batch: Callable[[DataFrame, str], None], mode: str = "append") -> None:
-        """Pass what is new in the stream to ``take_batch``, batch by batch, and return when none is left.
+    def consume(self, stream: DataFrame, take_batch: Callable[[DataFrame, str], None], mode: str = "append") -> None:
+        """Pass what is new in the stream to ``take_batch``, batch by batch, with a tag.
 
         A batch that was cut short comes again with the same tag. Writing under that tag lets each stored
         table take it once.
         """
+
+        def process(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                take_batch(batch, f"batch-{number}")
+            for table in self._upserted:
+                table.compact(beyond_parts=_MOST_UPSERT_PARTS)
+
         set_defaults(self.spark, _STATE_SETTINGS)
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}/_progress")
-        writer = writer.foreachBatch(lambda batch, number: take_batch(batch, f"batch-{number}"))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output}/_progress")
+        writer.foreachBatch(process).trigger(**self._trigger).start().awaitTermination()
 
     def keep_current(self, name: str, stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Append the stream to a table or, given the ``key`` of an aggregate, upsert its changes."""
+        """Append a stateful stream to a table or, given the ``key`` of an aggregate, upsert its changes."""
         table = self.table(name, stream.schema, key)
-        self.drain(stream, lambda batch, tag: add_batch(table, batch, tag), "update" if key else "append")
+
+        def take_batch(batch: DataFrame, tag: str) -> None:
+            if table.tag == tag:
+                # Spark commits the state behind a batch only if the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
+            table.add(batch, tag)
+
+        self.consume(stream, take_batch, "update" if key else "append")
         return table.read()
 
 
-def add_batch(table: StoredTable, rows: DataFrame, tag: str) -> None:
-    """Add a batch to the table unless it is there already, and now and then fold upserts together."""
-    if table.tag == tag:
-        # Spark commits the state behind a batch only if the batch is read to its end.
-        rows.write.format("noop").mode("append").save()
-    table.add(rows, tag)
-    if table.key:
-        table.compact(beyond_parts=_MOST_UPSERT_PARTS)
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each row through once, across all batches; rows with the same ``key`` must be exact copies.
+
+    A stream shuffles before it drops anything, so copies are first thinned out where they are read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))

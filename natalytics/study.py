@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from natalytics.cohort import find_deliveries
 from natalytics.config import Site, StudyPeriod
 from natalytics.operators.anchored import Anchors
+from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import Staging, stage
 from natalytics.session import enable_skew_handling
 from natalytics.sources.warehouse import Warehouse
@@ -24,7 +25,8 @@ class Study:
     """Source tables by name, a period and a site's codes.
 
     ``tables`` is a `Warehouse` or any mapping of DataFrames with the declared columns. Jobs that run
-    on the same study share its deliveries, which are found once and kept as ``staging`` says.
+    on the same study share its deliveries, which are found once and kept as ``staging`` says. A study is
+    therefore a snapshot: open a new one to see sources that have changed since.
     """
 
     spark: SparkSession
@@ -64,7 +66,7 @@ class Study:
         return Anchors(self.deliveries, key="csn", entity="pat_id")
 
     def prepare(self) -> None:
-        """Compute now what all jobs share, so that jobs started side by side do not each do it."""
+        """Compute now what all jobs share, ahead of running jobs side by side or inside a scratch scope."""
         _ = self.anchors.crowded
 
     def during_stay(self, events: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ class Study:
 
     def of_mothers(self, events: DataFrame) -> DataFrame:
         """The events whose ``pat_id`` has a delivery in the study."""
-        return events.join(self.deliveries.select("pat_id"), "pat_id", "left_semi")
+        return keep_matching(events, self.deliveries.select("pat_id"))
 
     def dictionary(self, category: str) -> DataFrame:
         """One category of ``master_code``."""

@@ -9,6 +9,12 @@ from pathlib import Path
 import pytest
 
 from natalytics import Study, build_session
+from natalytics.operators.anchored import ANCHOR_LIMIT_SETTING
+from natalytics.operators.ordered import GROUP_LIMIT_SETTING
+from tests.hostile import hostile_tables
+from tests.warehouses import write_warehouse
+
+LOW_LIMITS = {GROUP_LIMIT_SETTING: 6, ANCHOR_LIMIT_SETTING: 2}
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +22,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests spend their time planning, where the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/Chicago",
@@ -31,6 +39,24 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def generated(data_dir):
+    """A realistic warehouse of about 650 deliveries."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile(spark, tmp_path_factory):
+    """A small warehouse full of nulls, ties, repeats and hot keys."""
+    return write_warehouse(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=0))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    """A warehouse without a single row."""
+    return write_warehouse(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def study_of(spark):
     """Opens each folder's study once."""
@@ -53,3 +79,16 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def low_limits(settings):
+    """Makes keys with a handful of rows count as hot, so that small inputs take the paths meant for those."""
+    settings(LOW_LIMITS)
+
+
+@pytest.fixture(params=["ordinary keys", "hot keys"])
+def either_path(request):
+    """Runs a test with the default limits and with `low_limits`."""
+    if request.param == "hot keys":
+        request.getfixturevalue("low_limits")
