@@ -36,7 +36,8 @@ def baseline_characteristics(study: Study) -> DataFrame:
     }
     values = (
         with_risk_factors(study, study.deliveries)
-        .select(outcome_group().alias("outcome_group"), *(value.cast("double").alias(name) for name, value in characteristics.items()))
+        .withColumn("outcome_group", outcome_group())
+        .withColumns({name: value.cast("double") for name, value in characteristics.items()})
         .unpivot("outcome_group", list(characteristics), "characteristic", "value")
     )
     described = describe_exactly(values, ["outcome_group", "characteristic"], "value", _QUARTILES)

@@ -31,7 +31,8 @@ def hemorrhage_recurrence(study: Study) -> DataFrame:
         "previous_date": preceding("delivery_date"),
         "earlier_cases": running_sum(flag(is_case()), before=True),
     }
-    histories = scan(deliveries.select("pat_id", "csn", "delivery_date", "recorded_loss"), ["pat_id"], ["delivery_date", "csn"], past)
+    order = ["delivery_date", "csn"]
+    histories = scan(deliveries.select("pat_id", *order, "recorded_loss"), ["pat_id"], order, past)
     groups = {
         "previous_status": F.coalesce("previous_status", F.lit("none")),
         "earlier_cases": F.least(F.zeroifnull("earlier_cases"), F.lit(_MOST_EARLIER_CASES)).cast("int"),
@@ -86,4 +87,5 @@ def readmission_curve(study: Study) -> DataFrame:
         )
     )
     stayed_home = 1 - F.zeroifnull(ratio("readmitted", "at_risk"))
-    return days.withColumn("not_readmitted", F.product(stayed_home).over(Window.partitionBy("outcome_group").orderBy(day)))
+    so_far = Window.partitionBy("outcome_group").orderBy(day)
+    return days.withColumn("not_readmitted", F.product(stayed_home).over(so_far))

@@ -9,7 +9,7 @@ from natalytics.features.blood_bank import transfused_units
 from natalytics.features.diagnoses import encounters_coded, icd_codes
 from natalytics.features.flowsheet import chart_rows
 from natalytics.features.labs import POSTPARTUM_HOURS, lab_results
-from natalytics.features.medications import drug_orders, is_given
+from natalytics.features.medications import doses_given
 from natalytics.functions.aggregates import first_row
 from natalytics.functions.clock import span, start_of, within
 from natalytics.functions.columns import flag, named, ratio
@@ -73,7 +73,7 @@ def hemorrhage_outcomes(study: Study) -> DataFrame:
     losses = on_first_day(study, chart_rows(study["flowsheet_meas"], site.chart.losses), "entry_time")
     losses = losses.select("csn", "fsd_id", "line_no", whole_number("meas_value").alias("loss")).distinct()
     units = on_first_day(study, transfused_units(study, "rbc"), "blood_start_instant")
-    doses = study["mar_admin_info"].where(is_given(site.pharmacy)).join(drug_orders(study, _SECOND_LINE_DRUGS), "order_med_id")
+    doses = doses_given(study, _SECOND_LINE_DRUGS)
     atony = icd_codes(study).where(F.col("icd_code") == site.registry.atony_code)
     evidence = assemble(
         study.deliveries.select("csn", "recorded_loss"),

@@ -34,7 +34,8 @@ def risk_factor_odds_ratios(study: Study) -> DataFrame:
     # Each delivery is also listed under a null feature, whose counts are its stratum's totals.
     features = F.explode(F.array_append("risk_factors", F.lit(None).cast("string")))
     exposures = with_risk_factors(study, with_delivery_mode(study, labels)).withColumn("feature", features)
-    every_stratum = study.rules("diagnosis").select("feature", F.explode(F.lit(list(DELIVERY_MODES))).alias("delivery_mode"))
+    modes = F.explode(F.lit(list(DELIVERY_MODES))).alias("delivery_mode")
+    every_stratum = study.rules("diagnosis").select("feature", modes)
     counts = (
         union_all(exposures, every_stratum)
         .unpivot(["feature", "delivery_mode"], _OUTCOMES, "outcome", "label")
@@ -64,7 +65,8 @@ def risk_count_roc(study: Study) -> DataFrame:
     descending = Window.orderBy(F.desc("score"))
     everyone = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     flagged = {f"flagged_{group}": F.sum(group).over(descending) for group in ("cases", "controls")}
-    cutoffs = scores.withColumns(flagged | {f"all_{group}": F.sum(group).over(everyone) for group in ("cases", "controls")})
+    totals = {f"all_{group}": F.sum(group).over(everyone) for group in ("cases", "controls")}
+    cutoffs = scores.withColumns(flagged | totals)
 
     missed, spared = F.col("all_cases") - F.col("flagged_cases"), F.col("all_controls") - F.col("flagged_controls")
     table = TwoByTwo(F.col("flagged_cases"), F.col("flagged_controls"), missed, spared)

@@ -63,7 +63,8 @@ def chart_review_sample(study: Study, *, per_stratum: int = 25, seed: int = 0) -
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "csn"), "csn")
     drawn = deliveries.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= per_stratum)
     weight = ratio("stratum_size", F.least("stratum_size", F.lit(per_stratum)))
-    return drawn.join(sizes, stratum).select(*stratum, "draw_no", "csn", "pat_id", "stratum_size", weight.alias("weight"))
+    sample = drawn.join(sizes, stratum).withColumn("weight", weight)
+    return sample.select(*stratum, "draw_no", "csn", "pat_id", "stratum_size", "weight")
 
 
 @job

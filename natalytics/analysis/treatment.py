@@ -27,7 +27,8 @@ def oxytocin_dose_response(study: Study) -> DataFrame:
     # Doses are compared at four decimals; shedding floating-point noise first keeps exact halves exact.
     dose = F.round(F.round("oxytocin_total", 11), 4)
     band = classify({band: dose <= limit for band, limit in enumerate(_DOSE_LIMITS)}, len(_DOSE_LIMITS))
-    bands = dosed.groupBy("delivery_mode", band.alias("dose_band")).agg(*case_figures("deliveries", "cases", "rate", "mean_loss"))
+    figures = case_figures("deliveries", "cases", "rate", "mean_loss")
+    bands = dosed.groupBy("delivery_mode", band.alias("dose_band")).agg(*figures)
     undosed_rate = F.max(F.when(F.col("dose_band") == 0, F.col("rate"))).over(Window.partitionBy("delivery_mode"))
     return bands.withColumn("risk_ratio", ratio("rate", undosed_rate))
 

@@ -310,8 +310,10 @@ def _overridden(default: Any, override: Any, place: str) -> Any:
         # A new entry must look like the table's other entries, but inherits nothing from them.
         sample = next(iter(default.values()))
         blank = type(sample)() if is_dataclass(sample) else sample
-        changed = {key: _overridden(default.get(key, blank), value, f"{place}.{key}") for key, value in override.items()}
-        return {**default, **changed}
+        entries = dict(default)
+        for key, value in override.items():
+            entries[key] = _overridden(default.get(key, blank), value, f"{place}.{key}")
+        return entries
     unknown = override.keys() - {setting.name for setting in fields(default)}
     if unknown:
         raise ValueError(f"{place} has no setting {', '.join(sorted(unknown))}")

@@ -37,7 +37,9 @@ def icd_codes(study: Study) -> DataFrame:
 
 def _mentions_by_source(study: Study) -> dict[str, DataFrame]:
     problems = study["problem_list"].select("pat_id", F.col("date_of_entry").alias("event_time"), "dx_id")
-    visits = study["pat_enc"].select("pat_id", F.col("contact_date").alias("event_time"), F.explode("dx_ids").alias("dx_id"))
+    visits = study["pat_enc"].select(
+        "pat_id", F.col("contact_date").alias("event_time"), F.explode("dx_ids").alias("dx_id")
+    )
     placed = F.col("pat_id").isNotNull() & F.col("event_time").isNotNull()
     return {"in_problem_list": problems.where(placed), "in_encounter": visits.where(placed)}
 
@@ -63,9 +65,8 @@ def conditions_before(study: Study, cutoff: str, *, ignore_case: bool = False) -
     matches = match_rules(codes, "icd_code", study.rules("diagnosis"), fold=ignore_case)
     # Every diagnosis also gets a null feature, which stands for having been diagnosed at all.
     meanings = stage(union_all(matches.select("dx_id", "feature"), codes.select("dx_id")).distinct(), "conditions")
-    onsets = (
-        diagnosis_mentions(study).join(meanings, "dx_id").groupBy("pat_id", "feature").agg(F.min("event_time").alias("onset"))
-    )
+    mentions = diagnosis_mentions(study).join(meanings, "dx_id")
+    onsets = mentions.groupBy("pat_id", "feature").agg(F.min("event_time").alias("onset"))
     known = study.deliveries.join(onsets, "pat_id").where(F.col("onset") < F.col(cutoff))
     return known.groupBy("csn").agg(F.sort_array(F.collect_list("feature")).alias("conditions"))
 

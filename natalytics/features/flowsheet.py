@@ -121,7 +121,8 @@ def admission_vitals(study: Study, *, whole: bool = True) -> DataFrame:
 
     rows = charted_before_birth(study, study["flowsheet_meas"], [*items.measurements, *items.observations.values()])
     read = whole_number if whole else number
-    wide = pivot_measures(split_pressures(rows, items), ["csn", "pat_id"], "flo_meas_id", "meas_value", CHART_ORDER, picks, read)
+    rows = split_pressures(rows, items)
+    wide = pivot_measures(rows, ["csn", "pat_id"], "flo_meas_id", "meas_value", CHART_ORDER, picks, read)
     return wide.withColumn("first_weight", _kilograms("first_weight", whole))
 
 
@@ -135,10 +136,13 @@ def preadmission_vitals(study: Study, *, whole: bool = True) -> DataFrame:
     items = study.site.chart
     rows = study["flowsheet_meas"].where(is_item(items.height, items.weight, items.bmi))
     last = {"last": latest(CHART_ORDER, "meas_value")}
-    found = study.anchors.as_of(rows, last, time="entry_time", at="hosp_admsn_time", by=["flo_meas_id"], inclusive=False)
+    found = study.anchors.as_of(
+        rows, last, time="entry_time", at="hosp_admsn_time", by=["flo_meas_id"], inclusive=False
+    )
     usable = is_item(items.height) | within("last.entry_time", "anchor_time", _BODY_MEASURE_MONTHS, "month")
+    wide = gather_by_code(found, ["csn", "pat_id"], "flo_meas_id", F.when(usable, F.col("last.meas_value")), "texts")
     texts = F.col("texts")
-    return gather_by_code(found, ["csn", "pat_id"], "flo_meas_id", F.when(usable, F.col("last.meas_value")), "texts").select(
+    return wide.select(
         "csn",
         "pat_id",
         texts[items.height].alias("first_height"),
@@ -152,7 +156,8 @@ def nursing_checklist(study: Study) -> DataFrame:
     """Turn the risk checklist that nurses fill in before the delivery into 18 flags, grades and texts."""
     questions = study.site.checklist.questions
     answers = charted_before_birth(study, study["flowsheet_meas"], [question.item for question in questions.values()])
-    return answers.groupBy("csn", "pat_id").agg(*named({name: answer_to(question) for name, question in questions.items()}))
+    features = {name: answer_to(question) for name, question in questions.items()}
+    return answers.groupBy("csn", "pat_id").agg(*named(features))
 
 
 @job
@@ -174,4 +179,5 @@ def blood_pressure_readings(study: Study) -> DataFrame:
 def encounter_item_summary(study: Study) -> DataFrame:
     """Reduce the whole flowsheet to counts and first, last and extreme values per encounter and item."""
     rows = chart_rows(study["flowsheet_meas"]).where(is_placed() & F.col("flo_meas_id").isNotNull())
-    return summarize_values(rows.drop("pat_id", "load_time").distinct(), ["csn", "flo_meas_id"], "meas_value", CHART_ORDER)
+    once = rows.drop("pat_id", "load_time").distinct()
+    return summarize_values(once, ["csn", "flo_meas_id"], "meas_value", CHART_ORDER)

@@ -60,8 +60,9 @@ def prior_admissions(study: Study) -> DataFrame:
             F.col("hosp_admsn_time").alias("prior_admsn_time"),
         )
     )
-    linked = study.anchors.earlier_linked(admissions, "pregnancy_episode", time="prior_admsn_time", at="hosp_admsn_time")
-    return linked.select("csn", "prior_csn", "pat_id", "prior_admsn_time")
+    return study.anchors.earlier_linked(
+        admissions, "pregnancy_episode", time="prior_admsn_time", at="hosp_admsn_time"
+    ).select("csn", "prior_csn", "pat_id", "prior_admsn_time")
 
 
 @job
@@ -128,7 +129,8 @@ def prior_cesarean_count(study: Study) -> DataFrame:
     """
     surgeries = {"prior_cd_cpt": distinct_count("log_id")}
     counts = study.anchors.as_of(_cesarean_surgeries(study), surgeries, time="procedure_date", at="delivery_time")
-    return assemble(study.deliveries.select("csn", "pat_id"), "csn", [counts.select("csn", *surgeries)], list(surgeries))
+    deliveries = study.deliveries.select("csn", "pat_id")
+    return assemble(deliveries, "csn", [counts.select("csn", *surgeries)], zero_fill=list(surgeries))
 
 
 @job

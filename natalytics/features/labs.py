@@ -84,10 +84,10 @@ def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFram
     """
     codes = study.site.labs
     screens = {1: codes.strep_positive, 0: codes.strep_negative}
-    measures = {"last": latest(LAB_ORDER, "ord_value")} | {
-        f"screen_{status}": highest(F.when(is_component(codes.strep) & (F.col("ord_value") == text), F.col("order_inst")))
-        for status, text in screens.items()
-    }
+    measures = {"last": latest(LAB_ORDER, "ord_value")}
+    for status, text in screens.items():
+        has_status = is_component(codes.strep) & (F.col("ord_value") == text)
+        measures[f"screen_{status}"] = highest(F.when(has_status, F.col("order_inst")))
     results = lab_results(study, [codes.strep, *codes.glucose_tolerance.values()])
     found = study.anchors.as_of(
         results, measures, time="order_inst", at="delivery_time", by=["component_id"], inclusive=False
@@ -96,9 +96,9 @@ def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFram
     def in_pregnancy(time: str) -> Column:
         return within(time, "anchor_time", *_PREGNANCY, counting)
 
-    columns = {"gbs": F.max(classify({status: in_pregnancy(f"screen_{status}") for status in screens}))} | {
-        name: F.max(F.when(is_component(code), F.col("last.ord_value"))) for name, code in codes.glucose_tolerance.items()
-    }
+    columns = {"gbs": F.max(classify({status: in_pregnancy(f"screen_{status}") for status in screens}))}
+    for name, code in codes.glucose_tolerance.items():
+        columns[name] = F.max(F.when(is_component(code), F.col("last.ord_value")))
     return found.where(in_pregnancy("last.order_inst")).groupBy("csn", "pat_id").agg(*named(columns))
 
 
@@ -111,7 +111,8 @@ def predelivery_labs(study: Study, *, numeric: bool = False, counting: Counting
     """
     value = number("ord_value") if numeric else F.col("ord_value")
     column = F.when(F.col("analyte").isin(*ANALYTES), F.col("analyte")).otherwise("")
-    merged = _recent_results(study, counting).groupBy("csn", "pat_id", column.alias("column")).agg(F.max(value).alias("value"))
+    results = _recent_results(study, counting)
+    merged = results.groupBy("csn", "pat_id", column.alias("column")).agg(F.max(value).alias("value"))
     wide = gather_by_code(merged, ["csn", "pat_id"], "column", "value", "values")
     return wide.select("csn", "pat_id", *(F.col("values")[analyte].alias(analyte) for analyte in ANALYTES))
 

@@ -89,6 +89,12 @@ def drug_orders(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
     return study["order_med"].withColumnRenamed("pat_enc_csn_id", "csn").join(known, "medication_id")
 
 
+def doses_given(study: Study, drugs: Iterable[str]) -> DataFrame:
+    """Every action that gave one of the named ``drugs``, with its order's columns; repeats included."""
+    given = study["mar_admin_info"].where(is_given(study.site.pharmacy))
+    return given.join(drug_orders(study, drugs), "order_med_id")
+
+
 def with_successors(actions: DataFrame, census: DataFrame | None = None, more: Step | None = None) -> DataFrame:
     """The distinct timed actions, with their number of ``copies`` and the ``next_time`` on their order.
 
@@ -96,7 +102,8 @@ def with_successors(actions: DataFrame, census: DataFrame | None = None, more: S
     further columns to compute in the same pass; see `scan` for ``census``.
     """
     timed = count_copies(actions.where(F.col("taken_time").isNotNull()))
-    return scan(timed, ["order_med_id"], ACTION_ORDER, {"next_time": following("taken_time"), **(more or {})}, census=census)
+    columns = {"next_time": following("taken_time"), **(more or {})}
+    return scan(timed, ["order_med_id"], ACTION_ORDER, columns, census=census)
 
 
 def starting_actions(study: Study, orders: DataFrame) -> DataFrame:
@@ -171,9 +178,8 @@ def postpartum_doses(study: Study) -> DataFrame:
 @job
 def anesthesia_administrations(study: Study) -> DataFrame:
     """List every dose of a general anesthesia agent during a delivery stay, repeats included."""
-    given = study["mar_admin_info"].where(is_given(study.site.pharmacy))
-    orders = study.during_stay(drug_orders(study, ["anesthetic"]))
-    return given.join(orders, "order_med_id").select("csn", "pat_id", "order_med_id", "order_inst", "medication_name")
+    doses = study.during_stay(doses_given(study, ["anesthetic"]))
+    return doses.select("csn", "pat_id", "order_med_id", "order_inst", "medication_name")
 
 
 @job

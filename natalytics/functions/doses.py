@@ -21,7 +21,9 @@ def concentration_factor(code: ColumnOrName, factors: Mapping[str, float]) -> Co
     return recode(code, codes, default=1).cast("decimal(8,4)")
 
 
-def stop_time(start: ColumnOrName, successor: ColumnOrName, end: ColumnOrName, clip: ColumnOrName | None = None) -> Column:
+def stop_time(
+    start: ColumnOrName, successor: ColumnOrName, end: ColumnOrName, clip: ColumnOrName | None = None
+) -> Column:
     """When an infusion stops: at the ``successor`` action, else at an ``end`` that lies after its start.
 
     With ``clip``, only times before it count, and an infusion without any runs up to it. Without

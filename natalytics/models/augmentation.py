@@ -55,11 +55,12 @@ def _draw_parameters(products: np.ndarray, covariates: int, random: np.random.Ge
     """A draw from the posterior, under a prior worth one row that keeps every matrix invertible."""
     rows = products[0, 0]
     products = products + np.eye(len(products))
-    own, cross, values = products[:covariates, :covariates], products[:covariates, covariates:], products[covariates:, covariates:]
+    (own, cross), (_, values) = (np.hsplit(half, [covariates]) for half in np.vsplit(products, [covariates]))
     slopes = np.linalg.solve(own, cross)
     width = len(values)
     # Bartlett's decomposition of a Wishart matrix.
-    triangle = np.tril(random.standard_normal((width, width)), -1) + np.diag(np.sqrt(random.chisquare(rows + width - np.arange(width))))
+    diagonal = np.sqrt(random.chisquare(rows + width - np.arange(width)))
+    triangle = np.tril(random.standard_normal((width, width)), -1) + np.diag(diagonal)
     root = np.linalg.cholesky(np.linalg.inv(values - cross.T @ slopes)) @ triangle
     scatter = np.linalg.cholesky(np.linalg.inv(own)) @ random.standard_normal(slopes.shape) @ np.linalg.inv(root)
     return _Parameters(slopes + scatter, root @ root.T)

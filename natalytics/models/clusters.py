@@ -24,7 +24,8 @@ def _squared_distances(centers: list[Center]) -> Column:
     def distance(center: Column) -> Column:
         # Starting from the empty vector, each factor replaces a share's square by that of its complement.
         from_empty = F.aggregate(F.map_values(center), F.lit(0.0), lambda total, share: total + share * share)
-        return F.aggregate("risk_factors", from_empty, lambda total, factor: total + 1 - 2 * F.coalesce(center[factor], F.lit(0.0)))
+        shares = F.array_compact(F.transform("risk_factors", lambda factor: center[factor]))
+        return F.aggregate(shares, from_empty + F.size("risk_factors"), lambda total, share: total - 2 * share)
 
     return F.transform(literal(centers, "array<map<string, double>>"), distance)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from natalytics.analysis.risk_factors import risk_profiles
 from natalytics.features.diagnoses import with_risk_factors
-from natalytics.features.medications import drug_orders, is_given
+from natalytics.features.medications import doses_given
 from natalytics.functions.columns import literal, ratio
 from natalytics.models.linear import INTERCEPT, fit_model
 from natalytics.models.predictors import factor_terms, history_terms, timed_deliveries
@@ -18,7 +18,7 @@ from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
 # Propensities are kept in this range, so that no delivery stands for more than a hundred.
-_LEAST_PROPENSITY, _GREATEST_PROPENSITY = 0.01, 0.99
+_PROPENSITY_RANGE = (0.01, 0.99)
 # Shrinking a propensity model leaves imbalance behind, so its penalty only keeps the fit finite.
 _PROPENSITY_PENALTY = 0.01
 
@@ -44,13 +44,14 @@ def adjusted_odds_ratios(study: Study) -> DataFrame:
 @job
 def oxytocin_propensity_weights(study: Study) -> DataFrame:
     """Weight deliveries with and without oxytocin in labor so that their ages, gestations and risks match."""
-    given = study["mar_admin_info"].where(is_given(study.site.pharmacy)).join(drug_orders(study, ["oxytocin"]), "order_med_id")
-    in_labor = study.during_stay(given).where(F.col("taken_time") < F.col("delivery_time"))
-    deliveries = stage(exists_flag(with_risk_factors(study, timed_deliveries(study)), "csn", in_labor, "treated"), "predictors")
+    in_labor = study.during_stay(doses_given(study, ["oxytocin"])).where(F.col("taken_time") < F.col("delivery_time"))
+    deliveries = with_risk_factors(study, timed_deliveries(study))
+    deliveries = stage(exists_flag(deliveries, "csn", in_labor, "treated"), "predictors")
     model = fit_model(deliveries, history_terms(study), F.col("treated"), penalty=_PROPENSITY_PENALTY)
 
     chance, propensity = F.col("chance"), F.col("propensity")
-    bounded = F.when(chance < _LEAST_PROPENSITY, _LEAST_PROPENSITY).when(chance > _GREATEST_PROPENSITY, _GREATEST_PROPENSITY)
+    least, greatest = _PROPENSITY_RANGE
+    bounded = F.when(chance < least, least).when(chance > greatest, greatest)
     return (
         deliveries.withColumn("chance", model.probability())
         .select("csn", "treated", bounded.otherwise(chance).alias("propensity"))

@@ -40,8 +40,8 @@ _FENCE = 3
 def _measures(study: Study) -> DataFrame:
     """The measured deliveries with their risk factors, and their `MEASURES` as one array of numbers."""
     rows = with_risk_factors(study, measured_deliveries(study)).join(measurement_columns(study), "csn", "left")
-    numbers = {name: (number(name) if name in _TEXT_MEASURES else F.col(name)).cast("double") for name in MEASURES}
-    return stage(rows.select("csn", "recorded_loss", "risk_factors", F.array(*numbers.values()).alias("measures")), "measures")
+    numbers = F.array(*((number(name) if name in _TEXT_MEASURES else F.col(name)).cast("double") for name in MEASURES))
+    return stage(rows.select("csn", "recorded_loss", "risk_factors", numbers.alias("measures")), "measures")
 
 
 def _scales(rows: DataFrame) -> list[dict[str, float]]:
@@ -50,9 +50,10 @@ def _scales(rows: DataFrame) -> list[dict[str, float]]:
     central = describe_exactly(values, ["place"], "value", {"low": 0.05, "high": 0.95})
     margin = _FENCE * (F.col("high") - F.col("low"))
     # One row per measure.
-    fences = F.broadcast(central.select("place", *named({"low": F.col("low") - margin, "high": F.col("high") + margin})))
+    fences = F.broadcast(central.withColumns({"low": F.col("low") - margin, "high": F.col("high") + margin}))
     believable = values.join(fences, "place").where(F.col("value").between(F.col("low"), F.col("high")))
-    scales = believable.groupBy("place", "low", "high").agg(F.avg("value").alias("mean"), F.stddev("value").alias("spread"))
+    moments = {"mean": F.avg("value"), "spread": F.stddev("value")}
+    scales = believable.groupBy("place", "low", "high").agg(*named(moments))
     return [row.asDict() for row in sorted(scales.where(F.col("spread") > 0).collect())]
 
 

@@ -127,7 +127,8 @@ def fit_models(
     """
     terms = [INTERCEPT, *terms]
     width = len(terms)
-    columns = {"x": _vector(terms), "y": response.cast("double"), "w": F.lit(1.0) if weight is None else weight.cast("double")}
+    weight = F.lit(1) if weight is None else weight
+    columns = {"x": _vector(terms), "y": response.cast("double"), "w": weight.cast("double")}
     design = stage(rows.where(response.isNotNull()).select(model.alias("model"), *named(columns)), "design")
     ridge = np.array([0.0] + [penalty] * (width - 1))
     searches = _starting_points(design, family, width)
@@ -169,7 +170,7 @@ class _Search:
 
     def result(self, terms: Sequence[Term]) -> LinearModel:
         fitted = zip(terms, self.trial.tolist(), np.sqrt(np.diag(self.covariance)).tolist(), strict=True)
-        return LinearModel(tuple(replace(term, coefficient=value, standard_error=error) for term, value, error in fitted))
+        return LinearModel(tuple(replace(term, coefficient=b, standard_error=se) for term, b, se in fitted))
 
 
 def _starting_points(design: DataFrame, family: str, width: int) -> dict[int, _Search]:

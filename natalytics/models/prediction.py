@@ -60,7 +60,8 @@ def risk_model_cross_validation(study: Study, *, folds: int = 5, seed: int = 0)
     fold = F.pmod(F.xxhash64(F.lit(seed), "pat_id"), F.lit(folds)).cast("int")
     deliveries = stage(with_risk_factors(study, measured_deliveries(study)).withColumn("fold", fold), "predictors")
     other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    models = fit_models(deliveries.withColumn("held_out", other_folds), history_terms(study), is_case(), model=F.col("held_out"))
+    training = deliveries.withColumn("held_out", other_folds)
+    models = fit_models(training, history_terms(study), is_case(), model=F.col("held_out"))
     risk = logistic(predict_with(models, F.col("fold")))
     return deliveries.select("csn", "pat_id", is_case().cast("int").alias("outcome"), "fold", risk.alias("risk"))
 
@@ -80,7 +81,8 @@ def blood_loss_regression(study: Study, *, split: date = TRAINING_END) -> DataFr
     margin = training.agg(F.percentile_approx(log_loss - typical, _UPPER_SHARE)).first()[0]
     bounds = {"predicted_ml": F.col("typical"), "upper_ml": F.col("typical") + max(margin or 0.0, 0.0)}
     millilitres = {name: F.when(bound < 0, 0.0).otherwise(F.expm1(bound)) for name, bound in bounds.items()}
-    return deliveries.where(~is_earlier).withColumn("typical", typical).select("csn", "recorded_loss", *named(millilitres))
+    later = deliveries.where(~is_earlier).withColumn("typical", typical)
+    return later.select("csn", "recorded_loss", *named(millilitres))
 
 
 @job

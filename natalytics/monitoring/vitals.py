@@ -71,9 +71,8 @@ def shock_index_peaks(study: Study) -> DataFrame:
     items = study.site.chart
     rows = chart_rows(study["flowsheet_meas"], [items.pressure, *items.heart_rates]).where(is_placed())
     is_rate, reading = F.col("is_rate"), F.col("reading")
-    readings = rows.select(
-        "csn", *CHART_ORDER, *named({"is_rate": is_item(*items.heart_rates), "reading": whole_number(leading_text(items))})
-    ).distinct()
+    parsed = {"is_rate": is_item(*items.heart_rates), "reading": whole_number(leading_text(items))}
+    readings = rows.select("csn", *CHART_ORDER, *named(parsed)).distinct()
     pressure = F.when(~is_rate & reading.between(*_PLAUSIBLE_SYSTOLIC), F.struct(*CHART_ORDER, reading))
     pressures_first = ["entry_time", "is_rate", "fsd_id", "line_no"]
     merged = scan(readings, ["csn"], pressures_first, {"pressure": running_max(pressure)}, census=rows)
@@ -86,7 +85,8 @@ def shock_index_peaks(study: Study) -> DataFrame:
         "high_pairs": F.count_if(index >= 1),
         "first_high_time": F.min(F.when(index >= 1, F.col("entry_time"))),
     }
-    return merged.where(is_rate & reading.between(*_PLAUSIBLE_HEART_RATE) & is_recent).groupBy("csn").agg(*named(figures))
+    pairs = merged.where(is_rate & reading.between(*_PLAUSIBLE_HEART_RATE) & is_recent)
+    return pairs.groupBy("csn").agg(*named(figures))
 
 
 @job

@@ -32,10 +32,11 @@ def cohort_attrition(study: Study) -> DataFrame:
         "birth_time_known": F.col("birth_time").isNotNull(),
     }
     first_failure = {passed: ~criterion.eqNullSafe(True) for passed, criterion in enumerate(criteria.values())}
+    mothers = study["patient"].select(F.col("pat_id").alias("mother_id"))
     records = (
         with_birth_time(study["ob_delivery"], study["patient"])
         .join(study["pat_enc"], F.col("delivery_date_csn") == F.col("pat_enc_csn_id"), "left")
-        .join(study["patient"].select(F.col("pat_id").alias("mother_id")), F.col("pat_id") == F.col("mother_id"), "left")
+        .join(mothers, F.col("pat_id") == F.col("mother_id"), "left")
         .select("delivery_date_csn", classify(first_failure, len(criteria)).alias("passed"))
     )
     kept = {name: F.count_if(F.col("passed") >= step) for step, name in enumerate(criteria, 1)}
@@ -100,7 +101,8 @@ def profile_matrix(matrix: DataFrame) -> DataFrame:
         "varying_deliveries": F.count_if(F.col("state") == _VARYING),
     }
     column_name = F.get(F.lit([*constant, *REPEATING_COLUMNS]), "place").alias("column_name")
-    return states.groupBy("place", "delivery_month").agg(*named(figures)).select(column_name, "delivery_month", *figures)
+    profile = states.groupBy("place", "delivery_month").agg(*named(figures))
+    return profile.select(column_name, "delivery_month", *figures)
 
 
 @job

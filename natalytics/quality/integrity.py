@@ -83,7 +83,8 @@ def _measured_texts(flowsheet: DataFrame, results: DataFrame) -> DataFrame:
     """Flowsheet rows and lab results in one shape, without those that lack a code or a value."""
 
     def shaped(rows: DataFrame, table: str, row_id: str, code: str, text: str) -> DataFrame:
-        return rows.select("line_no", *named({"source_table": F.lit(table), "row_id": row_id, "code": code, "raw_value": text}))
+        columns = {"source_table": F.lit(table), "row_id": row_id, "code": code, "raw_value": text}
+        return rows.select("line_no", *named(columns))
 
     return union_all(
         shaped(flowsheet, "flowsheet_meas", "fsd_id", "flo_meas_id", "meas_value"),

@@ -37,7 +37,8 @@ def _uncovered_uses(study: Study) -> dict[str, DataFrame]:
 @job
 def unmapped_code_report(study: Study) -> DataFrame:
     """Rank the tests, drugs, actions, concentrations and diagnoses in use that the site's codes miss."""
-    uses = union_all(*(rows.toDF("code").withColumn("code_kind", F.lit(kind)) for kind, rows in _uncovered_uses(study).items()))
+    kinds = _uncovered_uses(study).items()
+    uses = union_all(*(rows.toDF("code").withColumn("code_kind", F.lit(kind)) for kind, rows in kinds))
     counts = uses.where(F.col("code").isNotNull()).groupBy("code_kind", "code").agg(F.count("*").alias("uses"))
     counts = stage(counts, "uncovered-codes")
     # Ranks are worked out on the distinct counts, of which n uses allow at most the root of 2n.
@@ -62,9 +63,12 @@ def code_rule_coverage(study: Study) -> DataFrame:
     matches = stage(matches, "rule-matches")
 
     caught = matches.groupBy("rule_id").agg(
-        F.sum("events").alias("event_count"), F.count("*").alias("codes"), F.count_if(F.col("rivals") == 0).alias("sole_codes")
+        F.sum("events").alias("event_count"),
+        F.count("*").alias("codes"),
+        F.count_if(F.col("rivals") == 0).alias("sole_codes"),
     )
     reached = usage.join(matches, "icd_code").groupBy("rule_id").agg(F.count_distinct("pat_id").alias("patients"))
     counts = ["event_count", "patients", "codes", "sole_codes"]
     verdict = classify({"dead": F.col("codes") == 0, "redundant": F.col("sole_codes") == 0}, "needed")
-    return assemble(rules, "rule_id", [caught, reached], counts).select(*rules.columns, *counts, verdict.alias("verdict"))
+    measured = assemble(rules, "rule_id", [caught, reached], zero_fill=counts)
+    return measured.select(*rules.columns, *counts, verdict.alias("verdict"))

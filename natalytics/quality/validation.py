@@ -26,7 +26,8 @@ def checklist_diagnosis_agreement(study: Study) -> DataFrame:
     questions = study.site.checklist.counterparts
     rows = charted_before_birth(study, study["flowsheet_meas"], [question.item for question in questions.values()])
     answers = {
-        factor: F.when(F.bool_or(is_item(question.item)), answer_to(question) == 1) for factor, question in questions.items()
+        factor: F.when(F.bool_or(is_item(question.item)), answer_to(question) == 1)
+        for factor, question in questions.items()
     }
     assessments = (
         rows.where(F.col("meas_value").isNotNull())

@@ -63,10 +63,11 @@ class Warehouse(Mapping[str, DataFrame]):
         if not files.exists(self.spark, self.path(name)):
             return [f"table {name} is missing"]
         found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[name])}
         return [
-            f"{name}.{column.name} should be {column.dataType.simpleString()} but is {found.get(column.name, 'missing')}"
-            for column in StructType.fromDDL(SCHEMAS[name])
-            if found.get(column.name) != column.dataType.simpleString()
+            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+            for column, kind in declared.items()
+            if found.get(column) != kind
         ]
 
     def fingerprint(self, names: Iterable[str]) -> str:

@@ -55,10 +55,11 @@ def stream_low_hemoglobin(study: Study, *, output: str | None = None, every: str
 def _order_totals(actions: DataFrame, codes: PharmacyCodes) -> DataFrame:
     starts, rate = is_starting(codes), F.col("infusion_rate")
     factor = concentration_factor("conc_name_c", codes.concentrations)
+    infused = infused_sixtieths(rate, "taken_time", "next_time", factor)
     figures = {
         "actions": F.count("*"),
         "single_total": F.zeroifnull(F.sum(F.when(starts & rate.isNull(), F.col("sig")))).cast("double"),
-        "infused_total": F.zeroifnull(total_amount(F.when(starts, infused_sixtieths(rate, "taken_time", "next_time", factor)))),
+        "infused_total": F.zeroifnull(total_amount(F.when(starts, infused))),
         "last_time": F.max("taken_time"),
         "running": any_flag(F.col("next_time").isNull() & starts & (rate > 0)),
     }

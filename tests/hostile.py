@@ -20,8 +20,8 @@ _SITE = Site()
 _DAYS = [at(day) for day in ("2023-07-06", "2023-08-31", "2023-10-31", "2023-11-05", "2023-12-01", "2024-01-31")]
 _MINUTES = [0, 0, 0, 1, 14, 15, 16, 30, 59, 60, 61, 120, 180, 239, 240, 241, 720, 1439, 1440, 1441, 1500, 2880, 2940]
 _FAR_DAYS = [1, 29, 31, 42, 43, 61, 62, 174, 275, 305, 306, 900]
-_GARBLED = ["", " ", "refused", "98,6", "1e2", " 72", "72 ", "72\n", "７２", "+5", "-0.5", ".5", "5.", "1234567890", ">200"]
-_PRESSURES = ["120/80", "170/80", "160/109", "150/110", "165 / 111", "85/50", "90/palp", "120", "122/78/93", "/", "39/20"]
+_GARBLED = "| |refused|98,6|1e2| 72|72 |72\n|７２|+5|-0.5|.5|5.|1234567890|>200".split("|")
+_PRESSURES = "120/80|170/80|160/109|150/110|165 / 111|85/50|90/palp|120|122/78/93|/|39/20".split("|")
 _BLOOD_TEXTS = ["A", "AB", "B POS", "ON", "OP", "O NEG GEL", "NEG", "POS", "Pos", " A", "Positive", "Negative"]
 _LISTS = ("induction", "augmentation", "placenta_removal", "presentation", "episiotomy", "laceration", "anesthesia")
 _ICD = {
@@ -42,7 +42,8 @@ _GENERICS |= {"1185": "h", "2263": "t", "3015": "penicillin", "4417": "rocuroniu
 def _dictionary():
     names = {"1": "General", "2": "Epidural; early", "3": "Frank Breech & é", "4": None, "5": ""}
     methods = {"1": "Repeat C-section", "2": "Vaginal, Spontaneous", "3": "C-SECTION, Vacuum", "4": None}
-    parts = [entry(category, code, name) for category in (*_LISTS, "edu_level", "smoking", "yes_no", "marital_status") for code, name in names.items()]
+    categories = (*_LISTS, "edu_level", "smoking", "yes_no", "marital_status")
+    parts = [entry(category, code, name) for category in categories for code, name in names.items()]
     parts += [entry("delivery_type", code, name) for code, name in methods.items()]
     parts += [entry("payor", code, parent=kind) for code, kind in {"1": "1", "2": "3", "3": "4", "4": "77"}.items()]
     parts += [entry("dx", code, mapped=mapped) for code, mapped in _ICD.items()]
@@ -92,7 +93,8 @@ class _Dice(random.Random):
 
     def near(self, time):
         offset = timedelta(minutes=self.choice(_MINUTES)) if self.random() < 0.85 else timedelta(self.choice(_FAR_DAYS))
-        return time + self.pick(1, -1) * offset + self.pick(*[timedelta(0)] * 8, timedelta.resolution, timedelta(seconds=-1))
+        nudges = [*[timedelta(0)] * 8, timedelta.resolution, timedelta(seconds=-1)]
+        return time + self.pick(1, -1) * offset + self.choice(nudges)
 
     def holes(self, **columns):
         """The columns, each of them null now and then."""
@@ -107,7 +109,10 @@ class _Dice(random.Random):
 
 def _registries(dice, patients, stays):
     def surgeries(day):
-        return [dice.holes(log_id=dice.pick("a", "b", "c", "d"), procedure_date=dice.near(day), or_proc_id=dice.pick("1", "1", "2", "9")) for _ in range(3)]
+        return [
+            dice.holes(log_id=dice.choice("abcd"), procedure_date=dice.near(day), or_proc_id=dice.choice("1129"))
+            for _ in range(3)
+        ]
 
     birthdays = [at(day) for day in ("1992-02-29", "1990-08-31", "1990-08-31 00:01", "1901-01-01", "2026-01-01")]
     patient = [
@@ -139,7 +144,8 @@ def _registries(dice, patients, stays):
     ]
     ob_delivery = []
     for record, (csn, _, day) in enumerate([stays[0], *stays, *dice.choices(stays, k=12)]):
-        patient.append({"pat_id": f"baby {record}"} | dice.holes(birth_date=dice.near(day), ped_gest_age=dice.pick("9", "39 2/7")))
+        baby = dice.holes(birth_date=dice.near(day), ped_gest_age=dice.pick("9", "39 2/7"))
+        patient.append({"pat_id": f"baby {record}"} | baby)
         facts = dice.holes(
             delivery_date_csn=csn,
             ob_del_preg_epi_id=dice.randrange(6),
@@ -158,7 +164,7 @@ def _registries(dice, patients, stays):
     # The busiest stay is always a delivery of the study.
     csn, pat_id, day = stays[0]
     pat_enc[0] |= {"pat_id": pat_id}
-    ob_delivery[0] |= {"delivery_date_csn": csn, "ob_del_epis_type_c": 10, "ob_delivery_date": day, "ob_del_birth_dttm": day}
+    ob_delivery[0].update(delivery_date_csn=csn, ob_del_epis_type_c=10, ob_delivery_date=day, ob_del_birth_dttm=day)
     return {"patient": patient, "pat_enc": pat_enc, "ob_delivery": ob_delivery}
 
 
@@ -166,7 +172,8 @@ def _histories(dice, stays):
     pat_history, problem_list = [], []
     for number in range(120):
         csn, pat_id, day = dice.key(stays)
-        social = dice.holes(**{name: str(dice.randrange(6)) for name in ("edu_level_c", "smoking_tob_use_c", "ill_drug_user_c")})
+        habits = ("edu_level_c", "smoking_tob_use_c", "ill_drug_user_c")
+        social = dice.holes(**{name: str(dice.randrange(6)) for name in habits})
         ob = dice.holes(**{name: dice.randrange(4) for name in ("ob_gravidity", "ob_parity", "ob_premature")})
         contact = dice.holes(pat_id=pat_id, contact_date=dice.near(day), hx_link_enc_csn_id=csn, social=social, ob=ob)
         pat_history.append({"hx_csn_id": number} | contact)
@@ -185,13 +192,15 @@ def _flowsheet(dice, stays):
         item, values = dice.pick(
             *[(chart.pressure, _PRESSURES)] * 2,
             (chart.pressure, _PRESSURES[1:5]),
-            *[(dice.choice(chart.measurements), ["19", "20", "94.5", "95", "98.6", "120", "120.4", "250.4", "2400"])] * 4,
+            *[(dice.choice(chart.measurements), "19 20 94.5 95 98.6 120 120.4 250.4 2400".split())] * 4,
             (dice.choice(list(chart.volumes.values())), ["0", "0.4", "-50", "250", "499.5", "1600"]),
             (dice.choice([*chart.observations.values(), "880002"]), ["2+", "note\n" * 500, "\U0001f476", "￮"]),
             (question.item, [*answers, *question.answers]),
         )
         value = dice.choice(_GARBLED if dice.random() < 0.12 else values)
-        facts = dice.holes(pat_id=pat_id, pat_enc_csn_id=csn, flo_meas_id=item, meas_value=value, entry_time=dice.near(day))
+        facts = dice.holes(
+            pat_id=pat_id, pat_enc_csn_id=csn, flo_meas_id=item, meas_value=value, entry_time=dice.near(day)
+        )
         rows.append({"fsd_id": number % 50, "line_no": number // 50} | facts)
     return {"flowsheet_meas": dice.loaded(rows)}
 
@@ -200,7 +209,10 @@ def _lab_orders(dice, stays):
     order_proc, results = [], []
     for order in range(300):
         csn, pat_id, day = dice.key(stays)
-        scans = [dice.holes(blood_unit_num=f"unit {dice.randrange(40)}", blood_start_instant=dice.near(day)) for _ in range(3)]
+        scans = [
+            dice.holes(blood_unit_num=f"unit {dice.randrange(40)}", blood_start_instant=dice.near(day))
+            for _ in range(3)
+        ]
         facts = dice.holes(
             pat_id=pat_id,
             pat_enc_csn_id=csn,
@@ -214,7 +226,7 @@ def _lab_orders(dice, stays):
         order_proc.append({"order_proc_id": order} | facts)
         for line in range(dice.randrange(8)):
             component, values = dice.pick(
-                *[(dice.pick("93", "10624", "10629", "244", "4478", "4573", "77"), ["1.9", "2", "7.9", "8", "9.8", "10.2", "25"])] * 2,
+                *[(dice.choice("93 10624 10629 244 4478 4573 77".split()), "1.9 2 7.9 8 9.8 10.2 25".split())] * 2,
                 (dice.pick("13385", "13385", "1810065", "13413", "2519"), _BLOOD_TEXTS),
             )
             value = dice.choice(_GARBLED if dice.random() < 0.12 else values)
@@ -256,7 +268,12 @@ def _events(dice):
     kinds = ("purchase", "view", "click", "error", "View")
     rows = [
         {"event_id": dice.randrange(9)}
-        | dice.holes(ts=dice.near(at("2024-01-10")), user_id=dice.key(range(25)), event_type=dice.choice(kinds), value=dice.choice(values))
+        | dice.holes(
+            ts=dice.near(at("2024-01-10")),
+            user_id=dice.key(range(25)),
+            event_type=dice.choice(kinds),
+            value=dice.choice(values),
+        )
         for _ in range(600)
     ]
     return {"events": rows + rows[:30]}
@@ -266,7 +283,10 @@ def hostile_tables(seed):
     """The rows of every source table."""
     dice = _Dice(seed)
     patients = ["placeholder", "", "P 1", "p 1", *(f"P{number}" for number in range(16))]
-    stays = [(csn, dice.key([*patients, "unknown"]) if csn else patients[0], dice.choice(_DAYS)) for csn in (0, -1, *range(1, 59))]
+    stays = [
+        (csn, dice.key([*patients, "unknown"]) if csn else patients[0], dice.choice(_DAYS))
+        for csn in (0, -1, *range(1, 59))
+    ]
     return {
         "master_code": _dictionary(),
         "code_rule": _rules(),

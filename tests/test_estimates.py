@@ -25,10 +25,14 @@ def folder(request):
 
 
 def test_measure_quantiles(folder, study_of):
-    numbers = """
-        SELECT 'flowsheet_meas' AS source, flo_meas_id AS code, num::DOUBLE AS x FROM chart
-        UNION ALL SELECT 'order_results', r.component_id, num FROM order_results JOIN result_once r USING (order_proc_id, line_no)"""
-    groups = ask(folder, f"SELECT source, code, list(x) FROM ({numbers}) WHERE x IS NOT NULL AND code IS NOT NULL GROUP BY ALL")
+    groups = ask(
+        folder,
+        """SELECT source, code, list(num::DOUBLE) FROM (
+               SELECT 'flowsheet_meas' AS source, flo_meas_id AS code, num FROM chart
+               UNION ALL SELECT 'order_results', r.component_id, num
+               FROM order_results JOIN result_once r USING (order_proc_id, line_no)
+           ) WHERE num IS NOT NULL AND code IS NOT NULL GROUP BY ALL""",
+    )
     expected = [
         (source, code, len(xs), min(xs), max(xs), *np.quantile(xs, [0.01, 0.25, 0.5, 0.75, 0.99]))
         for source, code, xs in groups
@@ -66,11 +70,16 @@ def test_controls_are_dealt_in_turn_within_strata(folder, study_of):
 
 
 def test_chart_sample_is_stratified(folder, study_of):
-    members = {row[2]: row for row in ask(folder, "SELECT outcome_group, delivery_mode, csn, pat_id FROM delivery_with_mode")}
+    deliveries = ask(folder, "SELECT outcome_group, delivery_mode, csn, pat_id FROM delivery_with_mode")
+    members = {row[2]: row for row in deliveries}
     sizes = Counter(row[:2] for row in members.values())
     drawn = by_key(chart_review_sample.on(study_of(folder)), "csn")
     assert all(members[csn] == (*row[:2], csn, row.pat_id) for csn, row in drawn.items())
-    expected = [(*stratum, draw + 1, size, size / min(size, 25)) for stratum, size in sizes.items() for draw in range(min(size, 25))]
+    expected = [
+        (*stratum, draw + 1, size, size / min(size, 25))
+        for stratum, size in sizes.items()
+        for draw in range(min(size, 25))
+    ]
     assert_same_rows([(*row[:3], *row[5:]) for row in drawn.values()], expected)
 
 
@@ -102,7 +111,9 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(data_dir, study
     assert compared >= 5
 
 
-@pytest.mark.parametrize("job", [matched_controls, chart_review_sample, bootstrap_rate_intervals, risk_profile_clusters])
+@pytest.mark.parametrize(
+    "job", [matched_controls, chart_review_sample, bootstrap_rate_intervals, risk_profile_clusters]
+)
 def test_draws_depend_neither_on_row_order_nor_on_partitioning(job, spark, hostile, study_of, tmp_path, settings):
     original = rows_of(job.on(study_of(hostile)))
     tables = hostile_tables(seed=0)

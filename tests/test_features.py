@@ -38,9 +38,14 @@ def _registries():
         delivery(SECOND, "A", "2024-01-31 23:59", anesthesia_c=["2", "1"]),
         delivery(FIRST_DAY, "B", "2023-07-06 00:30", anesthesia_c=["2"]),
         delivery(4, "B", "2024-02-01 00:00"),
-        {"pat_enc": [admission | {"pat_enc_csn_id": 50 + n, "adt_patient_stat_c": status} for n, status in enumerate((1, 6, None))]},
+        {"pat_enc": [admission | {"pat_enc_csn_id": 50, "adt_patient_stat_c": 1}]},
+        {"pat_enc": [admission | {"pat_enc_csn_id": 51, "adt_patient_stat_c": 6}, admission | {"pat_enc_csn_id": 52}]},
         {"pat_history": [contact | {"hx_csn_id": number, "pat_id": "A"} for number, contact in enumerate(contacts)]},
-        {"problem_list": [{"problem_list_id": 1, "pat_id": "A", "dx_id": "atony", "date_of_entry": at("2023-08-10 12:00")}]},
+        {
+            "problem_list": [
+                {"problem_list_id": 1, "pat_id": "A", "dx_id": "atony", "date_of_entry": at("2023-08-10 12:00")}
+            ]
+        },
     ]
 
 
@@ -66,7 +71,8 @@ def _chart():
 def _orders():
     def transfusion(order, status, *scans):
         units = [{"blood_unit_num": unit, "blood_start_instant": at(f"2023-08-10 {time}")} for unit, time in scans]
-        return {"order_proc_id": order, "pat_enc_csn_id": TWINS, "proc_id": "58666", "order_status_c": status, "blood_admin": units}
+        red_cells = {"pat_enc_csn_id": TWINS, "proc_id": "58666"}
+        return red_cells | {"order_proc_id": order, "order_status_c": status, "blood_admin": units}
 
     return [
         lab_order(1, "A", "2023-07-01 00:00", [("93", "9.8"), ("4570", "10.2"), ("885", "90"), ("13385", "Positive")]),
@@ -78,7 +84,13 @@ def _orders():
         lab_order(7, "A", "2023-08-12 13:00", [("93", "6")]),
         {"order_proc": [transfusion(8, "5", ("u1", "11:59"), ("u2", "12:00"), ("u2", "13:00"))]},
         {"order_proc": [transfusion(9, "4", ("u3", "13:00")), transfusion(10, None, ("u4", "13:00"))]},
-        drug_order(1, TWINS, "drip", [("6", "2023-08-10 10:00", "10", None), ("8", "2023-08-10 10:30", None, None)], conc_name_c="81"),
+        drug_order(
+            1,
+            TWINS,
+            "drip",
+            [("6", "2023-08-10 10:00", "10", None), ("8", "2023-08-10 10:30", None, None)],
+            conc_name_c="81",
+        ),
         drug_order(2, TWINS, "drip", [("9", "2023-08-10 11:45", "4", None), ("9", "2023-08-10 12:30", "99", None)]),
         drug_order(3, TWINS, "drip", [("1", "2023-08-10 12:00", None, "10")]),
         drug_order(4, TWINS, "penicillin", [("1", "2023-08-10 09:00", None, "1")]),
@@ -110,7 +122,8 @@ def study(spark, tmp_path_factory):
             ("lab", "glucose", "exact", "885"),
         ),
     ]
-    return Study.open(spark, write_warehouse(tmp_path_factory.mktemp("ward"), *codes, *_registries(), *_chart(), *_orders()))
+    folder = write_warehouse(tmp_path_factory.mktemp("ward"), *codes, *_registries(), *_chart(), *_orders())
+    return Study.open(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -202,19 +215,22 @@ def test_losses_are_made_whole_before_they_are_added(study, stages):
 def test_labs_compare_as_text_and_expire_by_steps_unless_told_otherwise(study, stages):
     analytes = ("hemoglobin", "hematocrit", "glucose")
     assert twins(stages["predelivery_labs"], *analytes) == ("9.8", None, None)
-    assert twins(labs.predelivery_labs.on(study, numeric=True, counting="elapsed"), *analytes) == (Decimal("10.2"), 35, None)
+    by_number = labs.predelivery_labs.on(study, numeric=True, counting="elapsed")
+    assert twins(by_number, *analytes) == (Decimal("10.2"), 35, None)
     assert twins(stages["pregnancy_labs"], "gbs") == (1,)
 
 
 def test_postpartum_labs_run_from_the_4th_to_the_48th_hour_step(study, stages):
     first, last = at("2023-08-10 16:00"), at("2023-08-12 12:59")
-    assert {row.result_date: row.pp_hemoglobin for row in stages["postpartum_labs"].collect()} == {first: "10.2", last: "8.1"}
+    as_text = {row.result_date: row.pp_hemoglobin for row in stages["postpartum_labs"].collect()}
+    assert as_text == {first: "10.2", last: "8.1"}
     assert by_key(labs.postpartum_labs.on(study, numeric=True), "result_date")[first].pp_hemoglobin == Decimal("9.8")
 
 
 def test_blood_type_with_and_without_a_time_bound(study, stages):
     assert twins(stages["blood_type"], "blood_type", "rh_factor") == ("O", "Negative")
-    known = {row.csn: (row.groups_seen, row.conflicting) for row in blood_bank.blood_type_before_delivery.on(study).collect()}
+    before = blood_bank.blood_type_before_delivery.on(study)
+    known = {row.csn: (row.groups_seen, row.conflicting) for row in before.collect()}
     assert known == {TWINS: (["AB"], 0), SECOND: (["AB", "O"], 1), FIRST_DAY: ([], 0)}
 
 

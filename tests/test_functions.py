@@ -103,8 +103,8 @@ def test_labels(evaluate):
     groups = {"low": [1, 2], "high": [2, 3]}
     assert evaluate(*(recode(F.lit(code), groups) for code in (2, 3, 4))) == ("low", "high", None)
     assert evaluate(classify({"never": F.lit(None).cast("boolean")}, "else"), classify({}, 7)) == ("else", 7)
-    lists = (["a", None, "a"], ["a", "b"], [])
-    assert evaluate(*(collapse_labels(F.lit(items).cast("array<string>")) for items in lists)) == ("a", "Multiple", None)
+    lists = [F.lit(items).cast("array<string>") for items in (["a", None, "a"], ["a", "b"], [])]
+    assert evaluate(*map(collapse_labels, lists)) == ("a", "Multiple", None)
     assert evaluate(fold_code(F.lit("  o72.é\t "))) == ("O72.é\t",)
 
 

@@ -29,7 +29,14 @@ def large(data_dir):
 def factor_matrix(folder):
     """The 0/1 risk factors of every delivery, indexed by csn."""
     pairs = pd.DataFrame(ask(folder, "SELECT csn, feature FROM risk_factor"))
-    return pd.crosstab(pairs[0], pairs[1]).reindex([csn for (csn,) in ask(folder, "SELECT csn FROM delivery")], fill_value=0)
+    deliveries = [csn for (csn,) in ask(folder, "SELECT csn FROM delivery")]
+    return pd.crosstab(pairs[0], pairs[1]).reindex(deliveries, fill_value=0)
+
+
+def outcomes(folder, condition="true"):
+    """Whether each measured delivery that meets the condition is a case, indexed by csn."""
+    select = f"SELECT csn, recorded_loss >= 1000 FROM delivery WHERE recorded_loss IS NOT NULL AND {condition}"
+    return pd.Series(dict(ask(folder, select)))
 
 
 def area_under_curve(scored):
@@ -48,7 +55,7 @@ def with_losses(folder, change):
 @pytest.mark.parametrize("source", ["large", "hostile"])
 def test_adjusted_odds_ratios_minimize_the_penalized_loss(source, request, study_of):
     folder = request.getfixturevalue(source)
-    outcome = pd.Series(dict(ask(folder, "SELECT csn, recorded_loss >= 1000 FROM delivery WHERE recorded_loss IS NOT NULL")))
+    outcome = outcomes(folder)
     x = factor_matrix(folder).loc[outcome.index].assign(**{"(intercept)": 1})
     x = x.loc[:, x.any()]
     fitted = effects.adjusted_odds_ratios.on(study_of(folder)).toPandas().set_index("term")
@@ -68,12 +75,14 @@ def test_a_fit_survives_perfect_separation(spark):
 
 def test_the_risk_model_ranks_and_is_calibrated(spark, large, study_of, tmp_path):
     scored = prediction.hemorrhage_risk_model.on(study_of(large), output=str(tmp_path)).toPandas()
-    assert sorted(scored["csn"]) == sorted(csn for (csn,) in ask(large, "SELECT csn FROM delivery WHERE delivery_time >= '2023-12-01'"))
+    later = ask(large, "SELECT csn FROM delivery WHERE delivery_time >= '2023-12-01'")
+    assert sorted(scored["csn"]) == sorted(csn for (csn,) in later)
     assert scored["risk"].between(0, 1).all()
     known = scored.dropna()
     assert area_under_curve(known) >= 0.72
     assert known["risk"].mean() == pytest.approx(known["outcome"].mean(), abs=0.04)
-    assert {"age", "last_pulse", "anemia"} <= {term.name for term in LinearModel.load(StoredTable(spark, tmp_path / "model")).terms}
+    stored = LinearModel.load(StoredTable(spark, tmp_path / "model"))
+    assert {"age", "last_pulse", "anemia"} <= {term.name for term in stored.terms}
 
 
 def test_cross_validation_keeps_patients_together_and_ranks(large, study_of):
@@ -88,7 +97,8 @@ def test_blood_loss_is_predicted_with_an_honest_upper_bound(large, study_of):
     scored = prediction.blood_loss_regression.on(study_of(large)).toPandas().astype(float)
     assert ((scored["predicted_ml"] >= 0) & (scored["predicted_ml"] <= scored["upper_ml"])).all()
     known = scored.dropna()
-    [(mean,)] = ask(large, "SELECT avg(ln(1 + recorded_loss)) FROM delivery WHERE delivery_time < '2023-12-01' AND recorded_loss >= 0")
+    training = "FROM delivery WHERE delivery_time < '2023-12-01' AND recorded_loss >= 0"
+    [(mean,)] = ask(large, f"SELECT avg(ln(1 + recorded_loss)) {training}")
     truth = np.log1p(known["recorded_loss"])
     assert ((np.log1p(known["predicted_ml"]) - truth) ** 2).mean() <= 0.75 * ((mean - truth) ** 2).mean()
     assert 0.85 <= (known["recorded_loss"] <= known["upper_ml"]).mean() <= 0.95
@@ -126,8 +136,10 @@ def test_propensity_weights_balance_every_risk_factor(large, study_of):
     assert weights["propensity"].between(0.01, 0.99).all()
     assert np.allclose(1 / weights["weight"], (1 - weights["treated"] - weights["propensity"]).abs())
     factors = factor_matrix(large)
-    shares = [factors.loc[group.index].T @ group["weight"] / group["weight"].sum() for _, group in weights.groupby("treated")]
-    assert (shares[0] - shares[1]).abs().max() <= 0.01
+    shares = [
+        np.average(factors.loc[group.index], axis=0, weights=group["weight"]) for _, group in weights.groupby("treated")
+    ]
+    assert np.abs(shares[0] - shares[1]).max() <= 0.01
 
 
 def test_clusters_explain_variance_and_report_true_distances(large, study_of):
@@ -156,8 +168,7 @@ def test_a_deployed_model_is_applied_as_stored(spark, hostile, study_of, tmp_pat
 def test_the_stand_in_tiers_order_later_deliveries_by_their_rate(large, study_of):
     scores = prediction.bedside_risk_score.on(study_of(large)).toPandas().set_index("csn")
     assert set(scores["model_source"]) == {"stand-in"}
-    later = "SELECT csn, recorded_loss >= 1000 FROM delivery WHERE delivery_time >= '2023-12-01' AND recorded_loss IS NOT NULL"
-    rates = pd.Series(dict(ask(large, later))).groupby(scores["risk_tier"]).mean()
+    rates = outcomes(large, "delivery_time >= '2023-12-01'").groupby(scores["risk_tier"]).mean()
     assert rates["low"] < rates["medium"] < rates["high"]
 
 
@@ -167,7 +178,10 @@ def test_imputation_recovers_hidden_values_with_the_right_spread(spark):
     truth = random.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], size=3000) + np.outer(group, [0, 1])
     # Values go missing more often where the other one is high, which biases the mean of the rest.
     hidden = random.random(3000) < np.where(truth[:, 0] > 0, 0.6, 0.1)
-    rows = [(key, [1.0, float(group[key])], [a, None if hidden[key] else b]) for key, (a, b) in enumerate(truth.tolist())]
+    rows = [
+        (key, [1.0, float(group[key])], [first, None if hidden[key] else second])
+        for key, (first, second) in enumerate(truth.tolist())
+    ]
     inputs = stage(frame(spark, rows, "key long, covariates array<double>, values array<double>"), "inputs")
     completed = impute(inputs, "key", (2, 2), imputations=4, passes=8, seed=0).sort("imputation", "key")
     draws = np.array([row["values"] for row in completed.collect()]).reshape(4, 3000, 2)
@@ -191,7 +205,8 @@ def test_completed_tables_keep_what_was_measured(generated, study_of):
 
 
 def test_pooled_estimates_follow_rubins_rules(hostile, study_of):
-    pooled = imputation.matrix_multiple_imputation.on(study_of(hostile), imputations=3, passes=2).toPandas().set_index("term")
+    pooled = imputation.matrix_multiple_imputation.on(study_of(hostile), imputations=3, passes=2)
+    pooled = pooled.toPandas().set_index("term")
     assert (pooled["imputations"] == 3).all() and pooled.loc["hemoglobin", "between_variance"] > 0
     assert np.allclose(pooled["standard_error"] ** 2, pooled["within_variance"] + 4 / 3 * pooled["between_variance"])
     assert ((pooled["ci_low"] < pooled["odds_ratio"]) & (pooled["odds_ratio"] < pooled["ci_high"])).all()

@@ -62,7 +62,8 @@ def test_scan(spark, dice, either_path):
         "previous": ordered.preceding("value"),
     }
     second = {"peak": ordered.running_max("before")}
-    result = ordered.scan(frame(spark, rows, "key int, time int, line int, value int"), ["key"], ["time", "line"], first, second)
+    table = frame(spark, rows, "key int, time int, line int, value int")
+    result = ordered.scan(table, ["key"], ["time", "line"], first, second)
 
     expected = []
     for group in grouped(rows).values():
@@ -94,14 +95,16 @@ def timeline(spark, dice):
     ]
     anchor_frame = anchored.Anchors(frame(spark, anchors, "id int, who int, at timestamp_ntz"), "id", "who")
     untimed = [(0, "a", None, -1, 9)]
-    return anchors, events, anchor_frame, frame(spark, events + untimed, "who int, kind string, time timestamp_ntz, line int, value int")
+    event_frame = frame(spark, events + untimed, "who int, kind string, time timestamp_ntz, line int, value int")
+    return anchors, events, anchor_frame, event_frame
 
 
 def known_to(anchors, events, inclusive=True):
     """For each anchor and kind of event, the events known at the anchor's time."""
     for anchor, kind in itertools.product(anchors, ("a", None)):
         _, who, when = anchor
-        known = [row for row in events if when and row[:2] == (who, kind) and (row[2] < when or (inclusive and row[2] == when))]
+        own = [row for row in events if when and row[:2] == (who, kind)]
+        known = [row for row in own if row[2] < when or (inclusive and row[2] == when)]
         if known:
             yield (*anchor, kind), known
 
@@ -147,13 +150,15 @@ def test_events_between(timeline):
 
 def test_overlapping_and_touching_intervals_share_a_chain(spark, either_path):
     spans = [(0, 10), (1, 2), (3, 4), (10, 11), (12, 13), (12, 20), (12, 13), (19, 21), (22, 23)]
-    rows = frame(spark, [(0, line, *pair) for line, pair in enumerate(spans)], "key int, line int, start_time int, end_time int")
-    assert [row.chain for row in number_overlaps(rows, ["key"], ["line"]).sort("line").collect()] == [1, 1, 1, 1, 2, 2, 2, 2, 3]
+    rows = [(0, line, *pair) for line, pair in enumerate(spans)]
+    chained = number_overlaps(frame(spark, rows, "key int, line int, start_time int, end_time int"), ["key"], ["line"])
+    assert [row.chain for row in chained.sort("line").collect()] == [1, 1, 1, 1, 2, 2, 2, 2, 3]
 
 
 def test_trailing_counts(spark, dice, either_path):
     events = [(skewed_key(dice), moment_within(dice, 40)) for _ in range(200)]
-    result = trailing_counts(frame(spark, events, "key int, time timestamp_ntz"), ["key"], "time", {"recent": span(5, "minute")})
+    table = frame(spark, events, "key int, time timestamp_ntz")
+    result = trailing_counts(table, ["key"], "time", {"recent": span(5, "minute")})
     expected = [
         (key, time, count, sum(key == other and time - timedelta(minutes=5) < when <= time for other, when in events))
         for (key, time), count in Counter(events).items()
@@ -162,7 +167,8 @@ def test_trailing_counts(spark, dice, either_path):
 
 
 def test_summarize_within_intervals_from_a_microsecond_to_days(spark, dice):
-    points = [(dice.randrange(2), moment_within(dice, dice.choice([200, 9000])), dice.randrange(999)) for _ in range(3000)]
+    times = [moment_within(dice, dice.choice([200, 9000])) for _ in range(3000)]
+    points = [(dice.randrange(2), time, dice.randrange(999)) for time in times]
     lengths = [timedelta.resolution, *(timedelta(minutes=minutes) for minutes in (1, 10, 25, 1440, 5000))]
     starts = [at("2023-11-05"), at("2023-11-04 23:50"), *(moment_within(dice, 200) for _ in range(20))]
     intervals = list({(key, start, start + length) for key in range(3) for start in starts for length in lengths})
@@ -195,15 +201,18 @@ def test_describe_exactly(spark, dice, either_path):
 
 
 def test_frequent_sets(spark, dice):
-    baskets = [(sorted(dice.sample("abcdefgh", dice.randrange(7))), dice.randrange(1, 4), dice.randrange(2)) for _ in range(60)]
+    contents = [sorted(dice.sample("abcdefgh", dice.randrange(7))) for _ in range(60)]
+    baskets = [(items, dice.randrange(1, 4), dice.randrange(2)) for items in contents]
     baskets.append((list("uvwxy"), 12, 3))
-    result = frequent_sets(frame(spark, baskets, "items array<string>, weight int, hits int"), "items", ["weight", "hits"], 12)
+    table = frame(spark, baskets, "items array<string>, weight int, hits int")
+    result = frequent_sets(table, "items", ["weight", "hits"], 12)
     weights, hits = Counter(), Counter()
     for items, weight, hit in baskets:
         for size in range(1, len(items) + 1):
             weights.update(dict.fromkeys(itertools.combinations(items, size), weight))
             hits.update(dict.fromkeys(itertools.combinations(items, size), hit))
-    assert_same_rows(rows_of(result), [(list(items), weight, hits[items]) for items, weight in weights.items() if weight >= 12])
+    expected = [(list(items), weight, hits[items]) for items, weight in weights.items() if weight >= 12]
+    assert_same_rows(rows_of(result), expected)
 
 
 def test_find_roots_through_long_chains_and_loops(spark):
@@ -228,11 +237,13 @@ def test_rules_match_exactly_or_by_prefix_and_know_no_wildcards(spark):
 def test_labels_are_looked_up_and_rolled_up(spark):
     entries = [("tear", "1", "b & c"), ("tear", "2", "A"), ("tear", "3", None), ("other", "9", "x")]
     dictionary = frame(spark, entries, "category string, code string, code_name string")
-    rows = frame(spark, [(1, ["1", "2", None, "1"]), (2, ["9", "3"]), (3, []), (4, None)], "id int, codes array<string>")
+    coded = [(1, ["1", "2", None, "1"]), (2, ["9", "3"]), (3, []), (4, None)]
+    rows = frame(spark, coded, "id int, codes array<string>")
     lists = {"names": Coded("codes", "tear")}
     unnamed = [(2, None), (3, None), (4, None)]
     assert_same_rows(rows_of(rollup_labels(rows, ["id"], dictionary, lists)), [(1, "A;b & c;b & c"), *unnamed])
-    assert_same_rows(rows_of(rollup_labels(rows, ["id"], dictionary, lists, None)), [(1, ["A", "b & c", "b & c"]), *unnamed])
+    as_arrays = rollup_labels(rows, ["id"], dictionary, lists, separator=None)
+    assert_same_rows(rows_of(as_arrays), [(1, ["A", "b & c", "b & c"]), *unnamed])
     first = lookup_labels(rows, dictionary, {"name": Coded(F.get("codes", 0), "tear")})
     assert_same_rows(rows_of(first.drop("codes")), [(1, "b & c"), *unnamed])
 
@@ -241,9 +252,11 @@ def test_long_measures_become_columns(spark):
     facts = [(1, "bp", "120/80", 1), (1, "bp", "90/palp", 2), (1, "hr", None, 1), (1, "hr", "9.5", 2), (2, "x", "1", 1)]
     rows = frame(spark, [*facts, facts[0]], "id int, code string, text string, time int")
     picks = {"a": Pick("top", "min_number"), "b": Pick("low", "last_text"), "c": Pick("hr", "first_text")}
-    wide = pivot_measures(split_pairs(rows, "code", "text", "bp", ("top", "low")), ["id"], "code", "text", ["time"], picks)
+    split = split_pairs(rows, "code", "text", "bp", ("top", "low"))
+    wide = pivot_measures(split, ["id"], "code", "text", ["time"], picks)
     assert rows_of(wide) == [(1, 90, "palp", None)]
-    assert_same_rows(rows_of(count_distinct_by_code(rows, ["id"], "code", "text", {"a": "bp", "b": "hr"})), [(1, 2, 1), (2, 0, 0)])
+    counts = count_distinct_by_code(rows, ["id"], "code", "text", {"a": "bp", "b": "hr"})
+    assert_same_rows(rows_of(counts), [(1, 2, 1), (2, 0, 0)])
 
 
 def test_pick_one_sorts_nulls_first(spark):

@@ -37,19 +37,22 @@ def too_large_to_broadcast(settings):
 
 @pytest.fixture
 def hot_rows(spark):
-    return spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(60_000, numPartitions=8).withColumn("key", key)
 
 
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_use_only_equi_joins_and_no_python(name, spark, empty):
-    plan = STAGES[name].on(Study(spark, Study.open(spark, empty).tables, staging="lazy"))._jdf.queryExecution().sparkPlan()
+    study = Study(spark, Study.open(spark, empty).tables, staging="lazy")
+    plan = STAGES[name].on(study)._jdf.queryExecution().sparkPlan()
     assert "Join" in plan.toString()
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|InArrow", plan.toString())
 
 
 def test_item_filters_and_columns_reach_the_scan(generated, study_of, settings):
     settings({"spark.sql.maxMetadataStringLength": 1000})
-    [scanned] = [line for line in final_plan(blood_loss_totals.on(study_of(generated))).splitlines() if "flowsheet_meas" in line]
+    plan = final_plan(blood_loss_totals.on(study_of(generated)))
+    [scanned] = [line for line in plan.splitlines() if "flowsheet_meas" in line]
     assert "In(flo_meas_id" in scanned
     assert "ReadSchema: struct<pat_enc_csn_id:bigint,flo_meas_id:string,meas_value:string>" in scanned
 
@@ -77,7 +80,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(hot_rows, too_large_t
 
 def test_no_task_windows_all_of_a_hot_key(hot_rows, settings, too_large_to_broadcast):
     settings({GROUP_LIMIT_SETTING: 2000})
-    scanned = scan(hot_rows, ["key"], ["id"], {"place": position()}).withColumn("task", F.spark_partition_id()).toPandas()
+    scanned = scan(hot_rows, ["key"], ["id"], {"place": position()})
+    scanned = scanned.withColumn("task", F.spark_partition_id()).toPandas()
     hot = scanned[scanned["key"] == 0]
     assert (hot["place"] == hot["id"] // 3 + 1).all()
     assert hot["task"].value_counts(normalize=True).max() < 0.25

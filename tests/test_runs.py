@@ -36,7 +36,8 @@ def test_a_stopped_study_run_resumes_where_it_was(spark, hostile, tmp_path, monk
     finished = markers(tmp_path)
     assert len(finished) == 20
 
-    assert_matches_sql(study_run.study_run_manifest(spark, hostile, output=str(tmp_path)), "study_run_manifest", hostile)
+    resumed = study_run.study_run_manifest(spark, hostile, output=str(tmp_path))
+    assert_matches_sql(resumed, "study_run_manifest", hostile)
     stages = study_run.run_study(Study.open(spark, hostile), str(tmp_path))
     assert [path.parent.parent.name for path in markers(tmp_path) - finished] == ["predelivery_labs"]
     assert_matches_sql(assemble_matrix(stages, Site().wording), "delivery_feature_matrix", hostile)
@@ -99,5 +100,6 @@ def test_typed_load_and_quarantine_hold_the_source_exactly_after_a_rerun(spark,
     loaded, quarantine = (StoredTable(spark, tmp_path / name).read() for name in ("loaded", "quarantine"))
     raw = study["flowsheet_meas"]
     assert_same_rows(rows_of(loaded.select(raw.columns)) + rows_of(quarantine.drop("outcome")), rows_of(raw))
-    assert loaded.where("meas_value = '165 / 111'").select("number", "systolic", "diastolic").first() == (None, 165, 111)
+    pressure = loaded.where("meas_value = '165 / 111'").first()
+    assert (pressure.number, pressure.systolic, pressure.diastolic) == (None, 165, 111)
     assert list(tmp_path.glob("loaded/*/entry_year=2023/*.parquet"))

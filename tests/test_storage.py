@@ -31,7 +31,9 @@ def test_a_site_changes_only_what_it_names():
     assert (site.labs, site.pharmacy.drugs["insulin"]) == (Site().labs, Site().pharmacy.drugs["insulin"])
 
 
-@pytest.mark.parametrize("text", ['{"chart": {"puls": "8"}}', '{"chart": {"losses": "1221"}}', '{"chart": {"pulse": 8}}'])
+@pytest.mark.parametrize(
+    "text", ['{"chart": {"puls": "8"}}', '{"chart": {"losses": "1221"}}', '{"chart": {"pulse": 8}}']
+)
 def test_a_mistyped_site_setting_is_refused(text):
     with pytest.raises(ValueError, match="chart"):
         Site.from_json(text)
@@ -115,7 +117,8 @@ def test_an_unwritten_table_needs_a_schema(spark, tmp_path, rows):
 def test_the_command_line_runs_a_job_with_options(spark, hostile, tmp_path, monkeypatch):
     monkeypatch.setattr("natalytics.cli.build_session", lambda: spark)
     periods = ["2023-07-06/2023-11-01", "2023-10-01/2024-02-01"]
-    main(["study_period_upsert", hostile, "--output", f"{tmp_path}/kept", "--result", f"{tmp_path}/r", "--periods", *periods])
+    folders = ["--output", f"{tmp_path}/kept", "--result", f"{tmp_path}/r"]
+    main(["study_period_upsert", hostile, *folders, "--periods", *periods])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/r"), "study_period_upsert", hostile)
     assert StoredTable(spark, f"{tmp_path}/kept/cohort").exists
 
