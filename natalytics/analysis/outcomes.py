@@ -62,6 +62,13 @@ def on_first_day(study: Study, events: DataFrame, time: str) -> DataFrame:
     return study.during_stay(events).where(F.col(time).between(birth, birth + span(24, "hour")))
 
 
+def charted_losses(study: Study) -> DataFrame:
+    """The ``charted_loss`` of each delivery with loss entries on its first day; repeated rows count once."""
+    entries = on_first_day(study, chart_rows(study["flowsheet_meas"], study.site.chart.losses), "entry_time")
+    once = entries.select("csn", "fsd_id", "line_no", whole_number("meas_value").alias("loss")).distinct()
+    return once.groupBy("csn").agg(F.sum("loss").alias("charted_loss"))
+
+
 @job
 def hemorrhage_outcomes(study: Study) -> DataFrame:
     """Label every delivery for hemorrhage of any cause and for hemorrhage from uterine atony.
@@ -69,17 +76,14 @@ def hemorrhage_outcomes(study: Study) -> DataFrame:
     Any cause means 1000 mL recorded or charted, or red cells transfused, in the first 24 hours. It is
     atonic if a second-line uterotonic was given in that time or the stay is coded for atony.
     """
-    site = study.site
-    losses = on_first_day(study, chart_rows(study["flowsheet_meas"], site.chart.losses), "entry_time")
-    losses = losses.select("csn", "fsd_id", "line_no", whole_number("meas_value").alias("loss")).distinct()
     units = on_first_day(study, transfused_units(study, "rbc"), "blood_start_instant")
     doses = doses_given(study, _SECOND_LINE_DRUGS)
-    atony = icd_codes(study).where(F.col("icd_code") == site.registry.atony_code)
+    atony = icd_codes(study).where(F.col("icd_code") == study.site.registry.atony_code)
     evidence = assemble(
         study.deliveries.select("csn", "recorded_loss"),
         "csn",
         [
-            losses.groupBy("csn").agg(F.sum("loss").alias("charted_loss")),
+            charted_losses(study),
             units.groupBy("csn").agg(F.count_distinct("blood_unit_num").alias("rbc_units")),
             presence(on_first_day(study, doses, "taken_time"), "csn", "second_line"),
             presence(encounters_coded(study, atony), "csn", "atony_coded"),

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.config import RegistryCodes, StudyPeriod
-from natalytics.functions.clock import completed_years, moment
-from natalytics.functions.columns import flag, named
+from natalytics.functions.clock import completed_years, in_window
+from natalytics.functions.columns import flag
+from natalytics.operators.cohorts import build_cohort
 
 
 def is_delivery_record(codes: RegistryCodes) -> Column:
@@ -17,16 +18,14 @@ def is_delivery_record(codes: RegistryCodes) -> Column:
     return F.col("ob_del_epis_type_c") == codes.delivery_episode_type
 
 
-def is_dated_in(period: StudyPeriod | None) -> Column:
-    """Whether an ``ob_delivery`` row is dated in the period or, without a period, dated at all."""
-    day = F.col("ob_delivery_date")
-    return day.isNotNull() if period is None else (day >= moment(period.start)) & (day < moment(period.end))
+def is_dated_in(period: StudyPeriod) -> Column:
+    """Whether an ``ob_delivery`` row is dated in the period."""
+    return in_window("ob_delivery_date", period.start, period.end)
 
 
-def birth_records(tables: Mapping[str, DataFrame], codes: RegistryCodes, period: StudyPeriod | None) -> DataFrame:
-    """The period's ``ob_delivery`` rows of births, with the mother's encounter as ``csn``."""
-    records = tables["ob_delivery"].where(is_delivery_record(codes) & is_dated_in(period))
-    return records.withColumnRenamed("delivery_date_csn", "csn")
+def birth_records(tables: Mapping[str, DataFrame], codes: RegistryCodes) -> DataFrame:
+    """The ``ob_delivery`` rows of births, with the mother's encounter as ``csn``."""
+    return tables["ob_delivery"].where(is_delivery_record(codes)).withColumnRenamed("delivery_date_csn", "csn")
 
 
 def with_birth_time(records: DataFrame, patients: DataFrame) -> DataFrame:
@@ -44,6 +43,7 @@ def find_deliveries(tables: Mapping[str, DataFrame], codes: RegistryCodes, perio
 
     Twins have a record each and may disagree. Every figure is the least of theirs, taken on its own,
     so that the first birth sets ``delivery_time`` and a loss entered on both records counts once.
+    Without a period, all dated births count.
     """
     figures = {
         "pregnancy_episode": F.min("ob_del_preg_epi_id"),
@@ -58,16 +58,19 @@ def find_deliveries(tables: Mapping[str, DataFrame], codes: RegistryCodes, perio
         "greatest_recorded_loss": F.max("ob_del_blood_loss"),
         "birth_count": F.count("*"),
     }
-    births = with_birth_time(birth_records(tables, codes, period), tables["patient"])
+    births = with_birth_time(birth_records(tables, codes), tables["patient"])
     stays = tables["pat_enc"].select(
         F.col("pat_enc_csn_id").alias("csn"), "pat_id", "contact_date", "hosp_admsn_time", "hosp_disch_time", "payor_id"
     )
     mothers = tables["patient"].select("pat_id", "pat_mrn_id", "birth_date")
-    return (
-        births.groupBy("csn")
-        .agg(*named(figures))
-        .join(stays, "csn")
-        .join(mothers, "pat_id")
-        .withColumn("age", completed_years("birth_date", "delivery_date"))
-        .drop("birth_date")
+    start, end = (period.start, period.end) if period else (None, None)
+    deliveries = build_cohort(
+        births,
+        "csn",
+        figures,
+        time="ob_delivery_date",
+        start=start,
+        end=end,
+        required={"csn": stays, "pat_id": mothers},
     )
+    return deliveries.withColumn("age", completed_years("birth_date", "delivery_date")).drop("birth_date")

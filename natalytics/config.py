@@ -10,7 +10,9 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date, datetime
-from typing import Any
+from typing import Any, get_args
+
+from natalytics.functions.aggregates import Reading
 
 Codes = tuple[str, ...]
 
@@ -144,18 +146,14 @@ class ChartItems:
 
 @dataclass(frozen=True)
 class Question:
-    """How one feature is read from a checklist item.
-
-    ``reading`` is ``text`` (the answer itself), ``equals`` or ``contains`` (1 if an answer fits one
-    of ``answers``), or ``grade`` (the answer's place in ``answers``, counted from 1).
-    """
+    """How one feature is read from a checklist item; see `read_answers`."""
 
     item: str = ""
-    reading: str = "text"
+    reading: Reading = "text"
     answers: Codes = ()
 
     def __post_init__(self) -> None:
-        if self.reading not in ("text", "equals", "contains", "grade"):
+        if self.reading not in get_args(Reading):
             raise ValueError(f"unknown way of reading checklist item {self.item}: {self.reading!r}")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.cohort import birth_records, is_delivery_record
+from natalytics.cohort import birth_records, is_dated_in
 from natalytics.functions.labels import collapse_labels, contains_any, recode
 from natalytics.operators.assembly import exists_flag
 from natalytics.operators.codes import Coded, lookup_labels, rollup_labels
@@ -41,7 +41,7 @@ def with_insurance(study: Study, deliveries: DataFrame) -> DataFrame:
 def with_delivery_mode(study: Study, deliveries: DataFrame) -> DataFrame:
     """Add ``cesarean``, 1 if any of the babies was born that way, and its label ``delivery_mode``."""
     methods = study.dictionary("delivery_type").where(contains_any("code_name", study.site.wording.cesarean))
-    records = birth_records(study.tables, study.site.registry, study.period)
+    records = birth_records(study.tables, study.site.registry).where(is_dated_in(study.period))
     cesareans = records.join(methods, F.col("ob_del_deliv_meth_c") == F.col("code"), "left_semi")
     flagged = exists_flag(deliveries, "csn", cesareans, "cesarean")
     return flagged.withColumn("delivery_mode", F.get(F.lit(list(DELIVERY_MODES)), "cesarean"))
@@ -88,13 +88,10 @@ def delivery_details(study: Study, *, separator: str | None = ";") -> DataFrame:
     One row per birth record on a delivery's encounter, so twins give two, even if the second is dated
     after the period. The lists are sorted and joined by ``separator``, or stay arrays without one.
     """
-    births = (
-        study["ob_delivery"]
-        .where(is_delivery_record(study.site.registry))
-        .withColumnsRenamed({"delivery_date_csn": "csn", "summary_block_id": "delivery_episode_id"})
-    )
+    records = birth_records(study.tables, study.site.registry)
+    births = study.during_stay(records.withColumnRenamed("summary_block_id", "delivery_episode_id"))
     method = {"delivery_method": Coded("ob_del_deliv_meth_c", "delivery_type")}
-    births = lookup_labels(study.during_stay(births), study["master_code"], method)
+    births = lookup_labels(births, study["master_code"], method)
     identity = ["delivery_episode_id", "csn", "pat_id", "delivery_method"]
     described = rollup_labels(births, [*identity, *_STAGE_DURATIONS], study["master_code"], _LABEL_LISTS, separator)
     return described.select(*identity, *_LABEL_LISTS, *_STAGE_DURATIONS)

@@ -55,19 +55,23 @@ def encounters_coded(study: Study, codes: DataFrame) -> DataFrame:
     return coded.join(codes, "dx_id", "left_semi").select("csn")
 
 
-def conditions_before(study: Study, cutoff: str, *, ignore_case: bool = False) -> DataFrame:
-    """The sorted array ``conditions`` of the 'diagnosis' features known before a delivery's ``cutoff``.
+def condition_onsets(study: Study, *, ignore_case: bool = False) -> DataFrame:
+    """Each delivery with each 'diagnosis' ``feature`` that its patient ever had, and the ``onset`` of that.
 
-    A delivery has a row if its patient had any diagnosis by then. Only the first mention of a feature
-    matters, so a patient comes down to one row per feature before meeting any delivery.
+    Only the first mention of a feature matters, so a patient comes down to one row per feature before
+    meeting any delivery. A null feature stands for having been diagnosed with anything at all.
     """
     codes = icd_codes(study)
     matches = match_rules(codes, "icd_code", study.rules("diagnosis"), fold=ignore_case)
-    # Every diagnosis also gets a null feature, which stands for having been diagnosed at all.
     meanings = stage(union_all(matches.select("dx_id", "feature"), codes.select("dx_id")).distinct(), "conditions")
     mentions = diagnosis_mentions(study).join(meanings, "dx_id")
     onsets = mentions.groupBy("pat_id", "feature").agg(F.min("event_time").alias("onset"))
-    known = study.deliveries.join(onsets, "pat_id").where(F.col("onset") < F.col(cutoff))
+    return study.deliveries.join(onsets, "pat_id")
+
+
+def conditions_before(study: Study, cutoff: str, *, ignore_case: bool = False) -> DataFrame:
+    """The sorted array ``conditions`` known before a delivery's ``cutoff``, if it had any diagnosis by then."""
+    known = condition_onsets(study, ignore_case=ignore_case).where(F.col("onset") < F.col(cutoff))
     return known.groupBy("csn").agg(F.sort_array(F.collect_list("feature")).alias("conditions"))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.functions.aggregates import any_flag, first_row, last_row
-from natalytics.functions.clock import moment, steps, within
+from natalytics.functions.clock import steps, within
 from natalytics.functions.columns import named
+from natalytics.operators.cohorts import build_cohort
 from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
@@ -26,8 +27,8 @@ def purchase_anchor_features(study: Study, *, since: date = date(2024, 1, 10)) -
         return F.col("event_type") == kind
 
     events = study["events"].withColumn("value", F.when(F.abs("value") < float("inf"), F.col("value")))
-    purchases = events.where(is_a("purchase") & (F.col("ts") >= moment(since)) & F.col("user_id").isNotNull())
-    anchors = stage(purchases.groupBy("user_id").agg(F.min("ts").alias("anchor_ts")), "first-purchases")
+    purchases = events.where(is_a("purchase"))
+    anchors = stage(build_cohort(purchases, "user_id", {"anchor_ts": F.min("ts")}, time="ts", start=since), "anchors")
 
     before = F.col("ts") <= F.col("anchor_ts")
     view, click = (before & is_a(kind) & F.col("value").isNotNull() for kind in ("view", "click"))
@@ -43,4 +44,5 @@ def purchase_anchor_features(study: Study, *, since: date = date(2024, 1, 10)) -
         "later_purchases": F.count_if(later),
         "later_value": F.zeroifnull(F.sum(F.when(later, F.col("value")))),
     }
-    return events.join(anchors, "user_id").groupBy("user_id", "anchor_ts").agg(*named(features))
+    relevant = events.join(anchors, "user_id").where(view | click | is_a("error") | is_a("purchase"))
+    return relevant.groupBy("user_id", "anchor_ts").agg(*named(features))

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.config import ChartItems, Question
-from natalytics.functions.aggregates import any_flag, sums_by_code
+from natalytics.functions.aggregates import read_answers, sums_by_code
 from natalytics.functions.clock import within
 from natalytics.functions.columns import ColumnOrName, named
-from natalytics.functions.labels import contains_any, recode
 from natalytics.functions.numbers import number, split_pair, whole_number
 from natalytics.operators.anchored import latest
 from natalytics.operators.measures import Pick, gather_by_code, pivot_measures, split_pairs, summarize_values
@@ -71,14 +70,7 @@ def leading_text(items: ChartItems) -> Column:
 
 def answer_to(question: Question) -> Column:
     """The aggregate that reads a checklist feature from a stay's flowsheet rows."""
-    asked, answer = is_item(question.item), F.col("meas_value")
-    if question.reading == "equals":
-        return any_flag(asked & answer.isin(*question.answers))
-    if question.reading == "contains":
-        return any_flag(asked & contains_any(answer, question.answers))
-    if question.reading == "grade":
-        answer = recode(answer, {grade: [text] for grade, text in enumerate(question.answers, 1)}, default=0)
-    return F.max(F.when(asked, answer))
+    return read_answers("meas_value", is_item(question.item), question.reading, question.answers)
 
 
 def _kilograms(ounces: ColumnOrName, whole: bool) -> Column:

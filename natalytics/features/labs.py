@@ -63,14 +63,16 @@ def _recent_results(study: Study, counting: Counting) -> DataFrame:
 
     Results that count for no analyte are kept with a null one, as evidence that labs were drawn.
     """
-    results = lab_results(study).join(analytes_by_component(study), "component_id", "left")
+    analytes = analytes_by_component(study)
+    results = lab_results(study).join(analytes, "component_id", "left")
     results = results.withColumn("component_id", F.when(F.col("analytes").isNotNull(), F.col("component_id")))
-    last = {"last": latest(LAB_ORDER, "ord_value", "analytes")}
+    last = {"last": latest(LAB_ORDER, "ord_value")}
     found = study.anchors.as_of(results, last, time="order_inst", at="delivery_time", by=["component_id"])
     counts = (F.col("analyte") != "glucose") | within("last.order_inst", "anchor_time", *_FRESH, counting)
     return (
         found.where(within("last.order_inst", "anchor_time", *_RECENT, counting))
-        .withColumn("analyte", F.explode_outer("last.analytes"))
+        .join(analytes, "component_id", "left")
+        .withColumn("analyte", F.explode_outer("analytes"))
         .select("csn", "pat_id", F.when(counts, F.col("analyte")).alias("analyte"), "last.ord_value")
     )
 

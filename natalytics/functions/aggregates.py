@@ -7,11 +7,15 @@ partition. That is why first and last rows are picked with an aggregate and not
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from natalytics.functions.columns import ColumnOrName, as_column, flag
+from natalytics.functions.labels import contains_any, recode
+
+Reading = Literal["text", "equals", "contains", "grade"]
 
 
 def _row(order: Sequence[ColumnOrName], values: Sequence[ColumnOrName], where: Column | None) -> Column:
@@ -34,6 +38,22 @@ def any_flag(condition: Column) -> Column:
     return F.max(flag(condition))
 
 
+def read_answers(text: ColumnOrName, where: Column, reading: Reading, answers: Sequence[str] = ()) -> Column:
+    """A feature from the texts of the group's rows for which ``where`` holds.
+
+    'text' gives the greatest text. 'equals' and 'contains' give 1 if a text fits one of ``answers``, else
+    0. 'grade' gives the highest place of a text in ``answers``, from 1; 0 for others, null without rows.
+    """
+    text = as_column(text)
+    if reading == "equals":
+        return any_flag(where & text.isin(*answers))
+    if reading == "contains":
+        return any_flag(where & contains_any(text, answers))
+    if reading == "grade":
+        text = recode(text, {grade: [answer] for grade, answer in enumerate(answers, 1)}, default=0)
+    return F.max(F.when(where, text))
+
+
 def sums_by_code(code: ColumnOrName, value: ColumnOrName, codes: Mapping[str, str]) -> list[Column]:
     """One named total per code, to which rows of other codes contribute 0."""
     code, value = as_column(code), as_column(value)

@@ -26,6 +26,13 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_window(time: ColumnOrName, start: date | None, end: date | None) -> Column:
+    """Whether there is a time, and it lies from ``start`` to before ``end``; a missing bound is no limit."""
+    time = as_column(time)
+    started = time.isNotNull() if start is None else time >= moment(start)
+    return started if end is None else started & (time < moment(end))
+
+
 def span(amount: int, unit: Unit) -> Column:
     """An interval literal. Adding months keeps the time of day and stops at a month's last day."""
     return F.expr(f"INTERVAL '{amount}' {unit}")

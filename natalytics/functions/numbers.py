@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from natalytics.functions.columns import ColumnOrName, as_column
 
 # Stricter than a cast, which would also accept '1e2', tabs and digits of other scripts.
-_PLAIN_NUMBER = r"\A *[+-]?[0-9]{1,9}(?:\.[0-9]{1,6})? *\z"
+_PLAIN_NUMBER = r" *[+-]?[0-9]{1,9}(?:\.[0-9]{1,6})? *"
 
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text is a sign, up to nine digits and up to six decimals, with optional spaces around."""
-    return as_column(text).rlike(_PLAIN_NUMBER)
+    return as_column(text).rlike(rf"\A{_PLAIN_NUMBER}\z")
+
+
+def is_number_pair(text: ColumnOrName) -> Column:
+    """Whether the text is two numbers with a '/' between them."""
+    return as_column(text).rlike(rf"\A{_PLAIN_NUMBER}/{_PLAIN_NUMBER}\z")
 
 
 def number(text: ColumnOrName) -> Column:

@@ -66,12 +66,12 @@ def _draw_parameters(products: np.ndarray, covariates: int, random: np.random.Ge
     return _Parameters(slopes + scatter, root @ root.T)
 
 
-def _cross_products(copies: DataFrame, fill: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
+def _cross_products(rows: DataFrame, fill: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
     def term(chain: int, keys: np.ndarray, covariates: np.ndarray, values: np.ndarray) -> np.ndarray:
         completed = np.hstack([covariates, fill(chain, keys, covariates, values)])
         return completed.T @ completed
 
-    return sum_by_model(copies.select("model", "hash", "covariates", "values"), term)
+    return sum_by_model(rows.select("models", "hash", "covariates", "values"), term)
 
 
 def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: int, passes: int, seed: int) -> DataFrame:
@@ -81,28 +81,26 @@ def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: in
     constant 1, and an array of standardized ``values`` with nulls. ``shape`` gives the two lengths.
     """
     covariates, width = shape
-    chain_numbers = F.explode(F.sequence(F.lit(1), F.lit(imputations))).alias("model")
+    chains = dict.fromkeys(range(1, imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
     # Rows are small but costly to complete, so even a small table is spread over all cores.
     spread = rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())), key)
-    copies = spread.select(key, chain_numbers, F.xxhash64(key).alias("hash"), "covariates", "values")
-    chains = dict.fromkeys(range(1, imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
+    spread = spread.withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
     random = np.random.default_rng(seed)
     for step in range(passes):
-        for chain, products in _cross_products(copies, _filler(chains, [seed, step])).items():
+        for chain, products in _cross_products(spread, _filler(chains, [seed, step])).items():
             chains[chain] = _draw_parameters(products.reshape(covariates + width, -1), covariates, random)
     fill = _filler(chains, [seed, passes])
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, values = (
-                batch[name].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).copy()
+                batch[name].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
                 for name in ("covariates", "values")
             )
-            numbers, hashes = batch["model"].to_numpy(), batch["hash"].to_numpy()
-            for chain in np.unique(numbers).tolist():
-                own = numbers == chain
-                values[own] = fill(chain, hashes[own], known[own], values[own])
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, values.ravel())
-            yield pa.record_batch({key: batch[key], "imputation": batch["model"], "values": lists})
-
-    return copies.mapInArrow(complete, copies.select(key, F.col("model").alias("imputation"), "values").schema)
+            for chain in range(1, imputations + 1):
+                drawn = fill(chain, batch["hash"].to_numpy(), known, values)
+                lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, drawn.ravel())
+                number = np.full(len(batch), chain, dtype=np.int32)
+                yield pa.record_batch({key: batch[key], "imputation": number, "values": lists})
+
+    return spread.mapInArrow(complete, rows.select(key, F.lit(1).alias("imputation"), "values").schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,8 @@ from natalytics.study import Study, job
 # A cluster's mean vector: the share of its deliveries that have each risk factor.
 Center = dict[str, float]
 
-_MOST_PASSES = 50
+# Clustering stops once a pass lowers the sum of squared distances by less than this share.
+_TOLERANCE = 0.005
 
 
 def _squared_distances(centers: list[Center]) -> Column:
@@ -35,19 +37,23 @@ def _nearest(centers: list[Center]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _cluster_means(profiles: DataFrame, centers: list[Center]) -> list[Center]:
-    """The mean of the deliveries nearest to each center; a center that attracts none stays where it is."""
+def _cluster_means(profiles: DataFrame, centers: list[Center]) -> tuple[list[Center], float]:
+    """The means of the deliveries nearest to each center, and the sum of squared distances to those means.
+
+    A center that attracts no delivery stays where it is.
+    """
     # The null factor counts a cluster's deliveries. One number per cluster and factor is collected.
     factors = F.explode(F.array_append("risk_factors", F.lit(None).cast("string"))).alias("factor")
     members = profiles.withColumn("cluster", _nearest(centers)).select("cluster", "count", factors)
     counts: dict[int, dict[str | None, int]] = defaultdict(dict)
     for cluster, factor, count in members.groupBy("cluster", "factor").agg(F.sum("count")).collect():
         counts[cluster][factor] = count
-    means = list(centers)
+    means, scatter = list(centers), []
     for cluster, having in counts.items():
         size = having.pop(None)
         means[cluster] = {factor: having[factor] / size for factor in sorted(having)}
-    return means
+        scatter += [count * (1 - count / size) for count in having.values()]
+    return means, math.fsum(scatter)
 
 
 @job
@@ -61,9 +67,11 @@ def risk_profile_clusters(study: Study, *, clusters: int = 8) -> DataFrame:
     profiles = stage(deliveries.groupBy("risk_factors").count(), "risk-profiles")
     commonest = profiles.orderBy(F.desc("count"), "risk_factors").limit(clusters).collect()
     means = [dict.fromkeys(row.risk_factors, 1.0) for row in commonest]
-    for _ in range(_MOST_PASSES):
-        centers, means = means, _cluster_means(profiles, means)
-        if means == centers:
+    scatter = math.inf
+    while True:
+        centers, before = means, scatter
+        means, scatter = _cluster_means(profiles, centers)
+        if scatter >= before * (1 - _TOLERANCE):
             break
     distance = F.greatest(F.get(_squared_distances(means), "cluster_id"), F.lit(0.0))
     return deliveries.withColumn("cluster_id", _nearest(centers)).select(

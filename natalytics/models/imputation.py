@@ -105,7 +105,7 @@ def matrix_multiple_imputation(study: Study, *, imputations: int = 5, passes: in
         raise ValueError("pooling needs at least two imputations")
     factors = factor_terms(study)
     completed = _completed(study, factors, imputations, passes, seed)
-    models = fit_models(completed, [*_ANALYZED, *factors], is_case(), model=F.col("imputation"))
+    models = fit_models(completed, [*_ANALYZED, *factors], is_case(), models=F.array("imputation"))
     estimates = terms_frame(study.spark, [term for model in models.values() for term in model.terms])
 
     within, between = F.avg(F.col("standard_error") ** 2), F.variance("coefficient")

@@ -114,12 +114,12 @@ def fit_models(
     terms: Sequence[Term],
     response: Column,
     *,
-    model: Column,
+    models: Column,
     family: Literal["logistic", "linear"] = "logistic",
     weight: Column | None = None,
     penalty: float = 1.0,
 ) -> dict[int, LinearModel]:
-    """Fit an intercept and ``terms`` to the rows of each value of the integer column ``model``.
+    """Fit an intercept and ``terms`` for each model number, to the rows whose array ``models`` has it.
 
     The fit minimizes the summed loss plus ``penalty`` / 2 times the squared coefficients of ``terms``.
     A logistic response may be a share of ``weight`` rows. Rows without a response are left out, and so
@@ -129,7 +129,7 @@ def fit_models(
     width = len(terms)
     weight = F.lit(1) if weight is None else weight
     columns = {"x": _vector(terms), "y": response.cast("double"), "w": weight.cast("double")}
-    design = stage(rows.where(response.isNotNull()).select(model.alias("model"), *named(columns)), "design")
+    design = stage(rows.where(response.isNotNull()).select(models.alias("models"), *named(columns)), "design")
     ridge = np.array([0.0] + [penalty] * (width - 1))
     searches = _starting_points(design, family, width)
 
@@ -145,7 +145,7 @@ def fit_models(
 
 def fit_model(rows: DataFrame, terms: Sequence[Term], response: Column, **options: object) -> LinearModel:
     """`fit_models` for a single model."""
-    return fit_models(rows, terms, response, model=F.lit(0), **options).get(0, LinearModel())
+    return fit_models(rows, terms, response, models=F.lit([0]), **options).get(0, LinearModel())
 
 
 class _Search:
@@ -176,7 +176,8 @@ class _Search:
 def _starting_points(design: DataFrame, family: str, width: int) -> dict[int, _Search]:
     """For each model that can be fitted, a search that starts from its best intercept alone."""
     searches = {}
-    for number, mean in design.groupBy("model").agg(F.sum(F.col("y") * F.col("w")) / F.sum("w")).collect():
+    members = design.withColumn("model", F.explode("models"))
+    for number, mean in members.groupBy("model").agg(F.sum(F.col("y") * F.col("w")) / F.sum("w")).collect():
         if family == "linear" or 0 < mean < 1:
             intercept = mean if family == "linear" else np.log(mean / (1 - mean))
             searches[number] = _Search(np.array([intercept] + [0.0] * (width - 1)))
@@ -194,4 +195,4 @@ def _loss_and_derivatives(design: DataFrame, trials: Mapping[int, np.ndarray], f
             curvature = w * mean * (1 - mean)
         return np.concatenate([[w @ loss], x.T @ (w * (mean - y)), ((x.T * curvature) @ x).ravel()])
 
-    return sum_by_model(design.where(F.col("model").isin(*trials)), term)
+    return sum_by_model(design.withColumn("models", F.array_intersect("models", F.lit(list(trials)))), term)

@@ -59,9 +59,8 @@ def risk_model_cross_validation(study: Study, *, folds: int = 5, seed: int = 0)
     """Score every measured delivery with a model of age, gestation and risk factors that never saw its patient."""
     fold = F.pmod(F.xxhash64(F.lit(seed), "pat_id"), F.lit(folds)).cast("int")
     deliveries = stage(with_risk_factors(study, measured_deliveries(study)).withColumn("fold", fold), "predictors")
-    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    training = deliveries.withColumn("held_out", other_folds)
-    models = fit_models(training, history_terms(study), is_case(), model=F.col("held_out"))
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
+    models = fit_models(deliveries, history_terms(study), is_case(), models=other_folds)
     risk = logistic(predict_with(models, F.col("fold")))
     return deliveries.select("csn", "pat_id", is_case().cast("int").alias("outcome"), "fold", risk.alias("risk"))
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 
 def sum_by_model(rows: DataFrame, term: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
-    """For each value of the integer column ``model``, the flattened sum of ``term`` over all its rows.
+    """For each model number, the flattened sum of ``term`` over the rows whose array ``models`` has it.
 
     ``term`` gets the model's number and, for one batch, the other columns as NumPy arrays; an array
     column becomes a matrix. Its result must always have the same size. Each task keeps one total per
-    model, and Spark adds those up, so several models are fitted in a single pass over the data.
+    model, and Spark adds those up, so several models share a single pass over a single copy of the rows.
     """
-    inputs = [name for name in rows.columns if name != "model"]
+    inputs = [name for name in rows.columns if name != "models"]
 
     def to_numpy(column: pa.Array) -> np.ndarray:
         if pa.types.is_nested(column.type):
@@ -27,9 +27,10 @@ def sum_by_model(rows: DataFrame, term: Callable[..., np.ndarray]) -> dict[int,
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            models, columns = to_numpy(batch["model"]), [to_numpy(batch[name]) for name in inputs]
+            models, members = batch["models"].flatten().to_numpy(), batch["models"].value_parent_indices().to_numpy()
+            columns = [to_numpy(batch[name]) for name in inputs]
             for model in np.unique(models).tolist():
-                own = models == model
+                own = members[models == model]
                 totals[model] = totals.get(model, 0.0) + term(model, *(column[own] for column in columns)).ravel()
         for model, total in totals.items():
             yield pa.record_batch({"model": np.full(total.size, model), "place": np.arange(total.size), "value": total})

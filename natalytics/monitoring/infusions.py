@@ -36,11 +36,8 @@ def vitals_during_infusion(study: Study) -> DataFrame:
     identity = ["order_med_id", "line_no", "csn", "start_time", "end_time"]
     intervals = stage(infusion_intervals(study, LABOR_INFUSIONS).select(*identity), "infusions")
     rows = chart_rows(study["flowsheet_meas"], [*items.heart_rates, items.respirations, items.oxygen])
-    readings = (
-        keep_matching(rows.where(is_placed()), intervals.select("csn"))
-        .select("csn", *CHART_ORDER, "flo_meas_id", number("meas_value").alias("reading"))
-        .distinct()
-    )
+    parsed = rows.where(is_placed()).select("csn", *CHART_ORDER, "flo_meas_id", number("meas_value").alias("reading"))
+    readings = keep_matching(parsed, intervals.select("csn")).distinct()
     reading = F.col("reading")
     heart_rate = F.when(is_item(*items.heart_rates), reading)
     points = readings.withColumns(

@@ -9,7 +9,7 @@ from natalytics.features.flowsheet import CHART_ORDER, chart_rows, is_item, is_p
 from natalytics.functions.aggregates import last_row
 from natalytics.functions.clock import elapsed, span
 from natalytics.functions.columns import named, ratio
-from natalytics.functions.numbers import number, split_pair, whole_number
+from natalytics.functions.numbers import is_number_pair, number, split_pair, whole_number
 from natalytics.operators.intervals import number_runs
 from natalytics.operators.ordered import running_max, scan
 from natalytics.operators.rows import union_all
@@ -94,7 +94,8 @@ def severe_pressure_episodes(study: Study) -> DataFrame:
     """Find runs of severely high blood pressure that last 15 minutes or more, to confirm hypertension."""
     rows = chart_rows(study["flowsheet_meas"], [study.site.chart.pressure]).where(is_placed())
     systolic, diastolic = (whole_number(half) for half in split_pair("meas_value"))
-    readings = rows.select("csn", *CHART_ORDER, systolic.alias("sbp"), diastolic.alias("dbp")).distinct().dropna()
+    texts = rows.where(is_number_pair("meas_value")).select("csn", *CHART_ORDER, "meas_value").distinct()
+    readings = texts.select("csn", *CHART_ORDER, systolic.alias("sbp"), diastolic.alias("dbp"))
     severe = (F.col("sbp") >= _SEVERE_SYSTOLIC) | (F.col("dbp") >= _SEVERE_DIASTOLIC)
     figures = {
         "start_time": F.min("entry_time"),

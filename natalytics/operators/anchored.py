@@ -19,12 +19,9 @@ from natalytics.functions.clock import Unit, ordinal
 from natalytics.functions.columns import ColumnOrName, as_column, named
 from natalytics.operators.ordered import Running, running_max, running_min, running_sum, scan
 from natalytics.operators.rows import union_all
-from natalytics.operators.skew import HeavyKeys, attach_summary, find_heavy_keys
+from natalytics.operators.skew import ANCHORS_PER_ENTITY, HeavyKeys, attach_summary, find_heavy_keys
 from natalytics.operators.staging import stage
 
-ANCHOR_LIMIT_SETTING = "spark.natalytics.maxAnchorsPerEntity"
-_DEFAULT_ANCHOR_LIMIT = 16
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -77,8 +74,7 @@ class Anchors:
     @cached_property
     def crowded(self) -> HeavyKeys | None:
         """The entities with too many anchors to pair each of them with every event."""
-        limit = int(self.rows.sparkSession.conf.get(ANCHOR_LIMIT_SETTING, str(_DEFAULT_ANCHOR_LIMIT)))
-        return find_heavy_keys(self.rows, [self.entity], limit)
+        return find_heavy_keys(self.rows, [self.entity], ANCHORS_PER_ENTITY.of(self.rows.sparkSession))
 
     def as_of(
         self,

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from natalytics.functions.clock import ordinal
 from natalytics.functions.columns import flag, named
 from natalytics.operators.ordered import preceding, running_max, running_sum, scan
+from natalytics.operators.rows import union_all
+from natalytics.operators.skew import INTERVALS_PER_KEY, find_heavy_keys
+
+# Columns of points, each with the aggregate that merges it: F.sum, F.min or F.max.
+Figures = Mapping[str, Callable[[str], Column]]
 
 # Widths in microseconds of the cells in which points are summarized: an instant, ten minutes, a day.
 _CELL_WIDTHS = (1, 600_000_000, 86_400_000_000)
@@ -63,17 +68,33 @@ def trailing_counts(events: DataFrame, keys: Sequence[str], time: str, windows:
     return scan(changes, keys, [time], {name: running_sum(name) for name in windows}).where(F.col("events") > 0)
 
 
-def summarize_within(
-    intervals: DataFrame, points: DataFrame, key: str, time: str, figures: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """Add to each distinct interval the ``figures`` of its key's points inside it; null without points.
+def summarize_within(intervals: DataFrame, points: DataFrame, key: str, time: str, figures: Figures) -> DataFrame:
+    """Add to each interval the ``figures`` of its key's points inside it; null without points.
+
+    ``intervals`` must be distinct and should be staged. While a key has few of them, each of its points
+    is compared with them all. A key with many gets `_tiles`, so that the work never becomes quadratic.
+    """
+    crowded = find_heavy_keys(intervals, [key], INTERVALS_PER_KEY.of(intervals.sparkSession))
+    ordinary = intervals if crowded is None else crowded.light(intervals)
+    is_inside = (F.col(time) >= F.col("start_time")) & (F.col(time) < F.col("end_time"))
+    pieces = [points.select(key, time, *figures).join(ordinary, key).where(is_inside)]
+    if crowded is not None:
+        pieces.append(_tiles(crowded.heavy(intervals), crowded.heavy(points), key, time, figures))
+    contents = union_all(intervals, *(piece.select(*intervals.columns, *figures) for piece in pieces))
+    return contents.groupBy(*intervals.columns).agg(*_merged(figures))
+
+
+def _merged(figures: Figures) -> list[Column]:
+    return [figure(name).alias(name) for name, figure in figures.items()]
+
+
+def _tiles(intervals: DataFrame, points: DataFrame, key: str, time: str, figures: Figures) -> DataFrame:
+    """Pair each interval with summaries of its points: the widest cells of time that fit inside it.
 
-    ``figures`` maps columns of ``points`` to ``F.sum``, ``F.min`` or ``F.max``. Points are summarized
-    per instant, per ten minutes and per day, and an interval is tiled with the widest cells that fit.
-    It so meets single instants only at its two ends, however long it is and however many others overlap.
+    A cell is taken if it fits and its *block*, the next wider cell, does not. Such a block holds one of
+    the interval's ends, so only two blocks of each width are looked up, however long the interval is.
     """
     levels = list(zip(_CELL_WIDTHS, (*_CELL_WIDTHS[1:], _WIDEST), strict=True))
-    merged = [figure(name).alias(name) for name, figure in figures.items()]
 
     def floor_to(name: str, width: int) -> Column:
         return F.col(name) - F.pmod(name, F.lit(width))
@@ -88,7 +109,7 @@ def summarize_within(
         points.withColumn("_at", ordinal(time, "microsecond"))
         .select(key, *figures, F.inline(F.array(*own_cells)))
         .groupBy(*place, "_cell")
-        .agg(*merged)
+        .agg(*_merged(figures))
     )
     edge_blocks = [F.struct(*block(edge, *level)) for level in levels for edge in ("_from", "_to")]
     bounds = {"_from": ordinal("start_time", "microsecond"), "_to": ordinal("end_time", "microsecond")}
@@ -97,7 +118,4 @@ def summarize_within(
     def covered(start: str, width: str) -> Column:
         return (F.col(start) >= F.col("_from")) & (F.col(start) + F.col(width) <= F.col("_to"))
 
-    tiles = covered("_cell", "cell._width") & ~covered("cell._block", "cell._block_width")
-    same_place = [F.col(f"edge.{name}") == F.col(f"cell.{name}") for name in place]
-    tiling = edges.alias("edge").join(cells.alias("cell"), [*same_place, tiles], "left")
-    return tiling.groupBy(*(f"edge.{name}" for name in intervals.columns)).agg(*merged)
+    return edges.join(cells, place).where(covered("_cell", "_width") & ~covered("_block", "_block_width"))

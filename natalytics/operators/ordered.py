@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from natalytics.functions.columns import ColumnOrName, as_column, named
-from natalytics.operators.skew import find_heavy_keys
+from natalytics.operators.skew import GROUP_ROWS, find_heavy_keys
 from natalytics.operators.staging import stage
+from natalytics.session import shuffle_partitions
 
-GROUP_LIMIT_SETTING = "spark.natalytics.maxGroupRows"
-_DEFAULT_GROUP_LIMIT = 100_000
 _SLICE = "_slice"
 
 
@@ -119,15 +118,14 @@ def scan(
     Groups are sized when this is called. That stages ``rows``, unless ``census`` is given: a frame
     that is cheap to read and has at least as many rows for each key, such as the unfiltered source.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
+    limit = GROUP_ROWS.of(rows.sparkSession)
     if census is None:
         rows = census = stage(rows, "groups")
     groups = find_heavy_keys(census, keys, limit)
     if groups is None:
         return _scan_whole(rows, keys, order, steps)
 
-    slices = min(math.ceil(2 * groups.total_rows() / limit) + 1, int(settings.get("spark.sql.shuffle.partitions")))
+    slices = min(math.ceil(2 * groups.total_rows() / limit) + 1, shuffle_partitions(rows.sparkSession))
     sliced = groups.heavy(rows).repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     # Range bounds are drawn anew at every evaluation; staging fixes which slice a row is in.
     heavy = _scan_slices(stage(sliced, "slices"), keys, order, steps)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.functions.columns import ColumnOrName
+from natalytics.session import shuffle_partitions
 
 _COPIES_PER_TASK = 100_000
 
@@ -58,7 +59,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     batches = (
         rows.where(F.col(times) > 0)
         .withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_TASK))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_from")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_from")
     )
     numbers = F.sequence("_from", F.least(F.col("_from") + _COPIES_PER_TASK - 1, F.col(times)))
     return batches.withColumn("_copy", F.explode(numbers)).drop("_from", "_copy", times)

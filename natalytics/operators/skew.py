@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.operators.staging import stage
@@ -14,6 +14,26 @@ from natalytics.operators.staging import stage
 _CENSUS_HITS = 100
 
 
+@dataclass(frozen=True)
+class Limit:
+    """The number of rows from which a key is split. It changes plans, never results."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# Rows that one task may sort for a window.
+GROUP_ROWS = Limit("spark.natalytics.maxGroupRows", 100_000)
+# Anchors that each event of an entity may be paired with.
+ANCHORS_PER_ENTITY = Limit("spark.natalytics.maxAnchorsPerEntity", 16)
+# Intervals that each point of a key may be compared with.
+INTERVALS_PER_KEY = Limit("spark.natalytics.maxIntervalsPerKey", 200)
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that need special treatment. `heavy` and `light` always split rows between them."""

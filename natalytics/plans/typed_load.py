@@ -9,7 +9,7 @@ from natalytics.features.flowsheet import is_item
 from natalytics.functions.clock import day_of
 from natalytics.functions.columns import any_of
 from natalytics.functions.labels import classify
-from natalytics.functions.numbers import number, split_pair
+from natalytics.functions.numbers import is_number, is_number_pair, number, split_pair
 from natalytics.operators.rows import count_copies, repeat_rows, union_all
 from natalytics.operators.staging import stage
 from natalytics.sources.scratch import scratch_path
@@ -17,11 +17,10 @@ from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
 
 _REQUIRED = ("pat_enc_csn_id", "flo_meas_id", "meas_value", "entry_time")
-_TYPED = ("number", "systolic", "diastolic")
 
 
 def check_rows(study: Study) -> DataFrame:
-    """The flowsheet with the numbers of each row and the ``outcome`` of checking it, repeats aside."""
+    """The flowsheet with the ``outcome`` of checking each row, repeats aside."""
     items = study.site.chart
     flowsheet = study["flowsheet_meas"]
     # Unknown encounters are usually few enough to broadcast, which the known ones are not.
@@ -30,18 +29,14 @@ def check_rows(study: Study) -> DataFrame:
 
     is_pressure = is_item(items.pressure)
     is_numeric = is_item(*items.vitals, items.weight, *items.volumes.values()) & ~is_pressure
-    systolic, diastolic = (F.when(is_pressure, number(half)) for half in split_pair("meas_value"))
     faults = {
         "missing_field": any_of(F.col(name).isNull() for name in _REQUIRED),
         "unknown_encounter": F.col("unknown"),
-        "bad_pressure": is_pressure & (F.col("systolic").isNull() | F.col("diastolic").isNull()),
-        "bad_number": is_numeric & F.col("number").isNull(),
+        "bad_pressure": is_pressure & ~is_number_pair("meas_value"),
+        "bad_number": is_numeric & ~is_number("meas_value"),
     }
-    return (
-        flowsheet.join(unknown.withColumn("unknown", F.lit(True)), "pat_enc_csn_id", "left")
-        .withColumns({"number": number("meas_value"), "systolic": systolic, "diastolic": diastolic})
-        .select(*flowsheet.columns, *_TYPED, classify(faults, "loaded").alias("outcome"))
-    )
+    marked = flowsheet.join(unknown.withColumn("unknown", F.lit(True)), "pat_enc_csn_id", "left")
+    return marked.select(*flowsheet.columns, classify(faults, "loaded").alias("outcome"))
 
 
 def load_flowsheet(study: Study, loaded: StoredTable, quarantine: StoredTable) -> None:
@@ -54,9 +49,11 @@ def load_flowsheet(study: Study, loaded: StoredTable, quarantine: StoredTable) -
     checked = check_rows(study)
     passed = F.col("outcome") == "loaded"
     sound = count_copies(checked.where(passed).drop("outcome"))
-    loaded.replace(sound.withColumn("entry_year", F.year("entry_time")), partition_by=["entry_year"])
+    systolic, diastolic = split_pair(F.when(is_item(study.site.chart.pressure), F.col("meas_value")))
+    typed = {"number": number("meas_value"), "systolic": number(systolic), "diastolic": number(diastolic)}
+    loaded.replace(sound.withColumns(typed | {"entry_year": F.year("entry_time")}), partition_by=["entry_year"])
 
-    faulty = count_copies(checked.where(~passed).drop(*_TYPED))
+    faulty = count_copies(checked.where(~passed))
     repeated = union_all(loaded.read(), faulty).where(F.col("copies") > 1)
     surplus = repeated.select(*raw, F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("times"))
     quarantine.replace(faulty.drop("copies").unionByName(repeat_rows(surplus, "times")))

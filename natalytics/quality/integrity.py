@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from natalytics.features.flowsheet import is_item
 from natalytics.functions.columns import named, ratio
-from natalytics.functions.numbers import is_number, number, split_pair
+from natalytics.functions.numbers import is_number, is_number_pair, number
 from natalytics.operators.codes import match_rules
 from natalytics.operators.quantiles import describe_exactly
 from natalytics.operators.rows import label_grid, union_all
@@ -104,10 +104,8 @@ def unreadable_value_report(study: Study) -> DataFrame:
     is_charted = F.col("source_table") == "flowsheet_meas"
     totals = texts.groupBy(*source).agg(F.sum("occurrences").alias("checked"))
     analytes = match_rules(totals.where(~is_charted), "code", study.rules("lab")).select(*totals.columns).distinct()
-    systolic, diastolic = split_pair("raw_value")
     is_pressure = is_charted & (F.col("code") == items.pressure)
-    readable = F.when(is_pressure, is_number(systolic) & is_number(diastolic)).otherwise(is_number("raw_value"))
-    unreadable = texts.where(~readable.eqNullSafe(True))
+    unreadable = texts.where(~F.when(is_pressure, is_number_pair("raw_value")).otherwise(is_number("raw_value")))
     return attach_summary(unreadable, totals.where(is_charted).unionByName(analytes), source, "inner").select(
         *source, "raw_value", "occurrences", ratio("occurrences", "checked").alias("share")
     )

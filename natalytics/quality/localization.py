@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from natalytics.features.diagnoses import diagnosis_events, icd_codes
 from natalytics.features.labs import analytes_by_component
-from natalytics.features.medications import is_starting, known_drugs
-from natalytics.functions.labels import classify
+from natalytics.features.medications import LABOR_INFUSIONS, UTEROTONICS, drug_orders, is_drug, is_starting, known_drugs
+from natalytics.functions.columns import named, ratio
+from natalytics.functions.labels import all_labels, classify
 from natalytics.operators.assembly import assemble
 from natalytics.operators.codes import match_rules
 from natalytics.operators.rows import union_all
@@ -72,3 +73,30 @@ def code_rule_coverage(study: Study) -> DataFrame:
     verdict = classify({"dead": F.col("codes") == 0, "redundant": F.col("sole_codes") == 0}, "needed")
     measured = assemble(rules, "rule_id", [caught, reached], zero_fill=counts)
     return measured.select(*rules.columns, *counts, verdict.alias("verdict"))
+
+
+@job
+def dose_unit_audit(study: Study) -> DataFrame:
+    """List the units in which the single doses of each totalled drug are charted during delivery stays.
+
+    The dose totals add amounts as they stand, so a drug with more than one unit here has totals that mix
+    them. ``share`` is the unit's part of the drug's doses; repeated rows count once.
+    """
+    codes = study.site.pharmacy
+    totalled = {drug: is_drug(codes, drug) for drug in (*LABOR_INFUSIONS, *UTEROTONICS)}
+    is_single_dose = is_starting(codes) & F.col("infusion_rate").isNull() & F.col("sig").isNotNull()
+    doses = (
+        study["mar_admin_info"]
+        .where(is_single_dose)
+        .join(study.during_stay(drug_orders(study, totalled)), "order_med_id")
+        .select("order_med_id", "line_no", "csn", "dose_unit_c", "sig", F.explode(all_labels(totalled)).alias("drug"))
+        .distinct()
+    )
+    figures = {
+        "doses": F.count("*"),
+        "deliveries": F.count_distinct("csn"),
+        "least_dose": F.min("sig"),
+        "greatest_dose": F.max("sig"),
+    }
+    units = doses.groupBy("drug", "dose_unit_c").agg(*named(figures))
+    return units.withColumn("share", ratio("doses", F.sum("doses").over(Window.partitionBy("drug"))))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalytics.analysis.outcomes import HEMORRHAGE_ML, charted_losses, is_case, measured_deliveries
 from natalytics.features.births import DELIVERY_MODES, with_delivery_mode
-from natalytics.features.diagnoses import conditions_before, encounters_coded, icd_codes
+from natalytics.features.diagnoses import condition_onsets, conditions_before, encounters_coded, icd_codes
 from natalytics.features.flowsheet import answer_to, charted_before_birth, is_item
-from natalytics.functions.columns import named
-from natalytics.functions.contingency import TwoByTwo
+from natalytics.functions.columns import named, ratio
+from natalytics.functions.contingency import Z_95, TwoByTwo
 from natalytics.operators.assembly import exists_flag
 from natalytics.operators.rows import label_grid, union_all
 from natalytics.study import Study, job
@@ -64,3 +65,40 @@ def outcome_code_validation(study: Study) -> DataFrame:
         .groupBy(*every_line.columns)
         .agg(*table.named("true_pos", "false_pos", "false_neg", "true_neg"), *table.accuracy())
     )
+
+
+@job
+def diagnosis_leakage_report(study: Study) -> DataFrame:
+    """Show how far each flag of `diagnosis_flags` rests on diagnoses from the delivery stay itself.
+
+    A stay's codes carry its first day even if they arose after the birth, so a hemorrhage can pass for its
+    own risk factor. A flag that is mostly ``new_in_stay``, with a higher rate there, should not be used
+    to predict. Rates are the cases' share of the measured deliveries.
+    """
+    flags = condition_onsets(study).where(F.col("feature").isNotNull() & (F.col("onset") < F.col("delivery_time")))
+    is_new = ~(F.col("onset") < F.col("contact_date")).eqNullSafe(True)
+    table = TwoByTwo.count(is_new, is_case())
+    figures = {
+        "flagged": F.count("*"),
+        "new_in_stay": F.count_if(is_new),
+        "new_share": ratio(F.count_if(is_new), F.count("*")),
+        "rate_if_known": ratio(table.second_only, table.second_only + table.neither),
+        "rate_if_new": ratio(table.both, table.both + table.first_only),
+    }
+    return flags.groupBy("feature").agg(*named(figures))
+
+
+@job
+def loss_source_agreement(study: Study) -> DataFrame:
+    """Compare the loss on the birth record with the loss charted in the first 24 hours, by delivery mode.
+
+    For deliveries that have both, it gives the mean of charted minus recorded loss with Bland and Altman's
+    95 % limits of agreement, and shows how often the two sources disagree on whether it was a hemorrhage.
+    """
+    both = with_delivery_mode(study, measured_deliveries(study)).join(charted_losses(study).dropna(), "csn")
+    difference = (F.col("charted_loss") - F.col("recorded_loss")).cast("double")
+    bias, margin = F.avg(difference), Z_95 * F.stddev(difference)
+    figures = {"deliveries": F.count("*"), "bias_ml": bias, "low_ml": bias - margin, "high_ml": bias + margin}
+    table = TwoByTwo.count(F.col("charted_loss") >= HEMORRHAGE_ML, is_case())
+    cases = table.named("both_cases", "charted_only", "recorded_only", "neither")
+    return both.groupBy("delivery_mode").agg(*named(figures), *cases, table.kappa().alias("kappa"))

@@ -51,6 +51,11 @@ def enable_skew_handling(spark: SparkSession) -> None:
     set_defaults(spark, _SKEW_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on each item from its own thread, so that their Spark jobs share the cluster.
 

@@ -16,13 +16,13 @@ from natalytics.features.flowsheet import (
     vital_signs,
 )
 from natalytics.functions.aggregates import first_row, last_row
-from natalytics.functions.clock import day_of, moment, span
+from natalytics.functions.clock import day_of, ordinal, span
 from natalytics.functions.columns import named
 from natalytics.functions.labels import classify, recode
 from natalytics.functions.numbers import number, whole_number
 from natalytics.operators.ordered import position, running_sum, scan
 from natalytics.operators.staging import stage
-from natalytics.streaming.sinks import StreamRun, drop_copies
+from natalytics.streaming.sinks import StreamRun, drop_copies, extent_of
 from natalytics.study import Study, job
 
 _LATE_HOURS = 48
@@ -42,18 +42,17 @@ def stream_flowsheet_ingest(study: Study, *, output: str | None = None, every: s
     """Ingest the flowsheet feed into a table that holds each measurement once, and report daily arrivals.
 
     Remembering every key ever seen would make the stream's state as large as the table. Copies share
-    their load time, so a batch is checked against the stored rows of its own load times instead.
+    their load time, so a batch is checked against the stored batches of its own load days instead.
     """
     run = StreamRun(study.spark, output, every)
     feed = study.warehouse.feed("flowsheet_meas")
     table = run.table("measurements", feed.schema)
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        first, last = batch.agg(F.min("load_time"), F.max("load_time")).first()
-        if first is not None:
-            days = (first.toordinal(), last.toordinal())
-            stored = table.read(extent=days).where(F.col("load_time").between(moment(first), moment(last)))
-            table.add(batch.distinct().join(stored, ["fsd_id", "line_no"], "left_anti"), tag, extent=days)
+        days = extent_of(batch, ordinal("load_time", "day"))
+        if days is not None:
+            unseen = batch.distinct().join(table.read(extent=days), ["fsd_id", "line_no"], "left_anti")
+            table.add(unseen, tag, extent=days)
 
     run.consume(feed, take_batch)
     figures = {

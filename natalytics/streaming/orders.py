@@ -13,9 +13,10 @@ from natalytics.functions.clock import steps
 from natalytics.functions.columns import named
 from natalytics.functions.doses import concentration_factor, infused_sixtieths, total_amount
 from natalytics.functions.numbers import number
+from natalytics.operators.rows import union_all
 from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import stage
-from natalytics.streaming.sinks import StreamRun, drop_copies
+from natalytics.streaming.sinks import StreamRun, extent_of
 from natalytics.study import Study, job
 
 # Hemoglobin in g/dL is critical from the first value, below which it is an error, to under the second.
@@ -26,33 +27,51 @@ _TOTALS_SCHEMA = """
     last_time timestamp_ntz, running int"""
 
 
+def _alerts(results: DataFrame, orders: DataFrame) -> DataFrame:
+    turnaround = steps("order_inst", "result_date", "minute").alias("turnaround_minutes")
+    return results.join(orders, "order_proc_id").select(
+        "order_proc_id", "line_no", "pat_id", "csn", "hemoglobin", "order_inst", "result_date", turnaround
+    )
+
+
 @job
 def stream_low_hemoglobin(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Report each critically low hemoglobin once, with its patient and the lab's turnaround time.
 
-    A result may arrive before or after its order, so both feeds are joined as streams. Of the results,
-    only critical ones are kept in the join's state.
+    A result may arrive before or after its order, by any delay. A join of two streams would have to keep
+    every order in its state for good, so both sides are stored as tables instead, and each batch joins
+    the stretch of order ids that it touches.
     """
+    run = StreamRun(study.spark, output, every)
     hemoglobin = F.col("hemoglobin")
-    results = (
-        study.warehouse.feed("order_results")
-        .where(is_component(*study.site.labs.hemoglobin))
-        .select("order_proc_id", "line_no", "result_date", number("ord_value").alias("hemoglobin"))
-        .where((hemoglobin >= _CRITICAL_FROM) & (hemoglobin < _CRITICAL_BELOW))
-    )
-    orders = study.warehouse.feed("order_proc").select(
-        "order_proc_id", "pat_id", F.col("pat_enc_csn_id").alias("csn"), "order_inst"
-    )
-    turnaround = steps("order_inst", "result_date", "minute").alias("turnaround_minutes")
-    alerts = (
-        drop_copies(results, ["order_proc_id", "line_no"])
-        .join(orders, "order_proc_id")
-        .select("order_proc_id", "line_no", "pat_id", "csn", "hemoglobin", "order_inst", "result_date", turnaround)
-    )
-    return StreamRun(study.spark, output, every).keep_current("alerts", alerts)
+    feeds = {
+        "results": (
+            study.warehouse.feed("order_results")
+            .where(is_component(*study.site.labs.hemoglobin))
+            .select("order_proc_id", "line_no", "result_date", number("ord_value").alias("hemoglobin"))
+            .where((hemoglobin >= _CRITICAL_FROM) & (hemoglobin < _CRITICAL_BELOW))
+        ),
+        "orders": study.warehouse.feed("order_proc").select(
+            "order_proc_id", "pat_id", F.col("pat_enc_csn_id").alias("csn"), "order_inst"
+        ),
+    }
+    sides = {side: run.table(side, feed.schema) for side, feed in feeds.items()}
+    alerts = run.table("alerts", _alerts(**feeds).schema)
+
+    def take_batch(batch: DataFrame, tag: str) -> None:
+        ids = extent_of(batch, "order_proc_id")
+        if ids is None:
+            return
+        for side, table in sides.items():
+            table.add(batch.where(F.col("side") == side).select(*feeds[side].columns), tag, extent=ids)
+        due = _alerts(sides["results"].read(extent=ids).distinct(), sides["orders"].read(extent=ids))
+        alerts.add(due.join(alerts.read(extent=ids), ["order_proc_id", "line_no"], "left_anti"), tag, extent=ids)
+
+    run.consume(union_all(*(feed.withColumn("side", F.lit(side)) for side, feed in feeds.items())), take_batch)
+    return alerts.read()
 
 
-def _order_totals(actions: DataFrame, codes: PharmacyCodes) -> DataFrame:
+def _order_totals(actions: DataFrame, codes: PharmacyCodes, census: DataFrame) -> DataFrame:
     starts, rate = is_starting(codes), F.col("infusion_rate")
     factor = concentration_factor("conc_name_c", codes.concentrations)
     infused = infused_sixtieths(rate, "taken_time", "next_time", factor)
@@ -63,7 +82,7 @@ def _order_totals(actions: DataFrame, codes: PharmacyCodes) -> DataFrame:
         "last_time": F.max("taken_time"),
         "running": any_flag(F.col("next_time").isNull() & starts & (rate > 0)),
     }
-    return with_successors(actions, census=actions).groupBy("order_med_id").agg(*named(figures))
+    return with_successors(actions, census).groupBy("order_med_id").agg(*named(figures))
 
 
 @job
@@ -71,7 +90,7 @@ def stream_infusion_totals(study: Study, *, output: str | None = None, every: st
     """Keep the amount delivered under each drug order current, and whether its infusion is still running.
 
     A late action splits the interval it falls into, so the actions are stored as well, and each batch
-    recomputes the orders it touches.
+    recomputes the orders it touches. The orders are those known when the call starts.
     """
     run = StreamRun(study.spark, output, every)
     feed = study.warehouse.feed("mar_admin_info").dropna(subset="taken_time").drop("dose_unit_c", "load_time")
@@ -80,12 +99,13 @@ def stream_infusion_totals(study: Study, *, output: str | None = None, every: st
     totals = run.table("totals", _TOTALS_SCHEMA, key=["order_med_id"])
 
     def take_batch(batch: DataFrame, tag: str) -> None:
+        ids = extent_of(batch, "order_med_id")
+        if ids is None:
+            return
+        actions.add(batch, tag, extent=ids)
         touched = stage(keep_matching(orders, batch.select("order_med_id")), "touched-orders")
-        ids = tuple(touched.agg(F.min("order_med_id"), F.max("order_med_id")).first())
-        if None not in ids:
-            actions.add(batch.join(touched, "order_med_id", "left_semi"), tag, extent=ids)
-            history = actions.read(extent=ids).join(touched, "order_med_id")
-            totals.add(_order_totals(history, study.site.pharmacy), tag)
+        history = actions.read(extent=ids)
+        totals.add(_order_totals(history.join(touched, "order_med_id"), study.site.pharmacy, census=history), tag)
 
     run.consume(feed, take_batch)
     return totals.read()

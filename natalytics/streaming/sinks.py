@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from natalytics.functions.columns import ColumnOrName
 from natalytics.session import set_defaults
 from natalytics.sources.scratch import scratch_path, scratch_scope
-from natalytics.sources.stored import StoredTable
+from natalytics.sources.stored import Extent, StoredTable
 
 # State without a watermark only grows, so it is kept on disk and not in the executors' heaps.
 _STATE_SETTINGS = {
@@ -74,6 +76,12 @@ class StreamRun:
         return table.read()
 
 
+def extent_of(batch: DataFrame, number: ColumnOrName) -> Extent | None:
+    """The least and greatest value of an integer in the batch; None if it is empty."""
+    low, high = batch.agg(F.min(number), F.max(number)).first()
+    return None if low is None else (low, high)
+
+
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each row through once, across all batches; rows with the same ``key`` must be exact copies.
 

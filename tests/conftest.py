@@ -9,12 +9,11 @@ from pathlib import Path
 import pytest
 
 from natalytics import Study, build_session
-from natalytics.operators.anchored import ANCHOR_LIMIT_SETTING
-from natalytics.operators.ordered import GROUP_LIMIT_SETTING
+from natalytics.operators.skew import ANCHORS_PER_ENTITY, GROUP_ROWS, INTERVALS_PER_KEY
 from tests.hostile import hostile_tables
 from tests.warehouses import write_warehouse
 
-LOW_LIMITS = {GROUP_LIMIT_SETTING: 6, ANCHOR_LIMIT_SETTING: 2}
+LOW_LIMITS = {GROUP_ROWS.setting: 6, ANCHORS_PER_ENTITY.setting: 2, INTERVALS_PER_KEY.setting: 3}
 
 
 @pytest.fixture(scope="session")

@@ -166,7 +166,7 @@ def test_trailing_counts(spark, dice, either_path):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_summarize_within_intervals_from_a_microsecond_to_days(spark, dice):
+def test_summarize_within_intervals_from_a_microsecond_to_days(spark, dice, either_path):
     times = [moment_within(dice, dice.choice([200, 9000])) for _ in range(3000)]
     points = [(dice.randrange(2), time, dice.randrange(999)) for time in times]
     lengths = [timedelta.resolution, *(timedelta(minutes=minutes) for minutes in (1, 10, 25, 1440, 5000))]

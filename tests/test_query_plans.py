@@ -11,8 +11,8 @@ from natalytics import Study
 from natalytics.analysis.sampling import chart_review_sample
 from natalytics.features.flowsheet import admission_vitals, blood_loss_totals
 from natalytics.features.medications import administration_intervals
-from natalytics.operators.ordered import GROUP_LIMIT_SETTING, position, scan
-from natalytics.operators.skew import attach_summary, keep_matching
+from natalytics.operators.ordered import position, scan
+from natalytics.operators.skew import GROUP_ROWS, attach_summary, keep_matching
 from natalytics.plans.stages import STAGES
 
 
@@ -79,7 +79,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(hot_rows, too_large_t
 
 
 def test_no_task_windows_all_of_a_hot_key(hot_rows, settings, too_large_to_broadcast):
-    settings({GROUP_LIMIT_SETTING: 2000})
+    settings({GROUP_ROWS.setting: 2000})
     scanned = scan(hot_rows, ["key"], ["id"], {"place": position()})
     scanned = scanned.withColumn("task", F.spark_partition_id()).toPandas()
     hot = scanned[scanned["key"] == 0]

@@ -19,7 +19,7 @@ SPLITTING_JOBS = """
     administration_intervals baseline_characteristics blood_type_before_delivery hemoglobin_drop hemorrhage_recurrence
     history_as_of_delivery infusion_courses lab_recency_windows massive_transfusion phenotype_hits_at_admission
     postpartum_doses preadmission_vitals predelivery_doses predelivery_labs pregnancy_labs prior_cesarean_count
-    severe_pressure_episodes shock_index_peaks stream_blood_loss_alerts strict_prior_cesareans
+    severe_pressure_episodes shock_index_peaks stream_blood_loss_alerts strict_prior_cesareans vitals_during_infusion
 """.split()
 
 CASES = [
