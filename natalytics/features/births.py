@@ -100,4 +100,4 @@ def delivery_details(study: Study, *, separator: str | None = ";") -> DataFrame:
 @job
 def race_ethnicity(study: Study) -> DataFrame:
     """Give each mother's race and ethnicity group; races of several groups become 'Multiple'."""
-    return study.of_mothers(demographics(study))
+    return demographics(study).join(study.deliveries.select("pat_id").distinct(), "pat_id")

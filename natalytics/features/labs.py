@@ -48,7 +48,7 @@ def lab_results(study: Study, components: Iterable[str] | None = None) -> DataFr
     results = study["order_results"].drop("load_time")
     if components is not None:
         results = results.where(is_component(*components))
-    orders = study.of_mothers(study["order_proc"]).select("order_proc_id", "pat_id", "order_inst")
+    orders = study.anchors.relevant(study["order_proc"]).select("order_proc_id", "pat_id", "order_inst")
     return results.join(orders, "order_proc_id")
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from natalytics.functions.clock import Unit, ordinal
 from natalytics.functions.columns import ColumnOrName, as_column, named
+from natalytics.operators.intervals import arrivals_and_departures
 from natalytics.operators.ordered import Running, running_max, running_min, running_sum, scan
 from natalytics.operators.rows import union_all
-from natalytics.operators.skew import ANCHORS_PER_ENTITY, HeavyKeys, attach_summary, find_heavy_keys
+from natalytics.operators.skew import ANCHORS_PER_ENTITY, HeavyKeys, attach_summary, find_heavy_keys, keep_matching
 from natalytics.operators.staging import stage
 
 
@@ -76,6 +77,13 @@ class Anchors:
         """The entities with too many anchors to pair each of them with every event."""
         return find_heavy_keys(self.rows, [self.entity], ANCHORS_PER_ENTITY.of(self.rows.sparkSession))
 
+    def relevant(self, events: DataFrame) -> DataFrame:
+        """The events of entities that have an anchor."""
+        entities = self.rows.select(self.entity)
+        if self.crowded is None:
+            return events.join(entities, self.entity, "left_semi")
+        return keep_matching(events, entities)
+
     def as_of(
         self,
         events: DataFrame,
@@ -113,15 +121,9 @@ class Anchors:
         paired = self._from_pairs(anchors, events, F.col(time) <= F.col("anchor_time"), by, counts)
         if self.crowded is None:
             return paired
-
-        def change(moment: Column, amounts: Mapping[str, int]) -> Column:
-            return F.struct(moment.alias("_changed"), *(F.lit(amounts.get(name, 0)).alias(name) for name in expiries))
-
-        opening = change(F.col(time), dict.fromkeys(expiries, 1))
-        closings = [change(expiry, {name: -1}) for name, expiry in expiries.items()]
-        changes = events.select(self.entity, *by, F.inline(F.array(opening, *closings)))
+        changes = arrivals_and_departures(events, [self.entity, *by], time, expiries)
         balances = {name: total(name) for name in expiries}
-        return paired.unionByName(self._from_timeline(anchors, changes, balances, "_changed", by, inclusive=True))
+        return paired.unionByName(self._from_timeline(anchors, changes, balances, time, by, inclusive=True))
 
     def events_between(self, events: DataFrame, first: int, last: int, unit: Unit, *, time: str, at: str) -> DataFrame:
         """Pair each anchor with its entity's events from ``first`` to ``last`` steps of ``unit`` after ``at``.

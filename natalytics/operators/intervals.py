@@ -47,23 +47,35 @@ def number_overlaps(intervals: DataFrame, keys: Sequence[str], identity: Sequenc
     return scan(intervals, keys, ["start_time", *identity], *steps).drop("_reach")
 
 
-def trailing_counts(events: DataFrame, keys: Sequence[str], time: str, windows: Mapping[str, Column]) -> DataFrame:
-    """For each key and event time: the ``events`` at it, and those in each window that ends with it.
+def arrivals_and_departures(
+    events: DataFrame, keys: Sequence[str], time: str, expiries: Mapping[str, Column]
+) -> DataFrame:
+    """Turn events into changes whose running sums count the events that have not yet expired.
 
-    A window of length w counts the events later than ``time - w``. Each event is added when it happens
-    and subtracted when it leaves a window, so no event is ever paired with another.
+    An event adds 1 to ``events`` and to each named counter at its ``time``, and takes 1 from a counter at
+    that counter's expiry.
     """
-    counters = ["events", *windows]
+    counters = ["events", *expiries]
 
     def change(moment: Column, amounts: Mapping[str, int]) -> Column:
         return F.struct(moment.alias(time), *(F.lit(amounts.get(name, 0)).alias(name) for name in counters))
 
     arrival = change(F.col(time), dict.fromkeys(counters, 1))
-    departures = [change(F.col(time) + length, {name: -1}) for name, length in windows.items()]
+    departures = [change(expiry, {name: -1}) for name, expiry in expiries.items()]
+    return events.select(*keys, F.inline(F.array(arrival, *departures)))
+
+
+def trailing_counts(events: DataFrame, keys: Sequence[str], time: str, windows: Mapping[str, Column]) -> DataFrame:
+    """For each key and event time: the ``events`` at it, and those in each window that ends with it.
+
+    A window of length w counts the events later than ``time - w``. Each event is added when it happens
+    and subtracted when it leaves a window, so no event is ever paired with another.
+    """
+    expiries = {name: F.col(time) + length for name, length in windows.items()}
     changes = (
-        events.select(*keys, F.inline(F.array(arrival, *departures)))
+        arrivals_and_departures(events, keys, time, expiries)
         .groupBy(*keys, time)
-        .agg(*(F.sum(name).alias(name) for name in counters))
+        .agg(*(F.sum(name).alias(name) for name in ("events", *windows)))
     )
     return scan(changes, keys, [time], {name: running_sum(name) for name in windows}).where(F.col("events") > 0)
 

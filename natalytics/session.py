@@ -20,7 +20,7 @@ _SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_CONCURRENT_JOBS = 8
+_CONCURRENT_JOBS = 24
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -24,7 +24,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetching thousands of names from the JVM one by one is slow, so they come as one text: {path,path}.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -46,7 +46,9 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def feed(self, name: str) -> DataFrame:
         """The table as a stream, in which every file that is or gets there arrives once."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default a stream skips a file that is a week older than the newest, even if it only just came.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
         # A stream refuses the path of a single file, but takes a pattern that matches nothing else.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

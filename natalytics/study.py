@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from natalytics.cohort import find_deliveries
 from natalytics.config import Site, StudyPeriod
 from natalytics.operators.anchored import Anchors
-from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import Staging, stage
 from natalytics.session import enable_skew_handling
 from natalytics.sources.warehouse import Warehouse
@@ -73,10 +72,6 @@ class Study:
         """The events whose ``csn`` is a delivery's encounter, with its ``pat_id`` and ``delivery_time``."""
         return events.drop("pat_id").join(self.deliveries.select("csn", "pat_id", "delivery_time"), "csn")
 
-    def of_mothers(self, events: DataFrame) -> DataFrame:
-        """The events whose ``pat_id`` has a delivery in the study."""
-        return keep_matching(events, self.deliveries.select("pat_id"))
-
     def dictionary(self, category: str) -> DataFrame:
         """One category of ``master_code``."""
         return self["master_code"].where(F.col("category") == category)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,3 +71,33 @@ def test_a_late_entry_brings_alerts_forward(spark, tmp_path):
     assert alerts() == [(level, at(late), 1600, 2) for level in (500, 1000, 1500)]
     add_file(folder, "flowsheet_meas", sheet(2, 7, [("1221", "600", early)])["flowsheet_meas"])
     assert alerts() == [(500, at(early), 600, 1), (1000, at(noon), 1000, 2), (1500, at(late), 2200, 3)]
+
+
+def test_a_file_counts_however_old_it_looks(spark, tmp_path):
+    def ingested():
+        days = flowsheet.stream_flowsheet_ingest(spark, folder, output=str(tmp_path / "output"))
+        return days.first().measurements
+
+    folder = write_warehouse(tmp_path / "source", sheet(1, 7, [("8", "70", None)]))
+    assert ingested() == 1
+    os.utime(add_file(folder, "flowsheet_meas", sheet(2, 7, [("8", "80", None)])["flowsheet_meas"]), (0, 0))
+    assert ingested() == 2
+
+
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path):
+    folder = write_warehouse(tmp_path / "source", sheet(1, 7, [("8", "70", "2023-08-10 11:00")], "A"))
+    later = add_file(tmp_path, "flowsheet_meas", sheet(2, 7, [("8", "80", "2023-08-10 12:00")], "A")["flowsheet_meas"])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(flowsheet.stream_latest_vitals, spark, folder, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            os.link(later, f"{folder}/flowsheet_meas.parquet/later.parquet")
+            # The first wait may be ended by a look for files that was already under way.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert [row.meas_value for row in running.result().collect()] == ["80"]

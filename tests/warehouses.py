@@ -29,12 +29,14 @@ def frame(spark, rows, schema):
 
 
 def add_file(folder, table, rows):
-    """Add a file with these rows to the table. Columns that a row leaves out are null."""
+    """Add a file with these rows to the table, and return its path. Columns that a row leaves out are null."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     assert all(row.keys() <= set(schema.names) for row in rows), f"unknown column in {table}"
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    file = path / f"part-{len(list(path.iterdir())):03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
+    return file
 
 
 def write_warehouse(folder, *parts, **tables):
