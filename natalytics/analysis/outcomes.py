@@ -78,7 +78,7 @@ def hemorrhage_outcomes(study: Study) -> DataFrame:
     """
     units = on_first_day(study, transfused_units(study, "rbc"), "blood_start_instant")
     doses = doses_given(study, _SECOND_LINE_DRUGS)
-    atony = icd_codes(study).where(F.col("icd_code") == study.site.registry.atony_code)
+    atony = icd_codes(study).where(study.site.comparable("icd_code") == study.site.registry.atony_code)
     evidence = assemble(
         study.deliveries.select("csn", "recorded_loss"),
         "csn",

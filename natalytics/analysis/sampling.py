@@ -59,7 +59,7 @@ def chart_review_sample(study: Study, *, per_stratum: int = 25, seed: int = 0) -
     deliveries = with_delivery_mode(study, study.deliveries).withColumn("outcome_group", outcome_group())
     # Six rows at most.
     sizes = F.broadcast(deliveries.groupBy(*stratum).agg(F.count("*").alias("stratum_size")))
-    # Spark keeps only each input partition's best draws before it shuffles a window with a rank limit.
+    # Up to spark.sql.optimizer.windowGroupLimitThreshold draws, each input partition sends only its best.
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "csn"), "csn")
     drawn = deliveries.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= per_stratum)
     weight = ratio("stratum_size", F.least("stratum_size", F.lit(per_stratum)))

@@ -12,6 +12,9 @@ from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date, datetime
 from typing import Any, get_args
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from natalytics.functions.aggregates import Reading
 
 Codes = tuple[str, ...]
@@ -281,8 +284,13 @@ class PharmacyCodes:
 
 @dataclass(frozen=True)
 class Site:
-    """All of a hospital's local codes."""
+    """All of a hospital's local codes.
+
+    With ``ignore_case``, names, answers, results and ICD-10 codes are recognized in any case, as they would be
+    in a database with a case-insensitive collation. Values that are passed on stay as they were charted.
+    """
 
+    ignore_case: bool = False
     registry: RegistryCodes = field(default_factory=RegistryCodes)
     wording: BirthWording = field(default_factory=BirthWording)
     chart: ChartItems = field(default_factory=ChartItems)
@@ -291,6 +299,10 @@ class Site:
     blood_bank: BloodBankCodes = field(default_factory=BloodBankCodes)
     pharmacy: PharmacyCodes = field(default_factory=PharmacyCodes)
 
+    def comparable(self, column: str) -> Column:
+        """A text column as it is to be compared with the site's wording."""
+        return F.collate(column, "UTF8_LCASE") if self.ignore_case else F.col(column)
+
     @classmethod
     def from_json(cls, text: str) -> Site:
         """The defaults, changed where the JSON document says, e.g. ``{"chart": {"pulse": "88"}}``."""

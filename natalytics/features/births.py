@@ -40,7 +40,8 @@ def with_insurance(study: Study, deliveries: DataFrame) -> DataFrame:
 
 def with_delivery_mode(study: Study, deliveries: DataFrame) -> DataFrame:
     """Add ``cesarean``, 1 if any of the babies was born that way, and its label ``delivery_mode``."""
-    methods = study.dictionary("delivery_type").where(contains_any("code_name", study.site.wording.cesarean))
+    is_cesarean = contains_any(study.site.comparable("code_name"), study.site.wording.cesarean)
+    methods = study.dictionary("delivery_type").where(is_cesarean)
     records = birth_records(study.tables, study.site.registry).where(is_dated_in(study.period))
     cesareans = records.join(methods, F.col("ob_del_deliv_meth_c") == F.col("code"), "left_semi")
     flagged = exists_flag(deliveries, "csn", cesareans, "cesarean")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.config import LabCodes
+from natalytics.config import Site
 from natalytics.features.labs import is_component, lab_results
 from natalytics.functions.columns import flag
 from natalytics.functions.labels import classify
@@ -19,13 +19,14 @@ from natalytics.study import Study, job
 _ABO_GROUPS = ("AB", "A", "B", "O")
 
 
-def _abo_group(codes: LabCodes) -> Column:
-    group = classify({group: F.col("ord_value").startswith(group) for group in _ABO_GROUPS})
+def _abo_group(site: Site) -> Column:
+    codes, text = site.labs, site.comparable("ord_value")
+    group = classify({group: text.startswith(group) for group in _ABO_GROUPS})
     return F.when(is_component(*codes.abo, *codes.abo_with_rh), group)
 
 
-def _rh_factor(codes: LabCodes) -> Column:
-    text = F.col("ord_value")
+def _rh_factor(site: Site) -> Column:
+    codes, text = site.labs, site.comparable("ord_value")
     alone = {"Negative": text.startswith("NEG"), "Positive": text.startswith("POS")}
     # A combined result reads like 'ON' or 'A POS'; 'NEG' beside 'GEL' is about the antibody screen.
     combined = {
@@ -55,7 +56,7 @@ def blood_type(study: Study) -> DataFrame:
     types = (
         lab_results(study, [*codes.abo, *codes.rh, *codes.abo_with_rh])
         .groupBy("pat_id")
-        .agg(F.max(_abo_group(codes)).alias("blood_type"), F.max(_rh_factor(codes)).alias("rh_factor"))
+        .agg(F.max(_abo_group(study.site)).alias("blood_type"), F.max(_rh_factor(study.site)).alias("rh_factor"))
     )
     return attach_summary(study.deliveries, types, "pat_id", "inner").select("csn", "pat_id", "blood_type", "rh_factor")
 
@@ -67,7 +68,7 @@ def blood_type_before_delivery(study: Study) -> DataFrame:
     order = ("result_date", "order_proc_id", "line_no")
     typings = (
         lab_results(study, [*codes.abo, *codes.abo_with_rh])
-        .select("pat_id", *order, _abo_group(codes).alias("abo"))
+        .select("pat_id", *order, _abo_group(study.site).alias("abo"))
         .where(F.col("abo").isNotNull())
         .distinct()
     )

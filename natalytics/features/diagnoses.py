@@ -55,23 +55,23 @@ def encounters_coded(study: Study, codes: DataFrame) -> DataFrame:
     return coded.join(codes, "dx_id", "left_semi").select("csn")
 
 
-def condition_onsets(study: Study, *, ignore_case: bool = False) -> DataFrame:
+def condition_onsets(study: Study) -> DataFrame:
     """Each delivery with each 'diagnosis' ``feature`` that its patient ever had, and the ``onset`` of that.
 
     Only the first mention of a feature matters, so a patient comes down to one row per feature before
     meeting any delivery. A null feature stands for having been diagnosed with anything at all.
     """
     codes = icd_codes(study)
-    matches = match_rules(codes, "icd_code", study.rules("diagnosis"), fold=ignore_case)
+    matches = match_rules(codes, "icd_code", study.rules("diagnosis"), fold=study.site.ignore_case)
     meanings = stage(union_all(matches.select("dx_id", "feature"), codes.select("dx_id")).distinct(), "conditions")
     mentions = diagnosis_mentions(study).join(meanings, "dx_id")
     onsets = mentions.groupBy("pat_id", "feature").agg(F.min("event_time").alias("onset"))
     return study.deliveries.join(onsets, "pat_id")
 
 
-def conditions_before(study: Study, cutoff: str, *, ignore_case: bool = False) -> DataFrame:
+def conditions_before(study: Study, cutoff: str) -> DataFrame:
     """The sorted array ``conditions`` known before a delivery's ``cutoff``, if it had any diagnosis by then."""
-    known = condition_onsets(study, ignore_case=ignore_case).where(F.col("onset") < F.col(cutoff))
+    known = condition_onsets(study).where(F.col("onset") < F.col(cutoff))
     return known.groupBy("csn").agg(F.sort_array(F.collect_list("feature")).alias("conditions"))
 
 
@@ -97,13 +97,13 @@ def diagnosis_events(study: Study) -> DataFrame:
 
 
 @job
-def diagnosis_flags(study: Study, *, zero_fill: bool = False, ignore_case: bool = False) -> DataFrame:
+def diagnosis_flags(study: Study, *, zero_fill: bool = False) -> DataFrame:
     """Flag 40 conditions diagnosed before each delivery, by the site's code sets.
 
     A delivery without any earlier diagnosis has no row, since an empty chart is no proof of health;
-    ``zero_fill`` gives it zeros instead. ``ignore_case`` also matches codes in lower case or with padding.
+    ``zero_fill`` gives it zeros instead.
     """
-    known = conditions_before(study, "delivery_time", ignore_case=ignore_case)
+    known = conditions_before(study, "delivery_time")
     flags = (flag(F.array_contains("conditions", name)).alias(name) for name in CONDITIONS)
     return study.deliveries.join(known, "csn", "left" if zero_fill else "inner").select("csn", "pat_id", *flags)
 

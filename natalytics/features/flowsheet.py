@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.config import ChartItems, Question
+from natalytics.config import ChartItems, Question, Site
 from natalytics.functions.aggregates import read_answers, sums_by_code
 from natalytics.functions.clock import within
 from natalytics.functions.columns import ColumnOrName, named
@@ -68,9 +68,10 @@ def leading_text(items: ChartItems) -> Column:
     return F.when(is_item(items.pressure), systolic).otherwise(F.col("meas_value"))
 
 
-def answer_to(question: Question) -> Column:
+def answer_to(question: Question, site: Site) -> Column:
     """The aggregate that reads a checklist feature from a stay's flowsheet rows."""
-    return read_answers("meas_value", is_item(question.item), question.reading, question.answers)
+    answer = "meas_value" if question.reading == "text" else site.comparable("meas_value")
+    return read_answers(answer, is_item(question.item), question.reading, question.answers)
 
 
 def _kilograms(ounces: ColumnOrName, whole: bool) -> Column:
@@ -148,7 +149,7 @@ def nursing_checklist(study: Study) -> DataFrame:
     """Turn the risk checklist that nurses fill in before the delivery into 18 flags, grades and texts."""
     questions = study.site.checklist.questions
     answers = charted_before_birth(study, study["flowsheet_meas"], [question.item for question in questions.values()])
-    features = {name: answer_to(question) for name, question in questions.items()}
+    features = {name: answer_to(question, study.site) for name, question in questions.items()}
     return answers.groupBy("csn", "pat_id").agg(*named(features))
 
 

@@ -13,7 +13,6 @@ from natalytics.functions.labels import classify
 from natalytics.functions.numbers import number
 from natalytics.operators.anchored import highest, latest
 from natalytics.operators.codes import match_rules
-from natalytics.operators.measures import gather_by_code
 from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
@@ -88,7 +87,7 @@ def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFram
     screens = {1: codes.strep_positive, 0: codes.strep_negative}
     measures = {"last": latest(LAB_ORDER, "ord_value")}
     for status, text in screens.items():
-        has_status = is_component(codes.strep) & (F.col("ord_value") == text)
+        has_status = is_component(codes.strep) & (study.site.comparable("ord_value") == text)
         measures[f"screen_{status}"] = highest(F.when(has_status, F.col("order_inst")))
     results = lab_results(study, [codes.strep, *codes.glucose_tolerance.values()])
     found = study.anchors.as_of(
@@ -112,11 +111,8 @@ def predelivery_labs(study: Study, *, numeric: bool = False, counting: Counting
     which '9.8' beats '10.2'; ``numeric`` takes the greatest number instead.
     """
     value = number("ord_value") if numeric else F.col("ord_value")
-    column = F.when(F.col("analyte").isin(*ANALYTES), F.col("analyte")).otherwise("")
-    results = _recent_results(study, counting)
-    merged = results.groupBy("csn", "pat_id", column.alias("column")).agg(F.max(value).alias("value"))
-    wide = gather_by_code(merged, ["csn", "pat_id"], "column", "value", "values")
-    return wide.select("csn", "pat_id", *(F.col("values")[analyte].alias(analyte) for analyte in ANALYTES))
+    deliveries = _recent_results(study, counting).groupBy("csn", "pat_id")
+    return deliveries.pivot("analyte", list(ANALYTES)).agg(F.max(value))
 
 
 @job

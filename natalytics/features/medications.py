@@ -75,7 +75,7 @@ def known_drugs(study: Study) -> DataFrame:
         "medication_id": "code",
         "medication_name": "code_name",
         "generic_code": "parent_code",
-        "generic_name": "generic.code_name",
+        "generic_name": study.site.comparable("generic.code_name"),
         "groupers": "mapped_codes",
     }
     return entries.where(~is_generic & F.col("generic").isNotNull()).select(*named(columns))

@@ -45,8 +45,14 @@ def _filler(chains: Mapping[int, _Parameters], seed: list[int]) -> Callable[...,
         missing, expected = np.isnan(values), covariates @ slopes
         noise = normal_noise(chain, keys, len(precision)) @ np.linalg.cholesky(precision).T
         pull = noise - np.where(missing, 0.0, values - expected) @ precision
-        among_missing = np.where(missing[:, :, None] & missing[:, None, :], precision, np.eye(len(precision)))
-        return np.where(missing, expected + np.linalg.solve(among_missing, pull[:, :, None])[:, :, 0], values)
+        completed, gaps = values.copy(), missing.sum(axis=1)
+        # Rows with equally many gaps have equally large systems to solve, which NumPy takes in one call.
+        for size in np.unique(gaps[gaps > 0]):
+            rows = np.flatnonzero(gaps == size)[:, None]
+            columns = np.nonzero(missing[rows[:, 0]])[1].reshape(-1, size)
+            deviations = np.linalg.solve(precision[columns[:, :, None], columns[:, None, :]], pull[rows, columns, None])
+            completed[rows, columns] = expected[rows, columns] + deviations[:, :, 0]
+        return completed
 
     return fill
 

@@ -88,8 +88,9 @@ def imputed_measurements(study: Study, *, imputations: int = 5, passes: int = 10
     """Complete the labs, first vital signs and body measures of the measured deliveries, several times over.
 
     One row per imputation and delivery. Believable values stay as they are; missing, unreadable and wildly
-    outlying ones are drawn given all the delivery's other measures, its risk factors and its outcome. A
-    measure that never varies is left alone. The rarer a measure, the more ``passes`` it needs.
+    outlying ones are drawn given all the delivery's other measures, its risk factors and its outcome. The
+    draws are normal and unclipped, as is right for pooled estimates, and say nothing about any one patient.
+    A measure that never varies is left alone. The rarer a measure, the more ``passes`` it needs.
     """
     return _completed(study, factor_terms(study), imputations, passes, seed).drop("recorded_loss", "risk_factors")
 

@@ -91,7 +91,8 @@ def bedside_risk_score(
     """Score every delivery with the hospital's hemorrhage model, and sort it into a low, medium or high tier.
 
     ``model`` is the path of a stored `LinearModel`. The library ships no clinical coefficients: without
-    a path it fits a stand-in to the study's earlier deliveries, and says so in ``model_source``.
+    a path it fits a stand-in to the study's earlier deliveries, and says so in ``model_source``. The default
+    risks at which the tiers begin are placeholders too.
     """
     blocks = [
         predelivery_labs.on(study, numeric=True).select("csn", "hemoglobin", "platelet"),

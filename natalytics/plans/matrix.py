@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.config import BirthWording
+from natalytics.config import Site
 from natalytics.functions.aggregates import first_row
 from natalytics.functions.columns import flag, named
 from natalytics.functions.labels import contains_any
@@ -135,15 +135,17 @@ def _derived_columns() -> dict[str, Column]:
     }
 
 
-def _births(stages: Mapping[str, DataFrame], words: BirthWording, single_row: bool) -> DataFrame:
+def _births(stages: Mapping[str, DataFrame], site: Site, single_row: bool) -> DataFrame:
     anesthetized = presence(stages["anesthesia_administrations"], "csn", "anesthetized")
+    words = site.wording
+    method, anesthesia = site.comparable("delivery_method"), site.comparable("anesthesia_type")
     conditions = {
-        "delivery_breech": contains_any("presentation", words.breech),
-        "spontaneous_labor": contains_any("delivery_method", words.spontaneous),
-        "epidural_analgesia": contains_any("anesthesia_type", words.epidural),
-        "instrumented": contains_any("delivery_method", words.instrumented),
-        "cesarean_delivery": contains_any("delivery_method", words.cesarean),
-        "general_anesthesia": (F.col("anesthesia_type") == words.general_anesthesia) | (F.col("anesthetized") == 1),
+        "delivery_breech": contains_any(site.comparable("presentation"), words.breech),
+        "spontaneous_labor": contains_any(method, words.spontaneous),
+        "epidural_analgesia": contains_any(anesthesia, words.epidural),
+        "instrumented": contains_any(method, words.instrumented),
+        "cesarean_delivery": contains_any(method, words.cesarean),
+        "general_anesthesia": (anesthesia == words.general_anesthesia) | (F.col("anesthetized") == 1),
     }
     births = assemble(stages["delivery_details"], "csn", [anesthetized]).select(
         "csn", "delivery_episode_id", *_BIRTH_FACTS, *named({name: flag(conditions[name]) for name in _BIRTH_FLAGS})
@@ -162,7 +164,7 @@ def _blood_counts(draws: DataFrame, single_row: bool) -> DataFrame:
     return draws.groupBy("csn").agg(*named(lowest))
 
 
-def assemble_matrix(stages: Mapping[str, DataFrame], words: BirthWording, *, single_row: bool = False) -> DataFrame:
+def assemble_matrix(stages: Mapping[str, DataFrame], site: Site, *, single_row: bool = False) -> DataFrame:
     """Join the 21 stages, computed or read from a stored run, into the wide table.
 
     The two blocks that can repeat a delivery are made distinct while they are narrow, so the wide rows
@@ -172,7 +174,7 @@ def assemble_matrix(stages: Mapping[str, DataFrame], words: BirthWording, *, sin
     blocks = [
         *(_block(name, stages[name]) for name in _SINGLE_ROW_STAGES),
         presence(stages["prior_admissions"], "csn", "prior_hosp"),
-        _births(stages, words, single_row),
+        _births(stages, site, single_row),
         _blood_counts(stages["postpartum_labs"], single_row),
     ]
     absent_means_none = ["prior_hosp", *(name for name in COLUMNS if name.endswith("_postpartum"))]
@@ -200,7 +202,7 @@ def delivery_feature_matrix(study: Study) -> DataFrame:
     A delivery has one row for each distinct combination of a baby's birth details and a postpartum
     blood count. `delivery_feature_table` has the same columns on exactly one row.
     """
-    return assemble_matrix(compute_stages(study), study.site.wording)
+    return assemble_matrix(compute_stages(study), study.site)
 
 
 @job
@@ -210,4 +212,4 @@ def delivery_feature_table(study: Study) -> DataFrame:
     Birth details are those of the first record, birth flags hold if they do for any baby, and the
     postpartum hemoglobin and hematocrit are the lowest readable ones.
     """
-    return assemble_matrix(compute_stages(study), study.site.wording, single_row=True)
+    return assemble_matrix(compute_stages(study), study.site, single_row=True)

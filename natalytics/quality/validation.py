@@ -27,7 +27,7 @@ def checklist_diagnosis_agreement(study: Study) -> DataFrame:
     questions = study.site.checklist.counterparts
     rows = charted_before_birth(study, study["flowsheet_meas"], [question.item for question in questions.values()])
     answers = {
-        factor: F.when(F.bool_or(is_item(question.item)), answer_to(question) == 1)
+        factor: F.when(F.bool_or(is_item(question.item)), answer_to(question, study.site) == 1)
         for factor, question in questions.items()
     }
     assessments = (
@@ -53,7 +53,8 @@ def checklist_diagnosis_agreement(study: Study) -> DataFrame:
 @job
 def outcome_code_validation(study: Study) -> DataFrame:
     """Test how well a hemorrhage code on the stay identifies heavy recorded blood loss, by delivery mode."""
-    codes = icd_codes(study).where(F.col("icd_code").startswith(study.site.registry.hemorrhage_code_prefix))
+    site = study.site
+    codes = icd_codes(study).where(site.comparable("icd_code").startswith(site.registry.hemorrhage_code_prefix))
     measured = with_delivery_mode(study, study.deliveries.where(F.col("recorded_loss").isNotNull()))
     tests = exists_flag(measured, "csn", encounters_coded(study, codes), "coded").select(
         "delivery_mode", "coded", "recorded_loss", F.explode(F.lit(list(_HEAVY_LOSS_ML))).alias("threshold_ml")

@@ -42,17 +42,19 @@ def stream_flowsheet_ingest(study: Study, *, output: str | None = None, every: s
     """Ingest the flowsheet feed into a table that holds each measurement once, and report daily arrivals.
 
     Remembering every key ever seen would make the stream's state as large as the table. Copies share
-    their load time, so a batch is checked against the stored batches of its own load days instead.
+    their load time, so a batch is checked against the stored rows of its own load times instead.
     """
     run = StreamRun(study.spark, output, every)
     feed = study.warehouse.feed("flowsheet_meas")
     table = run.table("measurements", feed.schema)
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        days = extent_of(batch, ordinal("load_time", "day"))
-        if days is not None:
-            unseen = batch.distinct().join(table.read(extent=days), ["fsd_id", "line_no"], "left_anti")
-            table.add(unseen, tag, extent=days)
+        loaded = ordinal("load_time", "minute")
+        minutes = extent_of(batch, loaded)
+        if minutes is None:
+            return
+        stored = table.read(extent=minutes).where(loaded.between(*minutes))
+        table.add(batch.distinct().join(stored, ["fsd_id", "line_no"], "left_anti"), tag, extent=minutes)
 
     run.consume(feed, take_batch)
     figures = {

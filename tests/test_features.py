@@ -9,7 +9,7 @@ import pytest
 
 from natalytics import Site, Study, StudyPeriod
 from natalytics.features import births, blood_bank, diagnoses, flowsheet, history, labs, medications
-from natalytics.plans.matrix import assemble_matrix, compute_stages
+from natalytics.plans.matrix import assemble_matrix, compute_stages, delivery_feature_table
 from tests.comparing import by_key
 from tests.warehouses import at, birth, delivery, drug_order, entry, lab_order, mother, rules, sheet, write_warehouse
 
@@ -186,8 +186,28 @@ def test_diagnoses_count_strictly_before_the_birth(study, stages):
         return {row.csn: (row.prior_hemorrhage, row.leiomyomas) for row in table.collect()}
 
     assert flags(stages["diagnosis_flags"]) == {TWINS: (0, 0), SECOND: (1, 0)}
-    lenient = diagnoses.diagnosis_flags.on(study, zero_fill=True, ignore_case=True)
-    assert flags(lenient) == {TWINS: (0, 1), SECOND: (1, 1), FIRST_DAY: (0, 0)}
+    assert flags(diagnoses.diagnosis_flags.on(study, zero_fill=True))[FIRST_DAY] == (0, 0)
+
+
+def test_a_site_can_ignore_case(spark, tmp_path):
+    folder = write_warehouse(
+        tmp_path,
+        mother("A"),
+        delivery(1, "A", "2023-08-10 12:00", {"dx_ids": ["fibroid"]}, ob_del_deliv_meth_c="8"),
+        sheet(1, 1, [("1020100688", "PLACENTA PREVIA", "2023-08-10"), ("1020100682", "yES", "2023-08-10")]),
+        lab_order(1, "A", "2023-08-01", [("13385", "POSITIVE"), ("13413", "ab pos")]),
+        drug_order(1, 1, "drip", [("1", "2023-08-10 09:00", None, "1")]),
+        entry("dx", "fibroid", mapped=["d25.9"]),
+        entry("delivery_type", "8", "C-SECTION"),
+        entry("generic", "1", "Oxytocin"),
+        entry("medication", "drip", parent="1"),
+        rules(("diagnosis", "leiomyomas", "prefix", "D25.")),
+    )
+    table = delivery_feature_table(spark, folder, site=Site.from_json('{"ignore_case": true}'))
+    [row] = table.collect()
+    assert row.leiomyomas == row.cesarean_delivery == row.checklist_placenta_previa == row.gbs == row.oxytocin == 1
+    assert (row.blood_type, row.rh_factor, row.fibroids) == ("AB", "Positive", "yES")
+    assert "collate" not in table.schema.simpleString()
 
 
 def test_vitals_count_up_to_the_very_delivery_time(study, stages):
@@ -247,14 +267,14 @@ def test_doses_before_and_after_the_birth(stages):
 
 
 def test_the_wide_table_repeats_a_delivery_per_baby_and_blood_count(study, stages):
-    matrix = assemble_matrix(stages, study.site.wording)
+    matrix = assemble_matrix(stages, study.site)
     assert len(set(matrix.columns)) == len(matrix.columns) == 177
     found = sorted((row.cesarean_delivery, row.pp_hemoglobin) for row in matrix.collect() if row.csn == TWINS)
     assert found == [(0, "10.2"), (0, "8.1"), (1, "10.2"), (1, "8.1")]
 
 
 def test_the_wide_table_on_one_row_per_delivery(study, stages):
-    rows = by_key(assemble_matrix(stages, study.site.wording, single_row=True), "csn")
+    rows = by_key(assemble_matrix(stages, study.site, single_row=True), "csn")
 
     def column(name):
         return [rows[csn][name] for csn in (TWINS, SECOND, FIRST_DAY)]

@@ -127,14 +127,20 @@ def test_without_any_case_there_is_no_risk_to_estimate(study_of, tmp_path):
         assert {row.risk for row in job.on(study).collect()} == {None}
 
 
-def test_propensity_weights_balance_every_risk_factor(large, study_of):
-    weights = effects.oxytocin_propensity_weights.on(study_of(large)).toPandas().set_index("csn")
+def test_every_timed_delivery_gets_the_weight_of_its_propensity(hostile, study_of):
+    weights = effects.oxytocin_propensity_weights.on(study_of(hostile)).toPandas().set_index("csn")
     treated = """
-        SELECT DISTINCT csn FROM delivery JOIN drug_order USING (csn) JOIN drug_action USING (order_med_id)
-        WHERE is_oxytocin AND is_given AND taken_time < delivery_time"""
-    assert set(weights.index[weights["treated"] == 1]) == {csn for (csn,) in ask(large, treated)}
+        SELECT csn, (bool_or(is_oxytocin AND is_given AND taken_time < delivery_time) IS TRUE)::INT
+        FROM delivery LEFT JOIN drug_order USING (csn) LEFT JOIN drug_action USING (order_med_id)
+        WHERE delivery_time IS NOT NULL GROUP BY csn"""
+    assert weights["treated"].to_dict() == dict(ask(hostile, treated))
     assert weights["propensity"].between(0.01, 0.99).all()
     assert np.allclose(1 / weights["weight"], (1 - weights["treated"] - weights["propensity"]).abs())
+
+
+def test_propensity_weights_balance_every_risk_factor(large, study_of):
+    weights = effects.oxytocin_propensity_weights.on(study_of(large)).toPandas().set_index("csn")
+    assert weights["propensity"].between(0.01, 0.99).all()
     factors = factor_matrix(large)
     shares = [
         np.average(factors.loc[group.index], axis=0, weights=group["weight"]) for _, group in weights.groupby("treated")
@@ -142,9 +148,11 @@ def test_propensity_weights_balance_every_risk_factor(large, study_of):
     assert np.abs(shares[0] - shares[1]).max() <= 0.01
 
 
-def test_clusters_explain_variance_and_report_true_distances(large, study_of):
-    factors = factor_matrix(large)
-    found = risk_profile_clusters.on(study_of(large)).toPandas().set_index("csn").loc[factors.index]
+@pytest.mark.parametrize("source", ["large", "hostile"])
+def test_clusters_explain_variance_and_report_true_distances(source, request, study_of):
+    folder = request.getfixturevalue(source)
+    factors = factor_matrix(folder)
+    found = risk_profile_clusters.on(study_of(folder)).toPandas().set_index("csn").loc[factors.index]
     assert set(found["cluster_id"]) == set(range(8))
     assert (found["factor_count"] == factors.sum(axis=1)).all()
     assert (found.groupby(factors.apply(tuple, axis=1))["cluster_id"].nunique() == 1).all()

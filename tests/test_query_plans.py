@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from natalytics import Study
+from natalytics.analysis.follow_up import readmission_curve
 from natalytics.analysis.sampling import chart_review_sample
 from natalytics.features.flowsheet import admission_vitals, blood_loss_totals
 from natalytics.features.medications import administration_intervals
@@ -61,8 +62,9 @@ def test_successors_need_no_self_join(generated, study_of):
     assert "Join" not in final_plan(administration_intervals.on(study_of(generated)))
 
 
-def test_sampling_limits_each_partition_before_the_shuffle(generated, study_of):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(chart_review_sample.on(study_of(generated))))
+@pytest.mark.parametrize("job", [chart_review_sample, readmission_curve])
+def test_rank_limits_apply_before_the_shuffle(job, generated, study_of):
+    assert re.search(r"WindowGroupLimit .*Partial", final_plan(job.on(study_of(generated))))
 
 
 def test_a_hot_stay_is_split_when_the_cohort_cannot_be_broadcast(spark, hostile, study_of, too_large_to_broadcast):

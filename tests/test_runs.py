@@ -40,7 +40,7 @@ def test_a_stopped_study_run_resumes_where_it_was(spark, hostile, tmp_path, monk
     assert_matches_sql(resumed, "study_run_manifest", hostile)
     stages = study_run.run_study(Study.open(spark, hostile), str(tmp_path))
     assert [path.parent.parent.name for path in markers(tmp_path) - finished] == ["predelivery_labs"]
-    assert_matches_sql(assemble_matrix(stages, Site().wording), "delivery_feature_matrix", hostile)
+    assert_matches_sql(assemble_matrix(stages, Site()), "delivery_feature_matrix", hostile)
 
     no_births = StudyPeriod(date(1980, 1, 1), date(1981, 1, 1))
     manifest = study_run.study_run_manifest(spark, hostile, period=no_births, output=str(tmp_path))
