@@ -13,6 +13,16 @@ from natalytics.config import Site, StudyPeriod
 from natalytics.session import build_session
 from natalytics.study import Job
 
+_ROWS_SHOWN = 50
+
+
+def _period(text: str) -> StudyPeriod:
+    try:
+        return StudyPeriod.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # How the value of a job's option is read, by the option's annotation.
 _READERS = {
     "int": {"type": int},
@@ -20,7 +30,7 @@ _READERS = {
     "date": {"type": date.fromisoformat},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Counting": {"choices": ("boundary", "elapsed")},
-    "Sequence[StudyPeriod]": {"type": StudyPeriod.parse, "nargs": "+", "metavar": "START/END"},
+    "Sequence[StudyPeriod]": {"type": _period, "nargs": "+", "metavar": "START/END"},
 }
 
 
@@ -35,7 +45,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("folder", help="the folder of the source tables")
-        command.add_argument("--period", type=StudyPeriod.parse, metavar="START/END", help="END is not included")
+        command.add_argument("--period", type=_period, metavar="START/END", help="END is not included")
         command.add_argument("--site", type=Path, help="a JSON file with the site's codes")
         command.add_argument("--result", help="a new folder for the result as Parquet; without it, rows are shown")
         for option in _options(job):
@@ -55,4 +65,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.result:
         result.write.parquet(request.result)
     else:
-        result.show(truncate=40)
+        result.show(_ROWS_SHOWN, truncate=40)

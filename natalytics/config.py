@@ -37,7 +37,7 @@ class StudyPeriod:
     @classmethod
     def parse(cls, text: str) -> StudyPeriod:
         """The period written as ``2023-07-06/2024-02-01``."""
-        start, end = text.split("/")
+        start, _, end = text.partition("/")
         return cls(date.fromisoformat(start), date.fromisoformat(end))
 
 

@@ -13,7 +13,7 @@ from natalytics.functions.clock import steps
 from natalytics.functions.columns import any_of, named
 from natalytics.functions.doses import concentration_factor, infused_sixtieths, stop_time, total_amount
 from natalytics.operators.ordered import Step, following, position, scan
-from natalytics.operators.rows import count_copies
+from natalytics.operators.rows import count_copies, repeat_rows
 from natalytics.study import Study, job
 
 EXPOSURES = (
@@ -178,8 +178,10 @@ def postpartum_doses(study: Study) -> DataFrame:
 @job
 def anesthesia_administrations(study: Study) -> DataFrame:
     """List every dose of a general anesthesia agent during a delivery stay, repeats included."""
-    doses = study.during_stay(doses_given(study, ["anesthetic"]))
-    return doses.select("csn", "pat_id", "order_med_id", "order_inst", "medication_name")
+    doses = study["mar_admin_info"].where(is_given(study.site.pharmacy)).groupBy("order_med_id").count()
+    orders = study.during_stay(drug_orders(study, ["anesthetic"])).join(doses, "order_med_id")
+    columns = ["csn", "pat_id", "order_med_id", "order_inst", "medication_name"]
+    return repeat_rows(orders.select(*columns, "count"), times="count")
 
 
 @job

@@ -125,7 +125,7 @@ def scan(
     if groups is None:
         return _scan_whole(rows, keys, order, steps)
 
-    slices = min(math.ceil(2 * groups.total_rows() / limit) + 1, shuffle_partitions(rows.sparkSession))
+    slices = min(math.ceil(2 * groups.estimated_rows / limit) + 1, shuffle_partitions(rows.sparkSession))
     sliced = groups.heavy(rows).repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     # Range bounds are drawn anew at every evaluation; staging fixes which slice a row is in.
     heavy = _scan_slices(stage(sliced, "slices"), keys, order, steps)

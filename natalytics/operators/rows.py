@@ -56,10 +56,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. Large counts are shared out among tasks."""
-    batches = (
-        rows.where(F.col(times) > 0)
+    few = rows.where(F.col(times).between(1, _COPIES_PER_TASK)).withColumn("_from", F.lit(1))
+    many = (
+        rows.where(F.col(times) > _COPIES_PER_TASK)
         .withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_TASK))))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_from")
     )
     numbers = F.sequence("_from", F.least(F.col("_from") + _COPIES_PER_TASK - 1, F.col(times)))
-    return batches.withColumn("_copy", F.explode(numbers)).drop("_from", "_copy", times)
+    return few.unionByName(many).withColumn("_copy", F.explode(numbers)).drop("_from", "_copy", times)

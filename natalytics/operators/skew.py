@@ -12,6 +12,8 @@ from natalytics.operators.staging import stage
 
 # A key at the limit shows up about this often in the census, which sizes it to within about 10 %.
 _CENSUS_HITS = 100
+# Up to this many heavy keys, a few megabytes, are broadcast. More are shuffled like any table.
+_MOST_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class HeavyKeys:
     """The keys that need special treatment. `heavy` and `light` always split rows between them."""
 
     keys: Sequence[str]
-    sizes: DataFrame
+    values: DataFrame
+    estimated_rows: float
 
     def heavy(self, rows: DataFrame) -> DataFrame:
         """The rows of heavy keys."""
@@ -49,13 +52,9 @@ class HeavyKeys:
         """All other rows."""
         return self._filter(rows, "left_anti")
 
-    def total_rows(self) -> float:
-        """About how many rows the heavy keys hold together."""
-        return self.sizes.agg(F.sum("_rows")).first()[0] or 0.0
-
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         # Structs compare null fields as equal, so null is a key like any other.
-        return rows.join(self.sizes, F.struct(*self.keys) == F.col("_heavy_key"), how)
+        return rows.join(self.values, F.struct(*self.keys) == F.col("_heavy_key"), how)
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKeys | None:
@@ -71,9 +70,12 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKe
         .groupBy(*keys)
         .agg((F.count("*") / share).alias("_rows"))
         .where(F.col("_rows") > limit)
-        .select(F.struct(*keys).alias("_heavy_key"), "_rows")
     )
-    return None if sizes.isEmpty() else HeavyKeys(keys, stage(sizes, "heavy-keys"))
+    count, estimated_rows = sizes.agg(F.count("*"), F.sum("_rows")).first()
+    if not count:
+        return None
+    values = stage(sizes.select(F.struct(*keys).alias("_heavy_key")), "heavy-keys")
+    return HeavyKeys(keys, F.broadcast(values) if count <= _MOST_BROADCAST_KEYS else values, estimated_rows)
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

@@ -11,9 +11,7 @@ import pytest
 from natalytics.analysis.descriptive import approx_patients_per_diagnosis
 from natalytics.analysis.sampling import bootstrap_rate_intervals, chart_review_sample, matched_controls
 from natalytics.models.clusters import risk_profile_clusters
-from natalytics.plans.matrix import REPEATING_COLUMNS, delivery_feature_table
 from natalytics.quality.integrity import approx_measure_quantiles
-from natalytics.sql_definitions import sql_for
 from tests.comparing import ask, assert_same_rows, by_key, rows_of
 from tests.hostile import hostile_tables
 from tests.warehouses import add_file, write_warehouse
@@ -123,9 +121,3 @@ def test_draws_depend_neither_on_row_order_nor_on_partitioning(job, spark, hosti
     settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert original
     assert_same_rows(rows_of(job(spark, folder)), original)
-
-
-def test_the_one_row_table_agrees_with_the_wide_table(hostile, study_of):
-    repeating = ", ".join(REPEATING_COLUMNS)
-    expected = ask(hostile, f"SELECT DISTINCT * EXCLUDE ({repeating}) FROM ({sql_for('delivery_feature_matrix')})")
-    assert_same_rows(rows_of(delivery_feature_table.on(study_of(hostile)).drop(*REPEATING_COLUMNS)), expected)

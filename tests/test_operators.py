@@ -82,7 +82,7 @@ def test_heavy_keys_are_found_and_no_row_is_lost(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") >= 100_000, F.col("id")).alias("key"))
     found = find_heavy_keys(rows, ["key"], limit=20_000)
     assert (found.heavy(rows).count(), found.light(rows).count()) == (100_000, 200_000)
-    assert found.total_rows() == pytest.approx(100_000, rel=0.2)
+    assert found.estimated_rows == pytest.approx(100_000, rel=0.2)
     assert find_heavy_keys(rows, ["key"], limit=250_000) is None
 
 

@@ -67,6 +67,17 @@ def test_rank_limits_apply_before_the_shuffle(job, generated, study_of):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(job.on(study_of(generated))))
 
 
+def test_a_study_turns_on_skew_splitting_unless_the_owner_chose(spark):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session = spark.newSession()
+    session.conf.unset(setting)
+    Study(session, {})
+    assert session.conf.get(setting) == "true"
+    session.conf.set(setting, "false")
+    Study(session, {})
+    assert session.conf.get(setting) == "false"
+
+
 def test_a_hot_stay_is_split_when_the_cohort_cannot_be_broadcast(spark, hostile, study_of, too_large_to_broadcast):
     tables = dict(study_of(hostile).tables)
     tables["flowsheet_meas"] = tables["flowsheet_meas"].repartition(8)
