@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.models.sums import sum_by_model
+from natalytics.operators.staging import stage
 
 
 class _Parameters(NamedTuple):
@@ -83,14 +84,14 @@ def _cross_products(rows: DataFrame, fill: Callable[..., np.ndarray]) -> dict[in
 def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: int, passes: int, seed: int) -> DataFrame:
     """For each ``imputation``, from 1, every row's ``key`` with its array ``values`` completed.
 
-    ``rows``, which should be staged, have an array ``covariates`` without nulls that starts with a
+    ``rows`` have an array ``covariates`` without nulls that starts with a
     constant 1, and an array of standardized ``values`` with nulls. ``shape`` gives the two lengths.
     """
     covariates, width = shape
     chains = dict.fromkeys(range(1, imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
     # Rows are small but costly to complete, so even a small table is spread over all cores.
     spread = rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())), key)
-    spread = spread.withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
+    spread = stage(spread, "incomplete").withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
     random = np.random.default_rng(seed)
     for step in range(passes):
         for chain, products in _cross_products(spread, _filler(chains, [seed, step])).items():

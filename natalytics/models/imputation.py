@@ -20,7 +20,8 @@ from natalytics.study import Study, job
 
 _FIRST_VITALS = tuple(name for name in TOPICS["vital signs"] if name.startswith("first_"))
 _TEXT_MEASURES = ("height", "admission_bmi", *_FIRST_VITALS, *TOPICS["labs"])
-MEASURES = ("age", "gestation", "admission_weight", *_TEXT_MEASURES)
+_NUMERIC_MEASURES = ("age", "gestation", "admission_weight")
+MEASURES = (*_NUMERIC_MEASURES, *_TEXT_MEASURES)
 
 # The measures in the pooled model, each with the change that its odds ratio is given for.
 _ANALYZED = (
@@ -40,7 +41,8 @@ _FENCE = 3
 def _measures(study: Study) -> DataFrame:
     """The measured deliveries with their risk factors, and their `MEASURES` as one array of numbers."""
     rows = with_risk_factors(study, measured_deliveries(study)).join(measurement_columns(study), "csn", "left")
-    numbers = F.array(*((number(name) if name in _TEXT_MEASURES else F.col(name)).cast("double") for name in MEASURES))
+    parsed = F.transform(F.array(*_TEXT_MEASURES), lambda text: number(text).cast("double"))
+    numbers = F.concat(F.array(*_NUMERIC_MEASURES), parsed)
     return stage(rows.select("csn", "recorded_loss", "risk_factors", numbers.alias("measures")), "measures")
 
 
