@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.models.sums import sum_by_model
+from natalytics.operators.rows import spread_over_cores
 from natalytics.operators.staging import stage
 
 
@@ -89,9 +90,8 @@ def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: in
     """
     covariates, width = shape
     chains = dict.fromkeys(range(1, imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
-    # Rows are small but costly to complete, so even a small table is spread over all cores.
-    spread = rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())), key)
-    spread = stage(spread, "incomplete").withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
+    spread = stage(spread_over_cores(rows, key), "incomplete")
+    spread = spread.withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
     random = np.random.default_rng(seed)
     for step in range(passes):
         for chain, products in _cross_products(spread, _filler(chains, [seed, step])).items():

@@ -1,4 +1,4 @@
-"""Operators that unite, pick, merge or multiply rows."""
+"""Operators that unite, pick, merge, multiply or spread rows."""
 
 from __future__ import annotations
 
@@ -64,3 +64,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
     numbers = F.sequence("_from", F.least(F.col("_from") + _COPIES_PER_TASK - 1, F.col(times)))
     return few.unionByName(many).withColumn("_copy", F.explode(numbers)).drop("_from", "_copy", times)
+
+
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a unique key, at least once per core, rows that are far more work than their size suggests."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())), key)

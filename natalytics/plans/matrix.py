@@ -13,6 +13,7 @@ from natalytics.functions.columns import flag, named
 from natalytics.functions.labels import contains_any
 from natalytics.functions.numbers import is_number, number
 from natalytics.operators.assembly import assemble, presence
+from natalytics.operators.rows import spread_over_cores
 from natalytics.operators.staging import stage
 from natalytics.plans.stages import STAGES
 from natalytics.session import concurrently
@@ -171,6 +172,8 @@ def assemble_matrix(stages: Mapping[str, DataFrame], site: Site, *, single_row:
     are distinct without being compared. ``single_row`` reduces those blocks to one row instead.
     """
     spine = stages["delivery_cohort"].join(stages["race_ethnicity"], "pat_id", "left")
+    # The cohort is narrow but its rows are about to become wide and many, so all cores get a share.
+    spine = spread_over_cores(spine, "csn")
     blocks = [
         *(_block(name, stages[name]) for name in _SINGLE_ROW_STAGES),
         presence(stages["prior_admissions"], "csn", "prior_hosp"),
