@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -30,10 +31,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once even on object stores. Fails if it exists."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
+    create(spark, path, b"")
 
 
 class TemporaryFolder:

@@ -36,10 +36,15 @@ def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)
 
 
+def application_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, kept until the application ends."""
+    return f"{_application_folder(spark, shared_folder(spark)).path}/{label}-{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, kept until the application or the current `scratch_scope` ends."""
-    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{label}-{uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.path}/{label}-{uuid4().hex}" if scope else application_path(spark, label)
 
 
 @contextmanager
