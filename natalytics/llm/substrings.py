@@ -11,6 +11,7 @@ window across its boundary, so that a repeat which begins inside one factor and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ BLOCKS_PER_ANCHOR = Limit("spark.natalytics.maxBlocksPerAnchor", 1000)
 
 _SPAN = ["doc_id", "start", "length"]
 _CUT_SCHEMA = "text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
+_SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -114,7 +116,7 @@ def _spans_of(notes: pa.ListArray) -> list[list[list[int]]]:
     return [spans[begin:end] for begin, end in zip(bounds, bounds[1:])]
 
 
-def _split(batch: pa.Array) -> map[list[bytes]]:
+def _split(batch: pa.Array) -> Iterator[list[bytes]]:
     return map(bytes.split, batch.cast(pa.large_binary()).fill_null(b"").to_pylist())
 
 
@@ -140,8 +142,8 @@ def _cut(batch: pa.Array, notes: pa.ListArray) -> pa.StructArray:
         totals.append(len(words))
         removed.append(len(words) - sum(map(len, kept)))
         gaps.append(list(map(tuple, spans)))
-    spans = pa.array(gaps, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
-    return struct_array(text=pa.array(texts, pa.binary()).view(pa.string()), n_words=totals, n_removed=removed, spans=spans)
+    remainders = pa.array(texts, pa.binary()).view(pa.string())
+    return struct_array(text=remainders, n_words=totals, n_removed=removed, spans=pa.array(gaps, _SPANS_TYPE))
 
 
 def _distinct_blocks(blocks: DataFrame) -> DataFrame:
@@ -184,7 +186,8 @@ def duplicate_factors(docs: DataFrame, window: int = 35) -> DataFrame:
     rivals = distinct.groupBy("anchor").count().where(F.col("count") > 1)
     wanted = attach_summary(distinct, rivals, "anchor", "inner").select(*_SPAN, "anchor", "count")
     quotes = text_function(spark, _quote, "array<binary>")("text", "notes").alias("words")
-    quoted = docs.join(notes_by_document(wanted, "wanted-blocks"), "doc_id").select("doc_id", "notes", quotes)
+    sources = docs.join(notes_by_document(wanted, "wanted-blocks"), "doc_id").dropDuplicates(["doc_id"])
+    quoted = sources.select("doc_id", "notes", quotes)
     quoted = quoted.select("doc_id", F.inline(F.arrays_zip("notes", "words"))).select("doc_id", "notes.*", "words")
     quoted, crowded = stage(quoted, "quoted-blocks"), F.col("count") > BLOCKS_PER_ANCHOR.of(spark)
 
