@@ -7,17 +7,19 @@ sequence. The actual pieces then take the places of the rounded ones, and the sm
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from natalytics.llm.frames import deal
 from natalytics.llm.tasks import ship_library
-from natalytics.llm.text import bounds_of, owners, ranges
+from natalytics.llm.text import bounds_of, owners
 from natalytics.operators.staging import stage
 
 _TOLERANCE = 1e-7
@@ -70,43 +72,63 @@ def plan_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
     return basis.astype(int), (inverse @ demands).clip(0)
 
 
+class _Shelf:
+    """Numbers filed under sizes, to be taken out again by the size that comes closest to a wish."""
+
+    def __init__(self, sizes: np.ndarray) -> None:
+        self._sizes: list[int] = []
+        self._numbers: dict[int, list[int]] = defaultdict(list)
+        for number, size in enumerate(sizes.tolist()):
+            self.put(size, number)
+
+    def put(self, size: int, number: int) -> None:
+        if not self._numbers[size]:
+            insort(self._sizes, size)
+        self._numbers[size].append(number)
+
+    def take_at_least(self, size: int) -> tuple[int, int] | None:
+        return self._take(bisect_left(self._sizes, size))
+
+    def take_at_most(self, size: int) -> tuple[int, int] | None:
+        return self._take(bisect_right(self._sizes, size) - 1)
+
+    def _take(self, place: int) -> tuple[int, int] | None:
+        if not 0 <= place < len(self._sizes):
+            return None
+        size = self._sizes[place]
+        if len(self._numbers[size]) == 1:
+            del self._sizes[place]
+        return size, self._numbers[size].pop()
+
+
 def _place_large(lengths: np.ndarray, capacity: int, groups: int) -> np.ndarray:
-    """The sequence of each of these falling lengths, or -1 for those that whole uses of the plan leave over."""
+    """The sequence of each of these falling lengths, or -1 for those that whole uses of the plan leave over.
+
+    Each place in the plan takes the longest piece left that fits it together with the room that its sequence has
+    to spare so far. That wins back what rounding up gave away.
+    """
     cardinality = -(-len(lengths) // groups)
-    rounded = lengths[np.arange(len(lengths)) // cardinality * cardinality]
-    sizes, firsts, demands = np.unique(rounded, return_index=True, return_counts=True)
+    sizes, demands = np.unique(lengths[np.arange(len(lengths)) // cardinality * cardinality], return_counts=True)
     configurations, uses = plan_configurations(sizes, demands, capacity)
-    uses = np.floor(uses + _TOLERANCE).astype(int)
-
-    # Each size has one place for each time it is in a configuration, in each sequence that uses that.
-    size, configuration = np.divmod(owners(configurations.T.ravel()), len(sizes))
-    places = ranges(bounds_of(uses)[configuration], uses[configuration])
-    size = size.repeat(uses[configuration])
-    turn = ranges(0, np.bincount(size))
-    filled, sequences = turn < demands[size], np.full(len(lengths), -1)
-    sequences[(firsts[size] + turn)[filled]] = np.unique(places[filled], return_inverse=True)[1]
+    places = [sizes.repeat(counts)[::-1].tolist() for counts in configurations]
+    waiting, sequences = _Shelf(lengths), np.full(len(lengths), -1)
+    for sequence, configuration in enumerate(owners(np.floor(uses + _TOLERANCE).astype(int)).tolist()):
+        spare = capacity - sum(places[configuration])
+        for size in places[configuration]:
+            spare += size
+            if taken := waiting.take_at_most(spare):
+                spare, sequences[taken[1]] = spare - taken[0], sequence
+    sequences[sequences >= 0] = np.unique(sequences[sequences >= 0], return_inverse=True)[1]
     return sequences
 
 
 def _best_fit(lengths: np.ndarray, sequences: np.ndarray, capacity: int) -> None:
     """Give each length that has no sequence yet, in turn, the fullest one with room for it, or a new one."""
-    loads = np.bincount(sequences[sequences >= 0], lengths[sequences >= 0]).astype(int).tolist()
-    with_room, opened = defaultdict(list), len(loads)
-    for sequence, load in enumerate(loads):
-        with_room[capacity - load].append(sequence)
-    rooms = sorted(with_room)
-    for piece in np.flatnonzero(sequences < 0).tolist():
-        length = int(lengths[piece])
-        if (place := bisect_left(rooms, length)) < len(rooms):
-            room = rooms[place]
-            sequences[piece] = with_room[room].pop()
-            if not with_room[room]:
-                del rooms[place]
-        else:
-            room, sequences[piece], opened = capacity, opened, opened + 1
-        if not with_room[room - length]:
-            insort(rooms, room - length)
-        with_room[room - length].append(sequences[piece])
+    loads = np.bincount(sequences[sequences >= 0], lengths[sequences >= 0]).astype(int)
+    rooms, unopened, waiting = _Shelf(capacity - loads), count(len(loads)), np.flatnonzero(sequences < 0)
+    for piece, length in zip(waiting.tolist(), lengths[waiting].tolist()):
+        room, sequences[piece] = rooms.take_at_least(length) or (capacity, next(unopened))
+        rooms.put(room - length, sequences[piece])
 
 
 def assign_sequences(lengths: np.ndarray, capacity: int, groups: int, large_share: float) -> np.ndarray:
@@ -119,7 +141,7 @@ def assign_sequences(lengths: np.ndarray, capacity: int, groups: int, large_shar
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, groups: int = 128, large_share: float = 1 / 4, shard_pieces: int = 50_000
+    pieces: DataFrame, capacity: int = 2048, groups: int = 128, large_share: float = 1 / 3, shard_pieces: int = 50_000
 ) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -133,10 +155,10 @@ def pack_pieces(
         raise ValueError("groups must be at least 1, and large_share above 0 and at most 1")
     ship_library(pieces.sparkSession)
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    count, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(0, capacity))).first()
-    if fitting < count:
-        raise ValueError(f"{count - fitting} pieces have no length from 0 to {capacity}")
-    shards = count // shard_pieces + 1
+    total, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(0, capacity))).first()
+    if fitting < total:
+        raise ValueError(f"{total - fitting} pieces have no length from 0 to {capacity}")
+    shards = total // shard_pieces + 1
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
@@ -144,14 +166,16 @@ def pack_pieces(
         shard, sequences = shard.take(np.argsort(sequences, kind="stable")), np.sort(sequences)
         before = bounds_of(shard["length"].to_numpy())
         offsets = before[:-1] - before[np.searchsorted(sequences, sequences)]
-        return shard.append_column("sequence_id", [sequences * shards + key[0].as_py()]).append_column("offset", [offsets])
+        return pa.table({"row": shard["row"], "sequence_id": sequences * shards + key[0].as_py(), "offset": offsets})
 
-    schema = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
-    return pieces.groupBy(deal(shards, "doc_id", "piece")).applyInArrow(pack, schema)
+    boxed = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
+    packed = boxed.groupBy(deal(shards, "doc_id", "piece")).applyInArrow(pack, schema)
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``, with its ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id`` of packed pieces, with all their ``ids``, their ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return packed.groupBy("sequence_id").agg(parts).select(

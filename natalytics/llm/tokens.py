@@ -10,9 +10,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from natalytics.llm.tasks import list_array, struct_array, text_function
@@ -25,6 +25,7 @@ _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # The bytes that their vocabularies write as themselves; the others become U+0100 and up, in order.
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BPE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_LONG_RUN = 2048
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -42,11 +43,17 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     return {token.translate(hidden).encode("latin-1"): rank for token, rank in tokens if rank < 256 + len(merged)}
 
 
+def _has_long_run(text: str) -> bool:
+    """Whether some long stretch of the text has no break in it, or nothing but white space."""
+    stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+    return any(stretch.isspace() or (" " not in stretch and "\n" not in stretch) for stretch in stretches)
+
+
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives for a definition, without adding special tokens.
 
     For a plain byte-level BPE, ``tiktoken`` applies the same merges several times faster, so it takes all texts
-    that spell out no added token.
+    that spell out no added token and have no run of characters long enough to exhaust its pattern matcher.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,11 +62,11 @@ class Encoder:
         self._general.no_padding()
         self._added = [token["content"] for token in parsed["added_tokens"]]
         ranks = _merge_ranks(parsed)
-        self._fast = ranks and tiktoken.Encoding("", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._fast = ranks and Encoding("", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
-        if self._fast and not any(token in text for token in self._added):
+        if self._fast and not any(token in text for token in self._added) and not _has_long_run(text):
             return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -86,10 +93,13 @@ class _Cutter:
         lengths = np.minimum(ends, self.capacity)
         buffers = [None, pa.py_buffer((ids.itemsize * bounds_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
         packed = pa.Array.from_buffers(pa.binary(), len(piece), buffers)
-        return list_array(struct_array(piece=piece.astype(np.int32), start=ends - lengths, length=lengths, ids=packed), counts)
+        pieces = struct_array(piece=piece.astype(np.int32), start=ends - lengths, length=lengths, ids=packed)
+        return list_array(pieces, counts)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | Path | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str | Path | None = None, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut what is longer than ``capacity`` into pieces.
 
     ``tokenizer`` is a JSON file of the ``tokenizers`` library, by default `DEFAULT_TOKENIZER` in the folder that
