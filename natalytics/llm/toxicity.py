@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 from string import digits
 
 import numpy as np
@@ -20,6 +22,9 @@ from natalytics.llm.text import FIRST_BYTES, GOLDEN, LETTERS, Spans, Texts, boun
 _STEM_BYTES = (4, 5, 6, 7)
 # Lower marginals do not add up, or any text would become toxic by being long.
 _NOTABLE = 0.05
+# A pair of words gets a weight once it has been toxic this often.
+_LEAST_PAIRS = 5
+# The leading bits of a key that a quick look-up tests before the vocabulary is searched.
 _SCREEN_BITS = 18
 _COPY_HASHES = 4
 # Training keeps all tokens near a known word or stem, and one in so many runs of this length of the others.
@@ -45,16 +50,25 @@ class _Tokens:
         return cls(texts.hashes(spans), texts.heads(spans.starts, spans.ends), spans.counts)
 
     @classmethod
-    def of_sample(cls, texts: pa.Array) -> _Tokens:
-        parts = (cls.of(*_find_tokens(texts[part])) for part in slices_of(texts))
+    def in_slices(cls, texts: pa.Array) -> list[_Tokens]:
+        return [cls.of(*_find_tokens(texts[part])) for part in slices_of(texts)]
+
+    @classmethod
+    def joined(cls, parts: list[_Tokens]) -> _Tokens:
         return cls(*map(np.concatenate, zip(*((part.hashes, part.heads, part.counts) for part in parts))))
 
-    def keys(self):
+    def keys(self) -> Iterator[np.ndarray]:
         """Yield the key of each token's word, then those of its stems."""
         yield self.hashes
         for length in _STEM_BYTES:
             yield (self.heads & FIRST_BYTES[length] | np.uint64(length << 56)) * GOLDEN
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of each token's word together with the one before it, and with the one after it."""
+        first = chain_starts(self.counts)
+        before, after = np.roll(self.hashes, 1) * ~first, np.roll(self.hashes * ~first, -1)
+        return mix(before + self.hashes * GOLDEN), mix(after - self.hashes * GOLDEN)
+
 
 @dataclass(frozen=True)
 class _Vocabulary:
@@ -73,14 +87,9 @@ class _Vocabulary:
         known = self.keys[places] == keys[likely]
         return likely[known], places[known]
 
-    def features(self, tokens: _Tokens, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a token and a weight that applies to it: for its word, its stems and the words beside it."""
-        pairs = [self.find(keys) for keys in tokens.keys()]
-        token, word = pairs[0]
-        has_next, has_previous = ~np.roll(first, -1)[token], ~first[token]
-        pairs.append((token[has_next] + 1, word[has_next] + len(self.keys)))
-        pairs.append((token[has_previous] - 1, word[has_previous] + 2 * len(self.keys)))
-        return tuple(map(np.concatenate, zip(*pairs)))
+    def features(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's place once for each of its known keys, and the places of those keys."""
+        return tuple(map(np.concatenate, zip(*map(self.find, chain(tokens.keys(), tokens.pairs())))))
 
 
 def _scores(weights: np.ndarray, token: np.ndarray, feature: np.ndarray, count: int) -> np.ndarray:
@@ -95,30 +104,47 @@ def _character_offsets(texts: Texts, text: np.ndarray, places: np.ndarray) -> np
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The weights of words, stems and neighbouring words, and of changes between clean (0) and toxic (1)."""
+class _Tagger:
+    """The weights of words, stems and word pairs, and of changes between clean (0) and toxic (1)."""
 
     vocabulary: _Vocabulary
     weights: np.ndarray
     transitions: np.ndarray
 
+    def marginals(self, tokens: _Tokens) -> np.ndarray:
+        """The probability that each token is toxic."""
+        first = chain_starts(tokens.counts)
+        scores = _scores(self.weights, *self.vocabulary.features(tokens), len(first))
+        return Beliefs.of(scores, first, self.transitions).marginals()
+
+
+def _aggregates(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text a constant, its highest marginal, and the logarithm of 1 plus its expected toxic tokens."""
+    text, highest = owners(counts), np.zeros(len(counts))
+    np.maximum.at(highest, text, marginals)
+    expected = np.bincount(text, marginals * (marginals >= _NOTABLE), len(counts))
+    return np.column_stack([np.ones(len(counts)), highest, np.log1p(expected)])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger of tokens, and the logistic weights that turn the aggregates of its marginals into a score."""
+
+    tagger: _Tagger
+    weights: np.ndarray
+
     def tag(self, batch: pa.Array) -> pa.StructArray:
         """Each text's score and toxic spans."""
         texts, places = _find_tokens(batch)
-        first, text = chain_starts(places.counts), owners(places.counts)
-        scores = _scores(self.weights, *self.vocabulary.features(_Tokens.of(texts, places), first), len(first))
-        marginals = Beliefs.of(scores, first, self.transitions).marginals()
-
-        highest, all_clean, notable = np.zeros(len(batch)), np.ones(len(batch)), marginals >= _NOTABLE
-        np.maximum.at(highest, text, marginals)
-        np.multiply.at(all_clean, text[notable], 1 - marginals[notable])
+        marginals, text = self.tagger.marginals(_Tokens.of(texts, places)), owners(places.counts)
+        score = (places.counts > 0) * np.exp(-np.logaddexp(0, -_aggregates(marginals, places.counts) @ self.weights))
 
-        toxic = marginals >= 0.5
-        continues = toxic & np.roll(toxic, 1) & ~first
+        toxic = marginals > 0.5
+        continues = toxic & np.roll(toxic, 1) & ~chain_starts(places.counts)
         opens, closes = toxic & ~continues, toxic & ~np.roll(continues, -1)
         start, end = _character_offsets(texts, text[opens], np.stack([places.starts[opens], places.ends[closes]]))
         spans = list_array(struct_array(start=start, end=end), np.bincount(text[opens], minlength=len(batch)))
-        return struct_array(score=np.maximum(highest, 1 - all_clean), spans=spans)
+        return struct_array(score=score, spans=spans)
 
 
 def _originals(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
@@ -134,51 +160,67 @@ def _originals(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
     return original
 
 
+def _telling(keys: np.ndarray, in_toxic: np.ndarray, precision: float) -> np.ndarray:
+    """Of sorted keys, listed once for each text that has them, those tied to toxic texts beyond chance."""
+    distinct, begins, texts = np.unique(keys, return_index=True, return_counts=True)
+    share, usual = np.add.reduceat(in_toxic, begins, dtype=int) / texts, (in_toxic.sum() + 1) / (len(keys) + 2)
+    cue = np.flatnonzero(share >= max(precision, usual))
+    rate = share[cue].clip(max=1 - 1e-9)
+    surprise = texts[cue] * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
+    # By Chernoff's bound, chance gives far less than one such key among all that are at least as frequent.
+    rivals = len(texts) - np.searchsorted(np.sort(texts), texts[cue])
+    return distinct[cue[surprise > np.log(rivals) + 2]]
+
+
 def _infer_token_labels(tokens: _Tokens, toxic: np.ndarray, precision: float) -> np.ndarray:
-    """Mark the tokens of toxic texts whose word or stem is tied to toxic texts beyond chance.
+    """Mark the tokens of toxic texts whose word or stem is telling, be it by occurring or by recurring.
 
     Copies are counted once, or every rare word of a much-copied toxic text would seem to be the reason for it.
+    A second search leaves out the toxic texts that are explained, so that the words of a rare language stand out.
     """
-    text = owners(tokens.counts)
-    counted, marked = _originals(tokens, toxic)[text], np.zeros(len(text), bool)
-    witness, text_bits = text[counted].astype(np.uint64), len(toxic).bit_length()
-    for keys in tokens.keys():
-        keys = keys >> text_bits
-        sightings = np.sort(keys[counted] << text_bits | witness)
-        sightings = sightings[np.diff(sightings, prepend=~sightings[:1]) != 0]
-        in_toxic = toxic[sightings & np.uint64((1 << text_bits) - 1)]
-        distinct, begins, texts = np.unique(sightings >> text_bits, return_index=True, return_counts=True)
-        share = np.add.reduceat(in_toxic, begins, dtype=int) / texts
-        usual = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-        cue = np.flatnonzero(share >= max(precision, usual))
-        rate = share[cue].clip(max=1 - 1e-9)
-        surprise = texts[cue] * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
-        # By Chernoff's bound, chance gives less than one such key among all that are at least as frequent.
-        rivals = len(texts) - np.searchsorted(np.sort(texts), texts[cue])
-        marked[_Vocabulary(distinct[cue[surprise > np.log(rivals) + 1]] << text_bits).find(keys << text_bits)[0]] = True
-    return marked & toxic[text]
-
-
-def _fit(tokens: _Tokens, states: np.ndarray, usable: np.ndarray, penalty: float) -> ToxicityModel:
-    """Fit the field to the ``usable`` tokens. Words and stems that never occur in a toxic token get no weight."""
-    vocabulary = _Vocabulary(np.unique(np.concatenate([keys[states] for keys in tokens.keys()])))
+    text, text_bits = owners(tokens.counts), len(toxic).bit_length()
+    witnesses, marked = _originals(tokens, toxic), np.zeros(len(text), bool)
+    for _ in range(2):
+        counted = witnesses[text]
+        for keys in tokens.keys():
+            keys = keys >> text_bits << text_bits
+            sightings, times = np.unique(keys[counted] | text[counted].view(np.uint64), return_counts=True)
+            witness = sightings % (1 << text_bits)
+            seen, in_toxic = sightings - witness, toxic[witness]
+            cues = np.union1d(*(_telling(seen[times >= n], in_toxic[times >= n], precision) for n in (1, 2)))
+            marked[_Vocabulary(cues).find(keys)[0]] = True
+        marked &= toxic[text]
+        witnesses[text[marked]] = False
+    return marked
+
+
+def _fit_tagger(tokens: _Tokens, states: np.ndarray, usable: np.ndarray, penalty: float) -> _Tagger:
+    """Fit the field to the ``usable`` texts, with weights for the words, stems and common pairs of toxic tokens."""
+    pairs, times = np.unique([keys[states] for keys in tokens.pairs()], return_counts=True)
+    vocabulary = _Vocabulary(np.union1d([keys[states] for keys in tokens.keys()], pairs[times >= _LEAST_PAIRS]))
     first = chain_starts(tokens.counts)
-    token, feature = vocabulary.features(tokens, first)
+    token, feature = vocabulary.features(tokens)
     near = np.bincount(token, minlength=len(first)) > 0
     background = np.arange(len(first)) // _BACKGROUND % _BACKGROUND == 0
-    kept = usable & (near | np.roll(near, 1) | np.roll(near, -1) | background)
+    kept = usable.repeat(tokens.counts) & (near | np.roll(near, 1) | np.roll(near, -1) | background)
     token, feature, count = bounds_of(kept)[token[kept[token]]], feature[kept[token]], kept.sum()
 
     def gather(values: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(feature, values[token], 3 * len(vocabulary.keys)), values.sum())
+        return np.append(np.bincount(feature, values[token], len(vocabulary.keys)), values.sum())
 
-    chains = states[kept].astype(int), (first | ~np.roll(kept, 1))[kept]
-    fitted = fit_chain(lambda weights: _scores(weights, token, feature, count), gather, *chains, penalty)
-    return ToxicityModel(vocabulary, *fitted) if states.any() else _harmless(vocabulary)
+    score, first = partial(_scores, token=token, feature=feature, count=count), first | ~np.roll(kept, 1)
+    return _Tagger(vocabulary, *fit_chain(score, gather, states[kept].astype(int), first[kept], penalty))
 
 
-def _harmless(vocabulary: _Vocabulary) -> ToxicityModel:
-    return ToxicityModel(vocabulary, np.array([-np.inf]), np.zeros((2, 2)))
+def _fit(parts: list[_Tokens], states: np.ndarray, toxic: np.ndarray, penalty: float) -> ToxicityModel:
+    """Fit the tagger to the tokens' ``states``, then the score to the texts, as chains of length one."""
+    tokens = _Tokens.joined(parts)
+    explained = np.bincount(owners(tokens.counts), states, len(toxic)) > 0
+    tagger = _fit_tagger(tokens, states, explained | ~toxic, penalty)
+    if not explained.any():
+        return ToxicityModel(tagger, np.array([-np.inf, 0, 0]))
+    found = np.concatenate([_aggregates(tagger.marginals(part), part.counts) for part in parts])
+    return ToxicityModel(tagger, fit_chain(found.dot, found.T.dot, toxic.astype(int), np.ones_like(toxic), penalty)[0])
 
 
 def train_from_spans(
@@ -197,8 +239,8 @@ def train_from_spans(
         states.append(np.zeros(len(starts), bool))
         for span in spans:
             states[-1] |= (span["start"] <= starts) & (starts < span["end"])
-    states = np.concatenate(states)
-    return _fit(_Tokens.of_sample(texts), states, np.ones(len(states), bool), penalty)
+    toxic = np.array([len(spans) > 0 for spans in annotations], bool)
+    return _fit(_Tokens.in_slices(texts), np.concatenate(states), toxic, penalty)
 
 
 def train_from_documents(
@@ -215,20 +257,18 @@ def train_from_documents(
     share ``precision`` is toxic and chance does not explain it. Toxic documents without such a token are skipped.
     """
     texts, marks = labelled_texts(docs, labels, sample_size, longest)
-    tokens, toxic = _Tokens.of_sample(texts), marks == 1
-    states = _infer_token_labels(tokens, toxic, precision)
-    explained = np.bincount(owners(tokens.counts), states, len(toxic)) > 0
-    return _fit(tokens, states, np.repeat(explained | ~toxic, tokens.counts), penalty)
+    parts, toxic = _Tokens.in_slices(texts), marks == 1
+    return _fit(parts, _infer_token_labels(_Tokens.joined(parts), toxic, precision), toxic, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add each document's toxicity ``score``, ``predicted`` (1 from ``threshold`` on) and toxic ``spans``.
 
     A span is a run of tokens that are more likely toxic than not, from code point ``start`` up to but without
-    ``end``. The score is the chance that any token with a notable marginal is toxic, and at least the highest
-    marginal. It depends on the whole text, however long, and on nothing else, so repeated rows score alike and
-    null ids do no harm. A null text or one without tokens scores 0. No rows give no rows, columns named like a
-    result are replaced, and nothing is shuffled.
+    ``end``. The score is a logistic function of the highest marginal and the expected number of toxic tokens.
+    It depends on the whole text, however long, and on nothing else, so repeated rows score alike and null ids do
+    no harm. A null text or one without tokens scores 0. No rows give no rows, columns named like a result are
+    replaced, and nothing is shuffled.
     """
     schema = "score double, spans array<struct<start: long, end: long>>"
     found = text_function(docs.sparkSession, model.tag, schema)("text")
