@@ -32,8 +32,8 @@ def _stars(links: pa.Table) -> pa.Table:
 
 def _settled(links: DataFrame) -> bool:
     """Whether no node has two parents, or has one and is one."""
-    ends = F.array(F.struct("node", F.lit(1).alias("child")), F.struct(F.col("parent").alias("node"), F.lit(0).alias("child")))
-    roles = links.select(F.inline(ends)).groupBy("node").agg((F.sum("child") + 1 - F.min("child")).alias("roles"))
+    ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
+    roles = ends.groupBy("id").agg((F.sum(1 - F.col("is_parent")) + F.max("is_parent")).alias("roles"))
     return not roles.where(F.col("roles") > 1).count()
 
 

@@ -55,9 +55,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, size: int, longest: int)
     ``labels`` has ``doc_id`` and ``label``. Rows without an id, label or text are left out, and a repeated id
     counts once.
     """
-    chosen = F.broadcast(bounded_sample(labels.select("doc_id", "label").dropna(), "doc_id", size).distinct())
+    chosen = bounded_sample(labels.select("doc_id", "label").dropna(), "doc_id", size)
+    chosen = F.broadcast(chosen.groupBy("doc_id").agg(F.min("label").alias("label")))
     examples = identified(docs).join(chosen, "doc_id").where(F.octet_length("text") <= longest)
-    table = examples.limit(size).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    table = examples.limit(size).toArrow()
     table = table.take(np.unique(table["doc_id"].to_numpy(), return_index=True)[1])
     return table["text"].combine_chunks(), table["label"].to_numpy()
 

@@ -88,7 +88,8 @@ class _Scanner:
         """Each query's best ``k`` of these candidates, as far as they reach its ``floor``."""
         vectors, found = self._sorted(candidates), []
         for some in queries.to_batches(STEP):
-            found.append(self._scan(vectors, self._rotate(some), some["floor"].to_numpy()).table(some["vec_id"].to_numpy()))
+            leaders = self._scan(vectors, self._rotate(some), some["floor"].to_numpy())
+            found.append(leaders.table(some["vec_id"].to_numpy()))
         return pa.concat_tables(found)
 
     def floors(self, seeds: pa.Table, queries: pa.Table) -> pa.Array:
@@ -120,6 +121,7 @@ def _fit_scanner(vectors: DataFrame, dimension: int, k: int, energy: float) -> _
 
 
 def _count_tops(tops: list[float], reaches: Callable[[Column], Column]) -> Column:
+    """How many of the bands, given by their greatest lengths, meet the condition."""
     return F.size(F.filter(F.lit(tops).cast("array<double>"), reaches))
 
 
@@ -153,7 +155,8 @@ def top_inner_products(
     def floor_of(ids: pa.Array, points: pa.Array, lengths: pa.Array) -> pa.Array:
         return scanner.floors(seeds, pa.table({"vec_id": ids, "vector": points, "length": lengths}))
 
-    queries = stage(queries.withColumn("floor", F.arrow_udf(floor_of, "double")("vec_id", "vector", "length")), "queries")
+    floor = F.arrow_udf(floor_of, "double")("vec_id", "vector", "length")
+    queries = stage(queries.withColumn("floor", floor), "queries")
     bands = _count_tops(tops, lambda top: top * F.col("length") * (1 + _SLACK) >= F.col("floor"))
     probes = queries.where(bands > 0).withColumn("cell", F.explode(F.sequence(F.lit(0), bands - 1)))
     return ranked(search_cells(vectors, probes, scanner.search, "long"), k)

@@ -177,12 +177,12 @@ def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame
     """
     known = members.join(components.toDF("doc_id", "group"), "doc_id", "left")
     members = stage(known.select("pivot", "doc_id", "bytes", F.coalesce("group", "doc_id").alias("group")), "members")
-    largest = members.groupBy("pivot", "group").count().groupBy("pivot").agg(F.max(F.struct("count", "group")).alias("top"))
-    stray = F.col("group") != F.col("top.group")
-    members = stage(attach_summary(members, largest, "pivot").withColumn("stray", stray).drop("top"), "strays")
+    shares = members.groupBy("pivot", "group").count()
+    largest = shares.groupBy("pivot").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    members, stray = stage(attach_summary(members, largest, "pivot"), "strays"), F.col("group") != F.col("largest")
 
-    stray = F.col("stray")
-    sizes = members.groupBy("pivot").agg(_blocks(members, stray).alias("strays"), _blocks(members, ~stray).alias("rest"))
+    blocks = _blocks(members, stray).alias("strays"), _blocks(members, ~stray).alias("rest")
+    sizes = members.groupBy("pivot").agg(*blocks)
     block = F.when(stray, deal("strays", "doc_id")).otherwise(F.col("strays") + deal("rest", "doc_id"))
     partners = F.col("strays") + F.when(stray, F.col("rest")).otherwise(0)
     placed = attach_summary(members, sizes.where(F.col("strays") > 0), "pivot", "inner")

@@ -85,7 +85,8 @@ class KMeansTree:
 
     def leaves_of(self, vectors: pa.Array) -> pa.Array:
         """The leaf that each vector reaches by always taking the nearest child."""
-        points, leaves, pending = self._points(vectors), np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
+        points, leaves = self._points(vectors), np.zeros(len(vectors), np.int32)
+        pending = [(0, np.arange(len(vectors)))]
         for node, members in pending:
             leaves[members] = node
             if below := self.children[node]:
@@ -198,9 +199,11 @@ class TreeIndex:
         tree, k, sizes = self.tree, self.k, dict(self.rows.groupBy("cell").count().collect())
 
         def route(vectors: pa.Array) -> pa.Array:
-            return pa.array([_first_leaves(way, visits, sizes, k) for way in tree.routes(vectors)], pa.list_(pa.int32()))
+            leaves = [_first_leaves(way, visits, sizes, k) for way in tree.routes(vectors)]
+            return pa.array(leaves, pa.list_(pa.int32()))
 
-        routed = _usable(queries).dropDuplicates(["vec_id"]).withColumn("cell", F.arrow_udf(route, "array<int>")("vector"))
+        queries = _usable(queries).dropDuplicates(["vec_id"])
+        routed = queries.withColumn("cell", F.arrow_udf(route, "array<int>")("vector"))
         probes = stage(routed, "routes").withColumn("cell", F.explode("cell"))
         return ranked(search_cells(self.rows, probes, partial(_nearest, self.k), "double"), self.k)
 

@@ -200,7 +200,8 @@ class LineIndex:
 
         keys = self.counts.select(*_KEY, self._shard(), deal(parts, "high").alias("part")).groupBy("shard", "part")
         filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))))
-        return stage(filters.groupBy("shard", "part").cogroup(keys).applyInArrow(passing, "high long, low long"), "keys")
+        passed = filters.groupBy("shard", "part").cogroup(keys).applyInArrow(passing, "high long, low long")
+        return stage(passed, "suspect-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> DataFrame:

@@ -63,7 +63,9 @@ def text_function(
     return F.arrow_udf(sliced, schema)
 
 
-def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
     """Apply ``compute`` to batches of whole groups, sorted by the non-null numeric ``key``.
 
     Many small groups share a call, which ``applyInArrow`` would make once for each. The caller bounds their size.

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from natalytics.llm.frames import broadcast_if_few, deal
 from natalytics.llm.tasks import ship_library
@@ -97,8 +99,8 @@ def search_cells(
     """
     ship_library(candidates.sparkSession)
     parts = F.ceil(F.count("*") / TILE_VECTORS.of(candidates.sparkSession))
-    grid = candidates.groupBy("cell").agg(parts.alias("rows")).join(probes.groupBy("cell").agg(parts.alias("columns")), "cell")
-    grid = stage(grid, "tiles")
+    grid = candidates.groupBy("cell").agg(parts.alias("rows"))
+    grid = stage(grid.join(probes.groupBy("cell").agg(parts.alias("columns")), "cell"), "tiles")
     grid = broadcast_if_few(grid, grid.count())
 
     def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
@@ -106,8 +108,14 @@ def search_cells(
         placed = vectors.join(grid, "cell").withColumn(own, deal(own, "vec_id")).withColumn(other, every)
         return placed.groupBy("cell", "rows", "columns")
 
+    def search_tile(some_candidates: pa.Table, some_probes: pa.Table) -> pa.Table:
+        if len(some_candidates) and len(some_probes):
+            return search(some_candidates, some_probes)
+        return to_arrow_schema(schema).empty_table()
+
+    schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
     tiles = tiled(candidates, "rows", "columns").cogroup(tiled(probes, "columns", "rows"))
-    return tiles.applyInArrow(lambda left, right: search(left, right), f"query_id long, vec_id long, score {score_type}")
+    return tiles.applyInArrow(search_tile, schema)
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
