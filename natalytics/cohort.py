@@ -12,6 +12,9 @@ from natalytics.functions.clock import completed_years, in_window
 from natalytics.functions.columns import flag
 from natalytics.operators.cohorts import build_cohort
 
+# The tables that decide which deliveries there are.
+REGISTRIES = ("patient", "pat_enc", "ob_delivery")
+
 
 def is_delivery_record(codes: RegistryCodes) -> Column:
     """Whether an ``ob_delivery`` row records a birth and not another kind of episode."""

@@ -55,6 +55,11 @@ def ordinal(time: ColumnOrName, unit: Unit) -> Column:
     return F.call_function("div", as_column(time) - moment(date.min), span(1, unit))
 
 
+def from_ordinal(number: Column | int, unit: Literal["day", "hour", "minute"]) -> Column:
+    """The first instant of the day, hour or minute with this `ordinal`."""
+    return moment(date.min) + span(1, unit) * number
+
+
 def steps(start: ColumnOrName, end: ColumnOrName, unit: Unit) -> Column:
     """The number of boundaries of ``unit`` crossed from ``start`` to ``end``; negative if reversed."""
     return ordinal(end, unit) - ordinal(start, unit)
@@ -70,7 +75,7 @@ def start_of(time: ColumnOrName, unit: Unit) -> Column:
     """The first instant of the month, day, hour or minute that holds ``time``."""
     if unit == "month":
         return F.trunc(day_of(time), "month").cast("timestamp_ntz")
-    return moment(date.min) + span(1, unit) * ordinal(time, unit)
+    return from_ordinal(ordinal(time, unit), unit)
 
 
 def expiry(time: ColumnOrName, limit: int, unit: Unit, counting: Counting = "boundary") -> Column:

@@ -5,34 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.cohort import find_deliveries
 from natalytics.config import ChartItems, StudyPeriod
 from natalytics.features.flowsheet import chart_rows, is_item
 from natalytics.functions.aggregates import count_lines_once
-from natalytics.functions.clock import moment
+from natalytics.functions.clock import from_ordinal, moment, ordinal
 from natalytics.functions.columns import named
 from natalytics.functions.labels import classify
 from natalytics.functions.numbers import whole_number
 from natalytics.operators.assembly import assemble
+from natalytics.operators.extents import extents_of, is_within
 from natalytics.operators.staging import stage
+from natalytics.sources.intake import taking_in
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
 
 _TWO_PERIODS = (StudyPeriod(date(2023, 7, 6), date(2023, 11, 1)), StudyPeriod(date(2023, 10, 1), date(2024, 2, 1)))
 
-# How the features of two sets of flowsheet rows combine into those of their union.
-_FEATURE_MERGES = {
-    "delivery_time": F.max,
-    "measurements": F.sum,
-    "charted_loss": F.sum,
-    "max_pulse": F.max,
-    "first_load_time": F.min,
-    "last_load_time": F.max,
-}
+
+def _run_number(runs: StoredTable, period: StudyPeriod) -> int:
+    """The number under which the period was first merged; a new period is noted under the next one."""
+    known = {StudyPeriod(row.start, row.end): row.run for row in runs.read().collect()} if runs.exists else {}
+    if period not in known:
+        known[period] = len(known) + 1
+        entry = {"run": F.lit(known[period]), "start": F.lit(period.start), "end": F.lit(period.end)}
+        runs.add(runs.spark.range(1, numPartitions=1).select(*named(entry)))
+    return known[period]
 
 
 def merge_period(study: Study, cohort: StoredTable, period: StudyPeriod, run: int) -> None:
@@ -51,10 +53,15 @@ def merge_period(study: Study, cohort: StoredTable, period: StudyPeriod, run: in
 def study_period_upsert(
     study: Study, *, periods: Sequence[StudyPeriod] = _TWO_PERIODS, output: str | None = None
 ) -> DataFrame:
-    """Build a stored cohort from overlapping periods; a later period updates the deliveries it finds again."""
-    cohort = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'upsert')}/cohort", key=["csn"])
-    for run, period in enumerate(periods, 1):
-        merge_period(study, cohort, period, run)
+    """Build a stored cohort from overlapping periods; a later period updates the deliveries it finds again.
+
+    The table ``<output>/runs`` numbers the periods, so it makes no difference whether they come in one call or
+    in several.
+    """
+    output = output or scratch_path(study.spark, "upsert")
+    cohort, runs = StoredTable(study.spark, f"{output}/cohort", key=["csn"]), StoredTable(study.spark, f"{output}/runs")
+    for period in periods:
+        merge_period(study, cohort, period, _run_number(runs, period))
     return cohort.read()
 
 
@@ -80,43 +87,53 @@ def _chart_features(deliveries: DataFrame, flowsheet: DataFrame, items: ChartIte
     return condensed.join(deliveries, "csn").groupBy("csn", "delivery_time").agg(*named(features))
 
 
-def refresh_features(study: Study, features: StoredTable, loaded_before: date | None = None) -> None:
-    """Take the flowsheet loads that a table keyed by ``csn`` has not seen yet into it.
+def _rebuilt(study: Study, deliveries: DataFrame, flowsheet: DataFrame) -> DataFrame:
+    """The features of each of the deliveries, with zeros for those that have no rows."""
+    deliveries = deliveries.select("csn", "delivery_time")
+    found = _chart_features(deliveries, flowsheet, study.site.chart).drop("delivery_time")
+    return assemble(deliveries, "csn", [found], zero_fill=["measurements", "charted_loss"])
 
-    The table's own greatest ``last_load_time`` says how far it reaches, so progress and features are
-    always stored together and nothing counts twice. Copies of a row share its load time and so arrive
-    in the same refresh. Earlier loads are read only for deliveries that are new or whose time was
-    corrected. Pass ``loaded_before`` to keep out a load that is still being written.
-    """
-    deliveries = study.deliveries.select("csn", "delivery_time")
-    flowsheet, load_time = study["flowsheet_meas"], F.col("load_time")
-    is_due = F.lit(True) if loaded_before is None else load_time < moment(loaded_before)
 
-    def from_scratch(wanted: DataFrame, loads: Column) -> DataFrame:
-        found = _chart_features(wanted, flowsheet.where(loads), study.site.chart).drop("delivery_time")
-        return assemble(wanted, "csn", [found], zero_fill=["measurements", "charted_loss"])
+def refresh_features(study: Study, features: StoredTable, flowsheet: DataFrame, new_rows: DataFrame | None) -> None:
+    """Make a table keyed by ``csn`` equal to a rebuild from ``flowsheet``, of which it lacks at most ``new_rows``.
 
-    reached = features.read().agg(F.max("last_load_time")).first()[0] if features.exists else None
-    if reached is None:
-        features.replace(from_scratch(deliveries, is_due))
-        return
-    unseen = deliveries.subtract(features.read().select(*deliveries.columns))
-    if not unseen.isEmpty():
-        features.add(from_scratch(stage(unseen, "new-deliveries"), load_time <= moment(reached)))
-    additions = _chart_features(deliveries, flowsheet.where(is_due & (load_time > moment(reached))), study.site.chart)
-    features.merge(additions, {name: merge(name) for name, merge in _FEATURE_MERGES.items()})
+    Deliveries that have new rows, are new themselves or have a corrected time are computed afresh and replaced,
+    so nothing can count twice. Only their encounters are read, and only from their first load on. Deliveries
+    that have left the cohort are removed.
+    """
+    stored = features.read().withColumnRenamed("delivery_time", "stored_time")
+    arrived = chart_rows(flowsheet.limit(0) if new_rows is None else new_rows)
+    arrived = arrived.groupBy("csn").agg(F.min("load_time").alias("first_new_load"))
+    is_known = F.col("measurements").isNotNull() & F.col("stored_time").eqNullSafe(F.col("delivery_time"))
+    first_day = F.when(is_known, ordinal(F.least("first_load_time", "first_new_load"), "day"))
+    due = assemble(study.deliveries.select("csn", "delivery_time"), "csn", [stored, arrived])
+    due = due.where(~is_known | F.col("first_new_load").isNotNull())
+    due = stage(due.select("csn", "delivery_time", first_day.alias("first_day")), "due-deliveries")
+
+    if encounters := extents_of(due, "csn"):
+        earliest, unknown = due.agg(F.min("first_day"), F.count_if(F.isnull("first_day"))).first()
+        loads = flowsheet if unknown else flowsheet.where(F.col("load_time") >= from_ordinal(earliest, "day"))
+        features.add(_rebuilt(study, due, loads.where(is_within("pat_enc_csn_id", encounters))))
+    if not stored.join(study.deliveries, "csn", "left_anti").isEmpty():
+        features.replace(features.read(matching=study.deliveries.select("csn")))
+    features.tidy()
 
 
 @job
 def late_row_feature_refresh(study: Study, *, since: date = date(2023, 11, 1), output: str | None = None) -> DataFrame:
     """Bring stored per-delivery chart features up to date, and show which changed from ``since`` on.
 
-    The loads before that day are taken in first, then all others, however old their entries are.
+    The first call stores the features of the loads before that day and then merges in the others. Later calls
+    take in the flowsheet's new files, however old their rows' entry and load times are.
     """
-    features = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'refresh')}/features", key=["csn"])
-    refresh_features(study, features, loaded_before=since)
-    refresh_features(study, features)
-    start = moment(since)
+    output, start = output or scratch_path(study.spark, "refresh"), moment(since)
+    features = StoredTable(study.spark, f"{output}/features", key=["csn"])
+    with taking_in(study.warehouse, "flowsheet_meas", StoredTable(study.spark, f"{output}/files")) as arrivals:
+        flowsheet, new_rows = arrivals.all_rows, arrivals.new_rows
+        if arrivals.rewritten or not features.exists:
+            features.replace(_rebuilt(study, study.deliveries, flowsheet.where(F.col("load_time") < start)))
+            new_rows = flowsheet.where(F.col("load_time") >= start)
+        refresh_features(study, features, flowsheet, new_rows)
     states = {"inserted": F.col("first_load_time") >= start, "unchanged": F.col("last_load_time") < start}
     charted = features.read().where(F.col("measurements") > 0)
     return charted.withColumn("refresh_state", classify(states, "updated")).drop("delivery_time", "first_load_time")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -11,37 +12,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from natalytics.functions.columns import named
+from natalytics.functions.columns import ColumnOrName, as_column, named
+from natalytics.operators.extents import Extent, is_within
 from natalytics.operators.rows import pick_one
 from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import stage
 from natalytics.sources import files
 
-_VERSION = "_version"
+_VERSION, _PLACE = "_version", "_place"
 _MARKERS = "_committed"
-
-# The least and greatest value, among some rows, of a number of the writer's choice.
-Extent = tuple[int, int]
+# A part is merged with the later ones once those hold this many times as many writes as it does.
+_MERGE_RATIO = 3
 
 
 class _Part(NamedTuple):
-    """One write. Its fields, joined by dots, name both its folder and its marker."""
+    """One write, which stands for all writes from version ``since`` to its own.
+
+    Its fields, joined by dots, name both its folder and its marker.
+    """
 
     version: str
-    kind: str
+    since: str
     tag: str
     extent: str
+    key: str
     attempt: str
 
     @property
     def name(self) -> str:
         return ".".join(self)
 
-    def may_overlap(self, extent: Extent | None) -> bool:
-        if extent is None or not self.extent:
+    @property
+    def writes(self) -> int:
+        return int(self.version) - int(self.since) + 1
+
+    @property
+    def bounds(self) -> Extent | None:
+        return tuple(map(int, self.extent.split("_"))) if self.extent else None
+
+    def may_overlap(self, extents: Sequence[Extent] | None) -> bool:
+        if extents is None or self.bounds is None:
             return True
-        low, high = map(int, self.extent.split("_"))
-        return low <= extent[1] and extent[0] <= high
+        return any(low <= self.bounds[1] and self.bounds[0] <= high for low, high in extents)
+
+
+def _superseding(parts: list[_Part], newest: _Part) -> list[_Part]:
+    return [*(part for part in parts if int(part.version) < int(newest.since)), newest]
 
 
 class StoredTable:
@@ -53,16 +69,28 @@ class StoredTable:
     write under the same tag does nothing, which makes restarts safe.
 
     With a ``key``, `add` is an upsert that writes only the changed rows, and `read` takes each key's
-    newest row. With a ``schema``, a table that was never written reads as empty.
+    newest row. The key is stored with the table, so later readers and writers need not name it.
+    With a ``schema``, a table that was never written reads as empty. ``place`` is an integer, such
+    as an id or a minute, by which rows are kept in order so that a range of it is cheap to read.
+    A ``sole_writer`` lists the markers only once, since nobody else will add any.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        *,
+        place: ColumnOrName | None = None,
+        sole_writer: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.key = list(key)
         self.schema = schema
+        self.place = None if place is None else as_column(place).cast("long")
+        self._key = list(key)
+        self._parts = self._listed_parts() if sole_writer else None
 
     @property
     def exists(self) -> bool:
@@ -75,48 +103,61 @@ class StoredTable:
         parts = self._live_parts()
         return parts[-1].tag if parts else None
 
-    def read(self, *, matching: DataFrame | None = None, extent: Extent | None = None) -> DataFrame:
+    @property
+    def key(self) -> list[str]:
+        """The key columns; none for a table that is only appended to or replaced."""
+        return self._key_of(self._live_parts())
+
+    def read(self, *, matching: DataFrame | None = None, extents: Sequence[Extent] | None = None) -> DataFrame:
         """The table as of now; later writes do not change the returned frame.
 
-        ``matching``, a frame of key columns, keeps only the rows with those keys. ``extent`` skips the
-        appends whose own extent lies outside it, without even listing their files.
+        ``matching``, a frame of key columns, keeps only the rows with those keys. ``extents`` skips the
+        writes that lie outside all of them, without even listing their files, and the rows whose
+        ``place`` does.
         """
-        parts = [part for part in self._live_parts() if part.may_overlap(extent)]
-        if not parts and self.schema is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(StructType(list(self.schema)).add(_VERSION, "long"))
-        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
-        columns = [name for name in rows.columns if name != _VERSION]
-        if matching is not None:
-            rows = keep_matching(rows, matching)
-        if self.key and len(parts) > 1:
-            rows = pick_one(rows, self.key, [_VERSION], "last")
-        return rows.select(*columns)
+        parts = self._live_parts()
+        rows = self._rows([part for part in parts if part.may_overlap(extents)], self._key_of(parts), matching, extents)
+        return rows.drop(_PLACE)
 
     def replace(self, rows: DataFrame, tag: str | None = None, *, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. Only tables that are always replaced may be partitioned."""
         if not self._is_repeat(tag):
-            self._write(rows, "whole", tag, partition_by=partition_by)
+            self._write(self._placed(rows), tag, since=1, partition_by=partition_by)
 
-    def add(self, rows: DataFrame, tag: str | None = None, *, extent: Extent | None = None) -> None:
+    def add(self, rows: DataFrame, tag: str | None = None, *, extents: Sequence[Extent] | None = None) -> None:
         """Append ``rows``. On a keyed table they must hold each key once, and supersede its stored row."""
         if not self._is_repeat(tag):
-            self._write(rows, "added", tag, extent=extent)
+            self._write(self._placed(rows), tag, extents=extents)
 
-    def merge(self, rows: DataFrame, aggregates: Mapping[str, Column], tag: str | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        aggregates: Mapping[str, Column],
+        tag: str | None = None,
+        *,
+        extents: Sequence[Extent] | None = None,
+    ) -> None:
         """Upsert ``rows``, each combined with its key's stored row by the ``aggregates`` of the other columns."""
         if self.exists and not self._is_repeat(tag):
-            rows = stage(rows, "changes")
-            touched = self.read(matching=rows.select(*self.key))
-            rows = touched.unionByName(rows).groupBy(*self.key).agg(*named(aggregates))
-        self.add(rows, tag)
+            rows, key = stage(rows, "changes"), self.key
+            touched = self.read(matching=rows.select(*key), extents=extents)
+            rows = touched.unionByName(rows).groupBy(*key).agg(*named(aggregates))
+        self.add(rows, tag, extents=extents)
 
-    def compact(self, beyond_parts: int = 1) -> None:
-        """Rewrite the table in one piece if it has more than ``beyond_parts``, to keep reading it cheap."""
-        if len(self._live_parts()) > beyond_parts:
-            self._write(self.read(), "whole", self.tag)
+    def compact(self) -> None:
+        """Rewrite the table in one piece."""
+        self._merge_parts(self._live_parts())
+
+    def tidy(self) -> None:
+        """Merge the latest parts if they have piled up.
+
+        Called after each of n writes, this keeps about log n parts and rewrites each row about log n times.
+        """
+        parts = self._live_parts()
+        for first, part in enumerate(parts):
+            if _MERGE_RATIO * part.writes <= sum(later.writes for later in parts[first + 1 :]):
+                self._merge_parts(parts[first:])
+                return
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished subfolders, which their owner may remove while nothing runs."""
@@ -126,25 +167,71 @@ class StoredTable:
     def _is_repeat(self, tag: str | None) -> bool:
         return tag is not None and tag == self.tag
 
+    def _listed_parts(self) -> list[_Part]:
+        markers = files.child_names(self.spark, f"{self.path}/{_MARKERS}")
+        return reduce(_superseding, (_Part(*name.split(".")) for name in markers), [])
+
     def _live_parts(self) -> list[_Part]:
-        parts = [_Part(*name.split(".")) for name in files.child_names(self.spark, f"{self.path}/{_MARKERS}")]
-        start = max((place for place, part in enumerate(parts) if part.kind == "whole"), default=0)
-        return parts[start:]
+        return self._listed_parts() if self._parts is None else self._parts
+
+    def _key_of(self, parts: list[_Part]) -> list[str]:
+        stored = re.findall(r"\w+", parts[-1].key) if parts else self._key
+        if self._key and self._key != stored:
+            raise ValueError(f"the table at {self.path} has the key {stored}, not {self._key}")
+        return stored
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.place is None else rows.withColumn(_PLACE, self.place)
+
+    def _rows(
+        self,
+        parts: list[_Part],
+        key: list[str],
+        matching: DataFrame | None = None,
+        extents: Sequence[Extent] | None = None,
+    ) -> DataFrame:
+        if not parts and self.schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(StructType(list(self.schema)).add(_VERSION, "long").add(_PLACE, "long"))
+        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        columns = [name for name in rows.columns if name != _VERSION]
+        if extents is not None and self.place is not None:
+            rows = rows.where(is_within(_PLACE, extents))
+        if matching is not None:
+            rows = keep_matching(rows, matching)
+        if key and len(parts) > 1:
+            rows = pick_one(rows, key, [_VERSION], "last")
+        return rows.select(*columns)
+
+    def _merge_parts(self, parts: list[_Part]) -> None:
+        if len(parts) < 2:
+            return
+        rows, extents = self._rows(parts, self._key_of(parts)), [part.bounds for part in parts]
+        if self.place is not None:
+            # The hash lets the rows of a single crowded place spread over several files.
+            rows = rows.sort(_PLACE, F.xxhash64(*rows.columns))
+        self._write(rows, parts[-1].tag, since=int(parts[0].since), extents=extents if all(extents) else None)
 
     def _write(
         self,
         rows: DataFrame,
-        kind: str,
         tag: str | None,
-        extent: Extent | None = None,
+        *,
+        since: int | None = None,
+        extents: Sequence[Extent] | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        if tag and not re.fullmatch(r"[\w-]+", tag):
-            raise ValueError(f"a tag consists of letters, digits, '_' and '-', unlike {tag!r}")
         parts = self._live_parts()
-        version = int(parts[-1].version) + 1 if parts else 1
-        part = _Part(f"{version:010d}", kind, tag or "", "_".join(map(str, extent or ())), uuid4().hex[:12])
-        versioned = rows.withColumn(_VERSION, F.lit(version).cast("long")) if self.key else rows
+        key, version = self._key_of(parts), int(parts[-1].version) + 1 if parts else 1
+        if not re.fullmatch(r"[\w-]*", tag or "") or not re.fullmatch(r"\w*", "".join(key)):
+            raise ValueError(f"tags and key columns have only letters, digits and '_', tags also '-': {tag!r}, {key}")
+        extent = f"{min(low for low, _ in extents)}_{max(high for _, high in extents)}" if extents else ""
+        part = _Part(f"{version:010d}", str(since or version), tag or "", extent, "-".join(key), uuid4().hex[:12])
+        versioned = rows.withColumn(_VERSION, F.lit(version).cast("long")) if key else rows
         versioned.write.parquet(f"{self.path}/{part.name}", partitionBy=list(partition_by) or None)
         files.touch(self.spark, f"{self.path}/{_MARKERS}/{part.name}")
-        self.schema = rows.schema
+        self.schema = rows.drop(_PLACE).schema
+        if self._parts is not None:
+            self._parts = _superseding(parts, part)

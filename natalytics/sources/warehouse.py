@@ -31,7 +31,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._tables[name] = self.reread(name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -44,6 +44,10 @@ class Warehouse(Mapping[str, DataFrame]):
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def reread(self, name: str) -> DataFrame:
+        """The table with the files that it has now, and not those that it had when it was first used."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
     def feed(self, name: str) -> DataFrame:
         """The table as a stream, in which every file that is or gets there arrives once."""
         # By default a stream skips a file that is a week older than the newest, even if it only just came.
@@ -72,9 +76,13 @@ class Warehouse(Mapping[str, DataFrame]):
             if found.get(column) != kind
         ]
 
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest of the paths, sizes and modification times of the tables' files. No data is read."""
+    def listing(self, names: Iterable[str]) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` millisecond of each file of the tables. No data is read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([self.path(name) for name in names])
-        count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"{count}:{digest}"
+        found = reader.load([self.path(name) for name in names])
+        return found.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the tables' `listing`, usable as a tag."""
+        count, digest = self.listing(names).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+        return f"{count}_{digest}"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalytics.cohort import REGISTRIES
+from natalytics.config import ChartItems
 from natalytics.features.flowsheet import (
     CHART_ORDER,
     chart_rows,
-    charted_before_birth,
     is_item,
     is_placed,
     leading_text,
@@ -20,9 +21,11 @@ from natalytics.functions.clock import day_of, ordinal, span
 from natalytics.functions.columns import named
 from natalytics.functions.labels import classify, recode
 from natalytics.functions.numbers import number, whole_number
+from natalytics.operators.extents import extents_of, is_within
 from natalytics.operators.ordered import position, running_sum, scan
 from natalytics.operators.staging import stage
-from natalytics.streaming.sinks import StreamRun, drop_copies, extent_of
+from natalytics.sources.stored import StoredTable
+from natalytics.streaming.sinks import StreamRun
 from natalytics.study import Study, job
 
 _LATE_HOURS = 48
@@ -46,15 +49,12 @@ def stream_flowsheet_ingest(study: Study, *, output: str | None = None, every: s
     """
     run = StreamRun(study.spark, output, every)
     feed = study.warehouse.feed("flowsheet_meas")
-    table = run.table("measurements", feed.schema)
+    table = run.table("measurements", feed.schema, place=ordinal("load_time", "minute"))
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        loaded = ordinal("load_time", "minute")
-        minutes = extent_of(batch, loaded)
-        if minutes is None:
-            return
-        stored = table.read(extent=minutes).where(loaded.between(*minutes))
-        table.add(batch.distinct().join(stored, ["fsd_id", "line_no"], "left_anti"), tag, extent=minutes)
+        if minutes := extents_of(batch, table.place):
+            stored = table.read(extents=minutes)
+            table.add(batch.distinct().join(stored, ["fsd_id", "line_no"], "left_anti"), tag, extents=minutes)
 
     run.consume(feed, take_batch)
     figures = {
@@ -79,19 +79,22 @@ def stream_blood_loss_alerts(study: Study, *, output: str | None = None, every:
         .select("csn", *CHART_ORDER, whole_number("meas_value").alias("loss"))
         .where(is_placed() & (F.col("loss") > 0))
     )
-    entries = run.table("entries", feed.schema, key=["csn", "fsd_id", "line_no"])
+    entries = run.table("entries", feed.schema, key=["csn", "fsd_id", "line_no"], place="csn")
     alerts = run.table("alerts", _ALERT_SCHEMA, key=["csn", "level_ml"])
 
     def take_batch(batch: DataFrame, tag: str) -> None:
         batch = stage(batch.distinct(), "losses")
-        known = entries.read(matching=batch.select("csn")).unionByName(batch)
+        stays = extents_of(batch, "csn")
+        if not stays:
+            return
+        known = entries.read(matching=batch.select("csn"), extents=stays).unionByName(batch)
         running = {"loss_at_alert": running_sum("loss"), "entries": position()}
         total, before = F.col("loss_at_alert"), F.col("loss_at_alert") - F.col("loss")
         totals = scan(known.distinct(), ["csn"], CHART_ORDER, running, census=known)
         decisive = stage(totals.where(before < max(_ALERT_LEVELS_ML)), "running-losses")
         crossed = F.filter(F.lit(_ALERT_LEVELS_ML), lambda level: (before < level) & (level <= total))
         raised = named({"level_ml": F.explode(crossed), "alert_time": "entry_time"})
-        entries.add(decisive.select(*feed.columns), tag)
+        entries.add(decisive.select(*feed.columns), tag, extents=stays)
         alerts.add(decisive.select("csn", *raised, *running), tag)
 
     run.consume(feed, take_batch)
@@ -112,42 +115,75 @@ def stream_latest_vitals(study: Study, *, output: str | None = None, every: str
     return StreamRun(study.spark, output, every).keep_current("latest_vitals", newest, key)
 
 
+def _vital_figures(flowsheet: DataFrame, deliveries: DataFrame, items: ChartItems) -> DataFrame:
+    """The first and the extreme readings of each of the deliveries and each vital sign, up to the birth."""
+    rows = chart_rows(flowsheet, items.vitals).drop("pat_id", "load_time").distinct().join(deliveries, "csn")
+    measure = recode("flo_meas_id", {sign: [code] for sign, code in vital_signs(items).items()})
+    figures = {
+        "first": first_row(CHART_ORDER, "reading"),
+        "min_reading": F.min("reading"),
+        "max_reading": F.max("reading"),
+    }
+    return (
+        split_pressures(rows.where(F.col("entry_time") <= F.col("delivery_time")), items)
+        .withColumns({"measure": measure, "reading": whole_number("meas_value")})
+        .dropna(subset="reading")
+        .groupBy("csn", "measure")
+        .agg(*named(figures))
+    )
+
+
+def _follow_cohort(study: Study, cohort: StoredTable, vitals: StoredTable) -> None:
+    """If the registries have changed, store the deliveries anew and redo the vitals of those that differ."""
+    registries = study.warehouse.fingerprint(REGISTRIES)
+    if cohort.tag == registries:
+        return
+    deliveries = study.reopened().deliveries.select("csn", "delivery_time")
+    if vitals.exists:
+        before = cohort.read()
+        changed = stage(deliveries.subtract(before).unionByName(before.subtract(deliveries)).select("csn"), "changed")
+        if stays := extents_of(changed, "csn"):
+            charted = study.warehouse.reread("flowsheet_meas").where(is_within("pat_enc_csn_id", stays))
+            redone = _vital_figures(charted, deliveries.join(changed, "csn", "left_semi"), study.site.chart)
+            if vitals.read(matching=changed, extents=stays).isEmpty():
+                vitals.add(redone, extents=stays)
+            else:
+                vitals.replace(vitals.read().join(changed, "csn", "left_anti").unionByName(redone))
+    cohort.replace(deliveries, registries)
+
+
 @job
 def stream_delivery_vitals(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the first, lowest and highest readable value of each vital sign before a delivery current.
 
-    The deliveries are those known when the call starts. Each batch is joined to them as an ordinary
-    query, because Spark splits hot join keys there but not inside a stateful stream.
+    Vital signs are usually charted before there is a birth record. So at the start and before every batch the job
+    looks for new, corrected and withdrawn deliveries, and reads their stays' earlier rows from the flowsheet. Each
+    batch is joined as an ordinary query, because Spark splits hot join keys there but not in a stateful stream.
     """
-    study.prepare()
     items = study.site.chart
     run = StreamRun(study.spark, output, every)
-    table = run.table("delivery_vitals", _VITALS_SCHEMA, key=["csn", "measure"])
-    measure = recode("flo_meas_id", {sign: [code] for sign, code in vital_signs(items).items()})
-    figures = {
-        "first": first_row(CHART_ORDER, "reading"),
-        "min_reading": F.min("reading"),
-        "max_reading": F.max("reading"),
-    }
+    cohort = run.table("deliveries")
+    vitals = run.table("delivery_vitals", _VITALS_SCHEMA, key=["csn", "measure"], place="csn")
     merges = {"first": F.min("first"), "min_reading": F.min("min_reading"), "max_reading": F.max("max_reading")}
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        rows = split_pressures(charted_before_birth(study, batch, items.vitals), items)
-        readings = rows.withColumns({"measure": measure, "reading": whole_number("meas_value")})
-        table.merge(readings.dropna(subset="reading").groupBy(*table.key).agg(*named(figures)), merges, tag)
+        _follow_cohort(study, cohort, vitals)
+        if stays := extents_of(batch, "pat_enc_csn_id"):
+            vitals.merge(_vital_figures(batch, cohort.read(), items), merges, tag, extents=stays)
 
+    _follow_cohort(study, cohort, vitals)
     feed = study.warehouse.feed("flowsheet_meas").where(is_item(*items.vitals))
     run.consume(feed.drop("pat_id", "load_time"), take_batch)
     first = named({"first_reading": "first.reading", "first_time": "first.entry_time"})
-    return table.read().select(*table.key, *first, "min_reading", "max_reading")
+    return vitals.read().select(*vitals.key, *first, "min_reading", "max_reading")
 
 
 @job
 def stream_early_warning_windows(study: Study, *, output: str | None = None, every: str | None = None) -> DataFrame:
     """Warn of hours, starting every half hour, in which an encounter has repeated abnormal vital signs.
 
-    Only abnormal rows enter the stream's state. Hours with a single one are stored too, as a late row
-    may still turn them into a warning.
+    The stream keeps no state. Abnormal rows are stored by their time, and each batch counts the hours that it
+    touches anew from those, so a late row can still turn an hour into a warning.
     """
     items = study.site.chart
     reading = number(leading_text(items))
@@ -157,12 +193,24 @@ def stream_early_warning_windows(study: Study, *, output: str | None = None, eve
         "low_oxygen": is_item(items.oxygen) & (reading < _LOWEST_OXYGEN),
     }
     rows = chart_rows(study.warehouse.feed("flowsheet_meas"), [*items.heart_rates, items.pressure, items.oxygen])
-    abnormal = rows.select("csn", *CHART_ORDER, classify(signs).alias("sign")).dropna()
-    windows = (
-        drop_copies(abnormal, ["fsd_id", "line_no"])
-        .groupBy("csn", F.window("entry_time", "1 hour", "30 minutes"))
-        .agg(*(F.count_if(F.col("sign") == sign).alias(sign) for sign in signs))
-        .select("csn", F.col("window.start").alias("window_start"), *signs)
-    )
-    stored = StreamRun(study.spark, output, every).keep_current("windows", windows, key=["csn", "window_start"])
-    return stored.where(sum(F.col(sign) for sign in signs) >= _ABNORMAL_FOR_WARNING)
+    feed = rows.select("csn", *CHART_ORDER, classify(signs).alias("sign")).dropna()
+
+    def by_window(abnormal: DataFrame) -> DataFrame:
+        windows = abnormal.distinct().groupBy("csn", F.window("entry_time", "1 hour", "30 minutes"))
+        counts = windows.agg(*(F.count_if(F.col("sign") == sign).alias(sign) for sign in signs))
+        return counts.select("csn", F.col("window.start").alias("window_start"), *signs)
+
+    run = StreamRun(study.spark, output, every)
+    stored = run.table("abnormal", feed.schema, place=ordinal("entry_time", "hour"))
+    warnings = run.table("windows", by_window(feed).schema, key=["csn", "window_start"])
+
+    def take_batch(batch: DataFrame, tag: str) -> None:
+        batch = stage(batch.distinct(), "abnormal")
+        if hours := extents_of(batch, stored.place):
+            stored.add(batch, tag, extents=hours)
+            nearby = stored.read(matching=batch.select("csn"), extents=[(low - 1, high + 1) for low, high in hours])
+            touched = by_window(nearby).join(by_window(batch), warnings.key, "left_semi")
+            warnings.add(touched.where(sum(map(F.col, signs)) >= _ABNORMAL_FOR_WARNING), tag)
+
+    run.consume(feed, take_batch)
+    return warnings.read()

@@ -13,10 +13,12 @@ from natalytics.functions.clock import steps
 from natalytics.functions.columns import named
 from natalytics.functions.doses import concentration_factor, infused_sixtieths, total_amount
 from natalytics.functions.numbers import number
+from natalytics.operators.extents import Extent, extents_of, is_within
 from natalytics.operators.rows import union_all
 from natalytics.operators.skew import keep_matching
 from natalytics.operators.staging import stage
-from natalytics.streaming.sinks import StreamRun, extent_of
+from natalytics.sources.intake import taking_in
+from natalytics.streaming.sinks import StreamRun
 from natalytics.study import Study, job
 
 # Hemoglobin in g/dL is critical from the first value, below which it is an error, to under the second.
@@ -40,7 +42,7 @@ def stream_low_hemoglobin(study: Study, *, output: str | None = None, every: str
 
     A result may arrive before or after its order, by any delay. A join of two streams would have to keep
     every order in its state for good, so both sides are stored as tables instead, and each batch joins
-    the stretch of order ids that it touches.
+    the stretches of order ids that it touches.
     """
     run = StreamRun(study.spark, output, every)
     hemoglobin = F.col("hemoglobin")
@@ -55,17 +57,17 @@ def stream_low_hemoglobin(study: Study, *, output: str | None = None, every: str
             "order_proc_id", "pat_id", F.col("pat_enc_csn_id").alias("csn"), "order_inst"
         ),
     }
-    sides = {side: run.table(side, feed.schema) for side, feed in feeds.items()}
-    alerts = run.table("alerts", _alerts(**feeds).schema)
+    sides = {side: run.table(side, feed.schema, place="order_proc_id") for side, feed in feeds.items()}
+    alerts = run.table("alerts", _alerts(**feeds).schema, place="order_proc_id")
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        ids = extent_of(batch, "order_proc_id")
-        if ids is None:
+        ids = extents_of(batch, "order_proc_id")
+        if not ids:
             return
         for side, table in sides.items():
-            table.add(batch.where(F.col("side") == side).select(*feeds[side].columns), tag, extent=ids)
-        due = _alerts(sides["results"].read(extent=ids).distinct(), sides["orders"].read(extent=ids))
-        alerts.add(due.join(alerts.read(extent=ids), ["order_proc_id", "line_no"], "left_anti"), tag, extent=ids)
+            table.add(batch.where(F.col("side") == side).select(*feeds[side].columns), tag, extents=ids)
+        due = _alerts(sides["results"].read(extents=ids).distinct(), sides["orders"].read(extents=ids))
+        alerts.add(due.join(alerts.read(extents=ids), ["order_proc_id", "line_no"], "left_anti"), tag, extents=ids)
 
     run.consume(union_all(*(feed.withColumn("side", F.lit(side)) for side, feed in feeds.items())), take_batch)
     return alerts.read()
@@ -90,22 +92,35 @@ def stream_infusion_totals(study: Study, *, output: str | None = None, every: st
     """Keep the amount delivered under each drug order current, and whether its infusion is still running.
 
     A late action splits the interval it falls into, so the actions are stored as well, and each batch
-    recomputes the orders it touches. The orders are those known when the call starts.
+    recomputes the orders it touches. An action may also come before its order, so at the start and before
+    every batch the job looks for new or changed orders and recomputes those.
     """
     run = StreamRun(study.spark, output, every)
     feed = study.warehouse.feed("mar_admin_info").dropna(subset="taken_time").drop("dose_unit_c", "load_time")
-    orders = study["order_med"].select("order_med_id", "conc_name_c")
-    actions = run.table("actions", feed.schema)
+    order_files = run.table("order_files")
+    actions = run.table("actions", feed.schema, place="order_med_id")
     totals = run.table("totals", _TOTALS_SCHEMA, key=["order_med_id"])
 
+    def recomputed(orders: DataFrame, ids: list[Extent] | None) -> DataFrame:
+        history = actions.read(extents=ids)
+        known = history.join(orders.select("order_med_id", "conc_name_c"), "order_med_id")
+        return _order_totals(known, study.site.pharmacy, census=history)
+
+    def follow_orders() -> DataFrame:
+        with taking_in(study.warehouse, "order_med", order_files) as orders:
+            if actions.exists and orders.rewritten:
+                totals.replace(recomputed(orders.all_rows, None))
+            elif actions.exists and orders.new_rows is not None:
+                totals.add(recomputed(orders.new_rows, extents_of(orders.new_rows, "order_med_id")))
+        return orders.all_rows
+
     def take_batch(batch: DataFrame, tag: str) -> None:
-        ids = extent_of(batch, "order_med_id")
-        if ids is None:
-            return
-        actions.add(batch, tag, extent=ids)
-        touched = stage(keep_matching(orders, batch.select("order_med_id")), "touched-orders")
-        history = actions.read(extent=ids)
-        totals.add(_order_totals(history.join(touched, "order_med_id"), study.site.pharmacy, census=history), tag)
+        orders = follow_orders()
+        if ids := extents_of(batch, "order_med_id"):
+            actions.add(batch.distinct(), tag, extents=ids)
+            touched = keep_matching(orders.where(is_within("order_med_id", ids)), batch.select("order_med_id"))
+            totals.add(recomputed(stage(touched.select("order_med_id", "conc_name_c"), "touched-orders"), ids), tag)
 
+    follow_orders()
     run.consume(feed, take_batch)
     return totals.read()

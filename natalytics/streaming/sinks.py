@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from natalytics.functions.columns import ColumnOrName
 from natalytics.session import set_defaults
 from natalytics.sources.scratch import scratch_path, scratch_scope
-from natalytics.sources.stored import Extent, StoredTable
+from natalytics.sources.stored import StoredTable
 
-# State without a watermark only grows, so it is kept on disk and not in the executors' heaps.
+# State has a row for each key of an aggregate, so it is kept on disk and not in the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MOST_UPSERT_PARTS = 32
 
 
 class StreamRun:
@@ -35,14 +32,19 @@ class StreamRun:
         self.spark = spark
         self.output = output or scratch_path(spark, "stream")
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._upserted: list[StoredTable] = []
-
-    def table(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> StoredTable:
-        """One of the job's tables. Those with a ``key`` are compacted now and then."""
+        self._tables: list[StoredTable] = []
+
+    def table(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        key: Sequence[str] = (),
+        place: ColumnOrName | None = None,
+    ) -> StoredTable:
+        """One of the job's tables. Their parts are merged between batches, so that they stay few."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        table = StoredTable(self.spark, f"{self.output}/{name}", key, schema)
-        if key:
-            self._upserted.append(table)
+        table = StoredTable(self.spark, f"{self.output}/{name}", key, schema, place=place, sole_writer=True)
+        self._tables.append(table)
         return table
 
     def consume(self, stream: DataFrame, take_batch: Callable[[DataFrame, str], None], mode: str = "append") -> None:
@@ -55,15 +57,15 @@ class StreamRun:
         def process(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
                 take_batch(batch, f"batch-{number}")
-            for table in self._upserted:
-                table.compact(beyond_parts=_MOST_UPSERT_PARTS)
+            for table in self._tables:
+                table.tidy()
 
         set_defaults(self.spark, _STATE_SETTINGS)
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output}/_progress")
         writer.foreachBatch(process).trigger(**self._trigger).start().awaitTermination()
 
-    def keep_current(self, name: str, stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Append a stateful stream to a table or, given the ``key`` of an aggregate, upsert its changes."""
+    def keep_current(self, name: str, stream: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert the changes of a streaming aggregate into a table with the same ``key``."""
         table = self.table(name, stream.schema, key)
 
         def take_batch(batch: DataFrame, tag: str) -> None:
@@ -72,24 +74,5 @@ class StreamRun:
                 batch.write.format("noop").mode("append").save()
             table.add(batch, tag)
 
-        self.consume(stream, take_batch, "update" if key else "append")
+        self.consume(stream, take_batch, "update")
         return table.read()
-
-
-def extent_of(batch: DataFrame, number: ColumnOrName) -> Extent | None:
-    """The least and greatest value of an integer in the batch; None if it is empty."""
-    low, high = batch.agg(F.min(number), F.max(number)).first()
-    return None if low is None else (low, high)
-
-
-def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each row through once, across all batches; rows with the same ``key`` must be exact copies.
-
-    A stream shuffles before it drops anything, so copies are first thinned out where they are read.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))

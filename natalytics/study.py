@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import inspect
+from collections import ChainMap
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, wraps
 from typing import Any, Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.cohort import find_deliveries
 from natalytics.config import Site, StudyPeriod
+from natalytics.functions.clock import from_ordinal, ordinal
 from natalytics.operators.anchored import Anchors
 from natalytics.operators.staging import Staging, stage
 from natalytics.session import enable_skew_handling
@@ -44,6 +46,10 @@ class Study:
         """A study of the Parquet tables in ``folder``."""
         return cls(spark, Warehouse(spark, folder), period or StudyPeriod(), site or Site())
 
+    def reopened(self) -> Study:
+        """The same study of the folder's files as they are now."""
+        return Study.open(self.spark, self.warehouse.folder, self.period, self.site)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.tables[table]
 
@@ -64,9 +70,32 @@ class Study:
         """The deliveries as anchors on their patients' time lines."""
         return Anchors(self.deliveries, key="csn", entity="pat_id")
 
+    @cached_property
+    def _delivery_days(self) -> tuple[int | None, int | None]:
+        day = ordinal("delivery_time", "day")
+        return tuple(self.deliveries.agg(F.min(day), F.max(day)).first())
+
     def prepare(self) -> None:
         """Compute now what all jobs share, ahead of running jobs side by side or inside a scratch scope."""
-        _ = self.anchors.crowded
+        _ = self.anchors.crowded, self._delivery_days
+
+    def with_facts(self, tables: Mapping[str, DataFrame]) -> Study:
+        """The same deliveries, with ``tables`` in place of or beside those tables that do not define them."""
+        self.prepare()
+        study = replace(self, tables=ChainMap(tables, self.tables))
+        vars(study).update({name: vars(self)[name] for name in ("deliveries", "anchors", "_delivery_days")})
+        return study
+
+    def near_deliveries(self, time: str, days_before: int | None, days_after: int) -> Column:
+        """A filter that a scan can apply and that loses no row within so many days of any delivery.
+
+        Its bounds come from the deliveries' own times, which may lie outside the study period.
+        """
+        first, last = self._delivery_days
+        if first is None:
+            return F.col(time).isNotNull()
+        in_time = F.col(time) < from_ordinal(last + days_after + 1, "day")
+        return in_time if days_before is None else in_time & (F.col(time) >= from_ordinal(first - days_before, "day"))
 
     def during_stay(self, events: DataFrame) -> DataFrame:
         """The events whose ``csn`` is a delivery's encounter, with its ``pat_id`` and ``delivery_time``."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from natalytics import Site, StoredTable, StudyPeriod
 from natalytics.cli import main
+from natalytics.operators.extents import extents_of
 from natalytics.operators.staging import stage
 from natalytics.sources.scratch import CHECKPOINT_SETTING, scratch_scope, shared_folder
 from tests.comparing import assert_matches_sql
@@ -80,6 +81,40 @@ def test_upserts_insert_replace_and_keep(spark, tmp_path, rows):
     assert dict(snapshot.collect()) == {1: 10, 2: 20}
 
 
+def test_a_table_remembers_its_key(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path, key=["id"]).add(rows((1, 10), (2, 20)))
+    StoredTable(spark, tmp_path).add(rows((2, 21)))
+    assert sorted(StoredTable(spark, tmp_path).read().collect()) == [(1, 10), (2, 21)]
+    with pytest.raises(ValueError, match="has the key"):
+        StoredTable(spark, tmp_path, key=["value"]).read()
+
+
+def test_a_straggler_gets_a_range_of_its_own(spark):
+    ids = spark.range(10**6, 10**6 + 50_000).union(spark.range(-3, -1))
+    assert extents_of(ids, "id") == [(-3, -2), (10**6, 10**6 + 49_999)]
+    assert extents_of(spark.range(5).selectExpr("id * id AS id"), "id", most=3) == [(0, 4), (9, 9), (16, 16)]
+    assert extents_of(ids.limit(0), "id") == []
+
+
+def test_after_a_hundred_writes_a_late_row_still_costs_few_parts_and_rows(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, place="id", sole_writer=True)
+    for first in range(0, 1000, 10):
+        table.add(spark.range(first, first + 10, numPartitions=1), extents=[(first, first + 9)])
+        table.tidy()
+        assert len(table.read().inputFiles()) <= 9
+    late = table.read(extents=[(5, 5), (998, 999)])
+    assert len(late.inputFiles()) <= 2 and sorted(late.collect()) == [(5,), (998,), (999,)]
+    assert sorted(StoredTable(spark, tmp_path).read().collect()) == [(number,) for number in range(1000)]
+
+
+def test_tidying_keeps_the_newest_row_of_each_key(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, key=["id"], place="id")
+    for value in range(11):
+        table.add(rows((value // 2, value), (-1, value)))
+        table.tidy()
+    assert sorted(StoredTable(spark, tmp_path).read().collect()) == [*enumerate([10, 1, 3, 5, 7, 9, 10], -1)]
+
+
 def test_a_repeated_tag_is_taken_once_even_after_compaction(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path, key=["id"])
     for tag in ("a", "b", "b"):
@@ -102,10 +137,10 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path, r
 
 def test_appends_outside_an_extent_are_not_read(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path)
-    table.add(rows((-5, 0), (1, 0)), extent=(-5, 1))
-    table.add(rows((7, 0)), extent=(7, 7))
+    table.add(rows((-5, 0), (1, 0)), extents=[(-5, 1)])
+    table.add(rows((7, 0)), extents=[(7, 7)])
     table.add(rows((9, 0)))
-    assert set(content(table, extent=(1, 6))) == {-5, 1, 9}
+    assert set(content(table, extents=[(1, 6)])) == {-5, 1, 9}
 
 
 def test_an_unwritten_table_needs_a_schema(spark, tmp_path, rows):

@@ -10,12 +10,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from natalytics import Study, Warehouse
+from natalytics import StoredTable, Study, Warehouse
 from natalytics.sources import files
 from natalytics.streaming import flowsheet, orders
 from tests.comparing import assert_matches_sql
 from tests.hostile import hostile_tables
-from tests.warehouses import add_file, at, sheet, write_warehouse
+from tests.warehouses import add_file, at, birth, delivery, drug_order, mother, sheet, write_warehouse
 
 # Each job with its feeds and the table that it writes last in a batch.
 STREAMS = [
@@ -59,6 +59,53 @@ def test_shuffled_batches_with_crashes_between(job, feeds, table, spark, tmp_pat
     crash(after_commit=False)
     crash(after_commit=True)
     assert assert_matches_sql(run(), job.__name__, folder) > 0
+    reopened = StoredTable(spark, tmp_path / "output" / table)
+    assert reopened.read().count() == reopened.read().dropDuplicates(reopened.key or None).count()
+    assert bool(reopened.key) == (job not in (flowsheet.stream_flowsheet_ingest, orders.stream_low_hemoglobin))
+
+
+def test_vitals_charted_before_there_is_a_birth_record_count_once_there_is(spark, tmp_path):
+    def pulses():
+        found = flowsheet.stream_delivery_vitals(spark, folder, output=str(tmp_path / "output"))
+        assert_matches_sql(found, "stream_delivery_vitals", folder)
+        return [(row.csn, row.min_reading, row.max_reading) for row in found.collect()]
+
+    stay = delivery(7, "A", "2023-08-10 12:00")
+    chart = sheet(1, 7, [("8", "70", "2023-08-10 10:00"), ("8", "130", "2023-08-10 11:30")])
+    folder = write_warehouse(tmp_path / "source", mother("A"), chart, pat_enc=stay["pat_enc"])
+    assert pulses() == []
+    add_file(folder, "ob_delivery", stay["ob_delivery"])
+    assert pulses() == [(7, 70, 130)]
+    add_file(folder, "ob_delivery", birth(7, "2023-08-10 11:00", record=71)["ob_delivery"])
+    assert pulses() == [(7, 70, 70)]
+
+
+def test_actions_that_come_before_their_order_count_once_it_is_there(spark, tmp_path):
+    def totals():
+        found = orders.stream_infusion_totals(spark, folder, output=str(tmp_path / "output"))
+        return [(row.order_med_id, row.infused_total) for row in found.collect()]
+
+    actions = [("6", "2023-08-10 10:00", "30", None), ("8", "2023-08-10 12:00", None, None)]
+    order = drug_order(5, 7, "1", actions, conc_name_c="81")
+    folder = write_warehouse(tmp_path / "source", mar_admin_info=order["mar_admin_info"])
+    assert totals() == []
+    path = add_file(folder, "order_med", order["order_med"])
+    assert totals() == [(5, 120)]
+    path.write_bytes(add_file(tmp_path, "order_med", drug_order(5, 7, "1", [])["order_med"]).read_bytes())
+    assert totals() == [(5, 60)]
+
+
+def test_a_late_abnormal_row_completes_a_warning_without_any_stream_state(spark, tmp_path):
+    def warnings():
+        return flowsheet.stream_early_warning_windows(spark, folder, output=str(tmp_path / "output")).collect()
+
+    first = sheet(1, 7, [("8", "121", "2023-08-10 11:00"), ("8", "150", "2024-01-01 00:00")])
+    folder = write_warehouse(tmp_path / "source", first)
+    assert warnings() == []
+    late = sheet(2, 7, [("10", "94", "2023-08-10 10:30")])
+    add_file(folder, "flowsheet_meas", late["flowsheet_meas"] + first["flowsheet_meas"])
+    assert warnings() == [(7, at("2023-08-10 10:30"), 1, 0, 1)]
+    assert not (tmp_path / "output" / "_progress" / "state").exists()
 
 
 def test_a_late_entry_brings_alerts_forward(spark, tmp_path):
