@@ -17,6 +17,19 @@ _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Sketches of 2^13 registers have a standard error of about 1.2 %.
 _SKETCH_BITS = 13
 
+# The labels by which reports compare groups of deliveries.
+DIMENSIONS = ("delivery_month", "delivery_mode", "insurance", "race")
+
+
+def labelled_deliveries(study: Study) -> DataFrame:
+    """The deliveries with their label in each of `DIMENSIONS`; a missing one is 'unknown'."""
+    return (
+        with_insurance(study, with_delivery_mode(study, study.deliveries))
+        .join(demographics(study), "pat_id")
+        .withColumn("delivery_month", month_label("delivery_time"))
+        .fillna("unknown", subset=list(DIMENSIONS))
+    )
+
 
 @job
 def baseline_characteristics(study: Study) -> DataFrame:
@@ -47,13 +60,7 @@ def baseline_characteristics(study: Study) -> DataFrame:
 @job
 def hemorrhage_rate_cube(study: Study) -> DataFrame:
     """Report hemorrhage rates by month, delivery mode, insurance and race, with every subtotal as 'all'."""
-    dimensions = ["delivery_month", "delivery_mode", "insurance", "race"]
-    deliveries = (
-        with_insurance(study, with_delivery_mode(study, study.deliveries))
-        .join(demographics(study), "pat_id")
-        .withColumn("delivery_month", month_label("delivery_time"))
-        .fillna("unknown", subset=dimensions)
-    )
+    dimensions, deliveries = list(DIMENSIONS), labelled_deliveries(study)
     counts = ["deliveries", "measured", "cases"]
     # A cube copies its input 16 times, so it is given the finest cells and not the deliveries.
     cells = deliveries.groupBy(*dimensions).agg(*case_figures(*counts), F.sum("recorded_loss").alias("loss"))

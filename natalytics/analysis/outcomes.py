@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from natalytics.features.blood_bank import transfused_units
 from natalytics.features.diagnoses import encounters_coded, icd_codes
-from natalytics.features.flowsheet import chart_rows
-from natalytics.features.labs import POSTPARTUM_HOURS, lab_results
+from natalytics.features.flowsheet import CHART_ORDER, chart_rows
+from natalytics.features.labs import POSTPARTUM_HOURS, lab_results, may_be_postpartum, may_be_recent
 from natalytics.features.medications import doses_given
 from natalytics.functions.aggregates import first_row
 from natalytics.functions.clock import span, start_of, within
@@ -23,7 +23,7 @@ from natalytics.study import Study, job
 # The blood loss in mL, within 24 hours of the birth, that defines a postpartum hemorrhage.
 HEMORRHAGE_ML = 1000
 
-_SECOND_LINE_DRUGS = ("methergine", "hemabate", "cytotec")
+SECOND_LINE_DRUGS = ("methergine", "hemabate", "cytotec")
 # Hemoglobin in g/dL: the range a living patient can have, and the fall that suggests heavy bleeding.
 _PLAUSIBLE_HEMOGLOBIN = (2, 25)
 _TELLING_DROP = 2
@@ -58,15 +58,20 @@ def case_figures(*names: str) -> list[Column]:
 
 def on_first_day(study: Study, events: DataFrame, time: str) -> DataFrame:
     """The events of a delivery's stay from its delivery time to 24 hours later, both included."""
-    birth = F.col("delivery_time")
+    birth, events = F.col("delivery_time"), events.where(study.near_deliveries(time, 0, 1))
     return study.during_stay(events).where(F.col(time).between(birth, birth + span(24, "hour")))
 
 
+def loss_entries(study: Study) -> DataFrame:
+    """Each distinct entry of a ``loss`` on a delivery's first day, in whole millilitres."""
+    entries = chart_rows(study["flowsheet_meas"], study.site.chart.losses)
+    once = entries.select("csn", *CHART_ORDER, whole_number("meas_value").alias("loss")).distinct()
+    return on_first_day(study, once, "entry_time")
+
+
 def charted_losses(study: Study) -> DataFrame:
     """The ``charted_loss`` of each delivery with loss entries on its first day; repeated rows count once."""
-    entries = on_first_day(study, chart_rows(study["flowsheet_meas"], study.site.chart.losses), "entry_time")
-    once = entries.select("csn", "fsd_id", "line_no", whole_number("meas_value").alias("loss")).distinct()
-    return once.groupBy("csn").agg(F.sum("loss").alias("charted_loss"))
+    return loss_entries(study).groupBy("csn").agg(F.sum("loss").alias("charted_loss"))
 
 
 @job
@@ -77,7 +82,7 @@ def hemorrhage_outcomes(study: Study) -> DataFrame:
     atonic if a second-line uterotonic was given in that time or the stay is coded for atony.
     """
     units = on_first_day(study, transfused_units(study, "rbc"), "blood_start_instant")
-    doses = doses_given(study, _SECOND_LINE_DRUGS)
+    doses = doses_given(study, SECOND_LINE_DRUGS)
     atony = icd_codes(study).where(study.site.comparable("icd_code") == study.site.registry.atony_code)
     evidence = assemble(
         study.deliveries.select("csn", "recorded_loss"),
@@ -104,7 +109,8 @@ def hemoglobin_drop(study: Study) -> DataFrame:
     """
     order = ("result_date", "order_proc_id", "line_no")
     results = lab_results(study, study.site.labs.hemoglobin).select("pat_id", *order, number("ord_value").alias("hgb"))
-    results = stage(results.where(F.col("hgb").between(*_PLAUSIBLE_HEMOGLOBIN)), "hemoglobin")
+    results = results.where(may_be_recent(study, "result_date") | may_be_postpartum(study))
+    results = stage(results.where(F.col("hgb").between(*_PLAUSIBLE_HEMOGLOBIN)).distinct(), "hemoglobin")
 
     baselines = study.anchors.as_of(results, {"baseline": latest(order, "hgb")}, time="result_date", at="delivery_time")
     baselines = baselines.where(within("baseline.result_date", "anchor_time", 1, "month"))

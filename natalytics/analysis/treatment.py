@@ -39,9 +39,9 @@ def uterotonic_sequences(study: Study) -> DataFrame:
     codes = study.site.pharmacy
     drug = classify({name: is_drug(codes, name) for name in BLEEDING_DRUGS})
     orders = drug_orders(study, BLEEDING_DRUGS).select("order_med_id", "csn", drug.alias("drug"))
-    actions = study["mar_admin_info"].where(is_starting(codes)).join(orders, "order_med_id")
+    starts = study["mar_admin_info"].where(is_starting(codes)).select("order_med_id", "taken_time").distinct()
     ladders = (
-        on_first_day(study, actions, "taken_time")
+        on_first_day(study, starts.join(orders, "order_med_id"), "taken_time")
         .groupBy("csn", "drug")
         .agg(F.min("taken_time").alias("started"))
         .groupBy("csn")

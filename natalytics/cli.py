@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from natalytics.catalog import all_jobs
@@ -28,6 +28,7 @@ _READERS = {
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
+    "datetime": {"type": datetime.fromisoformat},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Counting": {"choices": ("boundary", "elapsed")},
     "Sequence[StudyPeriod]": {"type": _period, "nargs": "+", "metavar": "START/END"},
@@ -50,7 +51,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--result", help="a new folder for the result as Parquet; without it, rows are shown")
         for option in _options(job):
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=option.default, **_READERS.get(option.annotation, {}))
+            presence = {"required": True} if option.default is option.empty else {"default": option.default}
+            command.add_argument(flag, **presence, **_READERS.get(option.annotation, {}))
     return parser
 
 

@@ -282,12 +282,33 @@ class PharmacyCodes:
         return self.given_actions + self.resuming_actions
 
 
+# The least and greatest value that a mother can have, in the units of the chart: years, days, inches, kilograms,
+# mmHg, beats or breaths a minute, percent, degrees Fahrenheit and g/dL.
+_POSSIBLE_VALUES = {
+    "age": (12, 60),
+    "gestation": (140, 308),
+    "height": (36, 84),
+    "weight": (25, 300),
+    "bmi": (12, 90),
+    "sbp": (40, 300),
+    "dbp": (10, 200),
+    "pulse": (20, 250),
+    "hr": (20, 250),
+    "rr": (2, 80),
+    "o2sat": (30, 100),
+    "temp": (86, 110),
+    "hemoglobin": (2, 25),
+    "hematocrit": (6, 75),
+}
+
+
 @dataclass(frozen=True)
 class Site:
     """All of a hospital's local codes.
 
     With ``ignore_case``, names, answers, results and ICD-10 codes are recognized in any case, as they would be
     in a database with a case-insensitive collation. Values that are passed on stay as they were charted.
+    ``limits`` tell the models which values are possible; no feature of the study is filtered by them.
     """
 
     ignore_case: bool = False
@@ -298,6 +319,7 @@ class Site:
     labs: LabCodes = field(default_factory=LabCodes)
     blood_bank: BloodBankCodes = field(default_factory=BloodBankCodes)
     pharmacy: PharmacyCodes = field(default_factory=PharmacyCodes)
+    limits: Mapping[str, tuple[float, float]] = _table(_POSSIBLE_VALUES)
 
     def comparable(self, column: str) -> Column:
         """A text column as it is to be compared with the site's wording."""

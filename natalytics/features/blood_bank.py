@@ -9,7 +9,7 @@ from natalytics.config import Site
 from natalytics.features.labs import is_component, lab_results
 from natalytics.functions.columns import flag
 from natalytics.functions.labels import classify
-from natalytics.operators.anchored import latest, total
+from natalytics.operators.anchored import highest, latest, total
 from natalytics.operators.assembly import assemble
 from natalytics.operators.measures import count_distinct_by_code
 from natalytics.operators.skew import attach_summary
@@ -46,6 +46,19 @@ def transfused_units(study: Study, product: str | None = None) -> DataFrame:
     return orders.select(F.col("pat_enc_csn_id").alias("csn"), "proc_id", F.inline("blood_admin"))
 
 
+def red_cell_units(study: Study) -> DataFrame:
+    """Each numbered unit of red cells of each encounter, with the time it was first ``started``."""
+    scans = transfused_units(study, "rbc").dropna(subset=["csn", "blood_unit_num", "blood_start_instant"])
+    return scans.groupBy("csn", "blood_unit_num").agg(F.min("blood_start_instant").alias("started"))
+
+
+def rh_before_delivery(study: Study) -> DataFrame:
+    """Each ``csn`` with the ``rh_factor`` that `blood_type` would give from the results reported by its delivery."""
+    results = lab_results(study, [*study.site.labs.rh, *study.site.labs.abo_with_rh])
+    factor = {"rh_factor": highest(_rh_factor(study.site))}
+    return study.anchors.as_of(results, factor, time="result_date", at="delivery_time").select("csn", *factor)
+
+
 @job
 def blood_type(study: Study) -> DataFrame:
     """Derive each mother's ABO group and Rh factor from free-form blood bank results of any date.

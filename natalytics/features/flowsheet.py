@@ -41,7 +41,8 @@ def is_placed() -> Column:
 
 def charted_before_birth(study: Study, flowsheet: DataFrame, items: Iterable[str]) -> DataFrame:
     """The rows of ``items`` entered during a delivery's stay, up to and including the delivery time."""
-    return study.during_stay(chart_rows(flowsheet, items)).where(F.col("entry_time") <= F.col("delivery_time"))
+    rows = chart_rows(flowsheet, items).where(study.near_deliveries("entry_time", None, 0))
+    return study.during_stay(rows).where(F.col("entry_time") <= F.col("delivery_time"))
 
 
 def vital_signs(items: ChartItems) -> dict[str, str]:

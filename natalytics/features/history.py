@@ -33,7 +33,7 @@ def _social_contacts(study: Study) -> DataFrame:
     return taken.select("pat_id", *_CONTACT_ORDER, "social")
 
 
-def _latest_obstetric_contacts(study: Study) -> DataFrame:
+def latest_obstetric_contacts(study: Study) -> DataFrame:
     """For each patient and encounter, the latest obstetric history taken there."""
     taken = study["pat_history"].where(F.col("ob").isNotNull())
     contacts = taken.select("pat_id", F.col("hx_link_enc_csn_id").alias("csn"), *_CONTACT_ORDER, "ob.*")
@@ -90,7 +90,7 @@ def obstetric_history(study: Study) -> DataFrame:
     the birth itself, so it is subtracted again; without a history that leaves a parity of -1.
     """
     deliveries = study.deliveries.select("pat_id", "csn", "delivery_time", "preterm")
-    pairs = deliveries.join(_latest_obstetric_contacts(study), ["pat_id", "csn"], "left")
+    pairs = deliveries.join(latest_obstetric_contacts(study), ["pat_id", "csn"], "left")
     lowest_csn_last = F.bitwise_not("csn")
     return pick_one(pairs, ["pat_id"], [*_CONTACT_ORDER, lowest_csn_last], "last").select(
         "pat_id",
@@ -112,7 +112,7 @@ def history_as_of_delivery(study: Study) -> DataFrame:
     )
     rows = (
         study.deliveries.select("csn", "pat_id")
-        .join(_latest_obstetric_contacts(study), ["pat_id", "csn"], "left")
+        .join(latest_obstetric_contacts(study), ["pat_id", "csn"], "left")
         .join(social, "csn", "left")
     )
     return lookup_labels(rows, study["master_code"], _SOCIAL_LABELS).select(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.functions.clock import Counting, expiry, within
+from natalytics.functions.clock import Counting, expiry, span, within
 from natalytics.functions.columns import flag, named
 from natalytics.functions.labels import classify
 from natalytics.functions.numbers import number
@@ -35,6 +36,11 @@ _PREGNANCY = (9, "month")
 _RECENT = (1, "month")
 _FRESH = (24, "hour")
 _LOOKBACKS = {"9 months": _PREGNANCY, "1 month": _RECENT, "24 hours": _FRESH}
+# The most days that the first two can span, however they are counted.
+_PREGNANCY_DAYS, RECENT_DAYS = (31 * (months + 1) for months, _ in (_PREGNANCY, _RECENT))
+
+# The name under which a study may hold its `lab_results` ready joined.
+MOTHERS_RESULTS = "mothers_results"
 
 
 def is_component(*components: str) -> Column:
@@ -44,11 +50,11 @@ def is_component(*components: str) -> Column:
 
 def lab_results(study: Study, components: Iterable[str] | None = None) -> DataFrame:
     """The results of the study's mothers, or those of ``components``, with ``pat_id`` and ``order_inst``."""
-    results = study["order_results"].drop("load_time")
-    if components is not None:
-        results = results.where(is_component(*components))
-    orders = study.anchors.relevant(study["order_proc"]).select("order_proc_id", "pat_id", "order_inst")
-    return results.join(orders, "order_proc_id")
+    results = study.tables.get(MOTHERS_RESULTS)
+    if results is None:
+        orders = study.anchors.relevant(study["order_proc"]).select("order_proc_id", "pat_id", "order_inst")
+        results = study["order_results"].join(orders, "order_proc_id")
+    return results if components is None else results.where(is_component(*components))
 
 
 def analytes_by_component(study: Study) -> DataFrame:
@@ -57,16 +63,30 @@ def analytes_by_component(study: Study) -> DataFrame:
     return stage(matches.groupBy("component_id").agg(F.collect_set("feature").alias("analytes")), "analytes")
 
 
-def _recent_results(study: Study, counting: Counting) -> DataFrame:
+def may_be_recent(study: Study, time: str = "order_inst") -> Column:
+    """A scan filter for the results that can be of some delivery's month or the one before."""
+    return study.near_deliveries(time, RECENT_DAYS, 0)
+
+
+def may_be_postpartum(study: Study) -> Column:
+    """A scan filter for the results that can fall in some delivery's `POSTPARTUM_HOURS`."""
+    return study.near_deliveries("result_date", 0, math.ceil(POSTPARTUM_HOURS[1] / 24))
+
+
+def _recent_results(study: Study, counting: Counting, unmatched: bool, reported: bool = False) -> DataFrame:
     """Each delivery's last recent result of every test, once per ``analyte`` that the test measures.
 
-    Results that count for no analyte are kept with a null one, as evidence that labs were drawn.
+    With ``unmatched``, results that count for no analyte are kept with a null one, as evidence that labs were drawn.
     """
     analytes = analytes_by_component(study)
-    results = lab_results(study).join(analytes, "component_id", "left")
+    results = lab_results(study).where(may_be_recent(study))
+    results = results.join(analytes, "component_id", "left" if unmatched else "inner")
     results = results.withColumn("component_id", F.when(F.col("analytes").isNotNull(), F.col("component_id")))
-    last = {"last": latest(LAB_ORDER, "ord_value")}
-    found = study.anchors.as_of(results, last, time="order_inst", at="delivery_time", by=["component_id"])
+    if reported:
+        results = results.where(study.near_deliveries("result_date", None, 0))
+    results = results.withColumn("known", F.greatest("order_inst", "result_date") if reported else F.col("order_inst"))
+    last, horizon = {"last": latest(LAB_ORDER, "ord_value")}, span(RECENT_DAYS, "day")
+    found = study.anchors.as_of(results, last, time="known", at="delivery_time", by=["component_id"], horizon=horizon)
     counts = (F.col("analyte") != "glucose") | within("last.order_inst", "anchor_time", *_FRESH, counting)
     return (
         found.where(within("last.order_inst", "anchor_time", *_RECENT, counting))
@@ -91,7 +111,13 @@ def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFram
         measures[f"screen_{status}"] = highest(F.when(has_status, F.col("order_inst")))
     results = lab_results(study, [codes.strep, *codes.glucose_tolerance.values()])
     found = study.anchors.as_of(
-        results, measures, time="order_inst", at="delivery_time", by=["component_id"], inclusive=False
+        results.where(study.near_deliveries("order_inst", _PREGNANCY_DAYS, 0)),
+        measures,
+        time="order_inst",
+        at="delivery_time",
+        by=["component_id"],
+        inclusive=False,
+        horizon=span(_PREGNANCY_DAYS, "day"),
     )
 
     def in_pregnancy(time: str) -> Column:
@@ -104,14 +130,17 @@ def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFram
 
 
 @job
-def predelivery_labs(study: Study, *, numeric: bool = False, counting: Counting = "boundary") -> DataFrame:
+def predelivery_labs(
+    study: Study, *, numeric: bool = False, reported: bool = False, counting: Counting = "boundary"
+) -> DataFrame:
     """Give the last value of 26 analytes in the month of each delivery or the one before.
 
     A site has several tests per analyte. Their last results are merged by taking the greatest text, by
-    which '9.8' beats '10.2'; ``numeric`` takes the greatest number instead.
+    which '9.8' beats '10.2'; ``numeric`` takes the greatest number instead. A test counts once it is
+    ordered or, with ``reported``, only once its result is there too.
     """
     value = number("ord_value") if numeric else F.col("ord_value")
-    deliveries = _recent_results(study, counting).groupBy("csn", "pat_id")
+    deliveries = _recent_results(study, counting, unmatched=True, reported=reported).groupBy("csn", "pat_id")
     return deliveries.pivot("analyte", list(ANALYTES)).agg(F.max(value))
 
 
@@ -119,7 +148,7 @@ def predelivery_labs(study: Study, *, numeric: bool = False, counting: Counting
 def predelivery_labs_numeric(study: Study, *, counting: Counting = "boundary") -> DataFrame:
     """List the analytes of `predelivery_labs` by number as well as text, and mark where the text misleads."""
     merged = (
-        _recent_results(study, counting)
+        _recent_results(study, counting, unmatched=False)
         .where(F.col("analyte").isNotNull())
         .withColumn("number", number("ord_value"))
         .groupBy("csn", "analyte")
@@ -147,7 +176,7 @@ def postpartum_labs(study: Study, *, numeric: bool = False) -> DataFrame:
         "pp_hemoglobin": F.min(F.when(is_component(*codes.hemoglobin), value)),
         "pp_hematocrit": F.min(F.when(is_component(*codes.hematocrit), value)),
     }
-    draws = lab_results(study).groupBy("pat_id", "result_date").agg(*named(columns))
+    draws = lab_results(study).where(may_be_postpartum(study)).groupBy("pat_id", "result_date").agg(*named(columns))
     pairs = study.anchors.events_between(draws, *POSTPARTUM_HOURS, "hour", time="result_date", at="delivery_time")
     return pairs.select("csn", "result_date", "pat_id", *columns)
 

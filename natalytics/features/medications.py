@@ -89,9 +89,9 @@ def drug_orders(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
     return study["order_med"].withColumnRenamed("pat_enc_csn_id", "csn").join(known, "medication_id")
 
 
-def doses_given(study: Study, drugs: Iterable[str]) -> DataFrame:
-    """Every action that gave one of the named ``drugs``, with its order's columns; repeats included."""
-    given = study["mar_admin_info"].where(is_given(study.site.pharmacy))
+def doses_given(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
+    """Each distinct ``taken_time`` at which a dose was given under one of the `drug_orders`, with its columns."""
+    given = study["mar_admin_info"].where(is_given(study.site.pharmacy)).select("order_med_id", "taken_time").distinct()
     return given.join(drug_orders(study, drugs), "order_med_id")
 
 
@@ -109,8 +109,11 @@ def with_successors(actions: DataFrame, census: DataFrame | None = None, more: S
 def starting_actions(study: Study, orders: DataFrame) -> DataFrame:
     """The distinct starting actions of ``orders``, with ``copies``, ``next_time`` and the order's columns."""
     log = study["mar_admin_info"]
-    actions = log.drop("dose_unit_c", "load_time").join(orders, "order_med_id")
-    return with_successors(actions, census=log).where(is_starting(study.site.pharmacy))
+    # Copies of a row compress too well for Spark to see them as a hot key, so they are counted before the join.
+    timed = log.drop("dose_unit_c", "load_time").dropna(subset="taken_time")
+    actions = count_copies(timed).join(orders, "order_med_id")
+    successors = scan(actions, ["order_med_id"], ACTION_ORDER, {"next_time": following("taken_time")}, census=log)
+    return successors.where(is_starting(study.site.pharmacy))
 
 
 def infusion_intervals(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
@@ -150,7 +153,7 @@ def _total_of(drug: str) -> Column:
 def medication_flags(study: Study) -> DataFrame:
     """Flag ten kinds of drugs given during the stay up to the delivery."""
     codes = study.site.pharmacy
-    given = study["mar_admin_info"].where(is_given(codes))
+    given = study["mar_admin_info"].where(is_given(codes) & study.near_deliveries("taken_time", None, 0))
     first_doses = given.groupBy("order_med_id").agg(F.min("taken_time").alias("first_dose"))
     return (
         study.during_stay(drug_orders(study).join(first_doses, "order_med_id"))

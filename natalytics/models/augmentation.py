@@ -2,10 +2,14 @@
 
 Each imputation has its own chain, which alternates two steps. Tasks draw the missing values of their rows
 and add up the cross products; from those sums new parameters are drawn. All chains share each pass.
+
+A chain must run until it has forgotten its start. To see when that is, chain 0 gets the same random numbers as
+chain 1 but starts far from it; the two then differ only by what they remember (Johnson, 1996).
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -18,6 +22,13 @@ from natalytics.models.sums import sum_by_model
 from natalytics.operators.rows import spread_over_cores
 from natalytics.operators.staging import stage
 
+# The chains have converged once the twins' moments differ by this share of what they did after the first pass.
+_MEMORY_LEFT = 0.02
+
+
+class ConvergenceWarning(UserWarning):
+    """The imputations still depend on the values that their chains started from."""
+
 
 class _Parameters(NamedTuple):
     """The regression of the values on the covariates, and the inverse covariance of its residuals."""
@@ -34,7 +45,7 @@ def _filler(chains: Mapping[int, _Parameters], seed: list[int]) -> Callable[...,
     parameters = {chain: tuple(pair) for chain, pair in chains.items()}
 
     def normal_noise(chain: int, keys: np.ndarray, width: int) -> np.ndarray:
-        salts = np.random.default_rng([*seed, chain]).integers(2**64, size=(2, 1, width), dtype=np.uint64)
+        salts = np.random.default_rng([*seed, max(chain, 1)]).integers(2**64, size=(2, 1, width), dtype=np.uint64)
         # The SplitMix64 finalizer gives uniform numbers, which the Box-Muller transform makes normal.
         bits = keys.astype(np.uint64)[:, None] + salts
         bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
@@ -85,17 +96,25 @@ def _cross_products(rows: DataFrame, fill: Callable[..., np.ndarray]) -> dict[in
 def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: int, passes: int, seed: int) -> DataFrame:
     """For each ``imputation``, from 1, every row's ``key`` with its array ``values`` completed.
 
-    ``rows`` have an array ``covariates`` without nulls that starts with a
-    constant 1, and an array of standardized ``values`` with nulls. ``shape`` gives the two lengths.
+    ``rows`` have an array ``covariates`` without nulls that starts with a constant 1, and an array of
+    standardized ``values`` with nulls. ``shape`` gives the two lengths. The chains run until they have
+    ``converged``, but at most for ``passes``; stopping before that gives a `ConvergenceWarning`.
     """
     covariates, width = shape
-    chains = dict.fromkeys(range(1, imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
+    chains = dict.fromkeys(range(imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
+    chains[0] = _Parameters(np.outer(np.arange(covariates) == 0, np.ones(width)), np.eye(width))
     spread = stage(spread_over_cores(rows, key), "incomplete")
     spread = spread.withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
-    random = np.random.default_rng(seed)
-    for step in range(passes):
-        for chain, products in _cross_products(spread, _filler(chains, [seed, step])).items():
-            chains[chain] = _draw_parameters(products.reshape(covariates + width, -1), covariates, random)
+    gaps, converged = [], not width or spread.isEmpty()
+    while not converged and (step := len(gaps)) < passes:
+        products = _cross_products(spread, _filler(chains, [seed, step]))
+        for chain, sums in products.items():
+            random = np.random.default_rng([seed, step, max(chain, 1), 1])
+            chains[chain] = _draw_parameters(sums.reshape(covariates + width, -1), covariates, random)
+        gaps.append(np.linalg.norm(products[0] - products[1]))
+        converged = bool(gaps[-1] <= _MEMORY_LEFT * gaps[0])
+    if not converged:
+        warnings.warn(f"the imputations have not converged in {passes} passes", ConvergenceWarning, stacklevel=2)
     fill = _filler(chains, [seed, passes])
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,4 +129,5 @@ def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: in
                 number = np.full(len(batch), chain, dtype=np.int32)
                 yield pa.record_batch({key: batch[key], "imputation": number, "values": lists})
 
-    return spread.mapInArrow(complete, rows.select(key, F.lit(1).alias("imputation"), "values").schema)
+    completed = spread.mapInArrow(complete, rows.select(key, F.lit(1).alias("imputation"), "values").schema)
+    return completed.withColumn("converged", F.lit(converged))

@@ -1,26 +1,37 @@
-"""Filling the wide table's gaps several times over, so that estimates use every delivery."""
+"""Filling the wide table's gaps several times over, so that estimates use every delivery.
+
+Measures are imputed as normal scores, that is, by their rank among the possible values that were observed, and the
+draws are mapped back the same way. That suits skewed and bounded measures alike, keeps every draw within what has
+been seen, and limits the pull of a typing error without touching it.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from statistics import NormalDist, fmean, variance
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.analysis.outcomes import is_case, measured_deliveries
+from natalytics.analysis.outcomes import is_case
+from natalytics.config import Site
 from natalytics.features.diagnoses import with_risk_factors
-from natalytics.functions.columns import literal, named, ratio
-from natalytics.functions.contingency import Z_95
+from natalytics.functions.columns import flag, literal, named
 from natalytics.functions.numbers import number
 from natalytics.models.augmentation import impute
-from natalytics.models.linear import INTERCEPT, Term, fit_models, terms_frame
+from natalytics.models.linear import INTERCEPT, Term, fit_models
 from natalytics.models.predictors import factor_terms
-from natalytics.operators.quantiles import describe_exactly
 from natalytics.operators.staging import stage
 from natalytics.plans.matrix import TOPICS, measurement_columns
 from natalytics.study import Study, job
 
-_FIRST_VITALS = tuple(name for name in TOPICS["vital signs"] if name.startswith("first_"))
-_TEXT_MEASURES = ("height", "admission_bmi", *_FIRST_VITALS, *TOPICS["labs"])
-_NUMERIC_MEASURES = ("age", "gestation", "admission_weight")
+_SIGNS = tuple(name.removeprefix("first_") for name in TOPICS["vital signs"] if name.startswith("first_"))
+_TEXT_MEASURES = ("height", "admission_bmi", *(f"first_{sign}" for sign in _SIGNS), *TOPICS["labs"])
+_EXTREMES = tuple(f"{end}_{sign}" for sign in _SIGNS for end in ("max", "min"))
+_NUMERIC_MEASURES = ("age", "gestation", "admission_weight", *_EXTREMES)
 MEASURES = (*_NUMERIC_MEASURES, *_TEXT_MEASURES)
 
 # The measures in the pooled model, each with the change that its odds ratio is given for.
@@ -33,97 +44,159 @@ _ANALYZED = (
     Term("hemoglobin", "number", center=12, scale=1),
     Term("platelet", "number", center=225, scale=50),
 )
+_POOLED_SCHEMA = """
+    array<struct<term: string, per_units: double, imputations: int, coefficient: double, standard_error: double,
+                 degrees_of_freedom: double, odds_ratio: double, ci_low: double, ci_high: double,
+                 within_variance: double, between_variance: double, missing_information: double>>"""
 
-# A value this many times the central 90 % range beyond that range is taken for a typing error.
-_FENCE = 3
-
+# The normal scores at which a measure's quantiles are taken.
+_SCORES = np.linspace(-3, 3, 121)
+# Student's distribution is as good as normal from here on.
+_MOST_FREEDOM = 1e6
 
-def _measures(study: Study) -> DataFrame:
-    """The measured deliveries with their risk factors, and their `MEASURES` as one array of numbers."""
-    rows = with_risk_factors(study, measured_deliveries(study)).join(measurement_columns(study), "csn", "left")
-    parsed = F.transform(F.array(*_TEXT_MEASURES), lambda text: number(text).cast("double"))
-    numbers = F.concat(F.array(*_NUMERIC_MEASURES), parsed)
-    return stage(rows.select("csn", "recorded_loss", "risk_factors", numbers.alias("measures")), "measures")
+# For each measure, by its place in `MEASURES`, some of its values and their normal scores.
+Scales = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def _scales(rows: DataFrame) -> list[dict[str, float]]:
-    """For each measure that varies: its place, the range of believable values, and their mean and spread."""
-    values = rows.select(F.posexplode("measures").alias("place", "value")).dropna()
-    central = describe_exactly(values, ["place"], "value", {"low": 0.05, "high": 0.95})
-    margin = _FENCE * (F.col("high") - F.col("low"))
-    # One row per measure.
-    fences = F.broadcast(central.withColumns({"low": F.col("low") - margin, "high": F.col("high") + margin}))
-    believable = values.join(fences, "place").where(F.col("value").between(F.col("low"), F.col("high")))
-    moments = {"mean": F.avg("value"), "spread": F.stddev("value")}
-    scales = believable.groupBy("place", "low", "high").agg(*named(moments))
-    return [row.asDict() for row in sorted(scales.where(F.col("spread") > 0).collect())]
+def _limits(site: Site, measure: str) -> tuple[float, float]:
+    """The site's limits for a measure or for the sign that it is a reading of; no measure is ever negative."""
+    return site.limits.get(measure) or site.limits.get(measure.partition("_")[2], (0, 1e9))
 
 
-def _completed(study: Study, factors: list[Term], imputations: int, passes: int, seed: int) -> DataFrame:
+def _measures(study: Study) -> DataFrame:
+    """The deliveries with their `MEASURES` as one array of numbers, and again with only the ``possible`` ones."""
+    rows = with_risk_factors(study, study.deliveries).join(measurement_columns(study), "csn", "left")
+    parsed = F.transform(F.array(*_TEXT_MEASURES), lambda text: number(text).cast("double"))
+    limits = literal([_limits(study.site, name) for name in MEASURES], "array<array<double>>")
+    possible = F.zip_with("measures", limits, lambda value, limit: F.when(value.between(limit[0], limit[1]), value))
+    rows = rows.withColumn("measures", F.concat(F.array(*_NUMERIC_MEASURES), parsed))
+    rows = rows.select("csn", "recorded_loss", "risk_factors", "measures", possible.alias("possible"))
+    return stage(rows, "measures")
+
+
+def _scales(rows: DataFrame) -> Scales:
+    """The scale of each measure that has any possible value. Tied values share the mean of their scores."""
+    shares, density = [NormalDist().cdf(score) for score in _SCORES], np.exp(-(_SCORES**2) / 2)
+    values = rows.select(F.posexplode("possible").alias("place", "value")).dropna()
+    scales = {}
+    for place, quantiles in sorted(values.groupBy("place").agg(F.percentile_approx("value", shares)).collect()):
+        knots, knot = np.unique(quantiles, return_inverse=True)
+        scales[place] = knots, np.bincount(knot, density * _SCORES) / np.bincount(knot, density)
+    return scales
+
+
+def _rescaled(values: Column, maps: list[tuple[np.ndarray, np.ndarray]]) -> Column:
+    """Map each element of an array from the first of its pair of scales to the second. Nulls stay."""
+
+    def interpolate(arrays: pa.Array) -> pa.Array:
+        old = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), len(maps))
+        new = np.array([np.interp(column, *pair) for column, pair in zip(old.T, maps)]).T
+        offsets = np.arange(len(arrays) + 1) * len(maps)
+        return pa.ListArray.from_arrays(offsets, pa.array(new.ravel(), mask=np.isnan(old).ravel()))
+
+    return F.arrow_udf(interpolate, "array<double>")(values)
+
+
+def _in_order(observed: dict[str, Column]) -> dict[str, Column]:
+    """The vital signs with draws moved, where need be, so that the first reading lies between the extremes."""
+    columns = {}
+    for sign in _SIGNS:
+        low, first, high = (f"{reading}_{sign}" for reading in ("min", "first", "max"))
+        columns[first] = F.coalesce(observed[first], F.least(F.greatest(first, observed[low]), observed[high]))
+        columns[low] = F.coalesce(observed[low], F.round(F.least(low, columns[first])))
+        columns[high] = F.coalesce(observed[high], F.round(F.greatest(high, columns[first])))
+    return columns
+
+
+def _completed(
+    study: Study, factors: list[Term], imputations: int, passes: int, seed: int, reject_impossible: bool
+) -> DataFrame:
     rows = _measures(study)
-    found = _scales(rows)
-    scales = literal(found, "array<struct<place: int, low: double, high: double, mean: double, spread: double>>")
-
-    def standardized(scale: Column) -> Column:
-        value = F.col("measures")[scale["place"]]
-        return F.when(value.between(scale["low"], scale["high"]), (value - scale["mean"]) / scale["spread"])
-
+    scales, kept = _scales(rows), F.col("possible" if reject_impossible else "measures")
+    imputable = F.transform(literal(list(scales), "array<int>"), lambda place: kept[place])
+    scores = _rescaled(imputable, list(scales.values()))
     # The outcome must inform the imputations, or they would dilute every association with it.
-    covariates = [INTERCEPT.value(), is_case().cast("double"), *(factor.value() for factor in factors)]
-    rows = rows.withColumn("values", F.transform(scales, standardized))
-    inputs = rows.select("csn", F.array(*covariates).alias("covariates"), "values")
-    drawn = impute(inputs, "csn", (len(covariates), len(found)), imputations=imputations, passes=passes, seed=seed)
-
-    columns = {name: F.col("measures")[place] for place, name in enumerate(MEASURES)}
-    for index, scale in enumerate(found):
-        name = MEASURES[scale["place"]]
-        estimate = F.col("drawn")[index] * scale["spread"] + scale["mean"]
-        columns[name] = F.when(F.col("values")[index].isNull(), estimate).otherwise(columns[name])
-    filled = F.size(F.filter("values", F.isnull)).alias("imputed_values")
-    return rows.join(drawn.withColumnRenamed("values", "drawn"), "csn").select(
-        "imputation", "csn", "recorded_loss", "risk_factors", filled, *named(columns)
+    covariates = [INTERCEPT.value(), flag(is_case()), flag(is_case().isNull()), *(term.value() for term in factors)]
+    inputs = rows.select("csn", F.array(*covariates).alias("covariates"), scores.alias("values"))
+    drawn = impute(inputs, "csn", (len(covariates), len(scales)), imputations=imputations, passes=passes, seed=seed)
+    drawn = drawn.withColumn("values", _rescaled(F.col("values"), [scale[::-1] for scale in scales.values()]))
+
+    observed = {name: kept[place] for place, name in enumerate(MEASURES)}
+    filled = {MEASURES[place]: F.coalesce(kept[place], F.col("values")[index]) for index, place in enumerate(scales)}
+    notes = {
+        "imputed_values": F.size(F.filter(imputable, F.isnull)),
+        "rejected": F.filter(F.lit(list(MEASURES)), lambda _, place: ~kept[place].eqNullSafe(F.col("measures")[place])),
+    }
+    return (
+        rows.join(drawn, "csn")
+        .withColumns(observed | filled)
+        .withColumns(_in_order(observed))
+        .select("imputation", "csn", "recorded_loss", "risk_factors", "converged", *named(notes), *MEASURES)
     )
 
 
 @job
-def imputed_measurements(study: Study, *, imputations: int = 5, passes: int = 10, seed: int = 0) -> DataFrame:
-    """Complete the labs, first vital signs and body measures of the measured deliveries, several times over.
-
-    One row per imputation and delivery. Believable values stay as they are; missing, unreadable and wildly
-    outlying ones are drawn given all the delivery's other measures, its risk factors and its outcome. The
-    draws are normal and unclipped, as is right for pooled estimates, and say nothing about any one patient.
-    A measure that never varies is left alone. The rarer a measure, the more ``passes`` it needs.
+def imputed_measurements(
+    study: Study, *, imputations: int = 5, passes: int = 50, seed: int = 0, reject_impossible: bool = False
+) -> DataFrame:
+    """Complete the labs, vital signs and body measures of every delivery, several times over.
+
+    One row per imputation and delivery. Every readable value stays as it is. Missing and unreadable ones are drawn
+    given the delivery's other measures, its risk factors and its outcome, and say nothing about any one patient.
+    With ``reject_impossible``, values beyond the site's limits are drawn anew too, and named in ``rejected``. A
+    measure that has no possible value at all stays empty. ``converged`` says whether ``passes`` were enough.
     """
-    return _completed(study, factor_terms(study), imputations, passes, seed).drop("recorded_loss", "risk_factors")
+    completed = _completed(study, factor_terms(study), imputations, passes, seed, reject_impossible)
+    return completed.drop("recorded_loss", "risk_factors")
+
+
+def student_limit(freedom: float, coverage: float = 0.95) -> float:
+    """The t such that Student's distribution has the share ``coverage`` between -t and t."""
+    # With t = sqrt(freedom) * tan(angle), the angle's density is a power of its cosine.
+    angles = np.linspace(0, min(math.pi / 2, 12 / math.sqrt(freedom)), 20_001)
+    mass = np.cumsum(np.cos((angles[1:] + angles[:-1]) / 2) ** (freedom - 1))
+    return math.sqrt(freedom) * math.tan(np.interp(coverage * mass[-1], mass, angles[1:]))
+
+
+def pool(fits: Sequence[Term]) -> dict[str, object]:
+    """Combine one term's fits to several imputations by Rubin's rules, degrees of freedom included."""
+    estimate, between = fmean(fit.coefficient for fit in fits), variance(fit.coefficient for fit in fits)
+    within, from_gaps = fmean(fit.standard_error**2 for fit in fits), (1 + 1 / len(fits)) * between
+    error, missing = math.sqrt(within + from_gaps), from_gaps / (within + from_gaps)
+    freedom = 1 / max(missing**2 / (len(fits) - 1), 1 / _MOST_FREEDOM)
+    margin = student_limit(freedom) * error
+    return {
+        "term": fits[0].name,
+        "per_units": fits[0].scale,
+        "imputations": len(fits),
+        "coefficient": estimate,
+        "standard_error": error,
+        "degrees_of_freedom": freedom,
+        "odds_ratio": math.exp(estimate),
+        "ci_low": math.exp(estimate - margin),
+        "ci_high": math.exp(estimate + margin),
+        "within_variance": within,
+        "between_variance": between,
+        "missing_information": missing,
+    }
 
 
 @job
-def matrix_multiple_imputation(study: Study, *, imputations: int = 5, passes: int = 10, seed: int = 0) -> DataFrame:
+def matrix_multiple_imputation(
+    study: Study, *, imputations: int = 5, passes: int = 50, seed: int = 0, reject_impossible: bool = False
+) -> DataFrame:
     """Estimate adjusted odds ratios of hemorrhage on `imputed_measurements`, pooled by Rubin's rules.
 
-    One row per risk factor and analyzed measure. ``odds_ratio`` is for an increase of ``per_units``.
-    ``missing_information`` is the share of the estimate's variance that comes from the gaps.
+    One row per risk factor and analyzed measure, from the deliveries with a recorded loss. ``odds_ratio`` is for
+    an increase of ``per_units`` within the site's limits; values beyond them get terms of their own, which are not
+    reported. ``missing_information`` is the share of the estimate's variance that comes from the gaps.
     """
     if imputations < 2:
         raise ValueError("pooling needs at least two imputations")
     factors = factor_terms(study)
-    completed = _completed(study, factors, imputations, passes, seed)
-    models = fit_models(completed, [*_ANALYZED, *factors], is_case(), models=F.array("imputation"))
-    estimates = terms_frame(study.spark, [term for model in models.values() for term in model.terms])
-
-    within, between = F.avg(F.col("standard_error") ** 2), F.variance("coefficient")
-    from_gaps = (1 + 1 / F.count("*")) * between
-    estimate, error = F.avg("coefficient"), F.sqrt(within + from_gaps)
-    pooled = {
-        "imputations": F.count("*").cast("int"),
-        "coefficient": estimate,
-        "standard_error": error,
-        "odds_ratio": F.exp(estimate),
-        "ci_low": F.exp(estimate - Z_95 * error),
-        "ci_high": F.exp(estimate + Z_95 * error),
-        "within_variance": within,
-        "between_variance": between,
-        "missing_information": ratio(from_gaps, within + from_gaps),
-    }
-    predictors = estimates.where(F.col("kind") != INTERCEPT.kind)
-    return predictors.groupBy(*named({"term": "name", "per_units": "scale"})).agg(*named(pooled))
+    numbers = [term for measure in _ANALYZED for term in measure.limited(*_limits(study.site, measure.name))]
+    completed = _completed(study, factors, imputations, passes, seed, reject_impossible)
+    models = fit_models(completed, [*numbers, *factors], is_case(), models=F.array("imputation"))
+    by_term = zip(*(model.terms for model in models.values()))
+    pooled = [pool(fits) for fits in by_term if fits[0].kind in ("number", "factor")]
+    return study.spark.range(1, numPartitions=1).select(F.inline(literal(pooled, _POOLED_SCHEMA)))

@@ -33,11 +33,12 @@ class Term:
     """One predictor with its preparation and, once fitted, its coefficient.
 
     A 'factor' is 1 if the array ``risk_factors`` holds the name. A 'number' is the column of that name,
-    less ``center``, divided by ``scale``; if missing or outside ``low`` to ``high`` it counts as ``center``.
+    held within ``low`` and ``high``, less ``center``, divided by ``scale``; if missing it counts as ``center``.
+    'below' and 'above' are 1 if that column is under ``low`` or over ``high``.
     """
 
     name: str
-    kind: Literal["intercept", "factor", "number"]
+    kind: Literal["intercept", "factor", "number", "below", "above"]
     center: float = 0.0
     scale: float = 1.0
     low: float | None = None
@@ -52,9 +53,15 @@ class Term:
         if self.kind == "factor":
             return flag(F.array_contains("risk_factors", self.name))
         raw = F.col(self.name).cast("double")
-        if self.low is not None:
-            raw = F.when(raw.between(self.low, self.high), raw)
-        return F.zeroifnull((raw - self.center) / self.scale)
+        beyond = {"below": raw < F.lit(self.low), "above": raw > F.lit(self.high)}
+        if self.kind in beyond:
+            return flag(beyond[self.kind])
+        held = F.when(beyond["below"], self.low).when(beyond["above"], self.high).otherwise(raw)
+        return F.zeroifnull((held - self.center) / self.scale)
+
+    def limited(self, low: float, high: float) -> list[Term]:
+        """This number held within limits, and indicators by which a model can learn what lying beyond them means."""
+        return [replace(self, kind=kind, low=low, high=high) for kind in ("number", "below", "above")]
 
 
 INTERCEPT = Term("(intercept)", "intercept")

@@ -17,8 +17,8 @@ from natalytics.functions.columns import named
 from natalytics.functions.labels import classify
 from natalytics.models.linear import LinearModel, Term, fit_model, fit_models, logistic, predict_with
 from natalytics.models.predictors import (
-    BEDSIDE_TERMS,
     TRAINING_END,
+    bedside_terms,
     history_terms,
     timed_deliveries,
     with_bedside_values,
@@ -30,11 +30,6 @@ from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
 
 _CESAREAN = Term("cesarean", "number")
-_ADMISSION_TERMS = (
-    Term("hemoglobin", "number", center=12, scale=1, low=2, high=25),
-    Term("platelet", "number", center=225, scale=50, low=1, high=1500),
-    Term("prior_cesareans", "number", low=0, high=10),
-)
 _UPPER_SHARE = 0.9
 
 
@@ -49,7 +44,7 @@ def hemorrhage_risk_model(study: Study, *, split: date = TRAINING_END, output: s
     deliveries = stage(deliveries, "predictors")
     is_earlier = F.col("delivery_time") < moment(split)
     table = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'risk')}/model")
-    fit_model(deliveries.where(is_earlier), [*history_terms(study), *BEDSIDE_TERMS], is_case()).save(table)
+    fit_model(deliveries.where(is_earlier), [*history_terms(study), *bedside_terms(study)], is_case()).save(table)
     risk = LinearModel.load(table).probability()
     return deliveries.where(~is_earlier).select("csn", is_case().cast("int").alias("outcome"), risk.alias("risk"))
 
@@ -85,29 +80,22 @@ def blood_loss_regression(study: Study, *, split: date = TRAINING_END) -> DataFr
 
 
 @job
-def bedside_risk_score(
-    study: Study, *, model: str | None = None, medium_from: float = 0.1, high_from: float = 0.25
-) -> DataFrame:
+def bedside_risk_score(study: Study, *, model: str, medium_from: float, high_from: float) -> DataFrame:
     """Score every delivery with the hospital's hemorrhage model, and sort it into a low, medium or high tier.
 
-    ``model`` is the path of a stored `LinearModel`. The library ships no clinical coefficients: without
-    a path it fits a stand-in to the study's earlier deliveries, and says so in ``model_source``. The default
-    risks at which the tiers begin are placeholders too.
+    The library ships no clinical model, so the hospital must name its own, stored as a `LinearModel`, and the
+    risks at which its tiers begin. The model may use the risk factors, ``age``, ``gestation``, the columns of
+    `bedside_terms`, the analytes of `predelivery_labs` as numbers, and ``prior_cesareans``.
     """
+    if not 0 < medium_from <= high_from < 1:
+        raise ValueError("the tiers must begin at risks between 0 and 1, the medium one first")
+    scorer = LinearModel.load(StoredTable(study.spark, model))
+    if not scorer.terms:
+        raise ValueError(f"the model at {model} has no terms")
     blocks = [
-        predelivery_labs.on(study, numeric=True).select("csn", "hemoglobin", "platelet"),
+        predelivery_labs.on(study, numeric=True, reported=True).drop("pat_id"),
         strict_prior_cesareans.on(study).select("csn", "prior_cesareans"),
     ]
     deliveries = assemble(with_bedside_values(study, with_risk_factors(study, study.deliveries)), "csn", blocks)
-    if model is None:
-        deliveries = stage(deliveries, "predictors")
-        training = deliveries.where(F.col("delivery_time") < moment(TRAINING_END))
-        scorer = fit_model(training, [*history_terms(study), *BEDSIDE_TERMS, *_ADMISSION_TERMS], is_case())
-    else:
-        scorer = LinearModel.load(StoredTable(study.spark, model))
-    risk = F.col("risk")
-    tier = classify({"high": risk >= high_from, "medium": risk >= medium_from, "low": risk.isNotNull()})
-    source = F.lit("stand-in" if model is None else "deployed")
-    return deliveries.withColumn("risk", scorer.probability()).select(
-        "csn", "pat_id", "risk", *named({"risk_tier": tier, "model_source": source})
-    )
+    tier = classify({"high": F.col("risk") >= high_from, "medium": F.col("risk") >= medium_from}, "low")
+    return deliveries.withColumn("risk", scorer.probability()).select("csn", "pat_id", "risk", tier.alias("risk_tier"))

@@ -1,11 +1,13 @@
 """The predictors that the models share.
 
 Numbers are centered on typical values of late pregnancy and not on means of the data, so preparing them
-cannot leak anything from the rows to be scored into training. Implausible values count as missing.
+cannot leak anything from the rows to be scored into training. A value beyond the site's limits counts as
+that limit and raises an indicator, since it may be a typing error or a very sick patient.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,14 +22,21 @@ from natalytics.study import Study
 # Models learn from the deliveries before this day, unless told otherwise, and predict the later ones.
 TRAINING_END = date(2023, 12, 1)
 
-AGE = Term("age", "number", center=30, scale=5, low=12, high=60)
-GESTATION = Term("gestation", "number", center=273, scale=14, low=140, high=308)
-BEDSIDE_TERMS = (
-    Term("last_pulse", "number", center=85, scale=15, low=30, high=220),
-    Term("last_sbp", "number", center=120, scale=15, low=60, high=260),
-    Term("last_temperature", "number", center=98.4, scale=1, low=93, high=107),
-    Term("last_bmi", "number", center=30, scale=5, low=12, high=90),
-)
+# The numeric predictors, by the names of their limits in `Site.limits`.
+_HISTORY = {
+    "age": Term("age", "number", center=30, scale=5),
+    "gestation": Term("gestation", "number", center=273, scale=14),
+}
+_BEDSIDE = {
+    "pulse": Term("last_pulse", "number", center=85, scale=15),
+    "sbp": Term("last_sbp", "number", center=120, scale=15),
+    "temp": Term("last_temperature", "number", center=98.4, scale=1),
+    "bmi": Term("last_bmi", "number", center=30, scale=5),
+}
+
+
+def _limited(study: Study, numbers: Mapping[str, Term]) -> list[Term]:
+    return [term for measure, own in numbers.items() for term in own.limited(*study.site.limits[measure])]
 
 
 def factor_terms(study: Study) -> list[Term]:
@@ -38,7 +47,12 @@ def factor_terms(study: Study) -> list[Term]:
 
 def history_terms(study: Study) -> list[Term]:
     """What is known before the stay: age, gestation and the risk factors."""
-    return [AGE, GESTATION, *factor_terms(study)]
+    return [*_limited(study, _HISTORY), *factor_terms(study)]
+
+
+def bedside_terms(study: Study) -> list[Term]:
+    """The last pulse, systolic pressure, temperature and BMI before the birth."""
+    return _limited(study, _BEDSIDE)
 
 
 def timed_deliveries(study: Study) -> DataFrame:
@@ -47,10 +61,10 @@ def timed_deliveries(study: Study) -> DataFrame:
 
 
 def with_bedside_values(study: Study, deliveries: DataFrame) -> DataFrame:
-    """Add the columns of `BEDSIDE_TERMS`: the stay's last readable values strictly before the birth."""
+    """Add the columns of `bedside_terms`: the stay's last readable values strictly before the birth."""
     items = study.site.chart
     codes = (items.pulse, items.pressure, items.temperature, items.bmi)
-    picks = {term.name: Pick(code, "last_text") for term, code in zip(BEDSIDE_TERMS, codes, strict=True)}
+    picks = {term.name: Pick(code, "last_text") for term, code in zip(_BEDSIDE.values(), codes, strict=True)}
     readings = (
         charted_before_birth(study, study["flowsheet_meas"], codes)
         .withColumn("meas_value", leading_text(items))

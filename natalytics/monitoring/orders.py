@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.features.blood_bank import transfused_units
+from natalytics.features.blood_bank import red_cell_units
 from natalytics.functions.clock import span
 from natalytics.functions.columns import any_of, named
 from natalytics.operators.hierarchy import find_roots
@@ -19,12 +19,10 @@ _MASSIVE_UNITS_BY_HOURS = {1: 4, 24: 10}
 @job
 def massive_transfusion(study: Study) -> DataFrame:
     """Give each encounter's most red cell units in any hour and any day, and when that became massive."""
-    scans = transfused_units(study, "rbc").dropna(subset=["csn", "blood_unit_num", "blood_start_instant"])
-    units = scans.groupBy("csn", "blood_unit_num").agg(F.min("blood_start_instant").alias("started"))
     windows = {f"units_{hours}h": span(hours, "hour") for hours in _MASSIVE_UNITS_BY_HOURS}
     is_massive = any_of(F.col(f"units_{hours}h") >= limit for hours, limit in _MASSIVE_UNITS_BY_HOURS.items())
     return (
-        trailing_counts(units, ["csn"], "started", windows)
+        trailing_counts(red_cell_units(study), ["csn"], "started", windows)
         .groupBy("csn")
         .agg(
             F.sum("events").alias("units"),

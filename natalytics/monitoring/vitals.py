@@ -39,6 +39,7 @@ def hourly_vitals_grid(study: Study) -> DataFrame:
     first_hour_known = F.ceil(elapsed("delivery_time", "entry_time", "hour"))
     readings = (
         study.during_stay(chart_rows(study["flowsheet_meas"], signs.values()))
+        .where(study.near_deliveries("entry_time", 1, 1))
         .withColumn("hour_offset", first_hour_known)
         .where(F.col("hour_offset").between(-_GRID_HOURS - _CARRY_HOURS, _GRID_HOURS))
         .withColumn("reading", number(leading_text(items)))

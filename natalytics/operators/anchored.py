@@ -93,15 +93,19 @@ class Anchors:
         at: ColumnOrName,
         by: Sequence[str] = (),
         inclusive: bool = True,
+        horizon: Column | None = None,
     ) -> DataFrame:
         """Measure the entity's events whose ``time`` is before, or if ``inclusive`` equal to, ``at``.
 
         Gives one row per anchor and combination of ``by`` that has such events, with the key, the
-        entity, ``anchor_time`` (the value of ``at``), ``by`` and the measures.
+        entity, ``anchor_time`` (the value of ``at``), ``by`` and the measures. A caller that has no use for
+        events more than the interval ``horizon`` before the anchor can say so; they may then be skipped.
         """
         anchors = self._timed(at)
         events = events.where(F.col(time).isNotNull())
         known = F.col(time) <= F.col("anchor_time") if inclusive else F.col(time) < F.col("anchor_time")
+        if horizon is not None:
+            known &= F.col(time) >= F.col("anchor_time") - horizon
         aggregates = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
         paired = self._from_pairs(anchors, events, known, by, aggregates)
         if self.crowded is None:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from natalytics import Study
 from natalytics.analysis.follow_up import readmission_curve
+from natalytics.analysis.outcomes import hemorrhage_outcomes
 from natalytics.analysis.sampling import chart_review_sample
+from natalytics.features import labs
 from natalytics.features.flowsheet import admission_vitals, blood_loss_totals
 from natalytics.features.medications import administration_intervals
+from natalytics.monitoring.vitals import hourly_vitals_grid
 from natalytics.operators.ordered import position, scan
 from natalytics.operators.skew import GROUP_ROWS, attach_summary, keep_matching
 from natalytics.plans.stages import STAGES
@@ -58,6 +61,25 @@ def test_item_filters_and_columns_reach_the_scan(generated, study_of, settings):
     assert "ReadSchema: struct<pat_enc_csn_id:bigint,flo_meas_id:string,meas_value:string>" in scanned
 
 
+@pytest.mark.parametrize(
+    ("job", "time"),
+    [
+        (labs.pregnancy_labs, "order_inst"),
+        (labs.predelivery_labs, "order_inst"),
+        (labs.predelivery_labs_numeric, "order_inst"),
+        (labs.postpartum_labs, "result_date"),
+        (hourly_vitals_grid, "entry_time"),
+        (hemorrhage_outcomes, "entry_time"),
+        (hemorrhage_outcomes, "taken_time"),
+    ],
+)
+def test_both_time_bounds_reach_the_scan(job, time, generated, study_of, settings):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    plan = job.on(study_of(generated))._jdf.queryExecution().sparkPlan().toString()
+    pushed = " ".join(re.findall("PushedFilters: (.*), ReadSchema", plan))
+    assert f"GreaterThanOrEqual({time}," in pushed and f"LessThan({time}," in pushed
+
+
 def test_successors_need_no_self_join(generated, study_of):
     assert "Join" not in final_plan(administration_intervals.on(study_of(generated)))
 
