@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from natalytics.functions.numbers import is_number, number
 from natalytics.operators.assembly import assemble, presence
 from natalytics.operators.rows import spread_over_cores
 from natalytics.operators.staging import stage
+from natalytics.plans.extracts import with_extracts
 from natalytics.plans.stages import STAGES
 from natalytics.session import concurrently
 from natalytics.study import Study, job
@@ -169,7 +170,8 @@ def assemble_matrix(stages: Mapping[str, DataFrame], site: Site, *, single_row:
     """Join the 21 stages, computed or read from a stored run, into the wide table.
 
     The two blocks that can repeat a delivery are made distinct while they are narrow, so the wide rows
-    are distinct without being compared. ``single_row`` reduces those blocks to one row instead.
+    are distinct without being compared. ``single_row`` reduces those blocks to one row instead. A column
+    that a stage already has is not derived.
     """
     spine = stages["delivery_cohort"].join(stages["race_ethnicity"], "pat_id", "left")
     # The cohort is narrow but its rows are about to become wide and many, so all cores get a share.
@@ -181,13 +183,20 @@ def assemble_matrix(stages: Mapping[str, DataFrame], site: Site, *, single_row:
         _blood_counts(stages["postpartum_labs"], single_row),
     ]
     absent_means_none = ["prior_hosp", *(name for name in COLUMNS if name.endswith("_postpartum"))]
-    return assemble(spine, "csn", blocks, zero_fill=absent_means_none).withColumns(_derived_columns()).select(*COLUMNS)
+    wide = assemble(spine, "csn", blocks, zero_fill=absent_means_none)
+    derived = {name: column for name, column in _derived_columns().items() if name not in wide.columns}
+    return wide.withColumns(derived).select(*COLUMNS)
 
 
-def compute_stages(study: Study, names: Collection[str] = tuple(STAGES)) -> dict[str, DataFrame]:
-    """Compute the named stages side by side and keep them as the study's ``staging`` says."""
+def compute_stages(
+    study: Study,
+    names: Collection[str] = tuple(STAGES),
+    instead: Mapping[str, Callable[[Study], DataFrame]] | None = None,
+) -> dict[str, DataFrame]:
+    """Compute the named stages side by side, some ``instead`` by other functions, and keep them as ``staging`` says."""
     study.prepare()
-    frames = concurrently(study.spark, lambda name: stage(STAGES[name].on(study), name, study.staging), names)
+    builders = {name: STAGES[name].on for name in names} | dict(instead or {})
+    frames = concurrently(study.spark, lambda name: stage(builders[name](study), name, study.staging), names)
     return dict(zip(names, frames, strict=True))
 
 
@@ -205,7 +214,7 @@ def delivery_feature_matrix(study: Study) -> DataFrame:
     A delivery has one row for each distinct combination of a baby's birth details and a postpartum
     blood count. `delivery_feature_table` has the same columns on exactly one row.
     """
-    return assemble_matrix(compute_stages(study), study.site)
+    return assemble_matrix(compute_stages(with_extracts(study)), study.site)
 
 
 @job
@@ -215,4 +224,4 @@ def delivery_feature_table(study: Study) -> DataFrame:
     Birth details are those of the first record, birth flags hold if they do for any baby, and the
     postpartum hemoglobin and hematocrit are the lowest readable ones.
     """
-    return assemble_matrix(compute_stages(study), study.site, single_row=True)
+    return assemble_matrix(compute_stages(with_extracts(study)), study.site, single_row=True)

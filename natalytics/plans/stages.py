@@ -31,3 +31,12 @@ STAGES: dict[str, Job] = {
         medications.postpartum_doses,
     )
 }
+
+# The stages that read the flowsheet, the lab results or the drug actions.
+FED_STAGES = tuple(
+    """
+    blood_loss_totals admission_vitals preadmission_vitals nursing_checklist
+    pregnancy_labs predelivery_labs blood_type postpartum_labs
+    medication_flags predelivery_doses anesthesia_administrations postpartum_doses
+    """.split()
+)

@@ -7,8 +7,12 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalytics.operators.codebook import codebook
 from natalytics.operators.rows import label_grid, union_all
+from natalytics.plans.extracts import with_extracts
+from natalytics.plans.matrix import assemble_matrix
 from natalytics.plans.stages import STAGES
+from natalytics.quality.required import warn_of_missing_rules
 from natalytics.session import concurrently
 from natalytics.sources.schemas import HOSPITAL_SCHEMAS
 from natalytics.sources.scratch import scratch_path
@@ -22,24 +26,32 @@ def run_tag(study: Study) -> str:
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
 
 
-def run_study(study: Study, output: str) -> dict[str, DataFrame]:
-    """Store each stage as the table ``<output>/<stage>`` and return the tables as stored.
-
-    The sources are checked before anything is written. A stage that was finished for the same sources,
-    period and codes is kept, and any other is replaced, so running again resumes a stopped run.
-    """
+def _start_run(study: Study) -> str:
+    """Refuse unusable sources, warn of features without rules, and return the run's tag."""
     study.warehouse.validate(HOSPITAL_SCHEMAS)
-    tag = run_tag(study)
+    warn_of_missing_rules(study)
+    return run_tag(study)
+
+
+def _stored_stages(study: Study, output: str, tag: str) -> dict[str, DataFrame]:
     tables = {name: StoredTable(study.spark, f"{output}/{name}") for name in STAGES}
     unfinished = [name for name, table in tables.items() if table.tag != tag]
     if unfinished:
         # The tag describes the files as they are now, which a study opened earlier may not have seen.
-        current = Study.open(study.spark, study.warehouse.folder, study.period, study.site)
-        current.prepare()
+        current = with_extracts(study.reopened())
         concurrently(study.spark, lambda name: tables[name].replace(STAGES[name].on(current), tag), unfinished)
     return dict(zip(tables, concurrently(study.spark, StoredTable.read, tables.values()), strict=True))
 
 
+def run_study(study: Study, output: str) -> dict[str, DataFrame]:
+    """Store each stage as the table ``<output>/<stage>`` and return the tables as stored.
+
+    The sources are checked before anything is written. A stage that was finished for the same sources,
+    period and codes is kept, and any other is replaced, so running again resumes a stopped run.
+    """
+    return _stored_stages(study, output, _start_run(study))
+
+
 @job
 def study_run_manifest(study: Study, *, output: str | None = None) -> DataFrame:
     """Run or resume the study, store its 21 stages, and report the rows and patients of each."""
@@ -50,3 +62,18 @@ def study_run_manifest(study: Study, *, output: str | None = None) -> DataFrame:
         .groupBy("stage")
         .agg(F.count("row").alias("row_count"), F.count_distinct("pat_id").alias("patients"))
     )
+
+
+@job
+def study_dataset_run(study: Study, *, output: str | None = None) -> DataFrame:
+    """Run or resume the whole study, from the sources to the stored wide table, and return its codebook.
+
+    Beside the 21 stages, ``output`` gets ``delivery_feature_matrix``, which is assembled from the stored stages
+    alone, and ``codebook``, which describes each of its columns as stored.
+    """
+    output, tag = output or scratch_path(study.spark, "study"), _start_run(study)
+    stages = _stored_stages(study, output, tag)
+    wide, book = (StoredTable(study.spark, f"{output}/{name}") for name in ("delivery_feature_matrix", "codebook"))
+    wide.replace(assemble_matrix(stages, study.site), tag)
+    book.replace(codebook(wide.read(), identifiers=["csn"]), tag)
+    return book.read()

@@ -11,14 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from natalytics import StoredTable
-from natalytics.models import effects, imputation, prediction
-from natalytics.models.augmentation import impute
+from natalytics.analysis.descriptive import DIMENSIONS, labelled_deliveries
+from natalytics.functions.numbers import number
+from natalytics.models import audit, effects, imputation, prediction
+from natalytics.models.augmentation import ConvergenceWarning, impute
 from natalytics.models.clusters import risk_profile_clusters
 from natalytics.models.linear import LinearModel, Term, fit_model
 from natalytics.operators.staging import stage
+from natalytics.plans.matrix import TOPICS, measurement_columns
 from tests.comparing import ask, assert_same_rows, by_key, rows_of
 from tests.hostile import hostile_tables
-from tests.warehouses import frame, write_warehouse
+from tests.warehouses import delivery, frame, lab_order, mother, rules, sheet, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -165,19 +168,49 @@ def test_a_deployed_model_is_applied_as_stored(spark, hostile, study_of, tmp_pat
     # These coefficients are made up for the test and mean nothing clinically.
     terms = (Term("(intercept)", "intercept", coefficient=-3.0), Term("leiomyomas", "factor", coefficient=2.5))
     LinearModel(terms).save(StoredTable(spark, tmp_path))
-    scores = by_key(prediction.bedside_risk_score.on(study_of(hostile), model=str(tmp_path)), "csn")
+    scored = prediction.bedside_risk_score.on(study_of(hostile), model=str(tmp_path), medium_from=0.1, high_from=0.25)
+    scores = by_key(scored, "csn")
     fibroids = factor_matrix(hostile)["leiomyomas"]
     assert len(scores) == len(fibroids) and fibroids.nunique() == 2
     for csn, present in fibroids.items():
         risk = pytest.approx(1 / (1 + math.exp(3 - 2.5 * present)))
-        assert scores[csn][2:] == (risk, "high" if present else "low", "deployed")
+        assert scores[csn][2:] == (risk, "high" if present else "low")
 
 
-def test_the_stand_in_tiers_order_later_deliveries_by_their_rate(large, study_of):
-    scores = prediction.bedside_risk_score.on(study_of(large)).toPandas().set_index("csn")
-    assert set(scores["model_source"]) == {"stand-in"}
-    rates = outcomes(large, "delivery_time >= '2023-12-01'").groupby(scores["risk_tier"]).mean()
-    assert rates["low"] < rates["medium"] < rates["high"]
+def test_there_is_no_bedside_score_without_a_model_and_its_tiers(hostile, study_of, tmp_path):
+    with pytest.raises(TypeError, match="'model', 'medium_from', and 'high_from'"):
+        prediction.bedside_risk_score.on(study_of(hostile))
+    with pytest.raises(FileNotFoundError):
+        prediction.bedside_risk_score.on(study_of(hostile), model=str(tmp_path), medium_from=0.1, high_from=0.2)
+
+
+def test_a_value_beyond_its_limits_counts_as_the_limit_and_is_flagged(spark):
+    terms = Term("sbp", "number", center=120, scale=20).limited(60, 260)
+    pressures = frame(spark, [(55,), (60,), (None,), (900,)], "sbp int")
+    prepared = pressures.select(*(term.value() for term in terms))
+    assert rows_of(prepared) == [(-3, 1, 0), (-3, 0, 0), (0, 0, 0), (7, 0, 1)]
+
+
+def test_accuracy_figures_count_ties_half_and_skip_unscored_rows(spark, either_path):
+    rows = [("a", 1, 0.5), ("a", 0, 0.5), ("a", 0, 0.0), ("a", 1, None), ("b", 0, 0.2), ("c", 1, None)]
+    rows += [("d", step % 2, step / 100) for step in range(20)]
+    scored = frame(spark, rows, "key string, outcome int, risk double")
+    figures = by_key(audit.score_accuracy(scored, ["key"], 0.2), "key")
+    assert figures["a"][1:] == pytest.approx((4, 2, 1 / 3, 1 / 6, 0.75, 1, 0.5))
+    assert figures["b"][1:] == (1, 0, 0.2, pytest.approx(0.04), None, None, 0)
+    assert figures["c"][1:] == (1, 1, None, None, None, None, None)
+    assert figures["d"].auc == 0.55
+
+
+def test_every_subgroup_is_audited_on_the_cross_validated_risks(large, study_of):
+    study = study_of(large)
+    found = audit.risk_model_subgroup_audit.on(study).toPandas().set_index(["dimension", "label"])
+    labels = labelled_deliveries(study).select("csn", *DIMENSIONS)
+    scored = prediction.risk_model_cross_validation.on(study).join(labels, "csn").toPandas().assign(all="all")
+    assert (found.groupby("dimension")["deliveries"].sum() == len(scored)).sum() == 5
+    for (dimension, label), row in found.dropna().iterrows():
+        assert row["auc"] == pytest.approx(area_under_curve(scored[scored[dimension] == label]))
+    assert found.loc[("all", "all"), "mean_risk"] == pytest.approx(scored["outcome"].mean(), abs=0.02)
 
 
 def test_imputation_recovers_hidden_values_with_the_right_spread(spark):
@@ -191,9 +224,10 @@ def test_imputation_recovers_hidden_values_with_the_right_spread(spark):
         for key, (first, second) in enumerate(truth.tolist())
     ]
     inputs = stage(frame(spark, rows, "key long, covariates array<double>, values array<double>"), "inputs")
-    completed = impute(inputs, "key", (2, 2), imputations=4, passes=8, seed=0).sort("imputation", "key")
+    completed = impute(inputs, "key", (2, 2), imputations=4, passes=30, seed=0).sort("imputation", "key")
     draws = np.array([row["values"] for row in completed.collect()]).reshape(4, 3000, 2)
 
+    assert completed.first().converged
     assert (draws[:, ~hidden] == truth[~hidden]).all()
     assert abs(truth[~hidden, 1].mean() - truth[:, 1].mean()) > 0.2
     assert draws[:, :, 1].mean() == pytest.approx(truth[:, 1].mean(), abs=0.04)
@@ -201,15 +235,49 @@ def test_imputation_recovers_hidden_values_with_the_right_spread(spark):
     assert (draws[:, hidden, 1] - truth[hidden, 1]).std() == pytest.approx(0.6 * math.sqrt(2), rel=0.06)
 
 
-def test_completed_tables_keep_what_was_measured(generated, study_of):
-    completed = imputation.imputed_measurements.on(study_of(generated), imputations=2, passes=2).toPandas()
-    charted = pd.Series(dict(ask(generated, "SELECT csn, gestation FROM delivery WHERE recorded_loss IS NOT NULL")))
-    assert len(completed) == 2 * len(charted)
-    assert completed[["hemoglobin", "admission_bmi", "first_sbp", "gestation"]].notna().all(axis=None)
-    first, second = (table.set_index("csn").loc[charted.index] for _, table in completed.groupby("imputation"))
-    believable = charted.between(200, 300)
-    assert (first["gestation"] == charted)[believable].all()
+def test_every_delivery_is_completed_with_possible_values_and_keeps_what_was_measured(generated, study_of):
+    study = study_of(generated)
+    with pytest.warns(ConvergenceWarning):
+        completed = imputation.imputed_measurements.on(study, imputations=2, passes=3).toPandas()
+    source = measurement_columns(study).join(study.deliveries.select("csn", "age", "gestation"), "csn")
+    source = source.withColumns({name: number(name) for name, kind in source.dtypes if kind == "string"})
+    charted = source.toPandas().set_index("csn").astype(float)
+    assert set(charted) == set(imputation.MEASURES) >= set(TOPICS["vital signs"])
+    assert len(completed) == 2 * len(charted) and not completed["converged"].any()
+
+    first, second = (table.set_index("csn").reindex_like(charted) for _, table in completed.groupby("imputation"))
     assert (first["hemoglobin"] != second["hemoglobin"]).any()
+    for table in (first, second):
+        assert table.notna().all(axis=None) and ((table == charted) | charted.isna()).all(axis=None)
+        drawn = table[charted.isna()]
+        assert drawn.min(axis=None) >= 0 and drawn[["first_o2sat", "max_o2sat"]].max(axis=None) <= 100
+        assert not (drawn["min_pulse"] > table["first_pulse"] + 0.5).any()
+        assert not (drawn["max_pulse"] < table["first_pulse"] - 0.5).any()
+
+
+def test_the_sickest_values_survive_and_impossible_ones_go_only_on_request(spark, tmp_path):
+    parts = [rules(("lab", "ast", "exact", "1"))]
+    for csn, (ast, oxygen) in enumerate([("400", "78"), ("-1", "970"), *[("20", "98"), ("25", "97")] * 20], 1):
+        parts += [mother(str(csn)), delivery(csn, str(csn), "2023-08-10 12:00")]
+        parts += [lab_order(csn, str(csn), "2023-08-09", [("1", ast)]), sheet(csn, csn, [("10", oxygen, "2023-08-10")])]
+    folder = write_warehouse(tmp_path, *parts)
+
+    def completed(**options):
+        rows = imputation.imputed_measurements(spark, folder, imputations=1, **options)
+        return rows.where("csn <= 2").sort("csn").select("ast", "min_o2sat", "rejected").collect()
+
+    assert completed() == [(400, 78, []), (-1, 970, [])]
+    sick, mistyped = completed(reject_impossible=True)
+    assert sick == (400, 78, []) and mistyped.ast >= 20 and 78 <= mistyped.min_o2sat <= 98
+    assert set(mistyped.rejected) == {"ast", "first_o2sat", "min_o2sat", "max_o2sat"}
+
+
+def test_intervals_widen_with_the_information_that_is_missing():
+    limits = [imputation.student_limit(freedom) for freedom in (1, 4, 30, 1e6)]
+    assert limits == pytest.approx([12.7062, 2.7764, 2.0423, 1.96], abs=1e-4)
+    pooled = imputation.pool([Term("x", "number", coefficient=b, standard_error=math.sqrt(3)) for b in (-1.0, 1.0)])
+    assert pooled["degrees_of_freedom"] == pytest.approx(4)
+    assert math.log(pooled["ci_high"]) == pytest.approx(2.7764 * math.sqrt(6), abs=1e-3)
 
 
 def test_pooled_estimates_follow_rubins_rules(hostile, study_of):

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from natalytics import Site, StoredTable, Study, StudyPeriod
+from natalytics.cli import main
 from natalytics.plans import incremental, study_run, typed_load
-from natalytics.plans.matrix import assemble_matrix
+from natalytics.plans.matrix import COLUMNS, assemble_matrix
+from natalytics.quality.required import EmptyFeatureWarning
 from natalytics.sources import files
 from natalytics.sources.schemas import HOSPITAL_SCHEMAS
 from natalytics.sources.warehouse import SourceError
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.hostile import hostile_tables
-from tests.warehouses import add_file, write_warehouse
+from tests.warehouses import add_file, at, birth, delivery, mother, sheet, write_warehouse
 
 
 def markers(folder):
@@ -78,6 +82,77 @@ def test_merging_a_period_again_changes_nothing(spark, hostile, study_of, tmp_pa
     assert_matches_sql(cohort.read(), "study_period_upsert", hostile)
 
 
+def test_two_upsert_calls_give_the_same_table_as_one(spark, hostile, study_of, tmp_path):
+    for period in ("2023-07-06/2023-11-01", "2023-10-01/2024-02-01", "2023-10-01/2024-02-01"):
+        incremental.study_period_upsert.on(study_of(hostile), periods=[StudyPeriod.parse(period)], output=str(tmp_path))
+    assert_matches_sql(StoredTable(spark, tmp_path / "cohort").read(), "study_period_upsert", hostile)
+
+
+def test_a_refresh_follows_files_with_old_load_times_and_a_changing_cohort(spark, tmp_path):
+    def refreshed():
+        incremental.late_row_feature_refresh(spark, folder, output=str(tmp_path))
+        stored = StoredTable(spark, tmp_path / "features").read()
+        return sorted(rows_of(stored.select("csn", "measurements", "charted_loss", "max_pulse")))
+
+    def rewrite(table, keep):
+        path = tmp_path / "source" / f"{table}.parquet" / "part-000.parquet"
+        pq.write_table(pq.read_table(path).filter(keep), path)
+
+    first = sheet(1, 1, [("1221", "400", "2023-08-10 13:00"), ("8", "99", "2023-08-10 11:30")])
+    stays = [delivery(csn, "A", "2023-08-10 12:00") for csn in (1, 2)]
+    folder = write_warehouse(tmp_path / "source", mother("A"), *stays, first, sheet(2, 2, [("1221", "50", None)]))
+    assert refreshed() == [(1, 2, 400, 99), (2, 1, 50, None)]
+
+    add_file(folder, "flowsheet_meas", sheet(3, 1, [("1221", "900", None)])["flowsheet_meas"] + first["flowsheet_meas"])
+    rewrite("ob_delivery", pc.field("delivery_date_csn") == 1)
+    assert refreshed() == [(1, 3, 1300, 99)]
+    add_file(folder, "flowsheet_meas", sheet(4, 1, [("1221", "7", None)], loaded=at("2020-01-01"))["flowsheet_meas"])
+    assert refreshed() == [(1, 4, 1307, 99)]
+    add_file(folder, "ob_delivery", birth(1, "2023-08-10 11:00", record=11)["ob_delivery"])
+    assert refreshed() == [(1, 4, 1307, None)]
+    rewrite("flowsheet_meas", pc.scalar(False))
+    pq.write_table(pq.read_table(path := f"{folder}/flowsheet_meas.parquet/part-001.parquet")[:1], path)
+    assert refreshed() == [(1, 2, 907, None)]
+
+
+def test_one_command_reads_each_large_table_once_and_ends_in_the_wide_table(spark, hostile, tmp_path, monkeypatch):
+    write, leaves = DataFrameWriter.parquet, []
+
+    def noting_write(writer, *arguments, **options):
+        scans = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        leaves.extend(scans.apply(place).toString() for place in range(scans.size()))
+        write(writer, *arguments, **options)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    monkeypatch.setattr("natalytics.cli.build_session", lambda: session)
+    main(["study_dataset_run", hostile, "--output", str(tmp_path), "--period", "2023-07-06/2024-02-01"])
+    for table in ("flowsheet_meas", "order_results", "mar_admin_info"):
+        assert sum(f"{hostile}/{table}.parquet" in leaf for leaf in leaves) == 1
+
+    finished = markers(tmp_path)
+    book = study_run.study_dataset_run(spark, hostile, output=str(tmp_path))
+    assert markers(tmp_path) == finished and len(finished) == 23
+    wide = StoredTable(spark, tmp_path / "delivery_feature_matrix").read()
+    assert_matches_sql(wide, "delivery_feature_matrix", hostile)
+    expected = []
+    for number, ((name, kind), cells) in enumerate(zip(wide.dtypes, zip(*rows_of(wide))), 1):
+        values = [cell for cell in cells if cell is not None]
+        total = float(sum(values)) if values and kind not in ("string", "timestamp_ntz") and name != "csn" else None
+        texts = (min(values), max(values)) if values and kind == "string" else (None, None)
+        distinct = None if kind == "double" else len(set(values))
+        expected.append((name, number, len(cells), len(values), distinct, total, *texts))
+    assert_same_rows(rows_of(book), expected)
+
+
+def test_a_run_without_deliveries_or_rules_warns_and_still_describes_every_column(spark, empty):
+    with pytest.warns(EmptyFeatureWarning, match="has no rules") as caught:
+        book = study_run.study_dataset_run(spark, empty).sort("column_no")
+    assert "the lab feature hemoglobin has no rules" in {str(warning.message) for warning in caught}
+    assert [(row.column_name, row.row_count, row.total) for row in book.collect()] == [(n, 0, None) for n in COLUMNS]
+
+
 def test_refreshes_equal_a_rebuild_when_loads_and_birth_records_come_late(spark, tmp_path):
     tables = hostile_tables(seed=1)
     chart = sorted(tables["flowsheet_meas"], key=lambda row: row["load_time"])

@@ -13,12 +13,15 @@ from tests.comparing import assert_matches_sql
 from tests.conftest import LOW_LIMITS
 
 JOBS = all_jobs()
+# Jobs that need a model, or return rows even without deliveries; they have tests of their own.
+TESTED_ELSEWHERE = ("bedside_risk_score", "study_dataset_run")
 
 # Jobs that take another path when a group is large or a patient has many deliveries.
 SPLITTING_JOBS = """
     administration_intervals baseline_characteristics blood_type_before_delivery hemoglobin_drop hemorrhage_recurrence
     history_as_of_delivery infusion_courses lab_recency_windows massive_transfusion phenotype_hits_at_admission
     postpartum_doses preadmission_vitals predelivery_doses predelivery_labs pregnancy_labs prior_cesarean_count
+    hemorrhage_response_times leak_free_feature_table risk_factor_discovery_scan
     severe_pressure_episodes shock_index_peaks stream_blood_loss_alerts strict_prior_cesareans vitals_during_infusion
 """.split()
 
@@ -26,7 +29,7 @@ CASES = [
     *(("generated", name) for name in defined_jobs()),
     *(("hostile", name) for name in defined_jobs()),
     *(("hot keys", name) for name in SPLITTING_JOBS),
-    *(("empty", name) for name in JOBS),
+    *(("empty", name) for name in JOBS if name not in TESTED_ELSEWHERE),
 ]
 
 
