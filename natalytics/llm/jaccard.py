@@ -38,7 +38,7 @@ _DOCUMENT_BYTES = 4096
 _COUNTERS = 1 << 20
 # The count of an empty segment, which any document may have.
 _EVERYWHERE = np.uint32(0xFFFFFFFF)
-# A segment that may be in this many documents more than the usual one is never gathered in one task.
+# A segment whose counters stand out from the noise by this many documents is never gathered in one task.
 _CROWD = 200
 # One document in so many also goes to a second block, which ties the blocks of a neighbourhood together.
 _BRIDGE_EVERY = 8
@@ -68,11 +68,12 @@ class _Similarity:
             shingles, _ = shingle_sets(batch["text"][part], self.width)
             np.add.at(counters, (shingles % _COUNTERS).view(np.int64), 1.0)
 
-    def signatures(self, excess: np.ndarray, batch: pa.Array) -> pa.StructArray:
+    def signatures(self, counters: np.ndarray, crowded: float, batch: pa.Array) -> pa.StructArray:
         """Each text's set size, and its rarest segments as join keys; those that may be crowded are odd.
 
         Band b holds the sizes of b bits. A pair meets in the band of its smaller set, so a text is also sketched
-        for lower bands as far as similar sets reach. ``excess`` is what each counter has more than the usual one.
+        for lower bands as far as similar sets reach. A segment is in no more documents than the least of its
+        shingles' ``counters`` says.
         """
         shingles, sizes = shingle_sets(batch, self.width)
         lowest = np.frexp(-(-sizes * self.least.numerator // self.least.denominator))[1]
@@ -85,10 +86,10 @@ class _Similarity:
         segment = ((shingles >> 33).view(np.int64) * segments.repeat(sizes[text]) >> 31) + first.repeat(sizes[text])
         parity, crowd = mix(ranges(band << 40, segments).view(np.uint64)), np.full(segments.sum(), _EVERYWHERE)
         np.bitwise_xor.at(parity, segment, mix(shingles))
-        np.minimum.at(crowd, segment, excess[(shingles % _COUNTERS).view(np.int64)])
+        np.minimum.at(crowd, segment, counters[(shingles % _COUNTERS).view(np.int64)])
 
         rarest = np.argsort(owners(segments) << 32 | crowd, kind="stable")[ranges(first, needed)]
-        keys = parity[rarest].view(np.int64) & ~1 | (crowd[rarest] > _CROWD)
+        keys = parity[rarest].view(np.int64) & ~1 | (crowd[rarest] > crowded)
         return struct_array(n_shingles=sizes, keys=list_array(keys, np.diff(bounds_of(needed)[bounds_of(band_counts)])))
 
     def _bit_sketches(self, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
@@ -139,8 +140,9 @@ class _Similarity:
 def _signatures(docs: DataFrame, similarity: _Similarity) -> DataFrame:
     """Two passes over the texts: one counts the shingles, and one picks each document's segments by those counts."""
     counters = sum_arrays(docs.select("text"), similarity.count_shingles, _COUNTERS)
-    excess = np.clip(counters - np.median(counters), 0, _EVERYWHERE - 1).astype(np.uint32)
-    sign = text_function(docs.sparkSession, partial(similarity.signatures, excess), "n_shingles long, keys array<long>")
+    low, usual = np.quantile(counters, [0.001, 0.5])
+    choose = partial(similarity.signatures, counters.clip(max=_EVERYWHERE).astype(np.uint32), 2 * usual - low + _CROWD)
+    sign = text_function(docs.sparkSession, choose, "n_shingles long, keys array<long>")
     return stage(docs.select("doc_id", sign("text").alias("found")).select("doc_id", "found.*"), "signatures")
 
 
