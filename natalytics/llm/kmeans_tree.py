@@ -31,6 +31,8 @@ from natalytics.llm.vectors import (
 from natalytics.operators.staging import stage
 
 _LLOYD_STEPS = 12
+# Fewer points than this say too little about where to split.
+_SMALLEST_SPLIT = 8
 _WIDENING = 1.05
 # More than the rounding error of a cosine that comes out of a matrix product.
 _SLACK = 1e-9
@@ -152,15 +154,17 @@ class TreeIndex:
     k: int
 
     @classmethod
-    def build(
-        cls, vectors: DataFrame, k: int = 5, sample_size: int = 20_000, branching: int = 32, leaf_size: int = 256
-    ) -> TreeIndex:
-        """Fit the tree on at most ``sample_size`` vectors, with up to ``leaf_size`` of them per leaf, and index all."""
-        if k < 1 or branching < 2 or leaf_size < 2:
-            raise ValueError("k must be at least 1, and branching and leaf_size at least 2")
+    def build(cls, vectors: DataFrame, k: int = 5, sample_size: int = 20_000, branching: int = 32) -> TreeIndex:
+        """Fit the tree on at most ``sample_size`` vectors, and index all of them.
+
+        For n vectors it gets about the square root of n leaves, as far as the sample can support that many.
+        """
+        if k < 1 or branching < 2:
+            raise ValueError("k must be at least 1, and branching at least 2")
         ship_library(vectors.sparkSession)
         rows = stage(without_hopeless_copies(_usable(vectors), k), "vectors")
         sample = bounded_sample(rows, "vec_id", sample_size).toArrow()
+        leaf_size = max(_SMALLEST_SPLIT, 2 * len(sample) // math.isqrt(rows.count() + 1))
         tree = KMeansTree.fit(as_matrix(sample["vector"], dimension_of(rows)), branching, leaf_size)
 
         def leaf(batch: pa.Array) -> pa.Array:

@@ -71,7 +71,7 @@ def test_the_tree_reaches_its_recall_in_few_leaves_and_is_exact_in_all(spark, se
     points = clustered(6000)
     rows = list(enumerate(points.tolist()))
     vectors, queries = tables(spark, [*rows, *rows[:60], *UNUSABLE])
-    index, truth = TreeIndex.build(vectors, sample_size=1500, branching=5, leaf_size=40), brute_force(points, cosine)
+    index, truth = TreeIndex.build(vectors, sample_size=1500, branching=5), brute_force(points, cosine)
     visits = index.calibrate(queries, recall=0.95, sample_size=60)
     assert visits < index.tree.leaf_count / 4
     found = {(row.query_id, row.vec_id) for row in index.search(queries, visits).collect()}
