@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,6 +140,15 @@ def assign_sequences(lengths: np.ndarray, capacity: int, groups: int, large_shar
     return sequences
 
 
+def _shard(staged: DataFrame, shards: int, most: int) -> Column:
+    """Deal the pieces by id or, if repeated ids would give a shard more than ``most``, by their place in the files."""
+    by_id = deal(shards, "doc_id", "piece")
+    if shards == 1 or staged.groupBy(by_id).count().agg(F.max("count")).first()[0] <= most:
+        return by_id
+    source = staged.metadataColumn("_metadata")
+    return deal(shards, source["file_name"], source["row_index"])
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int = 2048, groups: int = 128, large_share: float = 1 / 3, shard_pieces: int = 50_000
 ) -> DataFrame:
@@ -148,8 +157,9 @@ def pack_pieces(
     Pieces of more than ``large_share`` of the ``capacity`` are large, and are rounded to ``groups`` sizes. Pieces
     are dealt by id into shards of about ``shard_pieces``, which all have the same mix of lengths and are packed
     independently; each may leave one sequence partly empty. Equal lengths are ordered by id, so the result does not
-    depend on partitioning. Repeated rows and rows without an id are packed like any other, no rows give no rows,
-    and columns named like a result are replaced. A length that is null, negative or over the capacity is an error.
+    depend on partitioning. Repeated rows and rows without an id, however many, are packed like any other; no rows
+    give no rows, and columns named like a result are replaced. A length that is null, negative or over the
+    capacity, which `token_pieces` never gives, is an error.
     """
     if groups < 1 or not 0 < large_share <= 1:
         raise ValueError("groups must be at least 1, and large_share above 0 and at most 1")
@@ -168,10 +178,10 @@ def pack_pieces(
         offsets = before[:-1] - before[np.searchsorted(sequences, sequences)]
         return pa.table({"row": shard["row"], "sequence_id": sequences * shards + key[0].as_py(), "offset": offsets})
 
-    boxed = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    shard = _shard(pieces, shards, most=2 * shard_pieces).alias("shard")
+    boxed = pieces.select(shard, "doc_id", "piece", "length", F.struct("*").alias("row"))
     schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    packed = boxed.groupBy(deal(shards, "doc_id", "piece")).applyInArrow(pack, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    return boxed.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
