@@ -41,21 +41,29 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, drawn by ``key`` alone and so regardless of their order and partitioning."""
-    lot = draw("sample", key)
-    # Thinning first keeps each task from offering its own best ``size`` rows.
-    share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(lot < share).orderBy(lot, key).limit(size)
+def bounded_sample(rows: DataFrame, key: str, size: int, evenly: str | None = None) -> DataFrame:
+    """At most ``size`` rows, drawn by ``key`` and so regardless of their order and partitioning.
 
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, size: int, longest: int) -> tuple[pa.Array, np.ndarray]:
+    Each non-null value of the column ``evenly`` gets about the same number of rows, or all that it has.
+    """
+    if evenly:
+        sized = rows.join(stage(rows.groupBy(evenly).agg(F.count("*").alias("_among")), "strata"), evenly)
+    else:
+        sized = rows.withColumn("_among", F.lit(rows.count()))
+    # A row's expected rank. Thinning by it keeps each task from offering its own best ``size`` rows.
+    rank = draw("sample", key) * F.col("_among")
+    return sized.where(rank < 2 * size + 100).orderBy(rank, key).limit(size).select(rows.columns)
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, size: int, longest: int, evenly: bool = False
+) -> tuple[pa.Array, np.ndarray]:
     """Texts and labels to train on: of at most ``size`` documents, none with over ``longest`` bytes.
 
     ``labels`` has ``doc_id`` and ``label``. Rows without an id, label or text are left out, and a repeated id
-    counts once.
+    counts once. With ``evenly``, rare labels get as much of the sample as common ones.
     """
-    chosen = bounded_sample(labels.select("doc_id", "label").dropna(), "doc_id", size)
+    chosen = bounded_sample(labels.select("doc_id", "label").dropna(), "doc_id", size, "label" if evenly else None)
     chosen = F.broadcast(chosen.groupBy("doc_id").agg(F.min("label").alias("label")))
     examples = identified(docs).join(chosen, "doc_id").where(F.octet_length("text") <= longest)
     table = examples.limit(size).toArrow()

@@ -156,7 +156,7 @@ def train_classifier(
     letters are skipped; without any example the only label is 'und'.
     """
     labels = labels.select("doc_id", F.col("label").cast("string"))
-    texts, names = labelled_texts(docs, labels, sample_size, longest)
+    texts, names = labelled_texts(docs, labels, sample_size, longest, evenly=True)
     windows, counts = map(np.concatenate, zip(*(_surroundings(texts[part]) for part in slices_of(texts))))
     names, classes, sizes = np.unique(names[counts > 0], return_inverse=True, return_counts=True)
     if not len(names):

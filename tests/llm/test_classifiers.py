@@ -144,3 +144,9 @@ def test_the_training_sample_is_bounded_and_independent_of_partitioning(spark):
     assert 15 < len(texts) <= 40 and max(marks) <= 200
     assert texts.to_pylist() == ["w" * mark for mark in marks]
     assert labelled_texts(docs.repartition(5), labels.repartition(7), size=40, longest=200)[0] == texts
+
+
+def test_an_even_sample_has_all_of_a_rare_label(spark):
+    docs, labels = documents(spark, ["w"] * 3000), labelled(spark, [int(number < 5) for number in range(3000)])
+    _, marks = labelled_texts(docs, labels, size=40, longest=9, evenly=True)
+    assert (len(marks), marks.sum()) == (40, 5)
