@@ -14,7 +14,7 @@ from natalytics.llm.line_dedup import drop_repeated_lines
 from natalytics.llm.mixing import resample
 from natalytics.llm.quality import score_quality, train_quality_model
 from natalytics.llm.queries import labels_from, language_mixture, packing_plan, read_table
-from natalytics.operators.staging import stage
+from natalytics.sources.scratch import scratch_path, scratch_scope
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -77,8 +77,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder and read back, and the tables that led up to it are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
