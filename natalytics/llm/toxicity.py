@@ -18,6 +18,8 @@ from natalytics.llm.frames import LONGEST_EXAMPLE, labelled_texts
 from natalytics.llm.tasks import list_array, struct_array, text_function
 from natalytics.llm.text import FIRST_BYTES, GOLDEN, LETTERS, Spans, Texts, bounds_of, mix, owners, slices_of
 
+# How UTF-8 begins the punctuation and symbols of Latin-1, of U+2000-2FFF and of CJK, and emoji; and their bytes.
+_MARKS = {b"\xc2": 2, b"\xe2": 3, b"\xe3\x80": 3, b"\xf0\x9f": 4}
 # A token is known by itself and by its first so many bytes, which carries over to its inflections.
 _STEM_BYTES = (4, 5, 6, 7)
 # Lower marginals do not add up, or any text would become toxic by being long.
@@ -26,6 +28,7 @@ _NOTABLE = 0.05
 _LEAST_PAIRS = 5
 # The leading bits of a key that a quick look-up tests before the vocabulary is searched.
 _SCREEN_BITS = 18
+# Near copies almost surely agree in one of so many least hashes.
 _COPY_HASHES = 4
 # Training keeps all tokens near a known word or stem, and one in so many runs of this length of the others.
 _BACKGROUND = 32
@@ -34,7 +37,12 @@ _BACKGROUND = 32
 def _find_tokens(batch: pa.Array) -> tuple[Texts, Spans]:
     """The runs of letters and digits, in lower case. Arrow's lower case keeps every character in its place."""
     texts = Texts.of(pc.utf8_lower(batch))
-    return texts, texts.runs(texts.among(LETTERS + digits.encode()))
+    in_token = texts.among(LETTERS + digits.encode()).copy()
+    for lead, width in _MARKS.items():
+        marks = np.flatnonzero(texts.data == lead[0])
+        marks = marks[texts.heads(marks, marks + len(lead)) == int.from_bytes(lead, "little")]
+        in_token[marks[:, None] + np.arange(width)] = False
+    return texts, texts.runs(in_token)
 
 
 @dataclass(frozen=True)

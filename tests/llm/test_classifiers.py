@@ -79,7 +79,7 @@ def test_toxicity_finds_unseen_toxic_texts(spark, toxicity_model):
 
 def test_toxic_spans_are_code_point_offsets_even_at_the_end_of_a_very_long_text(spark, toxicity_model):
     long = prose(random.Random(2), 15_000)
-    texts = ["İȺ😀 kalo Grubnik, mi nu zxyfod", long, f"{long} zxyfod"]
+    texts = ["İȺ kalo «Grubnik😀, mi nu—zxyfod。", long, f"{long} zxyfod"]
     scored = by_key(score_toxicity(documents(spark, texts), toxicity_model), "doc_id")
     quoted = [[text[start:end] for start, end in scored[number].spans] for number, text in enumerate(texts)]
     assert quoted == [["Grubnik", "zxyfod"], [], ["zxyfod"]]
