@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.llm.frames import deal
 from natalytics.llm.tasks import ship_library
 from natalytics.operators.skew import Limit, attach_summary
 from natalytics.operators.staging import stage
@@ -30,6 +31,23 @@ def _stars(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "parent": nodes[root]}).filter(nodes != nodes[root])
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Replace each bounded run of the links, as they lie in their files, by its stars."""
+    limit = LINKS_PER_TASK.of(links.sparkSession)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if held and sum(map(len, held)) + len(batch) > limit:
+                yield from _stars(pa.Table.from_batches(held)).to_batches()
+                held = []
+            held.append(batch)
+        if held:
+            yield from _stars(pa.Table.from_batches(held)).to_batches()
+
+    return links.coalesce(links.count() // limit + 1).mapInArrow(contract, LINK_SCHEMA)
+
+
 def _settled(links: DataFrame) -> bool:
     """Whether no node has two parents, or has one and is one."""
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
@@ -49,15 +67,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each linked ``node`` but the smallest of its component, that smallest one as ``parent``.
 
     ``links`` has two non-null long columns. Every pass contracts bounded shares of the links inside tasks, then
-    halves the remaining paths with joins, until only stars are left. Links are dealt out by both ends, so a node
+    halves the remaining paths with joins, until only stars are left. No task gathers the links of a node, so it
     may have any number of them.
     """
     ship_library(links.sparkSession)
-    links = links.toDF("node", "parent").distinct()
+    links = links.toDF("node", "parent")
     while True:
-        links = stage(links, "links")
-        part = deal(links.count() // LINKS_PER_TASK.of(links.sparkSession) + 1, "node", "parent")
-        links = stage(links.groupBy(part).applyInArrow(_stars, LINK_SCHEMA), "stars")
+        links = stage(_contracted(stage(links, "links")), "stars")
         if _settled(links):
             return links
         links = _shortcut(links)

@@ -169,7 +169,7 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     block = deal("blocks", "doc_id")
     bridge = F.when(deal(_BRIDGE_EVERY, "pivot", "doc_id") == 0, F.shiftright(block, 1)).otherwise(block)
     placed = members.withColumn("block", F.explode(F.array_distinct(F.array(block, bridge))))
-    return placed.select("doc_id", F.xxhash64("pivot", "block").alias("tile"), F.col("doc_id").alias("group"))
+    return placed.select(F.xxhash64("pivot", "block").alias("tile"), F.col("doc_id").alias("group"), "text")
 
 
 def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -193,24 +193,23 @@ def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame
     return placed.select("doc_id", tile.alias("tile"), "group")
 
 
-def _links(texts: DataFrame, tiles: DataFrame, similarity: _Similarity) -> DataFrame:
-    placed = texts.join(notes_by_document(tiles, "tiles"), "doc_id").select(F.inline("notes"), "text")
-    return map_groups(placed, "tile", similarity.link_tiles, LINK_SCHEMA)
-
-
 def _components(docs: DataFrame, signatures: DataFrame, similarity: _Similarity) -> DataFrame:
     """Each ``node`` that is linked, directly or not, with a smaller id, and the smallest such as ``parent``."""
+    links_in = partial(map_groups, key="tile", compute=similarity.link_tiles, schema=LINK_SCHEMA)
     candidates = docs.join(notes_by_document(_neighbourhoods(signatures), "neighbourhoods"), "doc_id")
     candidates = stage(candidates.dropDuplicates(["doc_id"]).withColumn("bytes", F.octet_length("text")), "candidates")
-    texts, members = candidates.select("doc_id", "text"), candidates.select("doc_id", "bytes", F.inline("notes"))
-    sizes = stage(members.groupBy("pivot").agg(_blocks(members, F.lit(True)).alias("blocks")), "blocks")
-    components = connected_components(_links(texts, _tiles_within_blocks(members.join(sizes, "pivot")), similarity))
-
-    split = sizes.where(F.col("blocks") > 1)
-    if split.isEmpty():
+    members = candidates.select("doc_id", "text", "bytes", F.inline("notes"))
+    sizes = members.groupBy("pivot").agg(_blocks(members, F.lit(True)).alias("blocks"))
+    split = stage(sizes.where(F.col("blocks") > 1), "split-neighbourhoods")
+    split_count = split.count()
+    members = members.join(broadcast_if_few(split, split_count), "pivot", "left")
+
+    components = connected_components(links_in(_tiles_within_blocks(members.fillna({"blocks": 1}))))
+    if not split_count:
         return components
-    tiles = _tiles_across_blocks(members.join(split, "pivot", "left_semi"), components)
-    return connected_components(components.union(_links(texts, tiles, similarity)))
+    tiles = notes_by_document(_tiles_across_blocks(members.dropna(subset="blocks"), components), "tiles")
+    placed = candidates.drop("notes").join(tiles, "doc_id").select(F.inline("notes"), "text")
+    return connected_components(components.union(links_in(placed)))
 
 
 def _similarity(width: int, threshold: float) -> _Similarity:

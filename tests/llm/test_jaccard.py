@@ -92,7 +92,7 @@ def test_an_empty_table(spark):
 
 
 def test_components_that_span_many_tasks(spark, settings):
-    settings({LINKS_PER_TASK.setting: 150})
+    settings({LINKS_PER_TASK.setting: 150, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     source = random.Random(0)
     nodes = source.sample(range(-1000, 1000), 600)
     path, star = pairwise(nodes[:150]), ((nodes[150], node) for node in nodes[150:350])
