@@ -14,15 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.llm.text import SLICE_BYTES, bounds_of, slices_of
+from natalytics.session import set_defaults
 from natalytics.sources import files
 from natalytics.sources.scratch import application_path
 
 _SUM_STRIPE = 4096
+# Larger batches of texts are no faster, and both the executor and its workers keep the memory that they once took.
+_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 
 
 @cache
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it need not be installed there."""
+    """Send the library's source to the executors, once, so that it need not be installed there.
+
+    Unless the session's owner has chosen otherwise, this also bounds the bytes of an Arrow batch.
+    """
+    set_defaults(spark, _ARROW_SETTINGS)
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         folders = [("natalytics", resources.files("natalytics"))]

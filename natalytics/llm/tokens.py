@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -57,34 +57,37 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._general, parsed = Tokenizer.from_str(definition), json.loads(definition)
-        self._general.no_truncation()
-        self._general.no_padding()
+        self._definition, parsed = definition, json.loads(definition)
         self._added = [token["content"] for token in parsed["added_tokens"]]
-        ranks = _merge_ranks(parsed)
-        self._fast = ranks and Encoding("", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._ranks = _merge_ranks(parsed)
+
+    # Both are built on first use, hence inside the tasks, and the general one often never.
+    @cached_property
+    def _fast(self) -> Encoding:
+        return Encoding("", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
-        if self._fast and not any(token in text for token in self._added) and not _has_long_run(text):
+        if self._ranks and not any(token in text for token in self._added) and not _has_long_run(text):
             return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-# Each worker process builds its encoder once.
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 @dataclass(frozen=True)
 class _Cutter:
-    definition: str
+    encoder: Encoder
     capacity: int
     end_id: int
 
     def pieces(self, batch: pa.Array) -> pa.ListArray:
-        encoded = list(map(_encoder(self.definition).encode, batch.fill_null("").to_pylist()))
+        encoded = list(map(self.encoder.encode, batch.fill_null("").to_pylist()))
         totals, end = np.array([len(ids) + 1 for ids in encoded]), np.array([self.end_id], np.uint32)
         ids = np.concatenate([part for ids in encoded for part in (ids, end)], dtype="<u4")
         counts = -(-totals // self.capacity)
@@ -111,6 +114,6 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    cutter = _Cutter(path.read_text(encoding="utf-8"), capacity, end_id)
+    cutter = _Cutter(Encoder(path.read_text(encoding="utf-8")), capacity, end_id)
     schema = "array<struct<piece: int, start: long, length: long, ids: binary>>"
     return docs.select("doc_id", F.inline(text_function(docs.sparkSession, cutter.pieces, schema)("text")))
