@@ -175,10 +175,12 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
 def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
     """The tiles that split neighbourhoods still need: their strays against each other and against all the rest.
 
-    A stray is a member outside the neighbourhood's largest component so far. Strays get the first blocks.
+    A stray is a member outside the neighbourhood's largest component so far. Strays get the first blocks. Of
+    equal texts that are connected already, one is enough.
     """
     known = members.join(components.toDF("doc_id", "group"), "doc_id", "left")
-    members = stage(known.select("pivot", "doc_id", "bytes", F.coalesce("group", "doc_id").alias("group")), "members")
+    copies = known.groupBy("pivot", F.coalesce("group", "doc_id").alias("group"), "digest", "bytes")
+    members = stage(copies.agg(F.min("doc_id").alias("doc_id")).drop("digest"), "members")
     shares = members.groupBy("pivot", "group").count()
     largest = shares.groupBy("pivot").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     members, stray = stage(attach_summary(members, largest, "pivot"), "strays"), F.col("group") != F.col("largest")
@@ -197,8 +199,9 @@ def _components(docs: DataFrame, signatures: DataFrame, similarity: _Similarity)
     """Each ``node`` that is linked, directly or not, with a smaller id, and the smallest such as ``parent``."""
     links_in = partial(map_groups, key="tile", compute=similarity.link_tiles, schema=LINK_SCHEMA)
     candidates = docs.join(notes_by_document(_neighbourhoods(signatures), "neighbourhoods"), "doc_id")
-    candidates = stage(candidates.dropDuplicates(["doc_id"]).withColumn("bytes", F.octet_length("text")), "candidates")
-    members = candidates.select("doc_id", "text", "bytes", F.inline("notes"))
+    summary = {"bytes": F.octet_length("text"), "digest": F.md5("text")}
+    candidates = stage(candidates.dropDuplicates(["doc_id"]).withColumns(summary), "candidates")
+    members = candidates.select("doc_id", "text", *summary, F.inline("notes"))
     sizes = members.groupBy("pivot").agg(_blocks(members, F.lit(True)).alias("blocks"))
     split = stage(sizes.where(F.col("blocks") > 1), "split-neighbourhoods")
     split_count = split.count()
@@ -228,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     result; rows without an id are left out, other columns are ignored, and no rows give no rows.
 
     A group of copies of any size costs linear time. What remains quadratic, in blocks, is comparing the sketches
-    of documents that resemble a large group without linking to it.
+    of distinct texts that resemble a large group without linking to it.
     """
     similarity, docs = _similarity(width, threshold), identified(docs)
     signatures = _signatures(docs, similarity)
