@@ -137,7 +137,7 @@ def _completed(
 
 @job
 def imputed_measurements(
-    study: Study, *, imputations: int = 5, passes: int = 50, seed: int = 0, reject_impossible: bool = False
+    study: Study, *, imputations: int = 5, passes: int = 80, seed: int = 0, reject_impossible: bool = False
 ) -> DataFrame:
     """Complete the labs, vital signs and body measures of every delivery, several times over.
 
@@ -183,7 +183,7 @@ def pool(fits: Sequence[Term]) -> dict[str, object]:
 
 @job
 def matrix_multiple_imputation(
-    study: Study, *, imputations: int = 5, passes: int = 50, seed: int = 0, reject_impossible: bool = False
+    study: Study, *, imputations: int = 5, passes: int = 80, seed: int = 0, reject_impossible: bool = False
 ) -> DataFrame:
     """Estimate adjusted odds ratios of hemorrhage on `imputed_measurements`, pooled by Rubin's rules.
 

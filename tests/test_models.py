@@ -263,7 +263,7 @@ def test_the_sickest_values_survive_and_impossible_ones_go_only_on_request(spark
     folder = write_warehouse(tmp_path, *parts)
 
     def completed(**options):
-        rows = imputation.imputed_measurements(spark, folder, imputations=1, **options)
+        rows = imputation.imputed_measurements(spark, folder, imputations=1, passes=5, **options)
         return rows.where("csn <= 2").sort("csn").select("ast", "min_o2sat", "rejected").collect()
 
     assert completed() == [(400, 78, []), (-1, 970, [])]
