@@ -32,6 +32,9 @@ from natalytics.operators.staging import stage
 BLOCKS_PER_ANCHOR = Limit("spark.natalytics.maxBlocksPerAnchor", 1000)
 
 _SPAN = ["doc_id", "start", "length"]
+_BLOCKS_SCHEMA = """
+    blocks array<struct<start: int, length: int, anchor: long, digest: long>>,
+    echoes array<struct<start: int, length: int>>"""
 _CUT_SCHEMA = "text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -61,32 +64,40 @@ class _Parser:
     window: int
     anchor_words: int
 
-    def blocks(self, batch: pa.Array) -> pa.ListArray:
-        """Each text's blocks, with their first word, number of words, anchor and the digest of their words.
+    def _cut_up(self, phrases: PhraseHashes, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, number of words and anchor of each block of texts that lie end to end.
 
         A block ends as soon as an occurrence of its anchor leaves the window, so it has fewer than twice as many
         words as a window, and no window twice.
         """
-        texts = Texts.of(batch)
-        words = texts.words()
-        phrases, first_word = PhraseHashes(texts.hashes(words)), bounds_of(words.counts)
-        seeds = phrases.of(np.arange(first_word[-1] - self.anchor_words + 1), self.anchor_words)
-        window_counts = np.maximum(words.counts - self.window + 1, 0)
-        windows = ranges(first_word[:-1], window_counts)
+        seeds = phrases.of(np.arange(word_counts.sum() - self.anchor_words + 1), self.anchor_words)
+        window_counts = np.maximum(word_counts - self.window + 1, 0)
+        windows = ranges(bounds_of(word_counts)[:-1], window_counts)
         anchors = _sliding_minimum(seeds, self.window - self.anchor_words + 1)[windows]
-
         opens = (anchors != np.roll(anchors, 1)) | np.roll(seeds[windows] == anchors, 1)
         opens[bounds_of(window_counts)[:-1][window_counts > 0]] = True
         opens = np.flatnonzero(opens)
-        counts = np.diff(np.searchsorted(opens, bounds_of(window_counts)))
-        starts, lengths = windows[opens], np.diff(opens, append=len(windows)) + self.window - 1
-        blocks = struct_array(
-            start=(starts - first_word[:-1].repeat(counts)).astype(np.int32),
-            length=lengths.astype(np.int32),
-            anchor=anchors[opens].view(np.int64),
-            digest=phrases.of(starts, lengths).view(np.int64),
+        return windows[opens], np.diff(opens, append=len(windows)) + self.window - 1, anchors[opens]
+
+    def blocks(self, batch: pa.Array) -> pa.StructArray:
+        """Each text's distinct ``blocks``, and as ``echoes`` the stretches of blocks that it has more than once."""
+        texts = Texts.of(batch)
+        words = texts.words()
+        phrases, first_word = PhraseHashes(texts.hashes(words)), bounds_of(words.counts)
+        starts, lengths, anchors = self._cut_up(phrases, words.counts)
+        text, digests = np.searchsorted(first_word, starts, "right") - 1, phrases.of(starts, lengths).view(np.int64)
+        starts, lengths = (starts - first_word[text]).astype(np.int32), lengths.astype(np.int32)
+
+        _, firsts, kind, copies = np.unique(digests + text, return_index=True, return_inverse=True, return_counts=True)
+        echoed = copies[kind] > 1
+        continues = echoed & np.roll(echoed, 1) & (starts > 0)
+        opens, closes = echoed & ~continues, echoed & ~np.roll(continues, -1)
+        echoes = struct_array(start=starts[opens], length=(starts + lengths)[closes] - starts[opens])
+        blocks = struct_array(start=starts, length=lengths, anchor=anchors.view(np.int64), digest=digests)
+        return struct_array(
+            blocks=list_array(blocks.take(np.sort(firsts)), np.bincount(text[firsts], minlength=len(batch))),
+            echoes=list_array(echoes, np.bincount(text[opens], minlength=len(batch))),
         )
-        return list_array(blocks, counts)
 
     def factors(self, blocks: pa.RecordBatch) -> pa.RecordBatch:
         """Parse every block relative to the others, comparing the words themselves, and list the long factors."""
@@ -177,8 +188,9 @@ def duplicate_factors(docs: DataFrame, window: int = 35) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     spark, docs, parser = docs.sparkSession, identified(docs), _Parser(window, anchor_words=window // 3 + 1)
-    cut_up = text_function(spark, parser.blocks, "array<struct<start: int, length: int, anchor: long, digest: long>>")
-    index = stage(docs.select("doc_id", F.inline(cut_up("text"))), "blocks")
+    cut_up = docs.select("doc_id", text_function(spark, parser.blocks, _BLOCKS_SCHEMA)("text").alias("found"))
+    cut_up = stage(cut_up.select("doc_id", "found.*"), "blocks")
+    index, echoes = (cut_up.select("doc_id", F.inline(name)) for name in ("blocks", "echoes"))
     repeated = index.groupBy("anchor").count().where(F.col("count") > 1)
     shared = stage(attach_summary(index, repeated, "anchor", "left_semi"), "shared-blocks")
     distinct = stage(_distinct_blocks(shared), "distinct-blocks")
@@ -193,7 +205,8 @@ def duplicate_factors(docs: DataFrame, window: int = 35) -> DataFrame:
 
     parsed = map_groups(quoted.where(~crowded), "anchor", parser.factors, "doc_id long, start int, length int")
     windows = _single_windows(quoted.where(crowded), window)
-    return union_all(_whole_factors(shared, distinct), parsed, _whole_factors(windows, _distinct_blocks(windows)))
+    copies = _whole_factors(shared, distinct), _whole_factors(windows, _distinct_blocks(windows))
+    return union_all(echoes, parsed, *copies)
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
