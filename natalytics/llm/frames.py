@@ -76,13 +76,15 @@ def broadcast_if_few(rows: DataFrame, records: int) -> DataFrame:
     return F.broadcast(rows) if records <= BROADCAST_RECORDS.of(rows.sparkSession) else rows
 
 
-def notes_by_document(notes: DataFrame, label: str) -> DataFrame:
-    """Gather rows of a ``doc_id`` and a few numbers into one sorted, distinct list ``notes`` per document.
-
-    The result is staged and sized, ready to be joined with the texts.
-    """
+def gather_notes(notes: DataFrame, label: str) -> DataFrame:
+    """Stage rows of a ``doc_id`` and a few numbers as one sorted, distinct list ``notes`` per document."""
     note = F.struct(*(name for name in notes.columns if name != "doc_id"))
-    lists = stage(notes.groupBy("doc_id").agg(F.sort_array(F.collect_set(note)).alias("notes")), label)
+    return stage(notes.groupBy("doc_id").agg(F.sort_array(F.collect_set(note)).alias("notes")), label)
+
+
+def notes_by_document(notes: DataFrame, label: str) -> DataFrame:
+    """`gather_notes` for notes that are often few: they are counted, and broadcast if within the limit."""
+    lists = gather_notes(notes, label)
     return broadcast_if_few(lists, lists.agg(F.sum(F.size("notes"))).first()[0] or 0)
 
 

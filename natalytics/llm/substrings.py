@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.llm.frames import fields, identified, notes_by_document, with_lookup
+from natalytics.llm.frames import fields, gather_notes, identified, notes_by_document, with_lookup
 from natalytics.llm.tasks import list_array, map_groups, struct_array, text_function
 from natalytics.llm.text import PhraseHashes, Texts, bounds_of, owners, ranges
 from natalytics.operators.rows import union_all
@@ -222,6 +222,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     cut = text_function(docs.sparkSession, _cut, _CUT_SCHEMA)
     return with_lookup(
         docs,
-        notes_by_document(duplicate_factors(docs, window), "duplicate-factors"),
+        gather_notes(duplicate_factors(docs, window), "duplicate-factors"),
         lambda factors: fields(cut("text", factors), "text", "n_words", "n_removed", "spans"),
     )
