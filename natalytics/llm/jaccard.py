@@ -7,7 +7,8 @@ that both follow. Documents are joined on those segments within bands of set siz
 first, which keeps shared boilerplate from bringing strangers together.
 
 Pairs are never listed. Documents that share a segment meet in the neighbourhood of its smallest id, where tasks
-compare bit sketches, verify the sets that come close, and emit just enough links to connect what is similar.
+compare bit sketches, verify the sets that come close, and emit just enough links to connect what is similar, or
+each document's number of links.
 """
 
 from __future__ import annotations
@@ -46,6 +47,24 @@ _BRIDGE_EVERY = 8
 _BITS_PER_DIFFERENCE = 32
 
 
+class _Overlaps:
+    """Intersects one set with many at a time. The sets' ``values`` lie end to end."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        distinct, self._numbers = np.unique(values, return_inverse=True)
+        self._sizes, self._bounds, self._marks = sizes, bounds_of(sizes), np.full(len(distinct), -1)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many values each of the ``others`` has in common with ``one``."""
+        self._marks[self._numbers[self._bounds[one] : self._bounds[one + 1]]] = one
+        common = self._marks[self._numbers[ranges(self._bounds[others], self._sizes[others])]] == one
+        return np.diff(bounds_of(common)[bounds_of(self._sizes[others])])
+
+
+def _tile_bounds(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    return pairwise([*np.unique(batch["tile"].to_numpy(), return_index=True)[1], len(batch)])
+
+
 @dataclass(frozen=True)
 class _Similarity:
     """Two texts are similar if their sets of ``width``-word shingles have a Jaccard index of ``least`` or more."""
@@ -132,10 +151,31 @@ class _Similarity:
         """Links between the groups of each tile's documents."""
         shingles, sizes = shingle_sets(batch["text"], self.width)
         sets, groups = np.split(shingles, bounds_of(sizes)[1:-1]), batch["group"].to_numpy()
-        edges = [*np.unique(batch["tile"].to_numpy(), return_index=True)[1], len(batch)]
-        links = [link for a, b in pairwise(edges) for link in self._spanning_links(sets[a:b], groups[a:b])]
+        links = [link for a, b in _tile_bounds(batch) for link in self._spanning_links(sets[a:b], groups[a:b])]
         return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
 
+    def count_in_tiles(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """For each text of a tile, the ``copies`` of the texts that are similar to it and on another ``side``.
+
+        A pair that also meets in an ``earlier`` neighbourhood is left to that one.
+        """
+        shingles, sizes = shingle_sets(batch["text"], self.width)
+        sets, overlaps = np.split(shingles, bounds_of(sizes)[1:-1]), _Overlaps(shingles, sizes)
+        meetings = _Overlaps(batch["earlier"].flatten().to_numpy(), batch["earlier"].value_lengths().to_numpy())
+        sides, copies, links = batch["side"].to_numpy(), batch["copies"].to_numpy(), np.zeros(len(batch), np.int64)
+        for begin, end in _tile_bounds(batch):
+            sketches = self._bit_sketches(sets[begin:end], sizes[begin:end])
+            for one in range(begin, end):
+                others = np.flatnonzero(sides[begin:end] > sides[one])
+                distances = np.bitwise_count(sketches[others] ^ sketches[one - begin]).sum(axis=1, dtype=np.int64)
+                others = begin + others[self._allows(distances, sizes[one] + sizes[begin + others])]
+                others = others[meetings.between(one, others) == 0]
+                both_sizes = sizes[one] + sizes[others]
+                others = others[self._allows(both_sizes - 2 * overlaps.between(one, others), both_sizes)]
+                links[one] += copies[others].sum()
+                links[others] += copies[one]
+        return pa.record_batch({"doc_id": batch["doc_id"], "links": links}).filter(links > 0)
+
 
 def _signatures(docs: DataFrame, similarity: _Similarity) -> DataFrame:
     """Two passes over the texts: one counts the shingles, and one picks each document's segments by those counts."""
@@ -195,13 +235,17 @@ def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame
     return placed.select("doc_id", tile.alias("tile"), "group")
 
 
-def _components(docs: DataFrame, signatures: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Each ``node`` that is linked, directly or not, with a smaller id, and the smallest such as ``parent``."""
-    links_in = partial(map_groups, key="tile", compute=similarity.link_tiles, schema=LINK_SCHEMA)
+def _candidates(docs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The documents that are in some neighbourhood, each once, with its pivots as ``notes``."""
     candidates = docs.join(notes_by_document(_neighbourhoods(signatures), "neighbourhoods"), "doc_id")
     summary = {"bytes": F.octet_length("text"), "digest": F.md5("text")}
-    candidates = stage(candidates.dropDuplicates(["doc_id"]).withColumns(summary), "candidates")
-    members = candidates.select("doc_id", "text", *summary, F.inline("notes"))
+    return stage(candidates.dropDuplicates(["doc_id"]).withColumns(summary), "candidates")
+
+
+def _components(candidates: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each ``node`` that is linked, directly or not, with a smaller id, and the smallest such as ``parent``."""
+    links_in = partial(map_groups, key="tile", compute=similarity.link_tiles, schema=LINK_SCHEMA)
+    members = candidates.select("doc_id", "text", "bytes", "digest", F.inline("notes"))
     sizes = members.groupBy("pivot").agg(_blocks(members, F.lit(True)).alias("blocks"))
     split = stage(sizes.where(F.col("blocks") > 1), "split-neighbourhoods")
     split_count = split.count()
@@ -215,13 +259,38 @@ def _components(docs: DataFrame, signatures: DataFrame, similarity: _Similarity)
     return connected_components(components.union(links_in(placed)))
 
 
+def _tiles_of_all_blocks(members: DataFrame) -> DataFrame:
+    """A tile per pair of a neighbourhood's blocks. Where a block meets itself, each member is a side of its own."""
+    sizes = members.groupBy("pivot").agg(_blocks(members, F.lit(True)).alias("blocks"))
+    placed, block = attach_summary(members, sizes, "pivot", "inner"), deal("blocks", "doc_id")
+    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tile = F.xxhash64("pivot", F.least(block, "partner"), F.greatest(block, "partner"))
+    side = F.when(block == F.col("partner"), F.col("doc_id")).otherwise(block)
+    return placed.withColumns({"tile": tile, "side": side})
+
+
+def _link_counts(candidates: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each candidate's ``n_links``. Of equal texts only the first is compared, and stands for all its copies."""
+    texts = candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    texts = stage(texts, "distinct-texts")
+    members = candidates.join(texts.drop("digest"), "doc_id").select("*", F.inline("notes"))
+    earlier = F.filter("notes.pivot", lambda pivot: pivot < F.col("pivot")).alias("earlier")
+    tiles = _tiles_of_all_blocks(members).select("tile", "side", "doc_id", "copies", earlier, "text")
+    found = map_groups(tiles, "tile", similarity.count_in_tiles, "doc_id long, links long")
+    totals = texts.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+    totals = totals.select("digest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return candidates.join(totals, "digest").select("doc_id", "n_links")
+
+
 def _similarity(width: int, threshold: float) -> _Similarity:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     return _Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Give each ``doc_id`` its set size ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is the distinct
@@ -232,17 +301,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 
     A group of copies of any size costs linear time. What remains quadratic, in blocks, is comparing the sketches
     of distinct texts that resemble a large group without linking to it.
+
+    ``count_links`` adds ``n_links``, the exact number of other ids that a document links with directly. Equal
+    texts still cost linear time then, but every similar pair of distinct ones must be verified, in blocks.
     """
     similarity, docs = _similarity(width, threshold), identified(docs)
     signatures = _signatures(docs, similarity)
-    components = _components(docs, signatures, similarity)
-    sizes = signatures.select("doc_id", "n_shingles")
-    return with_lookup(sizes, components, lambda smallest: {"component_id": F.coalesce(smallest, "doc_id")})
+    candidates, sizes = _candidates(docs, signatures), signatures.select("doc_id", "n_shingles")
+    components = _components(candidates, similarity)
+    groups = with_lookup(sizes, components, lambda smallest: {"component_id": F.coalesce(smallest, "doc_id")})
+    if not count_links:
+        return groups
+    counts = _link_counts(candidates, similarity)
+    return with_lookup(groups, counts, lambda links: {"n_links": F.coalesce(links, F.lit(0))})
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each of the `near_duplicate_groups`, keep the rows of its smallest id. Rows without an id stay too."""
     similarity, texts = _similarity(width, threshold), identified(docs)
-    copies = _components(texts, _signatures(texts, similarity), similarity).select(F.col("node").alias("doc_id"))
+    candidates = _candidates(texts, _signatures(texts, similarity))
+    copies = _components(candidates, similarity).select(F.col("node").alias("doc_id"))
     copies = broadcast_if_few(copies, copies.count())
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")

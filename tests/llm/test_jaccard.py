@@ -25,7 +25,7 @@ def smallest_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def brute_force(rows, width, threshold):
+def brute_force(rows, width, threshold, count_links=False):
     sets = {}
     for doc_id, text in rows:
         split = (text or "").encode().lower().split()
@@ -34,8 +34,9 @@ def brute_force(rows, width, threshold):
     overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sets, 2))
     least = Fraction(str(threshold))
     links = [(a, b) for a, b, shared in overlaps if shared and shared >= least * (len(sets[a]) + len(sets[b]) - shared)]
-    smallest = smallest_reachable(sets, links)
-    return Counter((doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id, _ in rows if doc_id is not None)
+    smallest, degrees = smallest_reachable(sets, links), Counter(end for link in links for end in link)
+    groups = [(doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id, _ in rows if doc_id is not None]
+    return Counter((*group, degrees[group[0]]) if count_links else group for group in groups)
 
 
 def family(source, size, count):
@@ -72,6 +73,19 @@ def test_neighbourhoods_too_large_for_one_block_lose_no_link(spark, settings):
     assert Counter(rows_of(near_duplicate_groups(documents(spark, rows), 3, 0.9))) == brute_force(rows, 3, 0.9)
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_bytes"), [(5, 0.8, BLOCK_BYTES.default), (3, 0.9, 100_000)])
+def test_every_link_is_counted_once(width, threshold, block_bytes, spark, settings):
+    settings({BLOCK_BYTES.setting: block_bytes})
+    source = random.Random(width)
+    texts = [text for size, count in ((2, 20), (33, 40), (130, 40), (66, 200)) for text in family(source, size, count)]
+    rows = numbered(source, [*texts, *[texts[100]] * 150, texts[100].upper(), *ODD_TEXTS, *ODD_TEXTS])
+    rows += [rows[100], rows[101], (None, texts[100])]
+    docs = with_clashes(documents(spark, rows), "n_links", "copies", "digest")
+    found = near_duplicate_groups(docs, width, threshold, count_links=True)
+    assert found.dtypes[-1] == ("n_links", "bigint")
+    assert Counter(rows_of(found)) == brute_force(rows, width, threshold, count_links=True)
+
+
 def test_the_threshold_is_included_and_whole_long_texts_count(spark):
     long = [f"w{number}" for number in range(200_002)]
     texts = [" ".join(text) for text in (long, long[:180_002], long[20_001:])]
@@ -87,8 +101,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 1, 2, None, 4, 5])
 
 
-def test_an_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(count_links, spark):
+    assert near_duplicate_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_components_that_span_many_tasks(spark, settings):
