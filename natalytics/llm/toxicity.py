@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -32,6 +33,12 @@ _SCREEN_BITS = 18
 _COPY_HASHES = 4
 # Training keeps all tokens near a known word or stem, and one in so many runs of this length of the others.
 _BACKGROUND = 32
+# At most how many telling words chance may account for: as a rule, and where that leaves none.
+_FEW_FLUKES, _MORE_FLUKES = np.exp(-2), 1.0
+
+
+class WeakLabelsWarning(UserWarning):
+    """The labelled documents do not show clearly which words make them toxic."""
 
 
 def _find_tokens(batch: pa.Array) -> tuple[Texts, Spans]:
@@ -168,19 +175,19 @@ def _originals(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
     return original
 
 
-def _telling(keys: np.ndarray, in_toxic: np.ndarray, precision: float) -> np.ndarray:
+def _telling(keys: np.ndarray, in_toxic: np.ndarray, precision: float, flukes: float) -> np.ndarray:
     """Of sorted keys, listed once for each text that has them, those tied to toxic texts beyond chance."""
     distinct, begins, texts = np.unique(keys, return_index=True, return_counts=True)
     share, usual = np.add.reduceat(in_toxic, begins, dtype=int) / texts, (in_toxic.sum() + 1) / (len(keys) + 2)
     cue = np.flatnonzero(share >= max(precision, usual))
     rate = share[cue].clip(max=1 - 1e-9)
     surprise = texts[cue] * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
-    # By Chernoff's bound, chance gives far less than one such key among all that are at least as frequent.
+    # By Chernoff's bound, chance gives fewer than ``flukes`` such keys among all that are at least as frequent.
     rivals = len(texts) - np.searchsorted(np.sort(texts), texts[cue])
-    return distinct[cue[surprise > np.log(rivals) + 2]]
+    return distinct[cue[surprise > np.log(rivals / flukes)]]
 
 
-def _infer_token_labels(tokens: _Tokens, toxic: np.ndarray, precision: float) -> np.ndarray:
+def _infer_token_labels(tokens: _Tokens, toxic: np.ndarray, precision: float, flukes: float) -> np.ndarray:
     """Mark the tokens of toxic texts whose word or stem is telling, be it by occurring or by recurring.
 
     Copies are counted once, or every rare word of a much-copied toxic text would seem to be the reason for it.
@@ -195,7 +202,7 @@ def _infer_token_labels(tokens: _Tokens, toxic: np.ndarray, precision: float) ->
             sightings, times = np.unique(keys[counted] | text[counted].view(np.uint64), return_counts=True)
             witness = sightings % (1 << text_bits)
             seen, in_toxic = sightings - witness, toxic[witness]
-            cues = np.union1d(*(_telling(seen[times >= n], in_toxic[times >= n], precision) for n in (1, 2)))
+            cues = np.union1d(*(_telling(seen[times >= n], in_toxic[times >= n], precision, flukes) for n in (1, 2)))
             marked[_Vocabulary(cues).find(keys)[0]] = True
         marked &= toxic[text]
         witnesses[text[marked]] = False
@@ -263,10 +270,15 @@ def train_from_documents(
 
     The tokens of a toxic document are labelled toxic if, of the documents with their word or stem, at least the
     share ``precision`` is toxic and chance does not explain it. Toxic documents without such a token are skipped.
+    If that would skip them all, weaker evidence is accepted, with a `WeakLabelsWarning`.
     """
     texts, marks = labelled_texts(docs, labels, sample_size, longest)
     parts, toxic = _Tokens.in_slices(texts), marks == 1
-    return _fit(parts, _infer_token_labels(_Tokens.joined(parts), toxic, precision), toxic, penalty)
+    states = _infer_token_labels(_Tokens.joined(parts), toxic, precision, _FEW_FLUKES)
+    if toxic.any() and not states.any():
+        warnings.warn(f"no word stands out in the {toxic.sum()} toxic examples", WeakLabelsWarning, stacklevel=2)
+        states = _infer_token_labels(_Tokens.joined(parts), toxic, precision, _MORE_FLUKES)
+    return _fit(parts, states, toxic, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

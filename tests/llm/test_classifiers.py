@@ -9,7 +9,7 @@ import pytest
 from natalytics.llm.frames import labelled_texts
 from natalytics.llm.language import identify_language, train_classifier
 from natalytics.llm.quality import score_quality, train_quality_model
-from natalytics.llm.toxicity import score_toxicity, train_from_documents, train_from_spans
+from natalytics.llm.toxicity import WeakLabelsWarning, score_toxicity, train_from_documents, train_from_spans
 from tests.comparing import by_key
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, labelled, prose, with_clashes, words
 
@@ -77,6 +77,15 @@ def test_toxicity_finds_unseen_toxic_texts(spark, toxicity_model):
     assert all(row.predicted == row.doc_id % 2 == bool(row.spans) for row in scored)
 
 
+def test_a_handful_of_toxic_examples_give_a_warning_and_still_a_model(spark):
+    source, labels = random.Random(0), [1] * 3 + [0] * 15
+    texts = [f"{prose(source)} {INSULTS[0] * toxic}" for toxic in labels]
+    with pytest.warns(WeakLabelsWarning, match="3 toxic examples"):
+        model = train_from_documents(documents(spark, texts), labelled(spark, labels))
+    scored = by_key(score_toxicity(documents(spark, ["ka lo mi", f"ka {INSULTS[0]} mi"]), model), "doc_id")
+    assert [scored[number].predicted for number in range(2)] == [0, 1]
+
+
 def test_toxic_spans_are_code_point_offsets_even_at_the_end_of_a_very_long_text(spark, toxicity_model):
     long = prose(random.Random(2), 15_000)
     texts = ["İȺ kalo «Grubnik😀, mi nu—zxyfod。", long, f"{long} zxyfod"]
