@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -26,6 +28,9 @@ _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BPE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _LONG_RUN = 2048
+# That pattern always splits where white space begins, whatever comes before and after.
+_BREAK = re.compile(r"(?<=\S)[ \t\r\n]")
+_CHUNK_CHARACTERS = 1 << 16
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -49,17 +54,32 @@ def _has_long_run(text: str) -> bool:
     return any(stretch.isspace() or (" " not in stretch and "\n" not in stretch) for stretch in stretches)
 
 
+def _chunks(text: str, size: int) -> Iterator[str]:
+    """The whole text, cut at the first break after every ``size`` characters."""
+    begin = 0
+    while found := _BREAK.search(text, begin + size):
+        yield text[begin : found.start()]
+        begin = found.start()
+    yield text[begin:]
+
+
+def _spans_breaks(added_token: dict) -> bool:
+    return added_token["rstrip"] or added_token["single_word"] or bool(_BREAK.search(added_token["content"]))
+
+
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives for a definition, without adding special tokens.
 
     For a plain byte-level BPE, ``tiktoken`` applies the same merges several times faster, so it takes all texts
-    that spell out no added token and have no run of characters long enough to exhaust its pattern matcher.
+    that spell out no added token and have no run of characters long enough to exhaust its pattern matcher. Long
+    texts are then encoded in chunks of about ``chunk_characters``, which changes no id and bounds the memory.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, chunk_characters: int = _CHUNK_CHARACTERS) -> None:
         self._definition, parsed = definition, json.loads(definition)
         self._added = [token["content"] for token in parsed["added_tokens"]]
-        self._ranks = _merge_ranks(parsed)
+        self._ranks, self._chunk_characters = _merge_ranks(parsed), chunk_characters
+        self._divisible = bool(self._ranks) and not any(map(_spans_breaks, parsed["added_tokens"]))
 
     # Both are built on first use, hence inside the tasks, and the general one often never.
     @cached_property
@@ -75,6 +95,11 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
+        if self._divisible and len(text) > self._chunk_characters:
+            return np.concatenate([self._encode_whole(chunk) for chunk in _chunks(text, self._chunk_characters)])
+        return self._encode_whole(text)
+
+    def _encode_whole(self, text: str) -> np.ndarray:
         if self._ranks and not any(token in text for token in self._added) and not _has_long_run(text):
             return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
