@@ -301,6 +301,9 @@ _POSSIBLE_VALUES = {
     "hematocrit": (6, 75),
 }
 
+# Columns of the wide table, and how the study's earlier extracts misspell them.
+_COLUMN_ALIASES = {"min_dbp": "in_dbp", "pp_hemoglobin": "pp_hemoblogin"}
+
 
 @dataclass(frozen=True)
 class Site:
@@ -309,6 +312,7 @@ class Site:
     With ``ignore_case``, names, answers, results and ICD-10 codes are recognized in any case, as they would be
     in a database with a case-insensitive collation. Values that are passed on stay as they were charted.
     ``limits`` tell the models which values are possible; no feature of the study is filtered by them.
+    ``aliases`` are the names under which the site's existing analyses know columns of the wide table.
     """
 
     ignore_case: bool = False
@@ -320,6 +324,7 @@ class Site:
     blood_bank: BloodBankCodes = field(default_factory=BloodBankCodes)
     pharmacy: PharmacyCodes = field(default_factory=PharmacyCodes)
     limits: Mapping[str, tuple[float, float]] = _table(_POSSIBLE_VALUES)
+    aliases: Mapping[str, str] = _table(_COLUMN_ALIASES)
 
     def comparable(self, column: str) -> Column:
         """A text column as it is to be compared with the site's wording."""

@@ -207,21 +207,35 @@ def measurement_columns(study: Study) -> DataFrame:
     return rows.select("csn", *named(_body_measures()), *TOPICS["labs"], *TOPICS["vital signs"])
 
 
+def _column_names(site: Site, aliased: bool) -> list[str]:
+    aliases = site.aliases if aliased else {}
+    if unknown := aliases.keys() - set(COLUMNS):
+        raise ValueError(f"the wide table has no column {', '.join(sorted(unknown))}")
+    names = [aliases.get(name, name) for name in COLUMNS]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError("the site's aliases give two columns the same name")
+    return names
+
+
 @job
-def delivery_feature_matrix(study: Study) -> DataFrame:
+def delivery_feature_matrix(study: Study, *, aliased: bool = False) -> DataFrame:
     """Build the study's wide table of 177 risk factors and outcomes.
 
     A delivery has one row for each distinct combination of a baby's birth details and a postpartum
-    blood count. `delivery_feature_table` has the same columns on exactly one row.
+    blood count. `delivery_feature_table` has the same columns on exactly one row. With ``aliased``, the
+    columns are named as the site's ``aliases`` say.
     """
-    return assemble_matrix(compute_stages(with_extracts(study)), study.site)
+    names = _column_names(study.site, aliased)
+    return assemble_matrix(compute_stages(with_extracts(study)), study.site).toDF(*names)
 
 
 @job
-def delivery_feature_table(study: Study) -> DataFrame:
+def delivery_feature_table(study: Study, *, aliased: bool = False) -> DataFrame:
     """Build the wide table with exactly one row per delivery, ready for statistics and models.
 
     Birth details are those of the first record, birth flags hold if they do for any baby, and the
-    postpartum hemoglobin and hematocrit are the lowest readable ones.
+    postpartum hemoglobin and hematocrit are the lowest readable ones. With ``aliased``, the columns are
+    named as the site's ``aliases`` say.
     """
-    return assemble_matrix(compute_stages(with_extracts(study)), study.site, single_row=True)
+    names = _column_names(study.site, aliased)
+    return assemble_matrix(compute_stages(with_extracts(study)), study.site, single_row=True).toDF(*names)

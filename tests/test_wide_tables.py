@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 
 from natalytics import StoredTable
+from natalytics.config import Site
 from natalytics.plans.freeze import data_freeze_changes
 from natalytics.plans.leak_free import leak_free_feature_table
-from natalytics.plans.matrix import COLUMNS, delivery_feature_table
+from natalytics.plans.matrix import COLUMNS, delivery_feature_matrix, delivery_feature_table
 from natalytics.plans.release import pseudonymized_study_release
 from natalytics.quality.required import EmptyFeatureWarning, required_feature_check
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of
@@ -108,3 +109,17 @@ def test_features_without_rules_or_matches_are_named(spark, tmp_path):
     assert statuses == ["no_match", "no_rules", "no_rules", "not_required"]
     messages = {str(warning.message) for warning in caught if warning.category is EmptyFeatureWarning}
     assert len(messages) == 65 and "the lab feature wbc matches nothing in the data" in messages
+
+
+def test_columns_take_the_aliases_of_the_site_on_request(spark, tmp_path):
+    folder = write_warehouse(tmp_path, mother("A"), delivery(1, "A", NOON))
+    wide = delivery_feature_matrix(spark, folder, site=Site.from_json('{"aliases": {"csn": "stay"}}'), aliased=True)
+    renamed = {old: new for old, new in zip(COLUMNS, wide.columns, strict=True) if old != new}
+    assert renamed == {"csn": "stay", "min_dbp": "in_dbp", "pp_hemoglobin": "pp_hemoblogin"}
+    assert [row.stay for row in wide.collect()] == [1]
+
+
+@pytest.mark.parametrize(("aliases", "complaint"), [({"cns": "stay"}, "no column cns"), ({"csn": "RACE"}, "same name")])
+def test_unknown_and_clashing_aliases_are_refused(aliases, complaint, spark, empty):
+    with pytest.raises(ValueError, match=complaint):
+        delivery_feature_table(spark, empty, site=Site(aliases=aliases), aliased=True)
