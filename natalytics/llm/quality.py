@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -28,8 +30,8 @@ def _seen_before(values: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _describe_lines(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each line's own features and its bytes other than white space, and each text's number of lines."""
+def _describe_lines(batch: pa.Array) -> tuple[Iterator[np.ndarray], np.ndarray, np.ndarray]:
+    """The lines' own features, one at a time, their bytes other than white space, and each text's number of lines."""
     texts = Texts.of(batch)
     lines, words = texts.lines(), texts.words()
     word_counts = np.diff(np.searchsorted(words.starts, lines.starts), append=len(words.starts))
@@ -49,17 +51,18 @@ def _describe_lines(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         _seen_before(np.where(opening | np.roll(opening, 1), np.arange(len(hashes), dtype=np.uint64), triples)),
     )
     sizes = line_sums(word_lengths)
-    kind_sizes = [np.add.reduceat(texts.among(kind), lines.starts - 1, dtype=np.int32) for kind in _BYTE_KINDS]
-    shares = [count / np.maximum(sizes, 1) for count in kind_sizes]
-    shares += [line_sums(kind) / np.maximum(word_counts, 1) for kind in word_kinds]
+    kind_sizes = (np.add.reduceat(texts.among(kind), lines.starts - 1, dtype=np.int32) for kind in _BYTE_KINDS)
+    byte_shares = (count / np.maximum(sizes, 1) for count in kind_sizes)
+    word_shares = (line_sums(kind) / np.maximum(word_counts, 1) for kind in word_kinds)
+    shares = (form for share in chain(byte_shares, word_shares) for form in (share, np.sqrt(share)))
     shape = [np.log1p(word_counts) / 5, np.isin(texts.data[lines.ends - 1], _SENTENCE_ENDS)]
-    return np.column_stack([*shares, *np.sqrt(shares), *shape]), sizes, lines.counts
+    return chain(shares, shape), sizes, lines.counts
 
 
-def _with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A constant and the features of each line, the one before and the one after; it stands in for those missing."""
-    line = np.arange(len(own))
-    return np.hstack([np.ones((len(own), 1)), own, own[line - ~first], own[line + ~np.roll(first, -1)]])
+def _contexts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of each line, the one before and the one after; it stands in for those missing."""
+    line = np.arange(len(first))
+    return line, line - ~first, line + ~np.roll(first, -1)
 
 
 @dataclass(frozen=True)
@@ -69,11 +72,19 @@ class QualityModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def _evidence(self, own: Iterator[np.ndarray], first: np.ndarray) -> np.ndarray:
+        """Each line's weighted features, added up as they come, since a text may have millions of lines."""
+        contexts = _contexts(first)
+        effects = np.zeros((len(contexts), len(first)))
+        for weights, feature in zip(self.weights[1:].reshape(len(contexts), -1).T, own, strict=True):
+            effects += np.outer(weights, feature)
+        return self.weights[0] + sum(effect[lines] for effect, lines in zip(effects, contexts))
+
     def assess(self, batch: pa.Array) -> pa.StructArray:
         """Each text's score, and the probability that each of its lines is good."""
         own, sizes, counts = _describe_lines(batch)
         first, text = chain_starts(counts), owners(counts)
-        good = Beliefs.of(_with_neighbours(own, first) @ self.weights, first, self.transitions).marginals()
+        good = Beliefs.of(self._evidence(own, first), first, self.transitions).marginals()
         score = np.bincount(text, good * sizes) / np.maximum(np.bincount(text, sizes), 1)
         return struct_array(score=score, line_scores=list_array(good.astype(np.float32), counts))
 
@@ -88,9 +99,11 @@ def train_quality_model(
     without any example every line is good with probability one half.
     """
     texts, marks = labelled_texts(docs, labels, sample_size, longest)
-    own, _, counts = map(np.concatenate, zip(*(_describe_lines(texts[part]) for part in slices_of(texts))))
+    parts = (_describe_lines(texts[part]) for part in slices_of(texts))
+    own, counts = map(np.concatenate, zip(*((np.column_stack(list(own)), counts) for own, _, counts in parts)))
     first = chain_starts(counts) & (owners(counts) % _SPLICE_EVERY != _SPLICE_EVERY - 1)
-    features, states = _with_neighbours(own, first), np.repeat(marks == 1, counts).astype(int)
+    features = np.hstack([np.ones((len(own), 1)), *(own[lines] for lines in _contexts(first))])
+    states = np.repeat(marks == 1, counts).astype(int)
     return QualityModel(*fit_chain(features.dot, features.T.dot, states, first, penalty))
 
 

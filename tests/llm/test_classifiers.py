@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from natalytics.llm.frames import labelled_texts
@@ -70,6 +72,16 @@ def test_quality_weighs_the_lines_of_a_mixed_text_by_their_length(spark, quality
     assert row.score == pytest.approx(sum(size * good for size, good in zip(sizes, row.line_scores)) / sum(sizes))
 
 
+def test_a_text_of_very_many_lines_takes_little_memory_for_each(quality_model):
+    lines = 200_000
+    tracemalloc.start()
+    [found] = quality_model.assess(pa.array(["a\n" * lines]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found["line_scores"]) == lines + 1
+    assert peak < 300 * lines
+
+
 def test_toxicity_finds_unseen_toxic_texts(spark, toxicity_model):
     source = random.Random(1)
     texts = [insulting(source) if number % 2 else f"{prose(source)} bystander" for number in range(100)]
