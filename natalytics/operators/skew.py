@@ -8,12 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalytics.operators.staging import stage
+from natalytics.operators.staging import stage, stage_and_measure
+from natalytics.session import fits_broadcast, shuffle_partitions
 
 # A key at the limit shows up about this often in the census, which sizes it to within about 10 %.
 _CENSUS_HITS = 100
 # Up to this many heavy keys, a few megabytes, are broadcast. More are shuffled like any table.
 _MOST_BROADCAST_KEYS = 100_000
+# A hot key is cut into this many pieces per partition, which evens out the luck of hashing, but into no piece
+# under so many rows, which keeps the copies of its partner to a hundredth of its own rows.
+_SALTS_PER_PARTITION, _LEAST_ROWS_PER_SALT = 4, 100
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,8 @@ class Limit:
 
 # Rows that one task may sort for a window.
 GROUP_ROWS = Limit("spark.natalytics.maxGroupRows", 100_000)
+# Rows of one key that one task of a salted join may read.
+JOIN_ROWS = Limit("spark.natalytics.maxJoinRows", 10_000)
 # Anchors that each event of an entity may be paired with.
 ANCHORS_PER_ENTITY = Limit("spark.natalytics.maxAnchorsPerEntity", 16)
 # Intervals that each point of a key may be compared with.
@@ -57,20 +63,20 @@ class HeavyKeys:
         return rows.join(self.values, F.struct(*self.keys) == F.col("_heavy_key"), how)
 
 
+def _oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys whose estimated number of ``_rows`` is over the limit."""
+    share = min(1.0, _CENSUS_HITS / limit)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
+    return sizes.where(F.col("_rows") > limit)
+
+
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKeys | None:
     """The keys with more than about ``limit`` rows, or None if there is no such key.
 
     For a large limit the sizes are estimated, so that the census shuffles next to nothing. They only
     decide which of two exact methods a key gets and have no influence on results.
     """
-    share = min(1.0, _CENSUS_HITS / limit)
-    sizes = (
-        rows.select(*keys)
-        .sample(share, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / share).alias("_rows"))
-        .where(F.col("_rows") > limit)
-    )
+    sizes = _oversized(rows, keys, limit)
     count, estimated_rows = sizes.agg(F.count("*"), F.sum("_rows")).first()
     if not count:
         return None
@@ -90,3 +96,50 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. A key may be hot on both sides."""
     return attach_summary(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, census: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left or semi join of ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
+
+    Adaptive splitting goes by compressed bytes, and so overlooks a million copies of one row. Here the rows of a
+    hot key take turns over many salts, whatever they hold, and its lookup rows are copied once for each salt.
+    A lookup that Spark will broadcast needs none of this, so it should be staged. Otherwise the keys are sized now.
+    That stages ``rows``, unless ``census`` is given: a frame that is cheap to read and has the same hot keys.
+    """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"a salted join keeps or drops only rows of its left side, and cannot be {how!r}")
+    if fits_broadcast(lookup):
+        return rows.join(lookup, on, how)
+    if census is None:
+        rows = census = stage(rows, "unsalted")
+    salts = _salts_of_hot_keys(census, on)
+    if salts is None:
+        return rows.join(lookup, on, how)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(salts, F.col(on).eqNullSafe(F.col("_hot_key")), "left").fillna({"_salts": 1}).drop("_hot_key")
+
+    # A task that is run again may get its rows in another order, and must still give each the same salt.
+    hashed = with_salts(rows).withColumn("_hash", F.when(F.col("_salts") > 1, F.xxhash64("*")))
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    spread = hashed.sortWithinPartitions("_hash").withColumn("_salt", F.pmod(turn, "_salts")).drop("_salts", "_hash")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copies = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
+    return spread.join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(census: DataFrame, key: str) -> DataFrame | None:
+    """Each ``_hot_key`` with its number of ``_salts``, for broadcast; None if no key is hot.
+
+    Only the hottest keys are listed. One that is left out holds less than a hundred thousandth of the rows.
+    """
+    spark = census.sparkSession
+    limit = JOIN_ROWS.of(spark)
+    pieces = F.ceil(F.col("_rows") / min(limit, _LEAST_ROWS_PER_SALT))
+    count = F.least(pieces, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark)))
+    hottest = _oversized(census, [key], limit).orderBy(F.desc("_rows"), key).limit(_MOST_BROADCAST_KEYS)
+    listed = hottest.select(F.col(key).alias("_hot_key"), count.alias("_salts"))
+    salts, found = stage_and_measure(listed, "salts", keys=F.count("*"))
+    return F.broadcast(salts) if found["keys"] else None

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
+from natalytics.functions.columns import named
 from natalytics.sources.scratch import scratch_path
 
 Staging = Literal["table", "cache", "lazy"]
@@ -28,3 +29,9 @@ def stage(rows: DataFrame, label: str, mode: Staging = "table") -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_and_measure(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage the rows as a table, and take the named aggregates of them while they are being written."""
+    observation = Observation()
+    return stage(rows.observe(observation, *named(figures)), label), observation.get
