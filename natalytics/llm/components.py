@@ -19,7 +19,7 @@ LINKS_PER_TASK = Limit("spark.natalytics.maxLinksPerTask", 1_000_000)
 LINK_SCHEMA = "node long, parent long"
 
 
-def _stars(links: pa.Table) -> pa.Table:
+def stars(links: pa.Table) -> pa.Table:
     """Links that connect the same nodes, each from a node to the smallest one that it can reach."""
     nodes, ends = np.unique([links["node"].to_numpy(), links["parent"].to_numpy()], return_inverse=True)
     root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
@@ -39,11 +39,11 @@ def _contracted(links: DataFrame) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if held and sum(map(len, held)) + len(batch) > limit:
-                yield from _stars(pa.Table.from_batches(held)).to_batches()
+                yield from stars(pa.Table.from_batches(held)).to_batches()
                 held = []
             held.append(batch)
         if held:
-            yield from _stars(pa.Table.from_batches(held)).to_batches()
+            yield from stars(pa.Table.from_batches(held)).to_batches()
 
     return links.coalesce(links.count() // limit + 1).mapInArrow(contract, LINK_SCHEMA)
 

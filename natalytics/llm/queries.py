@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, applied to the Parquet tables of a folder.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding). Classifiers hold out a fixed fold of the documents, so that anyone can measure
-their accuracy from the result; cleaned texts and token ids are reported as digests.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding). Classifiers hold out a fixed fold of the documents, so that
+anyone can measure their accuracy from the result; cleaned texts and token ids are reported as digests.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalytics.llm.importance import HashedPhrases, fit_importance, importance_ranks
 from natalytics.llm.inner_product import top_inner_products
 from natalytics.llm.jaccard import near_duplicate_groups
 from natalytics.llm.kmeans_tree import approximate_neighbours
@@ -18,6 +19,7 @@ from natalytics.llm.line_dedup import drop_repeated_lines
 from natalytics.llm.mixing import Mixture, fit_mixture
 from natalytics.llm.packing import pack_pieces
 from natalytics.llm.quality import score_quality, train_quality_model
+from natalytics.llm.simhash import simhash_groups
 from natalytics.llm.substrings import drop_repeated_passages
 from natalytics.llm.tokens import token_pieces
 from natalytics.llm.toxicity import score_toxicity, train_from_documents
@@ -117,3 +119,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; see `packing_plan`."""
     return packing_plan(read_table(spark, folder, "documents"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those with 20 words."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_importance(docs, read_table(spark, folder, "benchmark"), HashedPhrases(buckets=10_000, longest=1))
+    return importance_ranks(docs, model, share=0.1, min_words=20, seed=2024)
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose fingerprints of 3-word shingles differ in at most 3 bits."""
+    return simhash_groups(read_table(spark, folder, "documents"), width=3, distance=3, seed=42)
