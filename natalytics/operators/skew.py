@@ -17,7 +17,7 @@ _CENSUS_HITS = 100
 _MOST_BROADCAST_KEYS = 100_000
 # A hot key is cut into this many pieces per partition, which evens out the luck of hashing, but into no piece
 # under so many rows, which keeps the copies of its partner to a hundredth of its own rows.
-_SALTS_PER_PARTITION, _LEAST_ROWS_PER_SALT = 4, 100
+_SALTS_PER_PARTITION, _LEAST_ROWS_PER_SALT = 16, 100
 
 
 @dataclass(frozen=True)
