@@ -20,7 +20,14 @@ from natalytics.functions.columns import ColumnOrName, as_column, named
 from natalytics.operators.intervals import arrivals_and_departures
 from natalytics.operators.ordered import Running, running_max, running_min, running_sum, scan
 from natalytics.operators.rows import union_all
-from natalytics.operators.skew import ANCHORS_PER_ENTITY, HeavyKeys, attach_summary, find_heavy_keys, keep_matching
+from natalytics.operators.skew import (
+    ANCHORS_PER_ENTITY,
+    HeavyKeys,
+    attach_summary,
+    find_heavy_keys,
+    keep_matching,
+    salted_join,
+)
 from natalytics.operators.staging import stage
 
 
@@ -94,12 +101,14 @@ class Anchors:
         by: Sequence[str] = (),
         inclusive: bool = True,
         horizon: Column | None = None,
+        salted: bool = False,
     ) -> DataFrame:
         """Measure the entity's events whose ``time`` is before, or if ``inclusive`` equal to, ``at``.
 
         Gives one row per anchor and combination of ``by`` that has such events, with the key, the
         entity, ``anchor_time`` (the value of ``at``), ``by`` and the measures. A caller that has no use for
         events more than the interval ``horizon`` before the anchor can say so; they may then be skipped.
+        Events that are cheap to read and may hold many copies of a row should be ``salted``; see `salted_join`.
         """
         anchors = self._timed(at)
         events = events.where(F.col(time).isNotNull())
@@ -107,10 +116,10 @@ class Anchors:
         if horizon is not None:
             known &= F.col(time) >= F.col("anchor_time") - horizon
         aggregates = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
-        paired = self._from_pairs(anchors, events, known, by, aggregates)
+        paired = self._from_pairs(anchors, events, known, by, aggregates, salted)
         if self.crowded is None:
             return paired
-        return paired.unionByName(self._from_timeline(anchors, events, measures, time, by, inclusive))
+        return paired.unionByName(self.from_timeline(anchors, events, measures, time, by, inclusive))
 
     def count_current(
         self, events: DataFrame, expiries: Mapping[str, Column], *, time: str, at: ColumnOrName, by: Sequence[str] = ()
@@ -127,7 +136,7 @@ class Anchors:
             return paired
         changes = arrivals_and_departures(events, [self.entity, *by], time, expiries)
         balances = {name: total(name) for name in expiries}
-        return paired.unionByName(self._from_timeline(anchors, changes, balances, time, by, inclusive=True))
+        return paired.unionByName(self.from_timeline(anchors, changes, balances, time, by, inclusive=True))
 
     def events_between(self, events: DataFrame, first: int, last: int, unit: Unit, *, time: str, at: str) -> DataFrame:
         """Pair each anchor with its entity's events from ``first`` to ``last`` steps of ``unit`` after ``at``.
@@ -154,14 +163,21 @@ class Anchors:
         return anchors.where(F.col("anchor_time").isNotNull())
 
     def _from_pairs(
-        self, anchors: DataFrame, events: DataFrame, known: Column, by: Sequence[str], aggregates: Mapping[str, Column]
+        self,
+        anchors: DataFrame,
+        events: DataFrame,
+        known: Column,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+        salted: bool = False,
     ) -> DataFrame:
         if self.crowded is not None:
             anchors = self.crowded.light(anchors)
-        pairs = events.join(anchors, self.entity).where(known)
-        return pairs.groupBy(*anchors.columns, *by).agg(*named(aggregates))
+        on = self.entity
+        pairs = salted_join(events, anchors, on, census=events) if salted else events.join(anchors, on)
+        return pairs.where(known).groupBy(*anchors.columns, *by).agg(*named(aggregates))
 
-    def _from_timeline(
+    def from_timeline(
         self,
         anchors: DataFrame,
         events: DataFrame,
@@ -170,6 +186,7 @@ class Anchors:
         by: Sequence[str],
         inclusive: bool,
     ) -> DataFrame:
+        """`as_of` for the crowded entities alone. ``anchors`` have an ``anchor_time``, and keep all their columns."""
         series = [self.entity, *by]
         instants = stage(_instants(self.crowded.heavy(events), series, time, measures), "instants")
         starts = instants.groupBy(*series).agg(F.min("_time").alias("_start"))

@@ -84,14 +84,14 @@ def summarize_within(intervals: DataFrame, points: DataFrame, key: str, time: st
     """Add to each interval the ``figures`` of its key's points inside it; null without points.
 
     ``intervals`` must be distinct and should be staged. While a key has few of them, each of its points
-    is compared with them all. A key with many gets `_tiles`, so that the work never becomes quadratic.
+    is compared with them all. A key with many gets `tile_intervals`, so that the work is never quadratic.
     """
     crowded = find_heavy_keys(intervals, [key], INTERVALS_PER_KEY.of(intervals.sparkSession))
     ordinary = intervals if crowded is None else crowded.light(intervals)
     is_inside = (F.col(time) >= F.col("start_time")) & (F.col(time) < F.col("end_time"))
     pieces = [points.select(key, time, *figures).join(ordinary, key).where(is_inside)]
     if crowded is not None:
-        pieces.append(_tiles(crowded.heavy(intervals), crowded.heavy(points), key, time, figures))
+        pieces.append(tile_intervals(crowded.heavy(intervals), crowded.heavy(points), key, time, figures))
     contents = union_all(intervals, *(piece.select(*intervals.columns, *figures) for piece in pieces))
     return contents.groupBy(*intervals.columns).agg(*_merged(figures))
 
@@ -100,11 +100,14 @@ def _merged(figures: Figures) -> list[Column]:
     return [figure(name).alias(name) for name, figure in figures.items()]
 
 
-def _tiles(intervals: DataFrame, points: DataFrame, key: str, time: str, figures: Figures) -> DataFrame:
+def tile_intervals(
+    intervals: DataFrame, points: DataFrame, key: str, time: str, figures: Figures, by: Sequence[str] = ()
+) -> DataFrame:
     """Pair each interval with summaries of its points: the widest cells of time that fit inside it.
 
     A cell is taken if it fits and its *block*, the next wider cell, does not. Such a block holds one of
     the interval's ends, so only two blocks of each width are looked up, however long the interval is.
+    Points that differ in the columns ``by`` are summarized apart.
     """
     levels = list(zip(_CELL_WIDTHS, (*_CELL_WIDTHS[1:], _WIDEST), strict=True))
 
@@ -119,8 +122,8 @@ def _tiles(intervals: DataFrame, points: DataFrame, key: str, time: str, figures
     own_cells = [F.struct(*block("_at", *level), floor_to("_at", level[0]).alias("_cell")) for level in levels]
     cells = (
         points.withColumn("_at", ordinal(time, "microsecond"))
-        .select(key, *figures, F.inline(F.array(*own_cells)))
-        .groupBy(*place, "_cell")
+        .select(key, *by, *figures, F.inline(F.array(*own_cells)))
+        .groupBy(*place, "_cell", *by)
         .agg(*_merged(figures))
     )
     edge_blocks = [F.struct(*block(edge, *level)) for level in levels for edge in ("_from", "_to")]
