@@ -51,7 +51,8 @@ def load_flowsheet(study: Study, loaded: StoredTable, quarantine: StoredTable) -
     sound = count_copies(checked.where(passed).drop("outcome"))
     systolic, diastolic = split_pair(F.when(is_item(study.site.chart.pressure), F.col("meas_value")))
     typed = {"number": number("meas_value"), "systolic": number(systolic), "diastolic": number(diastolic)}
-    loaded.replace(sound.withColumns(typed | {"entry_year": F.year("entry_time")}), partition_by=["entry_year"])
+    dated = sound.withColumns(typed | {"entry_year": F.year("entry_time")})
+    loaded.replace(dated, write=lambda table, path: table.write.parquet(path, partitionBy="entry_year"))
 
     faulty = count_copies(checked.where(~passed))
     repeated = union_all(loaded.read(), faulty).where(F.col("copies") > 1)

@@ -1,5 +1,11 @@
 """Declared schemas of the source tables. Times are wall-clock times without a zone."""
 
+from __future__ import annotations
+
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 # Rows of flowsheet_meas, order_results and mar_admin_info that agree in their first two columns
 # are exact copies of one another. The other hospital tables hold each key once.
 HOSPITAL_SCHEMAS = {
@@ -45,7 +51,18 @@ HOSPITAL_SCHEMAS = {
     "code_rule": "rule_id bigint, rule_set string, feature string, match_kind string, match_text string",
 }
 
-# A general event log, to which the same operators apply.
+# A general event log and a shop's orders, to which the same operators apply.
 SCHEMAS = HOSPITAL_SCHEMAS | {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "lineitem": """
+        l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_quantity double, l_extendedprice double,
+        l_discount double, l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz""",
+    "part": "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int",
 }
+
+
+@cache
+def declared_types(table: str) -> dict[str, str]:
+    """The type of each declared column of a table, in order."""
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[table])}

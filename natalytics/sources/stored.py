@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,6 +24,13 @@ _MARKERS = "_committed"
 # A part is merged with the later ones once those hold this many times as many writes as it does.
 _MERGE_RATIO = 3
 
+# Writes rows as Parquet to a new folder.
+Writer = Callable[[DataFrame, str], None]
+
+
+def _write_plainly(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
 
 class _Part(NamedTuple):
     """One write, which stands for all writes from version ``since`` to its own.
@@ -108,6 +115,14 @@ class StoredTable:
         """The key columns; none for a table that is only appended to or replaced."""
         return self._key_of(self._live_parts())
 
+    @property
+    def folder(self) -> str:
+        """The folder of plain Parquet files that holds a table which is in one piece, as it is after `replace`."""
+        parts = self._live_parts()
+        if len(parts) != 1:
+            raise ValueError(f"the table at {self.path} is in {len(parts)} pieces")
+        return f"{self.path}/{parts[0].name}"
+
     def read(self, *, matching: DataFrame | None = None, extents: Sequence[Extent] | None = None) -> DataFrame:
         """The table as of now; later writes do not change the returned frame.
 
@@ -119,10 +134,10 @@ class StoredTable:
         rows = self._rows([part for part in parts if part.may_overlap(extents)], self._key_of(parts), matching, extents)
         return rows.drop(_PLACE)
 
-    def replace(self, rows: DataFrame, tag: str | None = None, *, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. Only tables that are always replaced may be partitioned."""
+    def replace(self, rows: DataFrame, tag: str | None = None, *, write: Writer = _write_plainly) -> None:
+        """Make ``rows`` the whole table. ``write`` may lay out the files, or refuse the rows by raising an error."""
         if not self._is_repeat(tag):
-            self._write(self._placed(rows), tag, since=1, partition_by=partition_by)
+            self._write(self._placed(rows), tag, since=1, write=write)
 
     def add(self, rows: DataFrame, tag: str | None = None, *, extents: Sequence[Extent] | None = None) -> None:
         """Append ``rows``. On a keyed table they must hold each key once, and supersede its stored row."""
@@ -221,7 +236,7 @@ class StoredTable:
         *,
         since: int | None = None,
         extents: Sequence[Extent] | None = None,
-        partition_by: Sequence[str] = (),
+        write: Writer = _write_plainly,
     ) -> None:
         parts = self._live_parts()
         key, version = self._key_of(parts), int(parts[-1].version) + 1 if parts else 1
@@ -230,7 +245,7 @@ class StoredTable:
         extent = f"{min(low for low, _ in extents)}_{max(high for _, high in extents)}" if extents else ""
         part = _Part(f"{version:010d}", str(since or version), tag or "", extent, "-".join(key), uuid4().hex[:12])
         versioned = rows.withColumn(_VERSION, F.lit(version).cast("long")) if key else rows
-        versioned.write.parquet(f"{self.path}/{part.name}", partitionBy=list(partition_by) or None)
+        write(versioned, f"{self.path}/{part.name}")
         files.touch(self.spark, f"{self.path}/{_MARKERS}/{part.name}")
         self.schema = rows.drop(_PLACE).schema
         if self._parts is not None:

@@ -2,50 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from natalytics.session import concurrently
 from natalytics.sources import files
 from natalytics.sources.schemas import SCHEMAS
+from natalytics.sources.source import Source
 
 
-class SourceError(ValueError):
-    """A source table is missing or does not have the declared columns."""
-
-
-class Warehouse(Mapping[str, DataFrame]):
+class Warehouse(Source):
     """The tables ``<folder>/<name>.parquet``, each a file or a folder of files, by name.
 
     ``files_per_batch`` bounds the batches of a feed, so that a backlog is taken in steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> None:
-        self.spark = spark
+        super().__init__(spark)
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
-        self._tables: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self.reread(name)
-        return self._tables[name]
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
-
-    def __len__(self) -> int:
-        return len(SCHEMAS)
 
     def path(self, name: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def reread(self, name: str) -> DataFrame:
-        """The table with the files that it has now, and not those that it had when it was first used."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def feed(self, name: str) -> DataFrame:
@@ -56,25 +39,15 @@ class Warehouse(Mapping[str, DataFrame]):
         # A stream refuses the path of a single file, but takes a pattern that matches nothing else.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def validate(self, names: Iterable[str]) -> None:
-        """Raise `SourceError` with every missing table and every missing or mistyped column.
-
-        A declared schema alone would silently read a missing column as nulls.
-        """
-        problems = [problem for found in concurrently(self.spark, self._problems, names) for problem in found]
-        if problems:
-            raise SourceError(f"{self.folder} cannot be used: {'; '.join(problems)}")
+    def stored_types(self, name: str) -> dict[str, str] | None:
+        # Under the declared schema, a column that the files lack would silently be read as nulls.
+        path = self.path(name)
+        return dict(self.spark.read.parquet(path).dtypes) if files.exists(self.spark, path) else None
 
-    def _problems(self, name: str) -> list[str]:
-        if not files.exists(self.spark, self.path(name)):
-            return [f"table {name} is missing"]
-        found = dict(self.spark.read.parquet(self.path(name)).dtypes)
-        declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[name])}
-        return [
-            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
-            for column, kind in declared.items()
-            if found.get(column) != kind
-        ]
+    def versions(self, names: Iterable[str]) -> dict[str, str]:
+        """The `fingerprint` of each table."""
+        names = list(names)
+        return dict(zip(names, concurrently(self.spark, lambda name: self.fingerprint([name]), names), strict=True))
 
     def listing(self, names: Iterable[str]) -> DataFrame:
         """The ``path``, ``length`` and ``modified`` millisecond of each file of the tables. No data is read."""
