@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from natalytics.features.blood_bank import transfused_units
 from natalytics.features.diagnoses import encounters_coded, icd_codes
 from natalytics.features.flowsheet import CHART_ORDER, chart_rows
-from natalytics.features.labs import POSTPARTUM_HOURS, lab_results, may_be_postpartum, may_be_recent
+from natalytics.features.labs import POSTPARTUM_DAYS, POSTPARTUM_HOURS, RECENT_DAYS, lab_results, of_tests
 from natalytics.features.medications import doses_given
 from natalytics.functions.aggregates import first_row
 from natalytics.functions.clock import span, start_of, within
@@ -58,13 +58,14 @@ def case_figures(*names: str) -> list[Column]:
 
 def on_first_day(study: Study, events: DataFrame, time: str) -> DataFrame:
     """The events of a delivery's stay from its delivery time to 24 hours later, both included."""
-    birth, events = F.col("delivery_time"), events.where(study.near_deliveries(time, 0, 1))
+    birth, events = F.col("delivery_time"), events.where(study.near_deliveries(time, 0, 1).holds)
     return study.during_stay(events).where(F.col(time).between(birth, birth + span(24, "hour")))
 
 
 def loss_entries(study: Study) -> DataFrame:
     """Each distinct entry of a ``loss`` on a delivery's first day, in whole millilitres."""
-    entries = chart_rows(study["flowsheet_meas"], study.site.chart.losses)
+    flowsheet = study.scan("flowsheet_meas", study.near_deliveries("entry_time", 0, 1))
+    entries = study.stays.sift(chart_rows(flowsheet, study.site.chart.losses))
     once = entries.select("csn", *CHART_ORDER, whole_number("meas_value").alias("loss")).distinct()
     return on_first_day(study, once, "entry_time")
 
@@ -108,8 +109,9 @@ def hemoglobin_drop(study: Study) -> DataFrame:
     4 to 48 hours after it. Deliveries that lack either have no row.
     """
     order = ("result_date", "order_proc_id", "line_no")
-    results = lab_results(study, study.site.labs.hemoglobin).select("pat_id", *order, number("ord_value").alias("hgb"))
-    results = results.where(may_be_recent(study, "result_date") | may_be_postpartum(study))
+    in_time = study.near_deliveries("result_date", RECENT_DAYS, POSTPARTUM_DAYS)
+    results = lab_results(study, of_tests(*study.site.labs.hemoglobin), in_time)
+    results = results.select("pat_id", *order, number("ord_value").alias("hgb"))
     results = stage(results.where(F.col("hgb").between(*_PLAUSIBLE_HEMOGLOBIN)).distinct(), "hemoglobin")
 
     baselines = study.anchors.as_of(results, {"baseline": latest(order, "hgb")}, time="result_date", at="delivery_time")

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one on a folder of source tables."""
+"""The command line: list the jobs, or run one on a folder or a database of source tables."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from pathlib import Path
 
 from natalytics.catalog import all_jobs
 from natalytics.config import Site, StudyPeriod
+from natalytics.operators.specification import Specification
 from natalytics.session import build_session
-from natalytics.study import Job
+from natalytics.sources.named import NamedTables
+from natalytics.sources.warehouse import Warehouse
+from natalytics.study import Job, Study
 
 _ROWS_SHOWN = 50
 
@@ -23,6 +26,18 @@ def _period(text: str) -> StudyPeriod:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _specification(path: str) -> Specification:
+    try:
+        return Specification.parse(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    table, name = text.split("=")
+    return table, name
+
+
 # How the value of a job's option is read, by the option's annotation.
 _READERS = {
     "int": {"type": int},
@@ -32,6 +47,7 @@ _READERS = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "Counting": {"choices": ("boundary", "elapsed")},
     "Sequence[StudyPeriod]": {"type": _period, "nargs": "+", "metavar": "START/END"},
+    "Specification": {"type": _specification, "metavar": "JSON_FILE"},
 }
 
 
@@ -45,7 +61,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("folder", help="the folder of the source tables")
+        command.add_argument("source", help="the folder of the source tables or, with --catalog, their database")
+        command.add_argument("--catalog", action="store_true", help="read tables and views of the session's catalog")
+        command.add_argument("--table", type=_renaming, action="append", default=[], metavar="TABLE=CATALOG_NAME")
+        command.add_argument("--input-version", help="a text that changes whenever the catalog's tables do")
         command.add_argument("--period", type=_period, metavar="START/END", help="END is not included")
         command.add_argument("--site", type=Path, help="a JSON file with the site's codes")
         command.add_argument("--result", help="a new folder for the result as Parquet; without it, rows are shown")
@@ -59,11 +78,18 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     jobs = all_jobs()
-    request = _parser(jobs).parse_args(arguments)
-    job = jobs[request.job]
-    site = Site.from_json(request.site.read_text(encoding="utf-8")) if request.site else None
+    parser = _parser(jobs)
+    request = parser.parse_args(arguments)
+    if (request.table or request.input_version) and not request.catalog:
+        parser.error("--table and --input-version need --catalog")
+    job, spark = jobs[request.job], build_session()
+    if request.catalog:
+        tables = NamedTables(spark, request.source, names=dict(request.table), version=request.input_version)
+    else:
+        tables = Warehouse(spark, request.source)
+    site = Site.from_json(request.site.read_text(encoding="utf-8")) if request.site else Site()
     options = {option.name: getattr(request, option.name) for option in _options(job)}
-    result = job(build_session(), request.folder, period=request.period, site=site, **options)
+    result = job.on(Study(spark, tables, request.period or StudyPeriod(), site), **options)
     if request.result:
         result.write.parquet(request.result)
     else:

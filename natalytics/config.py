@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from natalytics.functions.aggregates import Reading
+from natalytics.operators.pushdown import Partitioning
 
 Codes = tuple[str, ...]
 
@@ -304,6 +305,14 @@ _POSSIBLE_VALUES = {
 # Columns of the wide table, and how the study's earlier extracts misspell them.
 _COLUMN_ALIASES = {"min_dbp": "in_dbp", "pp_hemoglobin": "pp_hemoblogin"}
 
+# The large tables, with the time by which a site may have partitioned each. A site adds the partition column.
+_PARTITIONS = {
+    "flowsheet_meas": Partitioning("entry_time"),
+    "order_proc": Partitioning("order_inst"),
+    "order_results": Partitioning("result_date"),
+    "mar_admin_info": Partitioning("taken_time"),
+}
+
 
 @dataclass(frozen=True)
 class Site:
@@ -313,6 +322,7 @@ class Site:
     in a database with a case-insensitive collation. Values that are passed on stay as they were charted.
     ``limits`` tell the models which values are possible; no feature of the study is filtered by them.
     ``aliases`` are the names under which the site's existing analyses know columns of the wide table.
+    ``partitions`` say how the large tables are partitioned by time, so that a study opens only its own months.
     """
 
     ignore_case: bool = False
@@ -325,6 +335,7 @@ class Site:
     pharmacy: PharmacyCodes = field(default_factory=PharmacyCodes)
     limits: Mapping[str, tuple[float, float]] = _table(_POSSIBLE_VALUES)
     aliases: Mapping[str, str] = _table(_COLUMN_ALIASES)
+    partitions: Mapping[str, Partitioning] = _table(_PARTITIONS)
 
     def comparable(self, column: str) -> Column:
         """A text column as it is to be compared with the site's wording."""

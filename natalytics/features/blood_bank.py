@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.config import Site
-from natalytics.features.labs import is_component, lab_results
+from natalytics.features.labs import is_component, lab_results, of_tests
 from natalytics.functions.columns import flag
 from natalytics.functions.labels import classify
 from natalytics.operators.anchored import highest, latest, total
@@ -54,7 +54,7 @@ def red_cell_units(study: Study) -> DataFrame:
 
 def rh_before_delivery(study: Study) -> DataFrame:
     """Each ``csn`` with the ``rh_factor`` that `blood_type` would give from the results reported by its delivery."""
-    results = lab_results(study, [*study.site.labs.rh, *study.site.labs.abo_with_rh])
+    results = lab_results(study, of_tests(*study.site.labs.rh, *study.site.labs.abo_with_rh))
     factor = {"rh_factor": highest(_rh_factor(study.site))}
     return study.anchors.as_of(results, factor, time="result_date", at="delivery_time").select("csn", *factor)
 
@@ -67,7 +67,7 @@ def blood_type(study: Study) -> DataFrame:
     """
     codes = study.site.labs
     types = (
-        lab_results(study, [*codes.abo, *codes.rh, *codes.abo_with_rh])
+        lab_results(study, of_tests(*codes.abo, *codes.rh, *codes.abo_with_rh))
         .groupBy("pat_id")
         .agg(F.max(_abo_group(study.site)).alias("blood_type"), F.max(_rh_factor(study.site)).alias("rh_factor"))
     )
@@ -80,7 +80,7 @@ def blood_type_before_delivery(study: Study) -> DataFrame:
     codes = study.site.labs
     order = ("result_date", "order_proc_id", "line_no")
     typings = (
-        lab_results(study, [*codes.abo, *codes.abo_with_rh])
+        lab_results(study, of_tests(*codes.abo, *codes.abo_with_rh))
         .select("pat_id", *order, _abo_group(study.site).alias("abo"))
         .where(F.col("abo").isNotNull())
         .distinct()

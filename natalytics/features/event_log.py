@@ -1,48 +1,110 @@
-"""The same anchored features on a general event log, where a purchase takes the place of the delivery."""
+"""The same anchored features outside the hospital, where a purchase or an order takes the place of the delivery.
+
+Both jobs only say what their anchors and events are. Their features are data, and any other `Specification` over
+the same columns can be given instead.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalytics.functions.aggregates import any_flag, first_row, last_row
-from natalytics.functions.clock import steps, within
-from natalytics.functions.columns import named
+from natalytics.functions.matching import matches
+from natalytics.operators.anchored import Anchors
 from natalytics.operators.cohorts import build_cohort
+from natalytics.operators.skew import salted_join
+from natalytics.operators.specification import Specification
+from natalytics.operators.specified import compute_features
 from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
-_EVENT_ORDER = ("ts", "event_id", "value")
-_ERROR_HOURS = 24
-_FOLLOW_UP_HOURS = (4, 48)
+_VALUES_SO_FAR = {"window": {"side": "before"}, "value": "value", "ties": "event_id"}
+_VIEWS = _VALUES_SO_FAR | {"match": {"event_type": "view", "value": {"null": False}}}
+_CLICKS = _VALUES_SO_FAR | {"match": {"event_type": "click", "value": {"null": False}}}
+_FOLLOW_UP = {
+    "window": {"side": "after", "nearest": 4, "farthest": 48, "unit": "hour"},
+    "match": {"event_type": "purchase"},
+}
+
+PURCHASE_FEATURES = Specification.parse(
+    [
+        {"name": "first_view", "reduce": "first", **_VIEWS},
+        {"name": "last_view", "reduce": "last", **_VIEWS},
+        {"name": "min_view", "reduce": "min", **_VIEWS},
+        {"name": "max_view", "reduce": "max", **_VIEWS},
+        {"name": "_last_click", "reduce": "last", **_CLICKS},
+        {"name": "recent_value", "on": "row", "first_of": ["last_view", "_last_click"]},
+        {"name": "recent_error", "window": {"farthest": 24, "unit": "hour"}, "match": {"event_type": "error"}},
+        {"name": "later_purchases", "reduce": "count", **_FOLLOW_UP},
+        {"name": "later_value", "reduce": "sum", "value": "value", "default": 0.0, **_FOLLOW_UP},
+    ]
+)
+
+_HISTORY = {"on": "entity", "window": {"side": "before", "inclusive": False, "farthest": 9, "unit": "month"}}
+
+ORDER_FEATURES = Specification.parse(
+    [
+        {
+            "name": "merged_quantity",
+            **_HISTORY,
+            "match": {"p_brand": ["Brand#1", "Brand#2", "Brand#3"]},
+            "latest_per": "p_brand",
+            "reduce": "max",
+            "value": "l_quantity",
+        },
+        {
+            "name": "exposed",
+            **_HISTORY,
+            "match": {"any": [{"p_name": {"prefix": "red"}}, {"p_type": "PROMO", "p_brand": {"not_in": "Brand#1"}}]},
+        },
+        {
+            "name": "returned_parts",
+            "on": "anchor",
+            "match": {"l_returnflag": "R"},
+            "reduce": "list",
+            "value": "l_partkey",
+        },
+        {"name": "flagged", "on": "row", "match": {"exposed": 1, "returned_parts": {"empty": False}}},
+    ]
+)
+
+
+def _finite(rows: DataFrame) -> DataFrame:
+    """The rows with nulls in place of NaN and the infinities."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in doubles})
 
 
 @job
-def purchase_anchor_features(study: Study, *, since: date = date(2024, 1, 10)) -> DataFrame:
+def purchase_anchor_features(
+    study: Study, *, since: date = date(2024, 1, 10), features: Specification = PURCHASE_FEATURES
+) -> DataFrame:
     """Describe each user's activity before and after their first purchase from ``since`` on."""
+    events = _finite(study["events"])
+    purchases = events.where(F.col("event_type") == "purchase")
+    firsts = stage(build_cohort(purchases, "user_id", {"anchor_ts": F.min("ts")}, time="ts", start=since), "anchors")
+    anchors = Anchors(firsts, key="user_id", entity="user_id")
+    return compute_features(anchors, events, features, time="ts", at="anchor_ts")
+
+
+@job
+def specified_order_features(study: Study, *, features: Specification = ORDER_FEATURES) -> DataFrame:
+    """Give every dated order the ``features`` of its own lines, and of what was shipped to its customer.
 
-    def is_a(kind: str) -> Column:
-        return F.col("event_type") == kind
-
-    events = study["events"].withColumn("value", F.when(F.abs("value") < float("inf"), F.col("value")))
-    purchases = events.where(is_a("purchase"))
-    anchors = stage(build_cohort(purchases, "user_id", {"anchor_ts": F.min("ts")}, time="ts", start=since), "anchors")
-
-    before = F.col("ts") <= F.col("anchor_ts")
-    view, click = (before & is_a(kind) & F.col("value").isNotNull() for kind in ("view", "click"))
-    later = is_a("purchase") & steps("anchor_ts", "ts", "hour").between(*_FOLLOW_UP_HOURS)
-    last_view = last_row(_EVENT_ORDER, where=view)["value"]
-    features = {
-        "first_view": first_row(_EVENT_ORDER, where=view)["value"],
-        "last_view": last_view,
-        "min_view": F.min(F.when(view, F.col("value"))),
-        "max_view": F.max(F.when(view, F.col("value"))),
-        "recent_value": F.coalesce(last_view, last_row(_EVENT_ORDER, where=click)["value"]),
-        "recent_error": any_flag(before & is_a("error") & within("ts", "anchor_ts", _ERROR_HOURS, "hour")),
-        "later_purchases": F.count_if(later),
-        "later_value": F.zeroifnull(F.sum(F.when(later, F.col("value")))),
-    }
-    relevant = events.join(anchors, "user_id").where(view | click | is_a("error") | is_a("purchase"))
-    return relevant.groupBy("user_id", "anchor_ts").agg(*named(features))
+    An event is an order line, at the time it was shipped, with the columns of its part. By default an order gets the
+    greatest of three brands' latest quantities and an exposure flag, both from the nine months before it, the list of
+    its returned parts, and a flag for being exposed and having returns.
+    """
+    orders, lines = study["orders"], _finite(study["lineitem"]).withColumnRenamed("l_orderkey", "o_orderkey")
+    parts = study["part"].withColumnRenamed("p_partkey", "l_partkey")
+    features.check(orders.columns, [*lines.columns, *parts.columns, "o_custkey"])
+    named = {column for feature in features.reduced for column in feature.columns}
+    unused = {*lines.columns, *parts.columns} - {"o_orderkey", "l_partkey", "l_shipdate", *named}
+    events = salted_join(lines.drop(*unused), parts.drop(*unused), "l_partkey", "left", census=lines)
+    events = events.where(matches({"any": [feature.match for feature in features.reduced]}))
+    events = stage(salted_join(events, orders.drop("o_orderdate"), "o_orderkey", census=lines), "order-lines")
+    anchors = Anchors(orders.dropna(subset="o_orderdate"), key="o_orderkey", entity="o_custkey")
+    described = compute_features(anchors, events, features, time="l_shipdate", at="o_orderdate")
+    return described.drop("o_custkey", "o_orderdate")

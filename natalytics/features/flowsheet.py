@@ -39,10 +39,10 @@ def is_placed() -> Column:
     return F.col("csn").isNotNull() & F.col("entry_time").isNotNull()
 
 
-def charted_before_birth(study: Study, flowsheet: DataFrame, items: Iterable[str]) -> DataFrame:
+def charted_before_birth(study: Study, items: Iterable[str]) -> DataFrame:
     """The rows of ``items`` entered during a delivery's stay, up to and including the delivery time."""
-    rows = chart_rows(flowsheet, items).where(study.near_deliveries("entry_time", None, 0))
-    return study.during_stay(rows).where(F.col("entry_time") <= F.col("delivery_time"))
+    flowsheet = study.scan("flowsheet_meas", study.near_deliveries("entry_time", None, 0)).drop("load_time")
+    return study.scanned_during_stay(chart_rows(flowsheet, items)).where(F.col("entry_time") <= F.col("delivery_time"))
 
 
 def vital_signs(items: ChartItems) -> dict[str, str]:
@@ -88,7 +88,7 @@ def blood_loss_totals(study: Study, *, whole: bool = True) -> DataFrame:
     millilitre before they are added, unless ``whole`` is off.
     """
     volumes = study.site.chart.volumes
-    entries = chart_rows(study["flowsheet_meas"], volumes.values())
+    entries = study.stays.sift(chart_rows(study["flowsheet_meas"], volumes.values()))
     entries = entries.withColumn("volume", whole_number("meas_value") if whole else number("meas_value"))
     totals = entries.groupBy("csn").agg(*sums_by_code("flo_meas_id", "volume", volumes))
     return study.during_stay(totals).select("csn", "pat_id", *volumes)
@@ -113,7 +113,7 @@ def admission_vitals(study: Study, *, whole: bool = True) -> DataFrame:
         picks[f"min_{sign}"] = Pick(code, "min_number")
     picks |= {name: Pick(code, "last_text") for name, code in items.observations.items()}
 
-    rows = charted_before_birth(study, study["flowsheet_meas"], [*items.measurements, *items.observations.values()])
+    rows = charted_before_birth(study, [*items.measurements, *items.observations.values()])
     read = whole_number if whole else number
     rows = split_pressures(rows, items)
     wide = pivot_measures(rows, ["csn", "pat_id"], "flo_meas_id", "meas_value", CHART_ORDER, picks, read)
@@ -128,10 +128,11 @@ def preadmission_vitals(study: Study, *, whole: bool = True) -> DataFrame:
     count only from the month of admission or the one before.
     """
     items = study.site.chart
-    rows = study["flowsheet_meas"].where(is_item(items.height, items.weight, items.bmi))
+    flowsheet = study.scan("flowsheet_meas", study.until_admissions("entry_time")).drop("pat_enc_csn_id", "load_time")
+    rows = study.mothers.sift(flowsheet.where(is_item(items.height, items.weight, items.bmi)))
     last = {"last": latest(CHART_ORDER, "meas_value")}
     found = study.anchors.as_of(
-        rows, last, time="entry_time", at="hosp_admsn_time", by=["flo_meas_id"], inclusive=False
+        rows, last, time="entry_time", at="hosp_admsn_time", by=["flo_meas_id"], inclusive=False, salted=True
     )
     usable = is_item(items.height) | within("last.entry_time", "anchor_time", _BODY_MEASURE_MONTHS, "month")
     wide = gather_by_code(found, ["csn", "pat_id"], "flo_meas_id", F.when(usable, F.col("last.meas_value")), "texts")
@@ -149,7 +150,7 @@ def preadmission_vitals(study: Study, *, whole: bool = True) -> DataFrame:
 def nursing_checklist(study: Study) -> DataFrame:
     """Turn the risk checklist that nurses fill in before the delivery into 18 flags, grades and texts."""
     questions = study.site.checklist.questions
-    answers = charted_before_birth(study, study["flowsheet_meas"], [question.item for question in questions.values()])
+    answers = charted_before_birth(study, [question.item for question in questions.values()])
     features = {name: answer_to(question, study.site) for name, question in questions.items()}
     return answers.groupBy("csn", "pat_id").agg(*named(features))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ from natalytics.functions.labels import classify
 from natalytics.functions.numbers import number
 from natalytics.operators.anchored import highest, latest
 from natalytics.operators.codes import match_rules
+from natalytics.operators.pushdown import Between, Condition, OneOf, where_all
+from natalytics.operators.selective import join_where_all
+from natalytics.operators.specification import Specification
+from natalytics.operators.specified import compute_features
 from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
@@ -30,6 +34,7 @@ ANALYTES = tuple(
 
 # The first and last hour step after a delivery at which a blood count shows what was lost.
 POSTPARTUM_HOURS = (4, 48)
+POSTPARTUM_DAYS = math.ceil(POSTPARTUM_HOURS[1] / 24)
 
 # How far back results count: tests of the pregnancy, routine tests, and glucose, which changes fast.
 _PREGNANCY = (9, "month")
@@ -48,13 +53,24 @@ def is_component(*components: str) -> Column:
     return F.col("component_id").isin(*components)
 
 
-def lab_results(study: Study, components: Iterable[str] | None = None) -> DataFrame:
-    """The results of the study's mothers, or those of ``components``, with ``pat_id`` and ``order_inst``."""
-    results = study.tables.get(MOTHERS_RESULTS)
-    if results is None:
-        orders = study.anchors.relevant(study["order_proc"]).select("order_proc_id", "pat_id", "order_inst")
-        results = study["order_results"].join(orders, "order_proc_id")
-    return results if components is None else results.where(is_component(*components))
+def of_tests(*components: str) -> OneOf:
+    """`is_component` as a condition for a scan."""
+    return OneOf("component_id", components)
+
+
+def mothers_orders(study: Study, *conditions: Condition) -> DataFrame:
+    """The ``order_proc_id``, ``pat_id`` and ``order_inst`` of the study's mothers' orders that meet the conditions."""
+    orders = study.scan("order_proc", *conditions).select("order_proc_id", "pat_id", "order_inst")
+    return study.anchors.relevant(study.mothers.sift(orders))
+
+
+def lab_results(study: Study, *conditions: Condition) -> DataFrame:
+    """The results of the study's mothers that meet the conditions, with ``pat_id`` and ``order_inst``."""
+    extract = study.tables.get(MOTHERS_RESULTS)
+    if extract is not None:
+        return where_all(extract, conditions)
+    results, orders = partial(study.scan, "order_results"), partial(mothers_orders, study)
+    return join_where_all(results, orders, "order_proc_id", conditions)
 
 
 def analytes_by_component(study: Study) -> DataFrame:
@@ -63,39 +79,50 @@ def analytes_by_component(study: Study) -> DataFrame:
     return stage(matches.groupBy("component_id").agg(F.collect_set("feature").alias("analytes")), "analytes")
 
 
-def may_be_recent(study: Study, time: str = "order_inst") -> Column:
-    """A scan filter for the results that can be of some delivery's month or the one before."""
-    return study.near_deliveries(time, RECENT_DAYS, 0)
+def may_be_recent(study: Study) -> Between:
+    """A condition for the orders that can be of some delivery's month or the one before."""
+    return study.near_deliveries("order_inst", RECENT_DAYS, 0)
 
 
-def may_be_postpartum(study: Study) -> Column:
-    """A scan filter for the results that can fall in some delivery's `POSTPARTUM_HOURS`."""
-    return study.near_deliveries("result_date", 0, math.ceil(POSTPARTUM_HOURS[1] / 24))
+def may_be_postpartum(study: Study) -> Between:
+    """A condition for the results that can fall in some delivery's `POSTPARTUM_HOURS`."""
+    return study.near_deliveries("result_date", 0, POSTPARTUM_DAYS)
 
 
-def _recent_results(study: Study, counting: Counting, unmatched: bool, reported: bool = False) -> DataFrame:
-    """Each delivery's last recent result of every test, once per ``analyte`` that the test measures.
-
-    With ``unmatched``, results that count for no analyte are kept with a null one, as evidence that labs were drawn.
-    """
+def _recent_results(study: Study, counting: Counting) -> DataFrame:
+    """Each delivery's last recent result of every test, once per ``analyte`` for which it counts."""
     analytes = analytes_by_component(study)
-    results = lab_results(study).where(may_be_recent(study))
-    results = results.join(analytes, "component_id", "left" if unmatched else "inner")
-    results = results.withColumn("component_id", F.when(F.col("analytes").isNotNull(), F.col("component_id")))
-    if reported:
-        results = results.where(study.near_deliveries("result_date", None, 0))
-    results = results.withColumn("known", F.greatest("order_inst", "result_date") if reported else F.col("order_inst"))
+    results = lab_results(study, may_be_recent(study)).join(analytes, "component_id", "left_semi")
     last, horizon = {"last": latest(LAB_ORDER, "ord_value")}, span(RECENT_DAYS, "day")
-    found = study.anchors.as_of(results, last, time="known", at="delivery_time", by=["component_id"], horizon=horizon)
-    counts = (F.col("analyte") != "glucose") | within("last.order_inst", "anchor_time", *_FRESH, counting)
+    found = study.anchors.as_of(
+        results, last, time="order_inst", at="delivery_time", by=["component_id"], horizon=horizon
+    )
     return (
         found.where(within("last.order_inst", "anchor_time", *_RECENT, counting))
-        .join(analytes, "component_id", "left")
-        .withColumn("analyte", F.explode_outer("analytes"))
-        .select("csn", "pat_id", F.when(counts, F.col("analyte")).alias("analyte"), "last.ord_value")
+        .join(analytes, "component_id")
+        .withColumn("analyte", F.explode("analytes"))
+        .where((F.col("analyte") != "glucose") | within("last.order_inst", "anchor_time", *_FRESH, counting))
+        .select("csn", "analyte", "last.ord_value")
     )
 
 
+def _merged_analytes(counting: Counting, reported: bool) -> Specification:
+    """For each analyte the greatest of its tests' last values, and as ``_drawn`` whether any test at all is recent."""
+
+    def looking_back(steps: int, unit: str) -> dict[str, object]:
+        window = {"farthest": steps, "unit": unit, "counting": counting, "known": "result_date" if reported else None}
+        return {"on": "entity", "window": window}
+
+    merging = {"latest_per": ["component_id", "analytes"], "ties": LAB_ORDER[1:], "reduce": "max", "value": "ord_value"}
+    analytes = [
+        {"name": name, "match": {"analytes": {"has": name}}}
+        | looking_back(*(_FRESH if name == "glucose" else _RECENT))
+        | merging
+        for name in ANALYTES
+    ]
+    return Specification.parse([{"name": "_drawn"} | looking_back(*_RECENT), *analytes])
+
+
 @job
 def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFrame:
     """Give each pregnancy's group B strep status and its last glucose tolerance results.
@@ -109,9 +136,9 @@ def pregnancy_labs(study: Study, *, counting: Counting = "boundary") -> DataFram
     for status, text in screens.items():
         has_status = is_component(codes.strep) & (study.site.comparable("ord_value") == text)
         measures[f"screen_{status}"] = highest(F.when(has_status, F.col("order_inst")))
-    results = lab_results(study, [codes.strep, *codes.glucose_tolerance.values()])
+    screening = of_tests(codes.strep, *codes.glucose_tolerance.values())
     found = study.anchors.as_of(
-        results.where(study.near_deliveries("order_inst", _PREGNANCY_DAYS, 0)),
+        lab_results(study, screening, study.near_deliveries("order_inst", _PREGNANCY_DAYS, 0)),
         measures,
         time="order_inst",
         at="delivery_time",
@@ -139,17 +166,20 @@ def predelivery_labs(
     which '9.8' beats '10.2'; ``numeric`` takes the greatest number instead. A test counts once it is
     ordered or, with ``reported``, only once its result is there too.
     """
-    value = number("ord_value") if numeric else F.col("ord_value")
-    deliveries = _recent_results(study, counting, unmatched=True, reported=reported).groupBy("csn", "pat_id")
-    return deliveries.pivot("analyte", list(ANALYTES)).agg(F.max(value))
+    in_time = [may_be_recent(study), *([study.near_deliveries("result_date", None, 0)] if reported else [])]
+    results = lab_results(study, *in_time).join(analytes_by_component(study), "component_id", "left")
+    if numeric:
+        results = results.withColumn("ord_value", number("ord_value"))
+    features = _merged_analytes(counting, reported)
+    merged = compute_features(study.anchors, results, features, time="order_inst", at="delivery_time", having="_drawn")
+    return merged.drop("delivery_time")
 
 
 @job
 def predelivery_labs_numeric(study: Study, *, counting: Counting = "boundary") -> DataFrame:
     """List the analytes of `predelivery_labs` by number as well as text, and mark where the text misleads."""
     merged = (
-        _recent_results(study, counting, unmatched=False)
-        .where(F.col("analyte").isNotNull())
+        _recent_results(study, counting)
         .withColumn("number", number("ord_value"))
         .groupBy("csn", "analyte")
         .agg(
@@ -176,7 +206,7 @@ def postpartum_labs(study: Study, *, numeric: bool = False) -> DataFrame:
         "pp_hemoglobin": F.min(F.when(is_component(*codes.hemoglobin), value)),
         "pp_hematocrit": F.min(F.when(is_component(*codes.hematocrit), value)),
     }
-    draws = lab_results(study).where(may_be_postpartum(study)).groupBy("pat_id", "result_date").agg(*named(columns))
+    draws = lab_results(study, may_be_postpartum(study)).groupBy("pat_id", "result_date").agg(*named(columns))
     pairs = study.anchors.events_between(draws, *POSTPARTUM_HOURS, "hour", time="result_date", at="delivery_time")
     return pairs.select("csn", "result_date", "pat_id", *columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 from natalytics.config import DrugSet, PharmacyCodes
 from natalytics.functions.aggregates import any_flag
 from natalytics.functions.clock import steps
-from natalytics.functions.columns import any_of, named
+from natalytics.functions.columns import named
 from natalytics.functions.doses import concentration_factor, infused_sixtieths, stop_time, total_amount
+from natalytics.functions.matching import Match, matches
 from natalytics.operators.ordered import Step, following, position, scan
+from natalytics.operators.pushdown import Condition, where_all
 from natalytics.operators.rows import count_copies, repeat_rows
+from natalytics.operators.selective import KeyFilter
+from natalytics.operators.specification import Feature, Specification
+from natalytics.operators.specified import compute_features, matching_events
 from natalytics.study import Study, job
 
 EXPOSURES = (
@@ -35,22 +41,25 @@ BLEEDING_DRUGS = (*UTEROTONICS, "txa")
 # Sorting by these columns puts an order's actions in time order and tells any two apart.
 ACTION_ORDER = ("taken_time", "line_no")
 
+# The name under which a study may hold its `stay_actions` ready cut.
+STAY_ACTIONS = "stay_actions"
 
-def _fits(drugs: DrugSet) -> Column:
-    criteria = [F.col("generic_name").startswith(prefix) for prefix in drugs.name_prefixes]
-    if drugs.medications:
-        criteria.append(F.col("medication_id").isin(*drugs.medications))
-    if drugs.generics:
-        criteria.append(F.col("generic_code").isin(*drugs.generics))
-    if drugs.groupers:
-        criteria.append(F.arrays_overlap("groupers", F.lit(list(drugs.groupers))))
-    fits = any_of(criteria)
-    return fits & ~F.col("generic_code").isin(*drugs.except_generics) if drugs.except_generics else fits
+
+def _drug_match(drugs: DrugSet) -> Match:
+    criteria = [
+        {"generic_name": {"prefix": drugs.name_prefixes}},
+        {"medication_id": drugs.medications},
+        {"generic_code": drugs.generics},
+        {"groupers": {"has": drugs.groupers}},
+    ]
+    stated = (drugs.name_prefixes, drugs.medications, drugs.generics, drugs.groupers)
+    exceptions = {"generic_code": {"not_in": drugs.except_generics}} if drugs.except_generics else {}
+    return {"any": list(compress(criteria, stated))} | exceptions
 
 
 def is_drug(codes: PharmacyCodes, *names: str) -> Column:
     """Whether a row of `drug_orders` belongs to one of the site's named drug sets."""
-    return any_of(_fits(codes.drugs[name]) for name in names)
+    return matches({"any": [_drug_match(codes.drugs[name]) for name in names]})
 
 
 def is_given(codes: PharmacyCodes) -> Column:
@@ -81,18 +90,32 @@ def known_drugs(study: Study) -> DataFrame:
     return entries.where(~is_generic & F.col("generic").isNotNull()).select(*named(columns))
 
 
-def drug_orders(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
-    """The orders of all `known_drugs`, or of the site's drug sets named in ``drugs``."""
-    known = known_drugs(study)
+def drug_orders(study: Study, drugs: Iterable[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The orders, or those ``among`` some, of all `known_drugs` or of the site's drug sets named in ``drugs``."""
+    known, orders = known_drugs(study), study["order_med"] if among is None else among
     if drugs is not None:
         known = known.where(is_drug(study.site.pharmacy, *drugs))
-    return study["order_med"].withColumnRenamed("pat_enc_csn_id", "csn").join(known, "medication_id")
+    return orders.withColumnRenamed("pat_enc_csn_id", "csn").join(known, "medication_id")
+
+
+def stay_orders(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
+    """The `drug_orders` of the delivery stays, and perhaps some others, which a join to the deliveries removes."""
+    return drug_orders(study, drugs, study.stays.sift(study["order_med"], "pat_enc_csn_id"))
+
+
+def stay_actions(study: Study, *conditions: Condition) -> DataFrame:
+    """The actions that meet the conditions, cut down in the scan to about those on the delivery stays' orders."""
+    extract = study.tables.get(STAY_ACTIONS)
+    if extract is not None:
+        return where_all(extract, conditions)
+    orders = study.scanned_during_stay(study["order_med"].select("order_med_id", F.col("pat_enc_csn_id").alias("csn")))
+    return KeyFilter(orders.select("order_med_id"), "order_med_id").sift(study.scan("mar_admin_info", *conditions))
 
 
 def doses_given(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
-    """Each distinct ``taken_time`` at which a dose was given under one of the `drug_orders`, with its columns."""
-    given = study["mar_admin_info"].where(is_given(study.site.pharmacy)).select("order_med_id", "taken_time").distinct()
-    return given.join(drug_orders(study, drugs), "order_med_id")
+    """Each distinct ``taken_time`` at which a dose was given under one of the `stay_orders`, with its columns."""
+    given = stay_actions(study).where(is_given(study.site.pharmacy)).select("order_med_id", "taken_time").distinct()
+    return given.join(stay_orders(study, drugs), "order_med_id")
 
 
 def with_successors(actions: DataFrame, census: DataFrame | None = None, more: Step | None = None) -> DataFrame:
@@ -106,9 +129,8 @@ def with_successors(actions: DataFrame, census: DataFrame | None = None, more: S
     return scan(timed, ["order_med_id"], ACTION_ORDER, columns, census=census)
 
 
-def starting_actions(study: Study, orders: DataFrame) -> DataFrame:
-    """The distinct starting actions of ``orders``, with ``copies``, ``next_time`` and the order's columns."""
-    log = study["mar_admin_info"]
+def starting_actions(study: Study, log: DataFrame, orders: DataFrame) -> DataFrame:
+    """The log's distinct starting actions on ``orders``, with ``copies``, ``next_time`` and the order's columns."""
     # Copies of a row compress too well for Spark to see them as a hot key, so they are counted before the join.
     timed = log.drop("dose_unit_c", "load_time").dropna(subset="taken_time")
     actions = count_copies(timed).join(orders, "order_med_id")
@@ -118,9 +140,9 @@ def starting_actions(study: Study, orders: DataFrame) -> DataFrame:
 
 def infusion_intervals(study: Study, drugs: Iterable[str] | None = None) -> DataFrame:
     """One row per stretch, from ``start_time`` to ``end_time``, in which an infusion ran at a fixed rate."""
-    orders = drug_orders(study, drugs).where(F.col("csn").isNotNull())
+    orders = drug_orders(study, drugs).select("order_med_id", "csn", "generic_code", "order_end_time")
     return (
-        starting_actions(study, orders.select("order_med_id", "csn", "generic_code", "order_end_time"))
+        starting_actions(study, study["mar_admin_info"], orders.where(F.col("csn").isNotNull()))
         .withColumns({"start_time": F.col("taken_time"), "end_time": F.coalesce("next_time", "order_end_time")})
         .where((F.col("infusion_rate") > 0) & (F.col("end_time") > F.col("start_time")))
         .select("order_med_id", "line_no", "csn", "generic_code", "start_time", "end_time", "infusion_rate")
@@ -130,7 +152,7 @@ def infusion_intervals(study: Study, drugs: Iterable[str] | None = None) -> Data
 def _doses(study: Study, drugs: tuple[str, ...], clip: str | None) -> DataFrame:
     """The stays' starting actions, with a boolean per drug and their amount in ``sixtieths``."""
     codes = study.site.pharmacy
-    orders = drug_orders(study, drugs).select(
+    orders = stay_orders(study, drugs).select(
         "order_med_id",
         "csn",
         "order_end_time",
@@ -141,7 +163,7 @@ def _doses(study: Study, drugs: tuple[str, ...], clip: str | None) -> DataFrame:
     # Each copy of a single dose counts, whereas copies of an infusion row stop one another at once.
     single = F.col("sig") * (F.col("copies") * 60).cast("decimal(15,0)")
     infused = infused_sixtieths("infusion_rate", "taken_time", stop, F.col("factor"))
-    actions = starting_actions(study, study.during_stay(orders))
+    actions = starting_actions(study, stay_actions(study), study.during_stay(orders))
     return actions.withColumn("sixtieths", F.when(F.col("infusion_rate").isNull(), single).otherwise(infused))
 
 
@@ -153,14 +175,14 @@ def _total_of(drug: str) -> Column:
 def medication_flags(study: Study) -> DataFrame:
     """Flag ten kinds of drugs given during the stay up to the delivery."""
     codes = study.site.pharmacy
-    given = study["mar_admin_info"].where(is_given(codes) & study.near_deliveries("taken_time", None, 0))
+    given = stay_actions(study, study.near_deliveries("taken_time", None, 0)).where(is_given(codes))
     first_doses = given.groupBy("order_med_id").agg(F.min("taken_time").alias("first_dose"))
-    return (
-        study.during_stay(drug_orders(study).join(first_doses, "order_med_id"))
-        .where(F.col("first_dose") <= F.col("delivery_time"))
-        .groupBy("csn", "pat_id")
-        .agg(*named({drug: any_flag(is_drug(codes, drug)) for drug in EXPOSURES}))
-    )
+    exposures = {"_treated": {}} | {drug: _drug_match(codes.drugs[drug]) for drug in EXPOSURES}
+    in_stay = {"on": "anchor", "window": {"side": "before"}}
+    flags = Specification.parse([{"name": name, "match": match} | in_stay for name, match in exposures.items()])
+    orders = stay_orders(study).join(first_doses, "order_med_id")
+    flagged = compute_features(study.anchors, orders, flags, time="first_dose", at="delivery_time", having="_treated")
+    return flagged.drop("delivery_time")
 
 
 @job
@@ -181,10 +203,12 @@ def postpartum_doses(study: Study) -> DataFrame:
 @job
 def anesthesia_administrations(study: Study) -> DataFrame:
     """List every dose of a general anesthesia agent during a delivery stay, repeats included."""
-    doses = study["mar_admin_info"].where(is_given(study.site.pharmacy)).groupBy("order_med_id").count()
-    orders = study.during_stay(drug_orders(study, ["anesthetic"])).join(doses, "order_med_id")
+    codes = study.site.pharmacy
+    doses = stay_actions(study).where(is_given(codes)).groupBy("order_med_id").count()
+    anesthetics = Feature("anesthetic", on="anchor", match=_drug_match(codes.drugs["anesthetic"]))
+    orders = matching_events(study.anchors, stay_orders(study), anesthetics, time="order_inst", at="delivery_time")
     columns = ["csn", "pat_id", "order_med_id", "order_inst", "medication_name"]
-    return repeat_rows(orders.select(*columns, "count"), times="count")
+    return repeat_rows(orders.join(doses, "order_med_id").select(*columns, "count"), times="count")
 
 
 @job

@@ -66,7 +66,7 @@ def with_bedside_values(study: Study, deliveries: DataFrame) -> DataFrame:
     codes = (items.pulse, items.pressure, items.temperature, items.bmi)
     picks = {term.name: Pick(code, "last_text") for term, code in zip(_BEDSIDE.values(), codes, strict=True)}
     readings = (
-        charted_before_birth(study, study["flowsheet_meas"], codes)
+        charted_before_birth(study, codes)
         .withColumn("meas_value", leading_text(items))
         .where((F.col("entry_time") < F.col("delivery_time")) & is_number("meas_value"))
     )

@@ -37,9 +37,9 @@ def hourly_vitals_grid(study: Study) -> DataFrame:
     items = study.site.chart
     signs = {"pulse": items.pulse, "sbp": items.pressure, "o2sat": items.oxygen, "temperature": items.temperature}
     first_hour_known = F.ceil(elapsed("delivery_time", "entry_time", "hour"))
+    flowsheet = study.scan("flowsheet_meas", study.near_deliveries("entry_time", 1, 1)).drop("load_time")
     readings = (
-        study.during_stay(chart_rows(study["flowsheet_meas"], signs.values()))
-        .where(study.near_deliveries("entry_time", 1, 1))
+        study.scanned_during_stay(chart_rows(flowsheet, signs.values()))
         .withColumn("hour_offset", first_hour_known)
         .where(F.col("hour_offset").between(-_GRID_HOURS - _CARRY_HOURS, _GRID_HOURS))
         .withColumn("reading", number(leading_text(items)))

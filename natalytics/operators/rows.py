@@ -54,6 +54,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def count_changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
+    """How many whole rows a table has gained and lost. Nulls are equal, and repeated rows count each time."""
+    signed = union_all(before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*signed.drop("_sign").columns).agg(F.sum("_sign").alias("_net"))
+    totals = (F.zeroifnull(F.sum(F.greatest(sign * F.col("_net"), F.lit(0)))) for sign in (1, -1))
+    return tuple(balances.agg(*totals).first())
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. Large counts are shared out among tasks."""
     few = rows.where(F.col(times).between(1, _COPIES_PER_TASK)).withColumn("_from", F.lit(1))

@@ -1,44 +1,52 @@
-"""Reading each of the three large tables once for all the stages of a study."""
+"""Cutting each of the three large tables down once, for all the stages of a study."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.features.flowsheet import is_item
-from natalytics.features.labs import MOTHERS_RESULTS, is_component, lab_results, may_be_postpartum, may_be_recent
+from natalytics.features.labs import MOTHERS_RESULTS, may_be_postpartum, may_be_recent, mothers_orders, of_tests
+from natalytics.features.medications import STAY_ACTIONS, stay_actions
+from natalytics.operators.selective import Route, join_where_any, sift_any
 from natalytics.operators.staging import stage
+from natalytics.session import fits_broadcast
 from natalytics.study import Study
 
 
-def _chart(study: Study) -> DataFrame:
-    """Body measures from anywhere, the delivery stays' volumes, and the other items of use up to the birth."""
-    items, flowsheet = study.site.chart, study["flowsheet_meas"]
-    anywhere, all_stay = (items.height, items.weight, items.bmi), items.volumes.values()
-    checklist = (question.item for question in study.site.checklist.questions.values())
-    rows = flowsheet.where(is_item(*anywhere, *all_stay, *items.vitals, *items.observations.values(), *checklist))
-    rows = rows.join(study.deliveries.select("csn", "delivery_time"), F.col("pat_enc_csn_id") == F.col("csn"), "left")
-    in_stay = F.col("csn").isNotNull() & (is_item(*all_stay) | (F.col("entry_time") <= F.col("delivery_time")))
-    return rows.where(is_item(*anywhere) | in_stay).select(*flowsheet.columns)
-
+def chart_extract(study: Study) -> DataFrame:
+    """The mothers' body measures from anywhere, the delivery stays' volumes, and other items up to the births.
 
-def _results(study: Study) -> DataFrame:
+    The flowsheet is read once and nothing is shuffled, so a few rows of other patients may stay in.
+    """
+    items = study.site.chart
+    checklist = (question.item for question in study.site.checklist.questions.values())
+    is_volume = is_item(*items.volumes.values())
+    is_finding = is_item(*items.measurements, *items.observations.values(), *checklist)
+    of_stay = is_volume | (is_finding & study.near_deliveries("entry_time", None, 0).holds)
+    of_mother = is_item(items.height, items.weight, items.bmi) & study.until_admissions("entry_time").holds
+    routes = [Route(of_stay, "pat_enc_csn_id", study.stays), Route(of_mother, "pat_id", study.mothers)]
+    rows, births = sift_any(study["flowsheet_meas"], routes), study.deliveries.select("csn", "delivery_time")
+    if not fits_broadcast(births):
+        return rows
+    # Where it costs no shuffle, what was charted after each stay's own birth goes as well.
+    timed = rows.join(births, F.col("pat_enc_csn_id") == F.col("csn"), "left")
+    return timed.where(of_mother | is_volume | (F.col("entry_time") <= F.col("delivery_time"))).select(*rows.columns)
+
+
+def lab_extract(study: Study) -> DataFrame:
     """The mothers' results from around the deliveries, and their blood types and screens of any date."""
     labs = study.site.labs
-    lasting = is_component(labs.strep, *labs.glucose_tolerance.values(), *labs.abo, *labs.rh, *labs.abo_with_rh)
-    return lab_results(study).where(lasting | may_be_recent(study) | may_be_postpartum(study))
-
-
-def _administrations(study: Study) -> DataFrame:
-    """The actions on the delivery stays' drug orders."""
-    orders = study.during_stay(study["order_med"].withColumnRenamed("pat_enc_csn_id", "csn"))
-    return study["mar_admin_info"].join(orders, "order_med_id", "left_semi")
+    lasting = of_tests(labs.strep, *labs.glucose_tolerance.values(), *labs.abo, *labs.rh, *labs.abo_with_rh)
+    results, orders = partial(study.scan, "order_results"), partial(mothers_orders, study)
+    return join_where_any(results, orders, "order_proc_id", [may_be_postpartum(study), lasting, may_be_recent(study)])
 
 
-_EXTRACTS = {"flowsheet_meas": _chart, MOTHERS_RESULTS: _results, "mar_admin_info": _administrations}
+_EXTRACTS = {"flowsheet_meas": chart_extract, MOTHERS_RESULTS: lab_extract, STAY_ACTIONS: stay_actions}
 # The tables that `with_extracts` provides, each with the extract that stands in for it.
 EXTRACTED = {name: name for name in _EXTRACTS} | {"order_results": MOTHERS_RESULTS}
 

@@ -14,7 +14,8 @@ from natalytics.functions.labels import classify
 from natalytics.operators.staging import stage
 from natalytics.plans.extracts import EXTRACTED, with_extracts
 from natalytics.plans.matrix import assemble_matrix, compute_stages
-from natalytics.plans.stages import FED_STAGES
+from natalytics.plans.stages import FED_STAGES, PER_DELIVERY
+from natalytics.sources.layout import Layout
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
@@ -61,5 +62,5 @@ def data_freeze_changes(
     then = now.with_facts({name: now[name].where(F.col("load_time") < moment(freeze)) for name in EXTRACTED})
     frozen = assemble_matrix(stages | compute_stages(then, FED_STAGES), study.site, single_row=True)
     table = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'freeze')}/frozen")
-    table.replace(frozen.withColumn("freeze_time", moment(freeze)))
+    table.replace(frozen.withColumn("freeze_time", moment(freeze)), write=Layout(PER_DELIVERY).write)
     return changed_values(table.read(), stage(assemble_matrix(stages, study.site, single_row=True), "current"), "csn")

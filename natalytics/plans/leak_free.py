@@ -16,6 +16,8 @@ from natalytics.operators.codes import Coded, lookup_labels
 from natalytics.operators.staging import stage
 from natalytics.plans.extracts import with_extracts
 from natalytics.plans.matrix import TOPICS, assemble_matrix, compute_stages
+from natalytics.plans.stages import PER_DELIVERY
+from natalytics.sources.layout import Layout
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
@@ -52,6 +54,7 @@ def leak_free_feature_table(
     study: Study,
     *,
     cesareans: bool = True,
+    admissions: bool = True,
     social_history: bool = True,
     obstetric_history: bool = True,
     blood_type: bool = True,
@@ -62,6 +65,7 @@ def leak_free_feature_table(
     """Store `delivery_feature_table` with its risk factors as known before the birth, and show what that affects.
 
     Each correction can be switched off. ``cesareans`` counts only operations before the delivery day.
+    ``admissions`` makes ``prior_hosp`` say whether the delivery itself had a prior admission.
     ``social_history`` and ``obstetric_history`` give every delivery its own, with nulls where none was taken.
     ``blood_type`` and ``labs`` use only results reported by the delivery time, and labs become numbers.
     ``diagnoses`` sets every delivery's flags from its ``risk_factors``, which leave out the stay's own codes.
@@ -79,8 +83,8 @@ def leak_free_feature_table(
     }
     stages = compute_stages(with_extracts(study), instead={name: build for name, build in corrections.items() if build})
     table = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'leak-free')}/features")
-    wide = assemble_matrix(stages, study.site, single_row=True)
-    table.replace(wide.join(factors, "csn").select(*wide.columns, "risk_factors"))
+    wide = assemble_matrix(stages, study.site, single_row=True, own_admissions=admissions)
+    table.replace(wide.join(factors, "csn").select(*wide.columns, "risk_factors"), write=Layout(PER_DELIVERY).write)
     history = ("prior_cd", "prior_hosp", *_SOCIAL, *_OBSTETRIC)
     results = ("blood_type", "rh_factor", *_ROUTINE_LABS)
     return table.read().select("csn", *history, *results, "prior_hemorrhage", "risk_factors")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.config import Site
 from natalytics.functions.aggregates import first_row
-from natalytics.functions.columns import flag, named
-from natalytics.functions.labels import contains_any
+from natalytics.functions.columns import named
 from natalytics.functions.numbers import is_number, number
 from natalytics.operators.assembly import assemble, presence
 from natalytics.operators.rows import spread_over_cores
+from natalytics.operators.specification import Specification
+from natalytics.operators.specified import derive_features
 from natalytics.operators.staging import stage
 from natalytics.plans.extracts import with_extracts
-from natalytics.plans.stages import STAGES
-from natalytics.session import concurrently
+from natalytics.plans.stages import PER_DELIVERY, STAGES
+from natalytics.session import concurrently, fits_broadcast
+from natalytics.sources.layout import Layout, bucket_count
 from natalytics.study import Study, job
 
 # The table's columns in order, by topic. Where two sources report the same thing, the later one is
@@ -83,6 +86,7 @@ _BIRTH_FLAGS = (
 )
 _BLOOD_COUNTS = ("pp_hemoglobin", "pp_hematocrit")
 REPEATING_COLUMNS = (*_BIRTH_FACTS, *_BIRTH_FLAGS, *_BLOOD_COUNTS)
+MATRIX_KEY = (*PER_DELIVERY, *REPEATING_COLUMNS)
 
 _ALSO_ON_CHECKLIST = (
     "prior_hemorrhage",
@@ -115,43 +119,45 @@ _SINGLE_ROW_STAGES = {
     "postpartum_doses": {},
 }
 
+# The columns that no stage has, as features derived from the joined row.
+_BODY_MEASURES = {
+    "height": {"first_of": ["first_height", "earlier_height"]},
+    "admission_weight": {"first_of": ["first_weight", "earlier_weight"]},
+    "admission_bmi": {"first_of": ["first_bmi", "earlier_bmi"]},
+}
+_DERIVED = _BODY_MEASURES | {
+    "gest_age": {"first_of": ["gest_age_days_total"]},
+    "prior_preterm_birth": {"match": {"ob_premature": {"at_least": 1}}},
+    "gbs": {"match": {"any": [{"dx_gbs": 1}, {"lab_gbs": 1}]}},
+    "invasive_placentation": {"match": {"checklist_placenta_accreta": {"at_least": 1}}},
+}
+
 
 def _block(name: str, rows: DataFrame) -> DataFrame:
     return rows.drop("pat_id", "delivery_time").withColumnsRenamed(_SINGLE_ROW_STAGES[name])
 
 
-def _body_measures() -> dict[str, Column]:
-    return {
-        "height": F.coalesce("first_height", "earlier_height"),
-        "admission_weight": F.coalesce("first_weight", "earlier_weight"),
-        "admission_bmi": F.coalesce("first_bmi", "earlier_bmi"),
-    }
-
-
-def _derived_columns() -> dict[str, Column]:
-    return _body_measures() | {
-        "gest_age": F.col("gest_age_days_total"),
-        "prior_preterm_birth": flag(F.col("ob_premature") >= 1),
-        "gbs": flag((F.col("dx_gbs") == 1) | (F.col("lab_gbs") == 1)),
-        "invasive_placentation": flag(F.col("checklist_placenta_accreta") >= 1),
-    }
+def _with_derived(rows: DataFrame, features: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """Add those of the features that the rows do not have already."""
+    lacking = [{"name": name, "on": "row", **how} for name, how in features.items() if name not in rows.columns]
+    return derive_features(rows, Specification.parse(lacking))
 
 
 def _births(stages: Mapping[str, DataFrame], site: Site, single_row: bool) -> DataFrame:
     anesthetized = presence(stages["anesthesia_administrations"], "csn", "anesthetized")
     words = site.wording
-    method, anesthesia = site.comparable("delivery_method"), site.comparable("anesthesia_type")
     conditions = {
-        "delivery_breech": contains_any(site.comparable("presentation"), words.breech),
-        "spontaneous_labor": contains_any(method, words.spontaneous),
-        "epidural_analgesia": contains_any(anesthesia, words.epidural),
-        "instrumented": contains_any(method, words.instrumented),
-        "cesarean_delivery": contains_any(method, words.cesarean),
-        "general_anesthesia": (anesthesia == words.general_anesthesia) | (F.col("anesthetized") == 1),
+        "delivery_breech": {"presentation": {"contains": words.breech}},
+        "spontaneous_labor": {"delivery_method": {"contains": words.spontaneous}},
+        "epidural_analgesia": {"anesthesia_type": {"contains": words.epidural}},
+        "instrumented": {"delivery_method": {"contains": words.instrumented}},
+        "cesarean_delivery": {"delivery_method": {"contains": words.cesarean}},
+        "general_anesthesia": {"any": [{"anesthesia_type": words.general_anesthesia}, {"anesthetized": 1}]},
     }
-    births = assemble(stages["delivery_details"], "csn", [anesthetized]).select(
-        "csn", "delivery_episode_id", *_BIRTH_FACTS, *named({name: flag(conditions[name]) for name in _BIRTH_FLAGS})
-    )
+    texts = {name: site.comparable(name) for name in ("presentation", "delivery_method", "anesthesia_type")}
+    births = assemble(stages["delivery_details"], "csn", [anesthetized]).withColumns(texts)
+    births = _with_derived(births, {name: {"match": match} for name, match in conditions.items()})
+    births = births.select("csn", "delivery_episode_id", *_BIRTH_FACTS, *_BIRTH_FLAGS)
     if not single_row:
         return births.drop("delivery_episode_id").distinct()
     first = first_row(["delivery_episode_id"], *_BIRTH_FACTS)
@@ -166,26 +172,36 @@ def _blood_counts(draws: DataFrame, single_row: bool) -> DataFrame:
     return draws.groupBy("csn").agg(*named(lowest))
 
 
-def assemble_matrix(stages: Mapping[str, DataFrame], site: Site, *, single_row: bool = False) -> DataFrame:
+def assemble_matrix(
+    stages: Mapping[str, DataFrame], site: Site, *, single_row: bool = False, own_admissions: bool = False
+) -> DataFrame:
     """Join the 21 stages, computed or read from a stored run, into the wide table.
 
     The two blocks that can repeat a delivery are made distinct while they are narrow, so the wide rows
     are distinct without being compared. ``single_row`` reduces those blocks to one row instead. A column
-    that a stage already has is not derived.
+    that a stage already has is not derived. See `delivery_feature_matrix` for ``own_admissions``.
+
+    If the stages with one row per delivery come in buckets, the few narrow blocks that the others give are
+    staged in the same buckets now. The join itself then neither shuffles nor sorts.
     """
-    spine = stages["delivery_cohort"].join(stages["race_ethnicity"], "pat_id", "left")
-    # The cohort is narrow but its rows are about to become wide and many, so all cores get a share.
-    spine = spread_over_cores(spine, "csn")
-    blocks = [
-        *(_block(name, stages[name]) for name in _SINGLE_ROW_STAGES),
-        presence(stages["prior_admissions"], "csn", "prior_hosp"),
-        _births(stages, site, single_row),
-        _blood_counts(stages["postpartum_labs"], single_row),
+    cohort = stages["delivery_cohort"]
+    admissions = stages["prior_admissions"].select(F.col("csn" if own_admissions else "prior_csn").alias("csn"))
+    reduced = [
+        (cohort.join(stages["race_ethnicity"], "pat_id", "left"), ()),
+        (presence(admissions, "csn", "prior_hosp"), ()),
+        (_births(stages, site, single_row), () if single_row else (*_BIRTH_FACTS, *_BIRTH_FLAGS)),
+        (_blood_counts(stages["postpartum_labs"], single_row), () if single_row else _BLOOD_COUNTS),
     ]
+    if buckets := bucket_count(cohort):
+        layouts = [(rows, Layout((*PER_DELIVERY, *repeating), buckets)) for rows, repeating in reduced]
+        spine, *blocks = concurrently(cohort.sparkSession, lambda pair: pair[1].stage(pair[0], "block"), layouts)
+    else:
+        spine, *blocks = (rows for rows, _ in reduced)
+        # The cohort is narrow but its rows are about to become wide and many, so all cores get a share.
+        spine = spread_over_cores(spine, "csn")
+    blocks += [_block(name, stages[name]) for name in _SINGLE_ROW_STAGES]
     absent_means_none = ["prior_hosp", *(name for name in COLUMNS if name.endswith("_postpartum"))]
-    wide = assemble(spine, "csn", blocks, zero_fill=absent_means_none)
-    derived = {name: column for name, column in _derived_columns().items() if name not in wide.columns}
-    return wide.withColumns(derived).select(*COLUMNS)
+    return _with_derived(assemble(spine, "csn", blocks, zero_fill=absent_means_none), _DERIVED).select(*COLUMNS)
 
 
 def compute_stages(
@@ -193,18 +209,26 @@ def compute_stages(
     names: Collection[str] = tuple(STAGES),
     instead: Mapping[str, Callable[[Study], DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Compute the named stages side by side, some ``instead`` by other functions, and keep them as ``staging`` says."""
+    """Compute the named stages side by side, some ``instead`` by other functions, and keep them as ``staging`` says.
+
+    The tables of a cohort that is too large to broadcast get the buckets and the key checks of a stored run.
+    """
     study.prepare()
     builders = {name: STAGES[name].on for name in names} | dict(instead or {})
-    frames = concurrently(study.spark, lambda name: stage(builders[name](study), name, study.staging), names)
-    return dict(zip(names, frames, strict=True))
+    is_large = study.staging == "table" and not fits_broadcast(study.deliveries)
+
+    def computed(name: str) -> DataFrame:
+        rows = builders[name](study)
+        return STAGES[name].layout(study).stage(rows, name) if is_large else stage(rows, name, study.staging)
+
+    return dict(zip(names, concurrently(study.spark, computed, names), strict=True))
 
 
 def measurement_columns(study: Study) -> DataFrame:
     """Only the wide table's body measures, labs and vital signs, at the cost of only their stages."""
     stages = compute_stages(study, ["admission_vitals", "preadmission_vitals", "pregnancy_labs", "predelivery_labs"])
     rows = assemble(study.deliveries.select("csn"), "csn", [_block(name, rows) for name, rows in stages.items()])
-    return rows.select("csn", *named(_body_measures()), *TOPICS["labs"], *TOPICS["vital signs"])
+    return _with_derived(rows, _BODY_MEASURES).select("csn", *_BODY_MEASURES, *TOPICS["labs"], *TOPICS["vital signs"])
 
 
 def _column_names(site: Site, aliased: bool) -> list[str]:
@@ -217,25 +241,31 @@ def _column_names(site: Site, aliased: bool) -> list[str]:
     return names
 
 
+def _wide_table(study: Study, single_row: bool, aliased: bool, own_admissions: bool) -> DataFrame:
+    names, stages = _column_names(study.site, aliased), compute_stages(with_extracts(study))
+    return assemble_matrix(stages, study.site, single_row=single_row, own_admissions=own_admissions).toDF(*names)
+
+
 @job
-def delivery_feature_matrix(study: Study, *, aliased: bool = False) -> DataFrame:
+def delivery_feature_matrix(study: Study, *, aliased: bool = False, own_admissions: bool = False) -> DataFrame:
     """Build the study's wide table of 177 risk factors and outcomes.
 
     A delivery has one row for each distinct combination of a baby's birth details and a postpartum
     blood count. `delivery_feature_table` has the same columns on exactly one row. With ``aliased``, the
     columns are named as the site's ``aliases`` say.
+
+    As in the study's earlier extracts, ``prior_hosp`` marks a stay that is itself a prior admission of another
+    delivery, which is rare. With ``own_admissions`` it marks the deliveries that had a prior admission.
     """
-    names = _column_names(study.site, aliased)
-    return assemble_matrix(compute_stages(with_extracts(study)), study.site).toDF(*names)
+    return _wide_table(study, single_row=False, aliased=aliased, own_admissions=own_admissions)
 
 
 @job
-def delivery_feature_table(study: Study, *, aliased: bool = False) -> DataFrame:
+def delivery_feature_table(study: Study, *, aliased: bool = False, own_admissions: bool = False) -> DataFrame:
     """Build the wide table with exactly one row per delivery, ready for statistics and models.
 
     Birth details are those of the first record, birth flags hold if they do for any baby, and the
-    postpartum hemoglobin and hematocrit are the lowest readable ones. With ``aliased``, the columns are
-    named as the site's ``aliases`` say.
+    postpartum hemoglobin and hematocrit are the lowest readable ones. The options are those of
+    `delivery_feature_matrix`.
     """
-    names = _column_names(study.site, aliased)
-    return assemble_matrix(compute_stages(with_extracts(study)), study.site, single_row=True).toDF(*names)
+    return _wide_table(study, single_row=True, aliased=aliased, own_admissions=own_admissions)

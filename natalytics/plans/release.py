@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import warnings
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,15 @@ from natalytics.functions.columns import flag, named
 from natalytics.operators.skew import attach_summary
 from natalytics.operators.staging import stage
 from natalytics.plans.matrix import delivery_feature_table
+from natalytics.sources.layout import Layout
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
 
 # For trial runs only: with a secret that anyone can read here, anyone can work out the tokens.
 EXAMPLE_SECRET = "release-1"
+# Checking this key deals and sorts the rows by token, so that their files and order say nothing of the original ids.
+RELEASE_LAYOUT = Layout(("delivery_token",))
 
 _TIMES = ("delivery_time", "hosp_admsn_time", "hosp_disch_time")
 _TRAITS = ("age_band", "race", "ethnicity", "insurance")
@@ -26,15 +30,25 @@ _MOST_SHIFT_DAYS = 365
 _BAND_YEARS = 5
 
 
-def _crosswalk(study: Study, secret: str) -> DataFrame:
+def check_secret(secret: str) -> None:
+    """Refuse an empty secret, and warn of the example."""
+    if not secret:
+        raise ValueError("a release needs a secret")
+    if secret == EXAMPLE_SECRET:
+        warnings.warn("this release uses the example secret and must not be shared", stacklevel=3)
+
+
+def crosswalk_of(deliveries: DataFrame, secret: str) -> DataFrame:
     """Each delivery's original ids with its tokens, and the days by which its patient's times move back."""
+    # As a literal, the secret would show in query plans and so in event logs.
+    hidden = deliveries.sparkSession.createDataFrame(pa.table({"secret": [secret]})).scalar()
 
     def token(tag: str, column: str) -> Column:
-        return F.sha2(F.concat(F.lit(f"{secret}:{tag}:"), F.col(column).cast("string")), 256)
+        return F.sha2(F.concat(hidden, F.lit(f":{tag}:"), F.col(column).cast("string")), 256)
 
     shift = 1 + F.conv(F.left(token("shift", "pat_id"), F.lit(8)), 16, 10).cast("long") % _MOST_SHIFT_DAYS
     columns = {"delivery_token": token("csn", "csn"), "patient_token": token("pat", "pat_id"), "shift_days": shift}
-    return study.deliveries.select("csn", "pat_id", "pat_mrn_id", *named(columns))
+    return deliveries.select("csn", "pat_id", "pat_mrn_id", *named(columns))
 
 
 def _without_rare_traits(rows: DataFrame, least_patients: int) -> DataFrame:
@@ -45,6 +59,15 @@ def _without_rare_traits(rows: DataFrame, least_patients: int) -> DataFrame:
     return marked.withColumns({name: F.when(F.col("suppressed") == 0, F.col(name)) for name in _TRAITS})
 
 
+def released_rows(wide: DataFrame, crosswalk: DataFrame, least_patients: int) -> DataFrame:
+    """The rows of `delivery_feature_table` as they may be shared; see `pseudonymized_study_release`."""
+    changes = {name: F.col(name) - span(1, "day") * F.col("shift_days") for name in _TIMES}
+    changes["age_band"] = F.col("pat_age") - F.pmod("pat_age", F.lit(_BAND_YEARS))
+    columns = [_REPLACED.get(name, name) for name in wide.columns]
+    masked = wide.join(crosswalk.drop("pat_mrn_id"), "csn").withColumns(changes).select(*columns)
+    return _without_rare_traits(stage(masked, "masked"), least_patients)
+
+
 @job
 def pseudonymized_study_release(
     study: Study,
@@ -62,22 +85,12 @@ def pseudonymized_study_release(
     ``<output>/release``; the list from tokens to ids, which must stay behind, goes to ``crosswalk`` or else to
     ``<output>/crosswalk``. Returns the release's changed columns and the blood loss.
     """
-    if not secret:
-        raise ValueError("a release needs a secret")
-    if secret == EXAMPLE_SECRET:
-        warnings.warn("this release uses the example secret and must not be shared", stacklevel=2)
+    check_secret(secret)
     output = output or scratch_path(study.spark, "release")
     keys = StoredTable(study.spark, crosswalk or f"{output}/crosswalk")
-    keys.replace(_crosswalk(study, secret))
-
-    wide = delivery_feature_table.on(study)
-    changes = {name: F.col(name) - span(1, "day") * F.col("shift_days") for name in _TIMES}
-    changes["age_band"] = F.col("pat_age") - F.pmod("pat_age", F.lit(_BAND_YEARS))
-    columns = [_REPLACED.get(name, name) for name in wide.columns]
-    masked = stage(wide.join(keys.read().drop("pat_mrn_id"), "csn").withColumns(changes).select(*columns), "masked")
+    keys.replace(crosswalk_of(study.deliveries, secret))
     release = StoredTable(study.spark, f"{output}/release")
-    # Files and row order follow the tokens, so that they say nothing about the original ids.
-    rows = _without_rare_traits(masked, least_patients).repartition("delivery_token")
-    release.replace(rows.sortWithinPartitions("delivery_token"))
+    rows = released_rows(delivery_feature_table.on(study), keys.read(), least_patients)
+    release.replace(rows, write=RELEASE_LAYOUT.write)
     shown = ("delivery_token", "patient_token", *_TIMES, *_TRAITS, "suppressed", "ob_del_blood_loss")
     return release.read().select(*shown)

@@ -16,7 +16,7 @@ SELECT DISTINCT
     dx.tobacco_use AS dx_tobacco_use, dx.drug_use AS dx_drug_use, heart_disease, thyroid_disease, renal_disease,
     asthma, depression, gi_disease, thrombocytopenia, coagulopathy, breech, prom,
     placenta_removal, if(contains(presentation, 'Breech'), 1, 0) AS delivery_breech, fetal_heart_rate,
-    (c.csn IN (SELECT csn FROM prior_admissions))::INT AS prior_hosp, b.induction, augmentation,
+    (c.csn IN (SELECT prior_csn FROM prior_admissions))::INT AS prior_hosp, b.induction, augmentation,
     if(contains(delivery_method, 'Spontaneous'), 1, 0) AS spontaneous_labor, ob_del_1st_stage_hr,
     ob_del_1st_stage_m, ob_del_2nd_stage_hr, ob_del_2nd_stage_m,
     if(contains(anesthesia_type, 'Epidural'), 1, 0) AS epidural_analgesia, dtr_rue, dtr_lue, dtr_rle,

@@ -1,42 +1,101 @@
-"""The 21 tables that make up a study."""
+"""The 21 tables that make up a study, with what each is made from and what identifies its rows."""
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+from operator import attrgetter
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from natalytics.cohort import REGISTRIES
+from natalytics.config import Site
 from natalytics.features import births, blood_bank, diagnoses, flowsheet, history, labs, medications
-from natalytics.study import Job
+from natalytics.sources.layout import Layout
+from natalytics.study import Job, Study
+
+PER_DELIVERY = ("csn",)
+
+_COHORT_SETTINGS = ("registry.delivery_episode_type", "registry.preterm_outcome")
+_DELIVERIES_PER_BUCKET, _MOST_BUCKETS = 250_000, 1 << 16
+
+
+def buckets_for(deliveries: int) -> int:
+    """A power of two that keeps a cluster busy and each bucket's wide rows within a task's memory.
+
+    It depends on the cohort alone, so that stages which different runs have stored still fit together.
+    """
+    wanted = max(deliveries / _DELIVERIES_PER_BUCKET, math.sqrt(deliveries) / 16, 1)
+    return min(1 << math.ceil(math.log2(wanted)), _MOST_BUCKETS)
+
 
-STAGES: dict[str, Job] = {
-    stage.__name__: stage
+@dataclass(frozen=True)
+class Stage:
+    """A job with the source tables and site settings that it needs beyond those of the cohort, and its key."""
+
+    job: Job
+    own_sources: str = ""
+    own_settings: str = ""
+    key: tuple[str, ...] = PER_DELIVERY
+
+    def on(self, study: Study) -> DataFrame:
+        """The stage's rows."""
+        return self.job.on(study)
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """Every source table that can change the rows."""
+        return (*REGISTRIES, *self.own_sources.split())
+
+    def settings(self, site: Site) -> dict[str, Any]:
+        """Every setting that can change the rows, by its path in `Site`."""
+        return {path: attrgetter(path)(site) for path in (*_COHORT_SETTINGS, *self.own_settings.split())}
+
+    def layout(self, study: Study) -> Layout:
+        """Buckets for a stage with one row per delivery. In any other, one key could fill a bucket on its own."""
+        return Layout(self.key, buckets_for(study.size) if self.key == PER_DELIVERY else None)
+
+
+_CHART, _LABS, _DRUGS = "flowsheet_meas", "order_proc order_results", "order_med mar_admin_info master_code"
+_VITALS = """
+    chart.measurements chart.observations chart.pressure chart.pulse chart.monitor_rate chart.respirations chart.oxygen
+    chart.temperature chart.height chart.weight chart.bmi"""
+_PHARMACY = "pharmacy ignore_case"
+_SCREENS = "labs.strep labs.strep_positive labs.strep_negative labs.glucose_tolerance ignore_case"
+
+STAGES: dict[str, Stage] = {
+    stage.job.__name__: stage
     for stage in (
-        births.delivery_cohort,
-        births.delivery_details,
-        history.prior_admissions,
-        flowsheet.blood_loss_totals,
-        history.social_history,
-        births.race_ethnicity,
-        history.obstetric_history,
-        history.prior_cesarean_count,
-        diagnoses.diagnosis_flags,
-        flowsheet.admission_vitals,
-        flowsheet.preadmission_vitals,
-        flowsheet.nursing_checklist,
-        labs.pregnancy_labs,
-        labs.predelivery_labs,
-        blood_bank.blood_type,
-        labs.postpartum_labs,
-        blood_bank.transfusion_units,
-        medications.medication_flags,
-        medications.predelivery_doses,
-        medications.anesthesia_administrations,
-        medications.postpartum_doses,
+        Stage(births.delivery_cohort, "master_code", "registry.insurance"),
+        Stage(births.delivery_details, "master_code", key=("delivery_episode_id",)),
+        Stage(
+            history.prior_admissions,
+            own_settings="registry.inpatient_classes registry.not_admitted_status",
+            key=("csn", "prior_csn"),
+        ),
+        Stage(flowsheet.blood_loss_totals, _CHART, "chart.volumes"),
+        Stage(history.social_history, "pat_history master_code"),
+        Stage(births.race_ethnicity, own_settings="registry.race registry.ethnicity", key=("pat_id",)),
+        Stage(history.obstetric_history, "pat_history"),
+        Stage(history.prior_cesarean_count, "master_code", "registry.cesarean_procedures"),
+        Stage(diagnoses.diagnosis_flags, "problem_list master_code code_rule", "ignore_case"),
+        Stage(flowsheet.admission_vitals, _CHART, _VITALS),
+        Stage(flowsheet.preadmission_vitals, _CHART, "chart.height chart.weight chart.bmi"),
+        Stage(flowsheet.nursing_checklist, _CHART, "checklist.questions ignore_case"),
+        Stage(labs.pregnancy_labs, _LABS, _SCREENS),
+        Stage(labs.predelivery_labs, f"{_LABS} code_rule"),
+        Stage(blood_bank.blood_type, _LABS, "labs.abo labs.rh labs.abo_with_rh ignore_case"),
+        Stage(labs.postpartum_labs, _LABS, "labs.hemoglobin labs.hematocrit", key=("csn", "result_date")),
+        Stage(blood_bank.transfusion_units, "order_proc", "blood_bank"),
+        Stage(medications.medication_flags, _DRUGS, _PHARMACY),
+        Stage(medications.predelivery_doses, _DRUGS, _PHARMACY),
+        Stage(medications.anesthesia_administrations, _DRUGS, _PHARMACY, key=()),
+        Stage(medications.postpartum_doses, _DRUGS, _PHARMACY),
     )
 }
 
 # The stages that read the flowsheet, the lab results or the drug actions.
 FED_STAGES = tuple(
-    """
-    blood_loss_totals admission_vitals preadmission_vitals nursing_checklist
-    pregnancy_labs predelivery_labs blood_type postpartum_labs
-    medication_flags predelivery_doses anesthesia_administrations postpartum_doses
-    """.split()
+    name for name, stage in STAGES.items() if {"flowsheet_meas", "order_results", "mar_admin_info"} & {*stage.sources}
 )

@@ -1,55 +1,104 @@
-"""A study run that stores every stage and can be resumed."""
+"""A study run that stores every table, and redoes only those whose inputs have changed or that were never finished."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalytics.functions.columns import literal
 from natalytics.operators.codebook import codebook
-from natalytics.operators.rows import label_grid, union_all
+from natalytics.operators.rows import count_changes, label_grid, union_all
 from natalytics.plans.extracts import with_extracts
-from natalytics.plans.matrix import assemble_matrix
+from natalytics.plans.matrix import MATRIX_KEY, assemble_matrix
 from natalytics.plans.stages import STAGES
 from natalytics.quality.required import warn_of_missing_rules
 from natalytics.session import concurrently
+from natalytics.sources import files
+from natalytics.sources.layout import Layout, read_folder
 from natalytics.sources.schemas import HOSPITAL_SCHEMAS
 from natalytics.sources.scratch import scratch_path
 from natalytics.sources.stored import StoredTable
 from natalytics.study import Study, job
 
+MATRIX, CODEBOOK = "delivery_feature_matrix", "codebook"
 
-def run_tag(study: Study) -> str:
-    """A digest of everything the stages depend on: the source files, the period and the site's codes."""
-    inputs = (study.warehouse.fingerprint(HOSPITAL_SCHEMAS), study.period, study.site)
-    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
+_REPORT_SCHEMA = """
+    array<struct<run_no: int, stage: string, action: string, row_count: bigint, rows_added: bigint,
+                 rows_removed: bigint, version: string>>"""
 
 
-def _start_run(study: Study) -> str:
-    """Refuse unusable sources, warn of features without rules, and return the run's tag."""
-    study.warehouse.validate(HOSPITAL_SCHEMAS)
-    warn_of_missing_rules(study)
-    return run_tag(study)
+def fingerprint(*inputs: object) -> str:
+    """A digest of some plain values, usable as a tag."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
 
 
-def _stored_stages(study: Study, output: str, tag: str) -> dict[str, DataFrame]:
-    tables = {name: StoredTable(study.spark, f"{output}/{name}") for name in STAGES}
-    unfinished = [name for name, table in tables.items() if table.tag != tag]
-    if unfinished:
-        # The tag describes the files as they are now, which a study opened earlier may not have seen.
-        current = with_extracts(study.reopened())
-        concurrently(study.spark, lambda name: tables[name].replace(STAGES[name].on(current), tag), unfinished)
-    return dict(zip(tables, concurrently(study.spark, StoredTable.read, tables.values()), strict=True))
+def fingerprints(study: Study) -> dict[str, str]:
+    """For each stage, the wide table and its codebook, a digest of all that it is made from and of nothing else.
 
+    A stage is made from the period and its own sources and settings. A table that is made from other tables takes in
+    their digests, so a change reaches exactly the tables that lie downstream of it.
+    """
+    versions, site = study.source.versions(HOSPITAL_SCHEMAS), study.site
+    stages = {
+        name: fingerprint(study.period, {table: versions[table] for table in stage.sources}, stage.settings(site))
+        for name, stage in STAGES.items()
+    }
+    matrix = fingerprint(stages, site.wording, site.ignore_case)
+    return stages | {MATRIX: matrix, CODEBOOK: fingerprint(matrix)}
 
-def run_study(study: Study, output: str) -> dict[str, DataFrame]:
-    """Store each stage as the table ``<output>/<stage>`` and return the tables as stored.
 
-    The sources are checked before anything is written. A stage that was finished for the same sources,
-    period and codes is kept, and any other is replaced, so running again resumes a stopped run.
+class StudyRun:
+    """Brings the tables ``<output>/<name>`` of a study up to date with its sources as they are now.
+
+    The sources are checked before anything is written. A table is kept if it was finished under its present
+    fingerprint, and is otherwise replaced, so the same call resumes a stopped run and follows changed sources.
+    New rows that repeat a table's key raise `GrainError` and leave that table as it was.
     """
-    return _stored_stages(study, output, _start_run(study))
+
+    def __init__(self, study: Study, output: str) -> None:
+        checked = study.reopened()
+        checked.source.validate(HOSPITAL_SCHEMAS)
+        self.tags = fingerprints(checked)
+        # Opened after the fingerprints were taken, the tables can be newer than those say, but never older.
+        self.study, self.output = study.reopened(), output
+        warn_of_missing_rules(self.study)
+
+    def table(self, name: str) -> StoredTable:
+        """One of the study's tables, as far as it is stored."""
+        return StoredTable(self.study.spark, f"{self.output}/{name}")
+
+    def refresh(self, name: str, tag: str, build: Callable[[], DataFrame], layout: Layout) -> StoredTable:
+        """The table, replaced by what ``build`` gives unless it was finished under this tag."""
+        table = self.table(name)
+        if table.tag != tag:
+            table.replace(build(), tag, write=layout.write)
+        return table
+
+    def stages(self) -> dict[str, DataFrame]:
+        """The 21 stages as stored, with their buckets. A source that only current stages need is not read."""
+        spark, stale = self.study.spark, [name for name in STAGES if self.table(name).tag != self.tags[name]]
+        if stale:
+            study = with_extracts(self.study)
+
+            def redo(name: str) -> None:
+                self.refresh(name, self.tags[name], lambda: STAGES[name].on(study), STAGES[name].layout(study))
+
+            concurrently(spark, redo, stale)
+        stored = concurrently(spark, lambda name: read_folder(spark, self.table(name).folder), STAGES)
+        return dict(zip(STAGES, stored, strict=True))
+
+    def matrix(self, stages: dict[str, DataFrame] | None = None) -> StoredTable:
+        """The wide table, assembled from the stored stages alone."""
+        stages, site = stages or self.stages(), self.study.site
+        return self.refresh(MATRIX, self.tags[MATRIX], lambda: assemble_matrix(stages, site), Layout(MATRIX_KEY))
+
+
+def run_study(study: Study, output: str) -> dict[str, DataFrame]:
+    """Store each stage as the table ``<output>/<stage>`` and return the tables as stored; see `StudyRun`."""
+    return StudyRun(study, output).stages()
 
 
 @job
@@ -71,9 +120,47 @@ def study_dataset_run(study: Study, *, output: str | None = None) -> DataFrame:
     Beside the 21 stages, ``output`` gets ``delivery_feature_matrix``, which is assembled from the stored stages
     alone, and ``codebook``, which describes each of its columns as stored.
     """
-    output, tag = output or scratch_path(study.spark, "study"), _start_run(study)
-    stages = _stored_stages(study, output, tag)
-    wide, book = (StoredTable(study.spark, f"{output}/{name}") for name in ("delivery_feature_matrix", "codebook"))
-    wide.replace(assemble_matrix(stages, study.site), tag)
-    book.replace(codebook(wide.read(), identifiers=["csn"]), tag)
-    return book.read()
+    run = StudyRun(study, output or scratch_path(study.spark, "study"))
+    wide = run.matrix()
+    return run.refresh(CODEBOOK, run.tags[CODEBOOK], lambda: codebook(wide.read(), ["csn"]), Layout()).read()
+
+
+def _changes(spark: SparkSession, table: StoredTable, earlier_version: str | None) -> dict[str, object]:
+    """What has become of a table since one of its versions, each of which is the name of a subfolder."""
+    folder, earlier_folder = table.folder, f"{table.path}/{earlier_version}"
+    rows = spark.read.parquet(folder)
+    size = rows.count()
+    if folder == earlier_folder:
+        added, removed = 0, 0
+    elif earlier_version is None:
+        added, removed = size, 0
+    elif files.exists(spark, earlier_folder):
+        added, removed = count_changes(spark.read.parquet(earlier_folder), rows)
+    else:
+        added = removed = None
+    figures = {"row_count": size, "rows_added": added, "rows_removed": removed}
+    return {"action": "reused" if folder == earlier_folder else "computed", "version": folder.split("/")[-1]} | figures
+
+
+@job
+def study_selective_rerun(study: Study, *, output: str | None = None) -> DataFrame:
+    """Recompute only the stored tables whose sources or settings have changed, and report every run so far.
+
+    ``output`` holds the 21 stages and the wide table; see `StudyRun`. Each call adds a line per table to
+    ``<output>/runs``: whether it was 'computed' or 'reused' since the last finished call, its rows, and how many
+    whole rows it gained and lost. Those two are null if the superseded version has been removed in the meantime.
+    """
+    spark, run = study.spark, StudyRun(study, output or scratch_path(study.spark, "study"))
+    run.matrix()
+    log = run.table("runs")
+    last_run = int(log.tag or 0)
+    versions = {}
+    if last_run:
+        versions = dict(log.read().where(F.col("run_no") == last_run).select("stage", "version").collect())
+
+    def line(name: str) -> dict[str, object]:
+        return {"run_no": last_run + 1, "stage": name} | _changes(spark, run.table(name), versions.get(name))
+
+    lines = literal(concurrently(spark, line, [*STAGES, MATRIX]), _REPORT_SCHEMA)
+    log.add(spark.range(1, numPartitions=1).select(F.inline(lines)), str(last_run + 1))
+    return log.read()

@@ -25,7 +25,7 @@ def checklist_diagnosis_agreement(study: Study) -> DataFrame:
     Only deliveries with an answer to the factor's question count.
     """
     questions = study.site.checklist.counterparts
-    rows = charted_before_birth(study, study["flowsheet_meas"], [question.item for question in questions.values()])
+    rows = charted_before_birth(study, [question.item for question in questions.values()])
     answers = {
         factor: F.when(F.bool_or(is_item(question.item)), answer_to(question, study.site) == 1)
         for factor, question in questions.items()

@@ -6,26 +6,40 @@ import inspect
 from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import cached_property, wraps
 from typing import Any, Protocol, runtime_checkable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.cohort import find_deliveries
 from natalytics.config import Site, StudyPeriod
-from natalytics.functions.clock import from_ordinal, ordinal
+from natalytics.functions.clock import ordinal
 from natalytics.operators.anchored import Anchors
+from natalytics.operators.pushdown import Between, Condition, where_all
+from natalytics.operators.selective import KeyFilter
 from natalytics.operators.staging import Staging, stage
 from natalytics.session import enable_skew_handling
+from natalytics.sources.schemas import SCHEMAS, declared_types
+from natalytics.sources.source import Frames, Source
 from natalytics.sources.warehouse import Warehouse
 
+# What a study knows once it has found its deliveries.
+_OF_COHORT = ("deliveries", "anchors", "stays", "mothers", "_figures")
+
+
+def _day(number: int | None, shift: int) -> date | None:
+    """The date so many days after the day with this `ordinal`; None if the calendar has no such date."""
+    is_valid = number is not None and 0 <= number + shift < date.max.toordinal()
+    return date.fromordinal(number + shift + 1) if is_valid else None
+
 
 @dataclass(frozen=True, eq=False)
 class Study:
     """Source tables by name, a period and a site's codes.
 
-    ``tables`` is a `Warehouse` or any mapping of DataFrames with the declared columns. Jobs that run
+    ``tables`` is a `Warehouse`, `NamedTables`, or any mapping of DataFrames with the declared columns. Jobs that run
     on the same study share its deliveries, which are found once and kept as ``staging`` says. A study is
     therefore a snapshot: open a new one to see sources that have changed since.
     """
@@ -47,15 +61,29 @@ class Study:
         return cls(spark, Warehouse(spark, folder), period or StudyPeriod(), site or Site())
 
     def reopened(self) -> Study:
-        """The same study of the folder's files as they are now."""
-        return Study.open(self.spark, self.warehouse.folder, self.period, self.site)
+        """The same study of the sources as they are now."""
+        return replace(self, tables=self.source.reopened())
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.tables[table]
+        return self.scan(table)
+
+    def scan(self, table: str, *conditions: Condition) -> DataFrame:
+        """A table's declared columns, on the rows that meet the conditions. Partitions without any are not opened."""
+        rows = self.tables[table]
+        undeclared = set(rows.columns) - declared_types(table).keys() if table in SCHEMAS else set()
+        if table in self.site.partitions:
+            rows = self.site.partitions[table].prune(rows, conditions)
+        rows = where_all(rows, conditions)
+        return rows.drop(*undeclared) if undeclared else rows
+
+    @property
+    def source(self) -> Source:
+        """The tables, for jobs that check their columns or ask whether they have changed."""
+        return self.tables if isinstance(self.tables, Source) else Frames(self.spark, self.tables)
 
     @property
     def warehouse(self) -> Warehouse:
-        """The folder behind the tables, for jobs that watch or fingerprint its files."""
+        """The folder behind the tables, for jobs that watch its files arrive."""
         if not isinstance(self.tables, Warehouse):
             raise TypeError("this job needs a study of a folder; see Study.open")
         return self.tables
@@ -71,35 +99,56 @@ class Study:
         return Anchors(self.deliveries, key="csn", entity="pat_id")
 
     @cached_property
-    def _delivery_days(self) -> tuple[int | None, int | None]:
-        day = ordinal("delivery_time", "day")
-        return tuple(self.deliveries.agg(F.min(day), F.max(day)).first())
+    def stays(self) -> KeyFilter:
+        """Each delivery's ``csn``, with its ``pat_id`` and ``delivery_time``, to cut large tables down by."""
+        return KeyFilter(self.deliveries.select("csn", "pat_id", "delivery_time"), "csn")
+
+    @cached_property
+    def mothers(self) -> KeyFilter:
+        """The ``pat_id`` of each mother, to cut large tables down by."""
+        return KeyFilter(self.deliveries.select("pat_id").distinct(), "pat_id")
+
+    @cached_property
+    def _figures(self) -> dict[str, int | None]:
+        born, admitted = ordinal("delivery_time", "day"), ordinal("hosp_admsn_time", "day")
+        figures = {"size": F.count("*"), "first": F.min(born), "last": F.max(born), "last_admitted": F.max(admitted)}
+        return dict(zip(figures, self.deliveries.agg(*figures.values()).first(), strict=True))
+
+    @property
+    def size(self) -> int:
+        """The number of deliveries."""
+        return self._figures["size"]
 
     def prepare(self) -> None:
         """Compute now what all jobs share, ahead of running jobs side by side or inside a scratch scope."""
-        _ = self.anchors.crowded, self._delivery_days
+        _ = self.anchors.crowded, [getattr(self, name) for name in _OF_COHORT]
 
     def with_facts(self, tables: Mapping[str, DataFrame]) -> Study:
         """The same deliveries, with ``tables`` in place of or beside those tables that do not define them."""
         self.prepare()
         study = replace(self, tables=ChainMap(tables, self.tables))
-        vars(study).update({name: vars(self)[name] for name in ("deliveries", "anchors", "_delivery_days")})
+        vars(study).update({name: vars(self)[name] for name in _OF_COHORT})
         return study
 
-    def near_deliveries(self, time: str, days_before: int | None, days_after: int) -> Column:
-        """A filter that a scan can apply and that loses no row within so many days of any delivery.
+    def near_deliveries(self, time: str, days_before: int | None, days_after: int) -> Between:
+        """A condition for a scan that loses no row within so many days of any delivery.
 
         Its bounds come from the deliveries' own times, which may lie outside the study period.
         """
-        first, last = self._delivery_days
-        if first is None:
-            return F.col(time).isNotNull()
-        in_time = F.col(time) < from_ordinal(last + days_after + 1, "day")
-        return in_time if days_before is None else in_time & (F.col(time) >= from_ordinal(first - days_before, "day"))
+        start = None if days_before is None else _day(self._figures["first"], -days_before)
+        return Between(time, start, _day(self._figures["last"], days_after + 1))
+
+    def until_admissions(self, time: str) -> Between:
+        """A condition for a scan that loses no row from before any delivery's admission."""
+        return Between(time, None, _day(self._figures["last_admitted"], 1))
 
     def during_stay(self, events: DataFrame) -> DataFrame:
         """The events whose ``csn`` is a delivery's encounter, with its ``pat_id`` and ``delivery_time``."""
-        return events.drop("pat_id").join(self.deliveries.select("csn", "pat_id", "delivery_time"), "csn")
+        return events.drop("pat_id").join(self.stays.rows, "csn")
+
+    def scanned_during_stay(self, rows: DataFrame) -> DataFrame:
+        """`during_stay` for rows that come straight from a large table: other stays' rows never leave the scan."""
+        return self.stays.join(rows.drop("pat_id"))
 
     def dictionary(self, category: str) -> DataFrame:
         """One category of ``master_code``."""

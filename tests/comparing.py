@@ -10,7 +10,8 @@ import duckdb
 from natalytics.sources.schemas import SCHEMAS
 from natalytics.sql_definitions import sql_for, with_terms
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES |= {"varchar[]": "array<string>", "bigint[]": "array<bigint>"}
 
 
 def _run(folder, statement):

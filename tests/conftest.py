@@ -9,16 +9,19 @@ from pathlib import Path
 import pytest
 
 from natalytics import Study, build_session
-from natalytics.operators.skew import ANCHORS_PER_ENTITY, GROUP_ROWS, INTERVALS_PER_KEY
+from natalytics.operators.skew import ANCHORS_PER_ENTITY, GROUP_ROWS, INTERVALS_PER_KEY, JOIN_ROWS
 from tests.hostile import hostile_tables
 from tests.warehouses import write_warehouse
 
 LOW_LIMITS = {GROUP_ROWS.setting: 6, ANCHORS_PER_ENTITY.setting: 2, INTERVALS_PER_KEY.setting: 3}
+# Small tables then take the paths of large ones: key filters, salted joins and buckets.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, JOIN_ROWS.setting: 20}
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # The tests spend their time planning, where the optimizing compiler costs more than it gains.

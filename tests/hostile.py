@@ -279,6 +279,34 @@ def _events(dice):
     return {"events": rows + rows[:30]}
 
 
+def _shop(dice):
+    brands, quantities = ("Brand#1", "Brand#2", "Brand#3", "Brand#12"), (1.0, 2.0, -3.5, float("nan"), float("inf"))
+    part = [
+        {"p_partkey": key}
+        | dice.holes(
+            p_name=dice.pick("red bolt", "Red nut", "tan red", "blue"),
+            p_brand=dice.choice(brands),
+            p_type=dice.pick("PROMO", "promo", "SMALL"),
+        )
+        for key in range(14)
+    ]
+    orders = [
+        {"o_orderkey": key} | dice.holes(o_custkey=dice.key(range(30)), o_orderdate=dice.near(dice.choice(_DAYS)))
+        for key in range(90)
+    ]
+    lines = [
+        {"l_orderkey": dice.key(range(95))}
+        | dice.holes(
+            l_partkey=dice.key(range(16)),
+            l_quantity=dice.choice(quantities),
+            l_returnflag=dice.pick("R", "r", "N"),
+            l_shipdate=dice.near(dice.choice(_DAYS)),
+        )
+        for _ in range(400)
+    ]
+    return {"part": part, "orders": orders, "lineitem": lines + lines[:40]}
+
+
 def hostile_tables(seed):
     """The rows of every source table."""
     dice = _Dice(seed)
@@ -296,4 +324,5 @@ def hostile_tables(seed):
         **_lab_orders(dice, stays),
         **_drug_orders(dice, stays),
         **_events(dice),
+        **_shop(dice),
     }

@@ -274,7 +274,7 @@ def test_the_wide_table_repeats_a_delivery_per_baby_and_blood_count(study, stage
 
 
 def test_the_wide_table_on_one_row_per_delivery(study, stages):
-    rows = by_key(assemble_matrix(stages, study.site, single_row=True), "csn")
+    rows = by_key(assemble_matrix(stages, study.site, single_row=True, own_admissions=True), "csn")
 
     def column(name):
         return [rows[csn][name] for csn in (TWINS, SECOND, FIRST_DAY)]

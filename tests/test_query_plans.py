@@ -18,11 +18,7 @@ from natalytics.monitoring.vitals import hourly_vitals_grid
 from natalytics.operators.ordered import position, scan
 from natalytics.operators.skew import GROUP_ROWS, attach_summary, keep_matching
 from natalytics.plans.stages import STAGES
-
-
-def final_plan(frame):
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.executed import final_plan
 
 
 @pytest.fixture

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from dataclasses import is_dataclass, replace
 from datetime import date
 
 import pyarrow.compute as pc
@@ -13,29 +15,101 @@ from natalytics import Site, StoredTable, Study, StudyPeriod
 from natalytics.cli import main
 from natalytics.plans import incremental, study_run, typed_load
 from natalytics.plans.matrix import COLUMNS, assemble_matrix
+from natalytics.plans.stages import STAGES
 from natalytics.quality.required import EmptyFeatureWarning
 from natalytics.sources import files
+from natalytics.sources.layout import GrainError
 from natalytics.sources.schemas import HOSPITAL_SCHEMAS
-from natalytics.sources.warehouse import SourceError
+from natalytics.sources.source import SourceError
+from natalytics.sources.warehouse import Warehouse
+from natalytics.study import job
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.conftest import NO_BROADCASTS
+from tests.executed import final_plan
 from tests.hostile import hostile_tables
-from tests.warehouses import add_file, at, birth, delivery, mother, sheet, write_warehouse
+from tests.warehouses import add_file, at, birth, delivery, lab_order, mother, sheet, write_warehouse
+
+LAB_STAGES = {"pregnancy_labs", "predelivery_labs", "blood_type", "postpartum_labs"}
 
 
 def markers(folder):
     return {path for path in folder.glob("*/_committed/*") if not path.name.startswith(".")}
 
 
-def test_a_stopped_study_run_resumes_where_it_was(spark, hostile, tmp_path, monkeypatch):
+def tables_of(some_markers):
+    return {path.parent.parent.name for path in some_markers}
+
+
+@contextmanager
+def losing_the_commit_of(table):
+    """Expects the block to stop just before a write of this table would take effect."""
     touch = files.touch
 
     def lose_one_commit(session, path):
-        if "/predelivery_labs/" in path:
+        if f"/{table}/_committed/" in path:
             raise OSError("stopped")
         touch(session, path)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, "touch", lose_one_commit)
+        yield
+
+
+class Watched:
+    """Stands in for a site, and notes the path of each setting that is looked at."""
+
+    comparable = Site.comparable
+
+    def __init__(self, settings, seen, path=""):
+        self._settings, self._seen, self._path = settings, seen, path
+
+    def __getattr__(self, name):
+        value = getattr(self._settings, name)
+        if is_dataclass(value):
+            return Watched(value, self._seen, f"{name}.")
+        self._seen.add(self._path + name)
+        return value
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_declares_exactly_its_sources_and_all_its_settings(name, spark, empty, monkeypatch):
+    tables, settings, reread = set(), set(), Warehouse.reread
+    monkeypatch.setattr(Warehouse, "reread", lambda source, table: tables.add(table) or reread(source, table))
+    STAGES[name].on(Study(spark, Warehouse(spark, empty), site=Watched(Site(), settings), staging="lazy"))
+    assert tables & HOSPITAL_SCHEMAS.keys() == set(STAGES[name].sources)
+    declared = {"partitions", *STAGES[name].settings(Site())}
+    assert {path for path in settings if not {path, path.split(".")[0]} & declared} == set()
+
+
+def test_a_new_lab_file_recomputes_only_what_lies_downstream_even_after_a_failed_run(spark, tmp_path, monkeypatch):
+    def rerun():
+        report = study_run.study_selective_rerun(spark, folder, output=str(tmp_path))
+        return {line[:2]: line[2:6] for line in rows_of(report)}
+
+    draws = [lab_order(hour, "A", f"2023-08-11 0{hour}:00", [("93", f"{hour}.5")]) for hour in (1, 2)]
+    orders = [order for draw in draws for order in draw["order_proc"]]
+    folder = write_warehouse(tmp_path / "source", mother("A"), delivery(1, "A", "2023-08-10 12:00"), order_proc=orders)
+    assert rerun()[1, "delivery_feature_matrix"] == ("computed", 1, 1, 0)
+    first = markers(tmp_path)
+
+    add_file(folder, "order_results", [result for draw in draws for result in draw["order_results"]])
+    sound = STAGES["postpartum_labs"]
+    doubled = replace(sound, job=job(lambda study: sound.on(study).union(sound.on(study))))
+    with monkeypatch.context() as patch, pytest.raises(GrainError, match="repeat the key csn, result_date"):
+        patch.setitem(STAGES, "postpartum_labs", doubled)
+        rerun()
+    assert tables_of(markers(tmp_path) - first) == LAB_STAGES - {"postpartum_labs"}
+
+    report = rerun()
+    computed = {name for (run_no, name), line in report.items() if run_no == 2 and line[0] == "computed"}
+    assert computed == {*LAB_STAGES, "delivery_feature_matrix"}
+    assert tables_of(markers(tmp_path) - first) == {*computed, "runs"} and len(markers(tmp_path) - first) == 6
+    assert len(report) == 44 and report[2, "delivery_cohort"] == ("reused", 1, 0, 0)
+    assert report[2, "delivery_feature_matrix"] == ("computed", 2, 2, 1)
+
+
+def test_a_stopped_study_run_resumes_where_it_was(spark, hostile, tmp_path, settings):
+    with losing_the_commit_of("predelivery_labs"):
         study_run.study_run_manifest(spark, hostile, output=str(tmp_path))
     finished = markers(tmp_path)
     assert len(finished) == 20
@@ -44,23 +118,34 @@ def test_a_stopped_study_run_resumes_where_it_was(spark, hostile, tmp_path, monk
     assert_matches_sql(resumed, "study_run_manifest", hostile)
     stages = study_run.run_study(Study.open(spark, hostile), str(tmp_path))
     assert [path.parent.parent.name for path in markers(tmp_path) - finished] == ["predelivery_labs"]
-    assert_matches_sql(assemble_matrix(stages, Site()), "delivery_feature_matrix", hostile)
 
     no_births = StudyPeriod(date(1980, 1, 1), date(1981, 1, 1))
     manifest = study_run.study_run_manifest(spark, hostile, period=no_births, output=str(tmp_path))
     assert [row.row_count for row in manifest.collect()] == [0] * 21
 
+    settings(NO_BROADCASTS)
+    wide = assemble_matrix(stages, Site())
+    plan = final_plan(wide)
+    assert plan.count("SortMergeJoin") == 18 and "Exchange" not in plan and "Sort [" not in plan
+    assert_matches_sql(wide, "delivery_feature_matrix", hostile)
+
 
 def test_stages_of_other_input_or_codes_are_not_reused(spark, tmp_path):
     folder = write_warehouse(tmp_path)
 
-    def tag(**options):
-        return study_run.run_tag(Study.open(spark, folder, **options))
-
-    original = tag()
-    assert tag() == original != tag(site=Site.from_json('{"chart": {"pulse": "88"}}'))
+    def changed(site="{}", period=None):
+        tags = study_run.fingerprints(Study.open(spark, folder, period, Site.from_json(site)))
+        return {name for name, tag in tags.items() if tag != original[name]}
+
+    original, downstream = study_run.fingerprints(Study.open(spark, folder)), {"delivery_feature_matrix", "codebook"}
+    assert changed() == changed('{"limits": {"age": [10, 70]}}') == set()
+    assert changed('{"chart": {"pulse": "88"}}') == {"admission_vitals", *downstream}
+    assert changed('{"wording": {"breech": ["Footling"]}}') == downstream
+    assert changed(period=StudyPeriod.parse("2023-07-06/2024-03-01")) == original.keys()
+    add_file(folder, "order_results", lab_order(1, "A", "2023-08-01", [("93", "11")])["order_results"])
+    assert changed() == {*LAB_STAGES, *downstream}
     add_file(folder, "patient", [{"pat_id": "new"}])
-    assert tag() != original
+    assert changed() == original.keys()
 
 
 def test_unusable_sources_are_refused_before_anything_is_written(spark, tmp_path):
@@ -115,21 +200,22 @@ def test_a_refresh_follows_files_with_old_load_times_and_a_changing_cohort(spark
     assert refreshed() == [(1, 2, 907, None)]
 
 
-def test_one_command_reads_each_large_table_once_and_ends_in_the_wide_table(spark, hostile, tmp_path, monkeypatch):
-    write, leaves = DataFrameWriter.parquet, []
+def test_one_command_cuts_each_large_table_once_and_ends_in_the_wide_table(spark, hostile, tmp_path, monkeypatch):
+    start_writer, leaves = DataFrameWriter.__init__, []
 
-    def noting_write(writer, *arguments, **options):
-        scans = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+    def noting_write(writer, rows):
+        scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
         leaves.extend(scans.apply(place).toString() for place in range(scans.size()))
-        write(writer, *arguments, **options)
+        start_writer(writer, rows)
 
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_write)
     monkeypatch.setattr("natalytics.cli.build_session", lambda: session)
     main(["study_dataset_run", hostile, "--output", str(tmp_path), "--period", "2023-07-06/2024-02-01"])
-    for table in ("flowsheet_meas", "order_results", "mar_admin_info"):
-        assert sum(f"{hostile}/{table}.parquet" in leaf for leaf in leaves) == 1
+    # The lab results are read in three branches that share no row.
+    for table, scans in {"flowsheet_meas": 1, "order_results": 3, "mar_admin_info": 1}.items():
+        assert sum(f"{hostile}/{table}.parquet" in leaf for leaf in leaves) == scans
 
     finished = markers(tmp_path)
     book = study_run.study_dataset_run(spark, hostile, output=str(tmp_path))

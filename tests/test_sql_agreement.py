@@ -10,25 +10,32 @@ from natalytics import Study
 from natalytics.catalog import all_jobs
 from natalytics.sql_definitions import defined_jobs
 from tests.comparing import assert_matches_sql
-from tests.conftest import LOW_LIMITS
+from tests.conftest import LOW_LIMITS, NO_BROADCASTS
 
 JOBS = all_jobs()
 # Jobs that need a model, or return rows even without deliveries; they have tests of their own.
-TESTED_ELSEWHERE = ("bedside_risk_score", "study_dataset_run")
+TESTED_ELSEWHERE = ("bedside_risk_score", "study_dataset_run", "study_selective_rerun")
 
 # Jobs that take another path when a group is large or a patient has many deliveries.
 SPLITTING_JOBS = """
     administration_intervals baseline_characteristics blood_type_before_delivery hemoglobin_drop hemorrhage_recurrence
     history_as_of_delivery infusion_courses lab_recency_windows massive_transfusion phenotype_hits_at_admission
     postpartum_doses preadmission_vitals predelivery_doses predelivery_labs pregnancy_labs prior_cesarean_count
-    hemorrhage_response_times leak_free_feature_table risk_factor_discovery_scan
+    hemorrhage_response_times leak_free_feature_table risk_factor_discovery_scan specified_order_features
     severe_pressure_episodes shock_index_peaks stream_blood_loss_alerts strict_prior_cesareans vitals_during_infusion
 """.split()
 
+# Jobs that take another path when the cohort or a source is too large to broadcast.
+SIFTING_JOBS = """
+    admission_vitals blood_loss_totals delivery_feature_matrix hemoglobin_drop hemorrhage_outcomes hourly_vitals_grid
+    medication_flags postpartum_doses predelivery_labs purchase_anchor_features specified_order_features
+""".split()
+
 CASES = [
     *(("generated", name) for name in defined_jobs()),
     *(("hostile", name) for name in defined_jobs()),
     *(("hot keys", name) for name in SPLITTING_JOBS),
+    *(("large tables", name) for name in SIFTING_JOBS),
     *(("empty", name) for name in JOBS if name not in TESTED_ELSEWHERE),
 ]
 
@@ -44,13 +51,15 @@ def check(study, name, is_empty):
 @pytest.fixture(scope="module")
 def checks(request, spark, generated, hostile, empty, study_of):
     """Runs the selected cases side by side, since each of them alone leaves most cores idle."""
-    splitting = spark.newSession()
-    for setting, limit in LOW_LIMITS.items():
-        splitting.conf.set(setting, limit)
+    splitting, shuffling = spark.newSession(), spark.newSession()
+    for session, settings in ((splitting, LOW_LIMITS), (shuffling, NO_BROADCASTS)):
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
     studies = {
         "generated": study_of(generated),
         "hostile": study_of(hostile),
         "hot keys": Study.open(splitting, hostile),
+        "large tables": Study.open(shuffling, hostile),
         "empty": study_of(empty),
     }
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]

@@ -8,11 +8,17 @@ from decimal import Decimal
 
 import pytest
 
-from natalytics import StoredTable
+from natalytics import StoredTable, Study
 from natalytics.config import Site
 from natalytics.plans.freeze import data_freeze_changes
 from natalytics.plans.leak_free import leak_free_feature_table
-from natalytics.plans.matrix import COLUMNS, delivery_feature_matrix, delivery_feature_table
+from natalytics.plans.matrix import (
+    COLUMNS,
+    assemble_matrix,
+    compute_stages,
+    delivery_feature_matrix,
+    delivery_feature_table,
+)
 from natalytics.plans.release import pseudonymized_study_release
 from natalytics.quality.required import EmptyFeatureWarning, required_feature_check
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of
@@ -20,7 +26,7 @@ from tests.hostile import hostile_tables
 from tests.warehouses import at, delivery, entry, lab_order, mother, rules, write_warehouse
 
 NOON = "2023-08-10 12:00"
-CORRECTIONS = ("cesareans", "social_history", "obstetric_history", "blood_type", "labs", "diagnoses")
+CORRECTIONS = ("cesareans", "admissions", "social_history", "obstetric_history", "blood_type", "labs", "diagnoses")
 
 
 def test_a_first_cesarean_and_its_bleeding_are_not_their_own_risk_factors(spark, tmp_path):
@@ -43,6 +49,15 @@ def test_a_first_cesarean_and_its_bleeding_are_not_their_own_risk_factors(spark,
     assert rows_of(leak_free_feature_table(spark, folder).select(shown)) == [(0, 0, None, Decimal("11.5"), None)]
 
 
+def test_a_prior_admission_marks_the_earlier_stay_unless_that_is_corrected(spark, tmp_path):
+    stay = {"episode_id": 9, "adt_pat_class_c": "101", "adt_patient_stat_c": 1}
+    stays = [delivery(csn, "A", f"2023-08-0{csn} 12:00", stay, ob_del_preg_epi_id=9) for csn in (1, 2)]
+    study = Study.open(spark, write_warehouse(tmp_path, mother("A"), *stays))
+    stages = compute_stages(study)
+    for options, expected in (({}, [(1, 1), (2, 0)]), ({"own_admissions": True}, [(1, 0), (2, 1)])):
+        assert sorted(rows_of(assemble_matrix(stages, study.site, **options).select("csn", "prior_hosp"))) == expected
+
+
 def test_without_corrections_the_stored_table_is_the_plain_one(spark, hostile, study_of, tmp_path):
     leak_free_feature_table.on(study_of(hostile), output=str(tmp_path), **dict.fromkeys(CORRECTIONS, False))
     stored = StoredTable(spark, tmp_path / "features").read()
