@@ -63,14 +63,14 @@ def _limits(site: Site, measure: str) -> tuple[float, float]:
     return site.limits.get(measure) or site.limits.get(measure.partition("_")[2], (0, 1e9))
 
 
-def _measures(study: Study) -> DataFrame:
+def delivery_measures(study: Study) -> DataFrame:
     """The deliveries with their `MEASURES` as one array of numbers, and again with only the ``possible`` ones."""
     rows = with_risk_factors(study, study.deliveries).join(measurement_columns(study), "csn", "left")
     parsed = F.transform(F.array(*_TEXT_MEASURES), lambda text: number(text).cast("double"))
     limits = literal([_limits(study.site, name) for name in MEASURES], "array<array<double>>")
     possible = F.zip_with("measures", limits, lambda value, limit: F.when(value.between(limit[0], limit[1]), value))
     rows = rows.withColumn("measures", F.concat(F.array(*_NUMERIC_MEASURES), parsed))
-    rows = rows.select("csn", "recorded_loss", "risk_factors", "measures", possible.alias("possible"))
+    rows = rows.select("csn", "delivery_time", "recorded_loss", "risk_factors", "measures", possible.alias("possible"))
     return stage(rows, "measures")
 
 
@@ -111,7 +111,7 @@ def _in_order(observed: dict[str, Column]) -> dict[str, Column]:
 def _completed(
     study: Study, factors: list[Term], imputations: int, passes: int, seed: int, reject_impossible: bool
 ) -> DataFrame:
-    rows = _measures(study)
+    rows = delivery_measures(study)
     scales, kept = _scales(rows), F.col("possible" if reject_impossible else "measures")
     imputable = F.transform(literal(list(scales), "array<int>"), lambda place: kept[place])
     scores = _rescaled(imputable, list(scales.values()))
