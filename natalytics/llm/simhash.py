@@ -123,13 +123,17 @@ def _subtries(fingerprints: DataFrame, budget: int) -> DataFrame:
         block = F.xxhash64("fixed", F.col("fingerprint").bitwiseAND(F.col("fixed")))
         return deeper.select("fingerprint", "fixed", block.alias("block"))
 
+    def divided(rows: DataFrame, masks: Column) -> DataFrame:
+        # Fixing the same bits in another order leads to the same subtrie, which must not count a member twice.
+        return below(rows, masks).distinct()
+
     hands = budget + 1
     first_masks = np.array([sum(1 << bit for bit in range(hand, _BITS, hands)) for hand in range(hands)], np.uint64)
     members = below(fingerprints.withColumn("fixed", F.lit(0).cast("long")), F.lit(first_masks.view(np.int64)))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     # More than 2 ** budget fingerprints vary in more bits than the budget, so each hand gets one and divides them.
     limit = max(TRIE_SIZE.of(fingerprints.sparkSession), 1 << budget)
-    return split_until_small(members, limit, below, plan=_dealt_bits(varying, hands)).select("block", "fingerprint")
+    return split_until_small(members, limit, divided, plan=_dealt_bits(varying, hands)).select("block", "fingerprint")
 
 
 def fingerprint_components(fingerprints: DataFrame, distance: int = 3) -> DataFrame:

@@ -85,6 +85,12 @@ def test_dense_clusters_are_divided_into_small_subtries_without_losing_a_link(sp
     assert_same_rows(rows_of(fingerprint_components(prints, 3)), expected)
 
 
+def test_dividing_ends_on_a_cluster_that_has_every_combination_of_its_bits(spark, settings):
+    settings({TRIE_SIZE.setting: 1})
+    cube = spark.range(32).select(F.conv(F.bin("id"), 16, 10).cast("long").alias("fingerprint"))
+    assert [parent for _, parent in rows_of(fingerprint_components(cube, 3))] == [0] * 31
+
+
 @pytest.mark.parametrize(("width", "distance", "crowded"), [(3, 3, False), (3, 3, True), (1, 0, False), (5, 6, False)])
 def test_groups_of_odd_long_and_repeated_rows(width, distance, crowded, spark, settings):
     if crowded:
