@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
@@ -23,8 +24,11 @@ from natalytics.llm.text import bounds_of, owners
 from natalytics.operators.staging import stage
 
 _TOLERANCE = 1e-7
-# Every step of the simplex method leaves a valid plan, so stopping early only costs room.
-_MOST_SWEEPS = 100
+# The simplex method stops once it has shown that no plan saves this many sequences more.
+_CLOSE_ENOUGH = 0.01
+# The share of the capacity above which a piece is large, and into how many groups the large ones are rounded. Longer
+# configurations get fewer sizes, as they are far more numerous. With a share of 1 none is large: plain best fit.
+SCHEMES = ((1 / 3, 128), (1 / 6, 64), (1.0, 1))
 
 
 def _richest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -54,11 +58,14 @@ def plan_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
     inverse = np.diag(1 / basis.diagonal())
     # Equal demands would make many steps tie, and the method could go in circles.
     uses = inverse @ (demands + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)))
-    for _ in range(_MOST_SWEEPS):
+    needed = np.inf
+    while uses.sum() < needed:
+        needed = uses.sum()
         prices = inverse.sum(axis=0)
         proposals = _richest_configurations(sizes, prices, capacity)
         worth = proposals @ prices
-        if worth.max() <= 1 + _TOLERANCE:
+        # No plan can do with less than this one's sequences divided by the greatest worth.
+        if needed * (1 - 1 / worth.max()) < _CLOSE_ENOUGH or worth.max() <= 1 + _TOLERANCE:
             break
         for proposal in proposals[np.argsort(-worth)]:
             if (gain := proposal @ prices - 1) > _TOLERANCE:
@@ -140,6 +147,16 @@ def assign_sequences(lengths: np.ndarray, capacity: int, groups: int, large_shar
     return sequences
 
 
+def best_assignment(lengths: np.ndarray, capacity: int, schemes: Sequence[tuple[float, int]] = SCHEMES) -> np.ndarray:
+    """`assign_sequences` by the first of the schemes that needs the fewest sequences. None suits all mixes."""
+    tried = []
+    for share, groups in schemes:
+        tried.append(assign_sequences(lengths, capacity, groups, share))
+        if tried[-1].max(initial=0) * capacity < lengths.sum():
+            break
+    return min(tried, key=lambda sequences: sequences.max(initial=0))
+
+
 def _shard(staged: DataFrame, shards: int, most: int) -> Column:
     """Deal the pieces by id or, if repeated ids would give a shard more than ``most``, by their place in the files."""
     by_id = deal(shards, "doc_id", "piece")
@@ -150,19 +167,20 @@ def _shard(staged: DataFrame, shards: int, most: int) -> Column:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, groups: int = 128, large_share: float = 1 / 3, shard_pieces: int = 50_000
+    pieces: DataFrame, capacity: int = 2048, schemes: Sequence[tuple[float, int]] = SCHEMES, shard_pieces: int = 50_000
 ) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces of more than ``large_share`` of the ``capacity`` are large, and are rounded to ``groups`` sizes. Pieces
-    are dealt by id into shards of about ``shard_pieces``, which all have the same mix of lengths and are packed
-    independently; each may leave one sequence partly empty. Equal lengths are ordered by id, so the result does not
-    depend on partitioning. Repeated rows and rows without an id, however many, are packed like any other; no rows
-    give no rows, and columns named like a result are replaced. A length that is null, negative or over the
-    capacity, which `token_pieces` never gives, is an error.
+    A scheme says above which share of the ``capacity`` a piece is large, and to how many sizes those are rounded. The
+    ``schemes`` are tried until one wastes less than a sequence, and the best is kept. Pieces are dealt by id into
+    shards of about ``shard_pieces``, which all have the same mix of lengths and are packed independently; each may
+    leave one sequence partly empty. Equal lengths are ordered by id, so the result does not depend on partitioning.
+    Repeated rows and rows without an id, however many, are packed like any other; no rows give no rows, and columns
+    named like a result are replaced. A length that is null, negative or over the capacity, which `token_pieces` never
+    gives, is an error.
     """
-    if groups < 1 or not 0 < large_share <= 1:
-        raise ValueError("groups must be at least 1, and large_share above 0 and at most 1")
+    if not schemes or not all(0 < share <= 1 and groups >= 1 for share, groups in schemes):
+        raise ValueError("packing needs schemes, each with a share above 0 and at most 1, and with at least one group")
     ship_library(pieces.sparkSession)
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
     total, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(0, capacity))).first()
@@ -172,7 +190,7 @@ def pack_pieces(
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequences = assign_sequences(shard["length"].to_numpy(), capacity, groups, large_share)
+        sequences = best_assignment(shard["length"].to_numpy(), capacity, groups, large_shares)
         shard, sequences = shard.take(np.argsort(sequences, kind="stable")), np.sort(sequences)
         before = bounds_of(shard["length"].to_numpy())
         offsets = before[:-1] - before[np.searchsorted(sequences, sequences)]
