@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,17 +19,23 @@ from natalytics.llm.text import Texts
 from natalytics.operators.staging import stage
 
 
+class MixtureWarning(UserWarning):
+    """A domain gets noticeably fewer tokens than its target, or the fit ran out of steps."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The fitted ``rates``, and for each domain the tokens that were ``wanted`` and that are ``expected``.
 
     ``rates`` has ``doc_id``, ``n_tokens``, the likeliest ``domain``, the ``posterior`` of all domains in the order
     of ``wanted``, the expected number of copies ``rate``, and ``copies``, the rate rounded up or down by lot.
+    Unless ``converged``, the fit was still moving when it ran out of steps.
     """
 
     rates: DataFrame
     wanted: dict[str, float]
     expected: dict[str, float]
+    converged: bool
 
 
 def _memberships(docs: DataFrame, classifier: SubwordClassifier) -> DataFrame:
@@ -66,6 +73,23 @@ def _rate_after(start: float, moves: list[list[float]], max_rate: float) -> Colu
     return F.when(F.col("n_tokens") > 0, rate).otherwise(0.0)
 
 
+def _target_shares(stated: np.ndarray, supply: np.ndarray) -> np.ndarray:
+    """Domains whose target is NaN keep their share of the supply, and the others divide the rest by their targets."""
+    natural, is_listed = supply / max(supply.sum(), 1), ~np.isnan(stated)
+    shares = np.where(is_listed, natural[is_listed].sum() * stated / (np.nansum(stated) or 1), natural)
+    return shares / (shares.sum() or 1)
+
+
+def _within_reach(wanted: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Cut each domain's tokens to the most it can give, and let the others make that up in proportion."""
+    is_full, goal = np.zeros(len(wanted), bool), wanted
+    while (goal > most).any():
+        is_full |= goal > most
+        rest = wanted.sum() - most[is_full].sum()
+        goal = np.where(is_full, most, wanted * rest / (wanted[~is_full].sum() or 1))
+    return goal
+
+
 def fit_mixture(
     docs: DataFrame,
     classifier: SubwordClassifier,
@@ -74,42 +98,48 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int = 100,
+    budget_share: float = 1.0,
 ) -> Mixture:
     """Fit a rate from 0 to ``max_rate`` to every document, so that the domains get their ``targets`` of the tokens.
 
     Tokens are words. A document gives each domain its tokens times the classifier's posterior. Starting from equal
     rates, projected gradient descent minimizes the squared misses of the domains' totals, each divided by the
     domain's size; a step is one aggregation over a narrow staged table. It stops when all totals are within
-    ``tolerance`` of the ``budget`` or cease to move, so targets that cannot be met are approached as far as
-    possible. The default budget is the corpus's size, or as much as its scarcest domain allows at ``max_rate``.
+    ``tolerance`` of the ``budget`` or cease to move. The default budget is ``budget_share`` of the corpus's tokens.
+
+    Targets are relative, and only one of 0 removes a domain. A domain without a target keeps its share of the corpus.
+    One that is too scarce gives all it can and the others make up for it, so it never shrinks the result. That, and
+    running out of steps, give a `MixtureWarning`. Targets of domains that the classifier does not know are ignored.
 
-    Targets are relative. A domain without one gets none, and the target of a domain that the classifier does not
-    know, or that is no document's likeliest, is shared among the others; if none is left, the corpus keeps its
-    proportions. Texts count whole. Null and blank texts get rate 0, equal texts get equal rates, repeated rows
-    each count, rows without an id are left out, other columns are ignored, and no rows give no rows.
+    Texts count whole. Null and blank texts get rate 0, equal texts get equal rates, and of equally likely domains
+    the classifier's first is named. Repeated rows each count, rows without an id are left out, other columns are
+    ignored, and no rows give no rows.
     """
-    if max_rate <= 0 or min(targets.values(), default=0) < 0:
-        raise ValueError("max_rate must be positive, and targets must not be negative")
+    if min(max_rate, budget_share) <= 0 or min(targets.values(), default=0) < 0:
+        raise ValueError("max_rate and budget_share must be positive, and targets must not be negative")
     members, domains = stage(_memberships(docs, classifier), "memberships"), classifier.labels
     supply = _domain_tokens(members, F.lit(1.0), len(domains))
-    present = members.where(F.col("n_tokens") > 0).agg(F.collect_set("domain")).first()[0]
-    weights = np.array([targets.get(domain, 0.0) * (domain in present) for domain in domains], float)
-    weights = weights / weights.sum() if weights.any() else supply / max(supply.sum(), 1)
-    if budget is None:
-        budget = (max_rate * supply[weights > 0] / weights[weights > 0]).min(initial=supply.sum())
-
-    wanted, start, moves = budget * weights, float(min(budget / max(supply.sum(), 1), max_rate)), []
-    expected, precision = start * supply, tolerance * budget
-    while len(moves) < max_steps and np.abs(wanted - expected).max() > precision:
+    budget = budget_share * supply.sum() if budget is None else budget
+    wanted = budget * _target_shares(np.array([targets.get(domain, np.nan) for domain in domains], float), supply)
+
+    goal, precision = _within_reach(wanted, max_rate * supply), tolerance * budget
+    start, moves = float(min(budget / max(supply.sum(), 1), max_rate)), []
+    expected = start * supply
+    converged = np.abs(goal - expected).max() <= precision
+    while not converged and len(moves) < max_steps:
         # Posteriors add up to 1, so the gradient in this scaling has Lipschitz constant 1: a full step is safe.
-        moves.append(((wanted - expected) / np.maximum(supply, 1)).tolist())
+        moves.append(((goal - expected) / np.maximum(supply, 1)).tolist())
         before, expected = expected, _domain_tokens(members, _rate_after(start, moves, max_rate), len(domains))
-        if np.abs(expected - before).max() < precision / 100:
-            break
+        converged = np.abs(goal - expected).max() <= precision or np.abs(expected - before).max() < precision / 100
 
+    faults = [] if converged else [f"the fit has not settled after {max_steps} steps"]
+    for place in np.flatnonzero(expected < wanted - 2 * precision):
+        faults.append(f"{domains[place]} gets {expected[place] / wanted[place]:.0%} of its target")
+    if faults:
+        warnings.warn("; ".join(faults), MixtureWarning, stacklevel=2)
     rates = members.withColumn("rate", _rate_after(start, moves, max_rate))
     rates = rates.withColumn("copies", F.floor(F.col("rate") + draw("copies", "doc_id")).cast("int"))
-    return Mixture(rates, dict(zip(domains, wanted.tolist())), dict(zip(domains, expected.tolist())))
+    return Mixture(rates, dict(zip(domains, wanted.tolist())), dict(zip(domains, expected.tolist())), bool(converged))
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:

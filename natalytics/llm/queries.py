@@ -7,6 +7,8 @@ anyone can measure their accuracy from the result; cleaned texts and token ids a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +53,11 @@ def _with_search_queries(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return vectors, vectors.where(F.col("vec_id") % 50 == 0)
 
 
-def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
-    """Fit the documents to `LANGUAGE_TARGETS`, with memberships learnt from those whose ``lang`` is known."""
-    return fit_mixture(docs, train_classifier(docs, labels_from(docs, "lang")), LANGUAGE_TARGETS, max_rate=max_rate)
+def domain_mixture(
+    docs: DataFrame, label: str = "lang", targets: Mapping[str, float] = LANGUAGE_TARGETS, **options: float
+) -> Mixture:
+    """`fit_mixture` for the domains in the column ``label``, learnt from the documents where it is not null."""
+    return fit_mixture(docs, train_classifier(docs, labels_from(docs, label)), targets, **options)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -69,9 +73,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document the rate, up to 4 copies, that brings the corpus to `LANGUAGE_TARGETS`."""
-    return language_mixture(read_table(spark, folder, "documents"), max_rate=4.0).rates
+def mixing_rates(
+    spark: SparkSession, folder: str, label: str = "lang", targets: Mapping[str, float] = LANGUAGE_TARGETS
+) -> DataFrame:
+    """Give every document the rate, up to 4 copies, that brings the corpus to the targets at its present size."""
+    mixture = domain_mixture(read_table(spark, folder, "documents"), label, targets, max_rate=4.0)
+    return mixture.rates.withColumn("converged", F.lit(mixture.converged))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

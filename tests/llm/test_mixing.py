@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from natalytics.llm.language import train_classifier
-from natalytics.llm.mixing import fit_mixture, resample
+from natalytics.llm.mixing import MixtureWarning, fit_mixture, resample
 from tests.llm.corpora import documents, labelled, prose, with_clashes
 
 LANGUAGES = ["aa"] * 400 + ["bb"] * 120 + ["cc"] * 80
@@ -49,15 +49,35 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
     assert {row.copies for row in drawn} == {"mine"} and {1, 2} <= {row["copy"] for row in drawn}
 
 
-def test_without_repeats_the_scarcest_domain_sets_the_budget(docs, classifier):
-    rates = fit_mixture(docs, classifier, {"aa": 1, "bb": 1}, max_rate=1.0).rates.toPandas()
-    tokens = domain_tokens(rates, "rate")
-    assert tokens / tokens.sum() == pytest.approx([0.5, 0.5, 0], abs=0.01)
+def test_rates_that_meet_no_bound_equal_the_direct_least_squares_solution(docs, classifier):
+    mixture = fit_mixture(docs, classifier, {"aa": 2, "bb": 1, "cc": 1}, tolerance=1e-6)
+    rates = mixture.rates.where("n_tokens > 0").toPandas()
+    posteriors, tokens = np.stack(rates["posterior"]), rates["n_tokens"].to_numpy()
+    misses = tokens.sum() * np.array([0.5, 0.25, 0.25]) - tokens @ posteriors
+    direct = 1 + posteriors @ np.linalg.solve(posteriors.T * tokens @ posteriors, misses)
+    assert mixture.converged and rates["rate"].to_numpy() == pytest.approx(direct, abs=1e-4)
+
+
+def test_a_scarce_domain_gives_all_it_has_and_the_others_fill_the_budget(docs, classifier):
+    with pytest.warns(MixtureWarning, match="^bb gets [67].% of its target$"):
+        mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 1, "cc": 0}, max_rate=1.0, budget_share=0.5)
+    rates = mixture.rates.toPandas()
+    shares = domain_tokens(rates, "rate") / rates["n_tokens"].sum()
+    assert (shares.sum(), shares[2]) == pytest.approx((0.5, 0), abs=0.005)
     assert rates["rate"].max() <= 1 and rates["rate"][rates["domain"] == "bb"].min() > 0.99
 
 
+def test_a_domain_without_a_target_keeps_its_share_and_a_fit_that_is_cut_short_says_so(docs, classifier):
+    with pytest.warns(MixtureWarning, match="not settled after 0 steps"):
+        mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 1}, max_steps=0)
+    wanted = mixture.wanted
+    assert not mixture.converged
+    assert (wanted["aa"], wanted["cc"]) == pytest.approx((wanted["bb"], mixture.expected["cc"]))
+
+
 def test_a_budget_out_of_reach_is_approached_and_reported(docs, classifier):
-    mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 1, "cc": 1}, budget=1e9, max_rate=2.0)
+    with pytest.warns(MixtureWarning, match="cc gets 0% of its target"):
+        mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 1, "cc": 1}, budget=1e9, max_rate=2.0)
     assert {row.rate for row in mixture.rates.where("n_tokens > 0").collect()} == {2}
     assert mixture.expected["cc"] < mixture.wanted["cc"] / 1000
 

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from natalytics.llm import queries, statements
+from natalytics.llm.mixing import MixtureWarning
 from natalytics.operators.staging import stage
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, with_clashes
@@ -113,6 +114,27 @@ def test_every_stage_does_its_job_on_what_the_last_one_kept(spark, data_dir):
     assert Counter(row[0] for row in packed if row[1] == 0) == Counter(row[0] for row in mixed)
 
 
+def test_neither_a_scarce_nor_an_unlisted_language_costs_the_corpus(spark, generated):
+    rows = rows_of(queries.read_table(spark, generated, "documents"))
+    spanish = [row for row in rows if row[2] == "es" and 300 < row[4] < 3000][:3]
+    others = [(*row[:2], row[2].replace("fr", "it"), *row[3:]) for row in rows if row[2] != "es"]
+    with pytest.warns(MixtureWarning, match="es gets"):
+        kept = rows_of(corpus_pipeline.mix_languages(spark, frame(spark, others + spanish, DOCUMENTS), generated))
+    before, after = (Counter(row[2] for row in some) for some in (others, kept))
+    assert len(kept) / len(others) == pytest.approx(corpus_pipeline.MIXED_SHARE, abs=0.05)
+    # The unlisted language keeps its own share, and also helps to make up for the scarce one.
+    assert after["it"] / before["it"] >= corpus_pipeline.MIXED_SHARE
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 0, 0), (1, None, 0), (99, 1, 0)]], ids=["none", "one class"])
+def test_without_labels_of_both_classes_the_quality_stage_warns_and_drops_nothing(labels, spark, tmp_path):
+    docs = frame(spark, [(doc_id, "Some words.", "en", None, 11) for doc_id in range(3)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.warns(UserWarning, match="both classes"):
+        assert rows_of(corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))) == rows_of(docs)
+
+
 def test_the_pipeline_passes_empty_tables(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
