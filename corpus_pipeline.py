@@ -1,11 +1,14 @@
 """From raw documents to a packing plan for training: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
-All but the last return the columns that they were given. Empty tables pass through every stage.
+All but the last return the columns that they were given, whatever those are called. Every stage takes texts whole,
+however long they are, and lets empty tables pass.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,12 @@ from natalytics.llm.jaccard import drop_near_duplicates
 from natalytics.llm.line_dedup import drop_repeated_lines
 from natalytics.llm.mixing import resample
 from natalytics.llm.quality import score_quality, train_quality_model
-from natalytics.llm.queries import labels_from, language_mixture, packing_plan, read_table
+from natalytics.llm.queries import domain_mixture, labels_from, packing_plan, read_table
 from natalytics.sources.scratch import scratch_path, scratch_scope
 
+# The part of its tokens that the mixing stage passes on. As it repeats no document, it can balance only by leaving out.
+MIXED_SHARE = 0.75
+
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole ``row``, whose columns no operator's results can then replace."""
@@ -25,10 +31,15 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model, trained on the labelled source documents, scores under 0.7.
 
-    Null and blank texts go. Other nulls do not matter, and repeated rows stay or go together.
+    Null and blank texts go. Other nulls do not matter, and repeated rows stay or go together. Unless both good and
+    bad documents are labelled, nothing can be learnt; the stage then warns and keeps every row.
     """
+    examples = read_table(spark, sf_dir, "documents")
     labels = labels_from(read_table(spark, sf_dir, "labels"), "quality")
-    model = train_quality_model(read_table(spark, sf_dir, "documents"), labels)
+    if labels.join(examples, "doc_id", "left_semi").dropna().select(F.col("label") == 1).distinct().count() < 2:
+        warnings.warn("without labels of both classes, no document is dropped for its quality", stacklevel=2)
+        return docs
+    model = train_quality_model(examples, labels)
     return score_quality(_boxed(docs), model, threshold=0.7).where(F.col("predicted") == 1).select("row.*")
 
 
@@ -55,11 +66,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest subset that has the target share of each language, without repeating any document.
+    """Draw `MIXED_SHARE` of the tokens in the target shares of the languages, without repeating any document.
 
+    A language that is too scarce stays whole and is named in a warning; one without a target keeps its share.
     Texts without words and rows without an id go; a null ``lang`` is inferred like any other.
     """
-    return resample(_boxed(docs), language_mixture(docs, max_rate=1.0)).select("row.*")
+    return resample(_boxed(docs), domain_mixture(docs, max_rate=1.0, budget_share=MIXED_SHARE)).select("row.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
