@@ -190,7 +190,7 @@ def pack_pieces(
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequences = best_assignment(shard["length"].to_numpy(), capacity, groups, large_shares)
+        sequences = best_assignment(shard["length"].to_numpy(), capacity, schemes)
         shard, sequences = shard.take(np.argsort(sequences, kind="stable")), np.sort(sequences)
         before = bounds_of(shard["length"].to_numpy())
         offsets = before[:-1] - before[np.searchsorted(sequences, sequences)]
