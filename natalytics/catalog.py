@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 
 import natalytics
@@ -17,6 +18,7 @@ def all_jobs() -> dict[str, Job]:
     for topic in TOPICS:
         package = importlib.import_module(f"{natalytics.__name__}.{topic}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).items()
+            module = vars(importlib.import_module(found.name))
+            members = [(name, item) for name, item in module.items() if inspect.isfunction(item)]
             jobs |= {name: item for name, item in members if isinstance(item, Job) and item.__module__ == found.name}
     return jobs
