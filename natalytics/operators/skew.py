@@ -63,11 +63,10 @@ class HeavyKeys:
         return rows.join(self.values, F.struct(*self.keys) == F.col("_heavy_key"), how)
 
 
-def _oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys whose estimated number of ``_rows`` is over the limit."""
+def _sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys' numbers of ``_rows``, from a sample that is large enough to tell which are over the limit."""
     share = min(1.0, _CENSUS_HITS / limit)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
-    return sizes.where(F.col("_rows") > limit)
+    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKeys | None:
@@ -76,7 +75,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKe
     For a large limit the sizes are estimated, so that the census shuffles next to nothing. They only
     decide which of two exact methods a key gets and have no influence on results.
     """
-    sizes = _oversized(rows, keys, limit)
+    sizes = _sizes(rows, keys, limit).where(F.col("_rows") > limit)
     count, estimated_rows = sizes.agg(F.count("*"), F.sum("_rows")).first()
     if not count:
         return None
@@ -133,13 +132,15 @@ def salted_join(
 def _salts_of_hot_keys(census: DataFrame, key: str) -> DataFrame | None:
     """Each ``_hot_key`` with its number of ``_salts``, for broadcast; None if no key is hot.
 
-    Only the hottest keys are listed. One that is left out holds less than a hundred thousandth of the rows.
+    Once one key is over the limit, salting others costs nothing more, so those with a tenth of it are listed too.
+    The list is bounded. A key that finds no room on it holds less than a hundred thousandth of the rows.
     """
     spark = census.sparkSession
     limit = JOIN_ROWS.of(spark)
     pieces = F.ceil(F.col("_rows") / min(limit, _LEAST_ROWS_PER_SALT))
     count = F.least(pieces, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark)))
-    hottest = _oversized(census, [key], limit).orderBy(F.desc("_rows"), key).limit(_MOST_BROADCAST_KEYS)
-    listed = hottest.select(F.col(key).alias("_hot_key"), count.alias("_salts"))
-    salts, found = stage_and_measure(listed, "salts", keys=F.count("*"))
-    return F.broadcast(salts) if found["keys"] else None
+    large = _sizes(census, [key], limit).where(F.col("_rows") > limit / 10)
+    hottest = large.orderBy(F.desc("_rows"), key).limit(_MOST_BROADCAST_KEYS)
+    hottest, found = stage_and_measure(hottest, "hot-keys", over_limit=F.count_if(F.col("_rows") > limit))
+    salts = hottest.select(F.col(key).alias("_hot_key"), count.alias("_salts"))
+    return F.broadcast(salts) if found["over_limit"] else None
