@@ -64,7 +64,7 @@ def condition_onsets(study: Study) -> DataFrame:
     codes = icd_codes(study)
     matches = match_rules(codes, "icd_code", study.rules("diagnosis"), fold=study.site.ignore_case)
     meanings = stage(union_all(matches.select("dx_id", "feature"), codes.select("dx_id")).distinct(), "conditions")
-    mentions = diagnosis_mentions(study).join(meanings, "dx_id")
+    mentions = study.mothers.sift(diagnosis_mentions(study)).join(meanings, "dx_id")
     onsets = mentions.groupBy("pat_id", "feature").agg(F.min("event_time").alias("onset"))
     return study.deliveries.join(onsets, "pat_id")
 
@@ -114,6 +114,6 @@ def phenotype_hits_at_admission(study: Study) -> DataFrame:
     matches = match_rules(icd_codes(study), "icd_code", study.rules("phenotype"), fold=True)
     meanings = stage(matches.select("dx_id", "feature", fold_code("icd_code").alias("code")).distinct(), "phenotypes")
     measures = {"codes": distinct_count("code"), "first_time": lowest("event_time"), "last_time": highest("event_time")}
-    events = diagnosis_mentions(study).join(meanings, "dx_id")
+    events = study.mothers.sift(diagnosis_mentions(study)).join(meanings, "dx_id")
     hits = study.anchors.as_of(events, measures, time="event_time", at="contact_date", by=["feature"], inclusive=False)
     return hits.select("csn", "feature", *measures)

@@ -30,12 +30,12 @@ def is_inpatient_admission(codes: RegistryCodes) -> Column:
 
 def _social_contacts(study: Study) -> DataFrame:
     taken = study["pat_history"].where(F.col("social").isNotNull() & F.col("contact_date").isNotNull())
-    return taken.select("pat_id", *_CONTACT_ORDER, "social")
+    return study.mothers.sift(taken.select("pat_id", *_CONTACT_ORDER, "social"))
 
 
 def latest_obstetric_contacts(study: Study) -> DataFrame:
-    """For each patient and encounter, the latest obstetric history taken there."""
-    taken = study["pat_history"].where(F.col("ob").isNotNull())
+    """For each mother and encounter, the latest obstetric history taken there. Other patients may be among them."""
+    taken = study.mothers.sift(study["pat_history"].where(F.col("ob").isNotNull()))
     contacts = taken.select("pat_id", F.col("hx_link_enc_csn_id").alias("csn"), *_CONTACT_ORDER, "ob.*")
     return pick_one(contacts, ["pat_id", "csn"], _CONTACT_ORDER, "last")
 
@@ -45,7 +45,7 @@ def _cesarean_surgeries(study: Study) -> DataFrame:
     billed = F.arrays_overlap("mapped_codes", F.lit(list(study.site.registry.cesarean_procedures)))
     cesareans = study.dictionary("or_proc").where(billed)
     procedures = study["pat_enc"].select("pat_id", F.inline("or_logs")).where(F.col("log_id").isNotNull())
-    return procedures.join(cesareans, F.col("or_proc_id") == F.col("code"), "left_semi")
+    return study.mothers.sift(procedures).join(cesareans, F.col("or_proc_id") == F.col("code"), "left_semi")
 
 
 @job
