@@ -1,7 +1,7 @@
 """A Bloom filter that is a table: built by one aggregate, and probed by a broadcast join.
 
 A key hashes to one *block* of eight 64-bit words and sets one bit in each. At 16 bits a key, about one foreign key
-in a thousand finds all its bits set. The filter is some thirty times smaller than a hash table of the keys.
+in a thousand finds all its bits set. Its size does not depend on how wide the keys are.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -101,23 +102,28 @@ def _figures(features: Sequence[Feature], time: str) -> Iterator[_Figure]:
         yield _Figure(f"_figure{number}", share, reduction, window, alike)
 
 
-def _result(feature: Feature, figure: _Figure) -> Column:
-    """The feature, as an aggregate of its figure."""
-    reduction, shares = _REDUCTIONS[feature.reduce], F.col(figure.name)
+def _results(figure: _Figure) -> Iterator[Column]:
+    """A figure's features, as named aggregates of it."""
+    shares = F.col(figure.name)
+    latest = shares if figure.features[0].latest_per else F.max(shares)
 
-    def if_recent(time: Column, value: Column) -> Column:
-        return F.when(feature.window.reaches(time, F.col(_AT)), value) if feature.seeks_latest else value
+    @cache
+    def is_current(window: Window | None) -> Column:
+        time = latest if figure.reduction is _LATEST_TIME else latest["time"]
+        return latest.isNotNull() if window is None else latest.isNotNull() & window.reaches(time, F.col(_AT))
 
-    if feature.latest_per:
-        share = F.when(shares.isNotNull() & matches(feature.item_match), reduction.share(shares))
-        result = reduction.result(reduction.merge(if_recent(shares["time"], share)))
-    elif figure.reduction is _LATEST_TIME:
-        result = flag(if_recent(F.max(shares), F.max(shares)).isNotNull())
-    elif feature.seeks_latest:
-        result = if_recent(F.max(shares)["time"], _value(F.max(shares)))
-    else:
-        result = reduction.result(reduction.merge(shares))
-    return result if feature.default is None else F.coalesce(result, F.lit(feature.default))
+    for feature in figure.features:
+        reduction = _REDUCTIONS[feature.reduce]
+        if feature.latest_per:
+            counts = matches(feature.item_match) & is_current(feature.window if feature.seeks_latest else None)
+            result = reduction.result(reduction.merge(F.when(counts, reduction.share(latest))))
+        elif figure.reduction is _LATEST_TIME:
+            result = flag(is_current(feature.window))
+        elif feature.seeks_latest:
+            result = F.when(is_current(feature.window), _value(latest))
+        else:
+            result = reduction.result(reduction.merge(shares))
+        yield (result if feature.default is None else F.coalesce(result, F.lit(feature.default))).alias(feature.name)
 
 
 def _has_share(figures: Iterable[_Figure]) -> Column:
@@ -218,9 +224,8 @@ def compute_features(
         parts += [_Meeting(anchors, on, *group).shares(timed, events, time) for group in by_items.items()]
 
     rows = union_all(*parts)
-    results = {feature.name: _result(feature, figure) for figure in figures for feature in figure.features}
-    if results:
-        rows = rows.groupBy(*timed.columns).agg(*named(results))
+    if figures:
+        rows = rows.groupBy(*timed.columns).agg(*(result for figure in figures for result in _results(figure)))
     rows = rows.withColumnRenamed(_AT, at).withColumns(_derivations(specification.derived))
     return (rows.where(F.col(having) == 1) if having else rows).select(*identity, at, *specification.shown)
 
