@@ -124,11 +124,12 @@ def late_row_feature_refresh(study: Study, *, since: date = date(2023, 11, 1), o
     """Bring stored per-delivery chart features up to date, and show which changed from ``since`` on.
 
     The first call stores the features of the loads before that day and then merges in the others. Later calls
-    take in the flowsheet's new files, however old their rows' entry and load times are.
+    take in the flowsheet's new files, however old their rows' entry and load times are. If the flowsheet is a view,
+    they rebuild the features when its version has changed.
     """
     output, start = output or scratch_path(study.spark, "refresh"), moment(since)
     features = StoredTable(study.spark, f"{output}/features", key=["csn"])
-    with taking_in(study.warehouse, "flowsheet_meas", StoredTable(study.spark, f"{output}/files")) as arrivals:
+    with taking_in(study.source, "flowsheet_meas", StoredTable(study.spark, f"{output}/files")) as arrivals:
         flowsheet, new_rows = arrivals.all_rows, arrivals.new_rows
         if arrivals.rewritten or not features.exists:
             features.replace(_rebuilt(study, study.deliveries, flowsheet.where(F.col("load_time") < start)))

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalytics.functions.columns import named
+from natalytics.sources.schemas import declared_types
+from natalytics.sources.source import Source
 from natalytics.sources.stored import StoredTable
-from natalytics.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,23 @@ class Arrivals:
     rewritten: bool
 
 
+def _as_one_file(source: Source, table: str) -> DataFrame:
+    """The listing of a table that has no files: a single entry, whose name changes whenever the rows do."""
+    zero = F.lit(0).cast("long")
+    entry = {"path": F.lit(source.fingerprint([table])), "length": zero, "modified": zero}
+    return source.spark.range(1, numPartitions=1).select(*named(entry))
+
+
 @contextmanager
-def taking_in(warehouse: Warehouse, table: str, ledger: StoredTable) -> Iterator[Arrivals]:
+def taking_in(source: Source, table: str, ledger: StoredTable) -> Iterator[Arrivals]:
     """Offer what has come since the files in ``ledger``, whatever times the rows or their files bear.
 
-    The files are noted only once the block has succeeded, so after a stop they are offered again.
+    The files are noted only once the block has succeeded, so after a stop they are offered again. A view does not
+    tell which of its rows are new, so any change to it counts as a rewrite.
     """
-    listing, rows = warehouse.listing([table]), warehouse.reread(table)
+    files = source.listing([table])
+    listing = _as_one_file(source, table) if files is None else files
+    rows = source.reread(table).select(*declared_types(table))
     if not ledger.exists:
         yield Arrivals(rows, rows, rewritten=False)
         ledger.replace(listing)
@@ -40,6 +52,7 @@ def taking_in(warehouse: Warehouse, table: str, ledger: StoredTable) -> Iterator
     changes = F.min(F.when(F.isnull("before"), F.col("modified"))), F.count_if(F.isnull("now"))
     oldest_new, gone = now.join(before, listing.columns, "full").agg(*changes).first()
     is_new = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest_new))
-    yield Arrivals(rows, None if oldest_new is None else rows.where(is_new), rewritten=gone > 0)
+    new_rows = rows if files is None else rows.where(is_new)
+    yield Arrivals(rows, None if oldest_new is None else new_rows, rewritten=gone > 0)
     if gone or oldest_new is not None:
         ledger.replace(listing)

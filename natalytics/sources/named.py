@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from natalytics.functions.columns import named
+from natalytics.operators.rows import union_all
+from natalytics.operators.staging import stage
 from natalytics.sources import files
-from natalytics.sources.schemas import SCHEMAS
-from natalytics.sources.source import Source
+from natalytics.sources.schemas import SCHEMAS, declared_types
+from natalytics.sources.source import Source, SourceError, file_feeds
 
 # The table property by which the library knows a name that it may point at other files.
 _PUBLISHED = "natalytics.published"
+# Formats in which no row can change unless its file does.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
 
 class NamedTables(Source):
@@ -21,6 +28,9 @@ class NamedTables(Source):
     whether it has changed, so the caller may state the input's ``version``, such as the date of the last load: one
     text for all tables, or one for each of some. It must change whenever the rows do. A table without a version is
     read once more at the start of a stored run, for a digest of its contents.
+
+    Streaming jobs follow any table that Spark can stream, ``files_per_batch`` files at a time; a table of files must
+    have all of them under its own folder. The tables that such a job only looks things up in may be views.
     """
 
     def __init__(
@@ -30,9 +40,11 @@ class NamedTables(Source):
         *,
         names: Mapping[str, str] | None = None,
         version: str | Mapping[str, str] | None = None,
+        files_per_batch: int = 1000,
     ) -> None:
         super().__init__(spark)
         self.version = version
+        self.files_per_batch = files_per_batch
         self._stated = dict.fromkeys(SCHEMAS, version) if isinstance(version, str) else dict(version or {})
         self.names = {table: f"{database}.{table}" if database else table for table in SCHEMAS} | dict(names or {})
         if unknown := (self.names.keys() | self._stated.keys()) - SCHEMAS.keys():
@@ -51,6 +63,27 @@ class NamedTables(Source):
         stated = {name: f"{self.names[name]} {self._stated[name]}" for name in names if name in self._stated}
         return stated | super().versions(name for name in names if name not in stated)
 
+    def feed(self, name: str) -> DataFrame:
+        self.validate([name])
+        if self._format(name) is None:
+            raise SourceError(f"this job follows {name}, but {self.names[name]} is a view; name the table behind it")
+        return file_feeds(self.spark, self.files_per_batch).table(self.names[name]).select(*declared_types(name))
+
+    def listing(self, names: Iterable[str]) -> DataFrame | None:
+        names = list(names)
+        if any(self._format(name) not in _FILE_FORMATS for name in names):
+            return None
+        # The folder may hold partitions that the catalog does not show yet, so the tables themselves are asked.
+        modified = F.unix_millis("_metadata.file_modification_time")
+        facts = {"path": "_metadata.file_path", "length": "_metadata.file_size", "modified": modified}
+        return stage(union_all(*(self.reread(name).select(*named(facts)) for name in names)).distinct(), "listing")
+
+    def _format(self, name: str) -> str | None:
+        """The format in which the table is stored; None for a view."""
+        lines = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.names[name]}).collect()
+        details = dropwhile(lambda line: not line.col_name.startswith("# Detailed"), lines)
+        return next((line.data_type.lower() for line in details if line.col_name == "Provider"), None)
+
 
 def check_publishable(spark: SparkSession, name: str) -> None:
     """Raise `ValueError` if the name belongs to a table or view that `publish` did not make."""

@@ -1,13 +1,15 @@
-"""What every set of source tables offers: the tables by name, a check of their columns, and their versions."""
+"""What every set of source tables offers: the tables by name and as feeds, a check of columns, and versions."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from copy import copy
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import AtomicType
 
 from natalytics.session import concurrently
@@ -15,7 +17,7 @@ from natalytics.sources.schemas import SCHEMAS, declared_types
 
 
 class SourceError(ValueError):
-    """A source table is missing or does not have the declared columns."""
+    """A source table is missing, does not have the declared columns, or cannot be read as a feed."""
 
 
 def content_digest(rows: DataFrame) -> str:
@@ -26,6 +28,12 @@ def content_digest(rows: DataFrame) -> str:
     return f"{count}_{total}"
 
 
+def file_feeds(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of streams in which every file arrives once, and a backlog in batches of so many files."""
+    # By default a stream skips a file that is a week older than the newest, even if it only just came.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 class Source(Mapping[str, DataFrame]):
     """The source tables by their declared names. Each is opened when it is first used, and then stays as it was."""
 
@@ -52,6 +60,26 @@ class Source(Mapping[str, DataFrame]):
     def stored_types(self, name: str) -> dict[str, str] | None:
         """The type of each column that the table really has; None if there is no such table."""
 
+    @abstractmethod
+    def feed(self, name: str) -> DataFrame:
+        """The table's declared columns as a stream, in which every row that is or gets there arrives once."""
+
+    def listing(self, names: Iterable[str]) -> DataFrame | None:
+        """The ``path``, ``length`` and ``modified`` millisecond of the files that the tables have now.
+
+        None unless each of the tables is nothing but its files.
+        """
+        return None
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest of the tables as they are now, usable as a tag: of their `listing`, or else of their `versions`."""
+        names = sorted(names)
+        listing = self.listing(names)
+        if listing is None:
+            return sha256(repr(self.reopened().versions(names)).encode()).hexdigest()[:32]
+        count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+        return f"{count}_{digest}"
+
     def reopened(self) -> Source:
         """The same source, with none of its tables opened yet."""
         fresh = copy(self)
@@ -82,14 +110,25 @@ class Source(Mapping[str, DataFrame]):
 
 
 class Frames(Source):
-    """Source tables that the caller hands in as DataFrames."""
+    """Source tables that the caller hands in as DataFrames.
 
-    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
+    ``feeds`` has a streaming DataFrame, of any origin, for each table that a streaming job is to follow.
+    """
+
+    def __init__(
+        self, spark: SparkSession, frames: Mapping[str, DataFrame], feeds: Mapping[str, DataFrame] | None = None
+    ) -> None:
         super().__init__(spark)
         self.frames = frames
+        self.feeds = feeds or {}
 
     def reread(self, name: str) -> DataFrame:
         return self.frames[name]
 
     def stored_types(self, name: str) -> dict[str, str] | None:
         return dict(self.frames[name].dtypes) if name in self.frames else None
+
+    def feed(self, name: str) -> DataFrame:
+        if name not in self.feeds or not self.feeds[name].isStreaming:
+            raise SourceError(f"this job follows {name}, which needs a streaming DataFrame among the feeds")
+        return self.feeds[name].select(*declared_types(name))

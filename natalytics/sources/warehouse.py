@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from natalytics.session import concurrently
 from natalytics.sources import files
 from natalytics.sources.schemas import SCHEMAS
-from natalytics.sources.source import Source
+from natalytics.sources.source import Source, file_feeds
 
 
 class Warehouse(Source):
@@ -32,10 +32,7 @@ class Warehouse(Source):
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def feed(self, name: str) -> DataFrame:
-        """The table as a stream, in which every file that is or gets there arrives once."""
-        # By default a stream skips a file that is a week older than the newest, even if it only just came.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        reader = file_feeds(self.spark, self.files_per_batch).schema(SCHEMAS[name])
         # A stream refuses the path of a single file, but takes a pattern that matches nothing else.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -50,12 +47,6 @@ class Warehouse(Source):
         return dict(zip(names, concurrently(self.spark, lambda name: self.fingerprint([name]), names), strict=True))
 
     def listing(self, names: Iterable[str]) -> DataFrame:
-        """The ``path``, ``length`` and ``modified`` millisecond of each file of the tables. No data is read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = reader.load([self.path(name) for name in names])
         return found.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
-
-    def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest of the tables' `listing`, usable as a tag."""
-        count, digest = self.listing(names).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
-        return f"{count}_{digest}"

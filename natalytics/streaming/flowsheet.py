@@ -48,7 +48,7 @@ def stream_flowsheet_ingest(study: Study, *, output: str | None = None, every: s
     their load time, so a batch is checked against the stored rows of its own load times instead.
     """
     run = StreamRun(study.spark, output, every)
-    feed = study.warehouse.feed("flowsheet_meas")
+    feed = study.source.feed("flowsheet_meas")
     table = run.table("measurements", feed.schema, place=ordinal("load_time", "minute"))
 
     def take_batch(batch: DataFrame, tag: str) -> None:
@@ -75,7 +75,7 @@ def stream_blood_loss_alerts(study: Study, *, output: str | None = None, every:
     """
     run = StreamRun(study.spark, output, every)
     feed = (
-        chart_rows(study.warehouse.feed("flowsheet_meas"), study.site.chart.losses)
+        chart_rows(study.source.feed("flowsheet_meas"), study.site.chart.losses)
         .select("csn", *CHART_ORDER, whole_number("meas_value").alias("loss"))
         .where(is_placed() & (F.col("loss") > 0))
     )
@@ -106,7 +106,7 @@ def stream_latest_vitals(study: Study, *, output: str | None = None, every: str
     """Keep each patient's last vital signs and body measures at hand, for lookup at admission."""
     key = ["pat_id", "flo_meas_id"]
     newest = (
-        chart_rows(study.warehouse.feed("flowsheet_meas"), study.site.chart.measurements)
+        chart_rows(study.source.feed("flowsheet_meas"), study.site.chart.measurements)
         .dropna(subset=["pat_id", "entry_time", "meas_value"])
         .groupBy(*key)
         .agg(last_row(CHART_ORDER, "meas_value", "csn").alias("last"))
@@ -135,15 +135,16 @@ def _vital_figures(flowsheet: DataFrame, deliveries: DataFrame, items: ChartItem
 
 def _follow_cohort(study: Study, cohort: StoredTable, vitals: StoredTable) -> None:
     """If the registries have changed, store the deliveries anew and redo the vitals of those that differ."""
-    registries = study.warehouse.fingerprint(REGISTRIES)
+    registries = study.source.fingerprint(REGISTRIES)
     if cohort.tag == registries:
         return
-    deliveries = study.reopened().deliveries.select("csn", "delivery_time")
+    study = study.reopened()
+    deliveries = study.deliveries.select("csn", "delivery_time")
     if vitals.exists:
         before = cohort.read()
         changed = stage(deliveries.subtract(before).unionByName(before.subtract(deliveries)).select("csn"), "changed")
         if stays := extents_of(changed, "csn"):
-            charted = study.warehouse.reread("flowsheet_meas").where(is_within("pat_enc_csn_id", stays))
+            charted = study["flowsheet_meas"].where(is_within("pat_enc_csn_id", stays))
             redone = _vital_figures(charted, deliveries.join(changed, "csn", "left_semi"), study.site.chart)
             if vitals.read(matching=changed, extents=stays).isEmpty():
                 vitals.add(redone, extents=stays)
@@ -172,7 +173,7 @@ def stream_delivery_vitals(study: Study, *, output: str | None = None, every: st
             vitals.merge(_vital_figures(batch, cohort.read(), items), merges, tag, extents=stays)
 
     _follow_cohort(study, cohort, vitals)
-    feed = study.warehouse.feed("flowsheet_meas").where(is_item(*items.vitals))
+    feed = study.source.feed("flowsheet_meas").where(is_item(*items.vitals))
     run.consume(feed.drop("pat_id", "load_time"), take_batch)
     first = named({"first_reading": "first.reading", "first_time": "first.entry_time"})
     return vitals.read().select(*vitals.key, *first, "min_reading", "max_reading")
@@ -192,7 +193,7 @@ def stream_early_warning_windows(study: Study, *, output: str | None = None, eve
         "low_pressure": is_item(items.pressure) & (reading < _LOWEST_SYSTOLIC),
         "low_oxygen": is_item(items.oxygen) & (reading < _LOWEST_OXYGEN),
     }
-    rows = chart_rows(study.warehouse.feed("flowsheet_meas"), [*items.heart_rates, items.pressure, items.oxygen])
+    rows = chart_rows(study.source.feed("flowsheet_meas"), [*items.heart_rates, items.pressure, items.oxygen])
     feed = rows.select("csn", *CHART_ORDER, classify(signs).alias("sign")).dropna()
 
     def by_window(abnormal: DataFrame) -> DataFrame:

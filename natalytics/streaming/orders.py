@@ -48,12 +48,12 @@ def stream_low_hemoglobin(study: Study, *, output: str | None = None, every: str
     hemoglobin = F.col("hemoglobin")
     feeds = {
         "results": (
-            study.warehouse.feed("order_results")
+            study.source.feed("order_results")
             .where(is_component(*study.site.labs.hemoglobin))
             .select("order_proc_id", "line_no", "result_date", number("ord_value").alias("hemoglobin"))
             .where((hemoglobin >= _CRITICAL_FROM) & (hemoglobin < _CRITICAL_BELOW))
         ),
-        "orders": study.warehouse.feed("order_proc").select(
+        "orders": study.source.feed("order_proc").select(
             "order_proc_id", "pat_id", F.col("pat_enc_csn_id").alias("csn"), "order_inst"
         ),
     }
@@ -96,7 +96,7 @@ def stream_infusion_totals(study: Study, *, output: str | None = None, every: st
     every batch the job looks for new or changed orders and recomputes those.
     """
     run = StreamRun(study.spark, output, every)
-    feed = study.warehouse.feed("mar_admin_info").dropna(subset="taken_time").drop("dose_unit_c", "load_time")
+    feed = study.source.feed("mar_admin_info").dropna(subset="taken_time").drop("dose_unit_c", "load_time")
     order_files = run.table("order_files")
     actions = run.table("actions", feed.schema, place="order_med_id")
     totals = run.table("totals", _TOTALS_SCHEMA, key=["order_med_id"])
@@ -107,7 +107,7 @@ def stream_infusion_totals(study: Study, *, output: str | None = None, every: st
         return _order_totals(known, study.site.pharmacy, census=history)
 
     def follow_orders() -> DataFrame:
-        with taking_in(study.warehouse, "order_med", order_files) as orders:
+        with taking_in(study.source, "order_med", order_files) as orders:
             if actions.exists and orders.rewritten:
                 totals.replace(recomputed(orders.all_rows, None))
             elif actions.exists and orders.new_rows is not None:

@@ -78,16 +78,9 @@ class Study:
 
     @property
     def source(self) -> Source:
-        """The tables, for jobs that check their columns or ask whether they have changed."""
+        """The tables, for jobs that check their columns, ask whether they have changed, or follow them as feeds."""
         return self.tables if isinstance(self.tables, Source) else Frames(self.spark, self.tables)
 
-    @property
-    def warehouse(self) -> Warehouse:
-        """The folder behind the tables, for jobs that watch its files arrive."""
-        if not isinstance(self.tables, Warehouse):
-            raise TypeError("this job needs a study of a folder; see Study.open")
-        return self.tables
-
     @cached_property
     def deliveries(self) -> DataFrame:
         """The period's deliveries, one row per ``csn``; see `find_deliveries`."""

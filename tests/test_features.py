@@ -149,7 +149,7 @@ def test_twins_are_one_delivery_with_the_least_of_each_figure(stages):
 def test_period_and_site_are_parameters(spark, study):
     site = Site.from_json('{"registry": {"insurance": {"Government": [], "State plan": ["3"]}}}')
     period = StudyPeriod(date(2023, 8, 1), date(2023, 9, 1))
-    cohort = births.delivery_cohort(spark, study.warehouse.folder, period=period, site=site)
+    cohort = births.delivery_cohort(spark, study.source.folder, period=period, site=site)
     assert [(row.csn, row.insurance) for row in cohort.collect()] == [(TWINS, "State plan")]
 
 

@@ -43,7 +43,7 @@ CASES = [
 def check(study, name, is_empty):
     result = JOBS[name].on(study)
     if name in defined_jobs():
-        assert assert_matches_sql(result, name, study.warehouse.folder) > 0 or is_empty
+        assert assert_matches_sql(result, name, study.source.folder) > 0 or is_empty
     else:
         assert result.collect() == []
 
