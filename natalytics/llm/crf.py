@@ -6,13 +6,15 @@ evidence for state 1 over state 0, and ``transitions[i, j]`` the score of state
 
 from __future__ import annotations
 
+import warnings
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from natalytics.llm.text import bounds_of
+from natalytics.models.augmentation import ConvergenceWarning
 
 # Evidence beyond this is certainty in double precision, and products of such odds stay finite.
 _LARGEST_SCORE = 100.0
@@ -105,34 +107,58 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
                 break
             direction /= 2
         else:
-            break
+            return point
         history.append((direction, next_gradient - gradient))
         point, value, gradient = point + direction, next_value, next_gradient
+    warnings.warn(f"the field has not converged in {steps} steps", ConvergenceWarning, stacklevel=3)
     return point
 
 
-def fit_chain(
-    score: Callable[[np.ndarray], np.ndarray],
-    gather: Callable[[np.ndarray], np.ndarray],
-    states: np.ndarray,
-    first: np.ndarray,
-    penalty: float,
-    steps: int = 150,
+@dataclass(frozen=True)
+class Examples:
+    """Whole chains with their 0/1 ``states``.
+
+    ``score`` is the linear map from feature weights to the positions' scores, and ``gather`` is its transpose.
+    """
+
+    score: Callable[[np.ndarray], np.ndarray]
+    gather: Callable[[np.ndarray], np.ndarray]
+    states: np.ndarray
+    first: np.ndarray
+
+    def observed(self) -> np.ndarray:
+        """The totals of the features in state 1, and the counts of the four transitions."""
+        inner = np.flatnonzero(~self.first)
+        seen = np.bincount(2 * self.states[inner - 1] + self.states[inner], minlength=4)
+        return np.concatenate([self.gather(self.states.astype(float)), seen])
+
+    def expected(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The log partition under these weights and transitions, and what they expect `observed` to be."""
+        scores = self.score(point[:-4])
+        beliefs = Beliefs.of(scores, self.first, point[-4:].reshape(2, 2))
+        totals = np.concatenate([self.gather(beliefs.marginals()), beliefs.expected_transitions().ravel()])
+        return beliefs.log_partition() + np.maximum(scores - _LARGEST_SCORE, 0).sum(), totals
+
+
+def fit_chains(
+    parts: Sequence[Examples], penalty: float, steps: int = 1000, enclosed: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The feature weights and transitions of the greatest ridge-penalized likelihood of the 0/1 ``states``.
+    """The feature weights and transitions of the greatest ridge-penalized likelihood of all the examples.
 
-    ``score`` is the linear map from weights to the positions' scores, and ``gather`` is its transpose.
+    The parts are evaluated one at a time, so the working memory is that of the largest. Running out of ``steps``
+    gives a `ConvergenceWarning`. ``enclosed`` chains are taken to lie between two positions of state 0, so that a
+    run of state 1 weighs the same at an end as inside. Of the transitions, only staying in state 1 has a score then.
     """
-    inner = np.flatnonzero(~first)
-    seen = np.bincount(2 * states[inner - 1] + states[inner], minlength=4)
-    observed = np.concatenate([gather(states.astype(float)), seen])
+    observed = sum(part.observed() for part in parts)
+    is_free = np.ones(len(observed), bool)
+    is_free[-4:-1] = not enclosed
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = score(point[:-4])
-        beliefs = Beliefs.of(scores, first, point[-4:].reshape(2, 2))
-        expected = np.concatenate([gather(beliefs.marginals()), beliefs.expected_transitions().ravel()])
-        loss = beliefs.log_partition() + np.maximum(scores - _LARGEST_SCORE, 0).sum() - observed @ point
-        return loss + penalty / 2 * point @ point, expected - observed + penalty * point
+        loss, gradient = (penalty / 2 * point - observed) @ point, penalty * point - observed
+        for part in parts:
+            partition, expected = part.expected(point)
+            loss, gradient = loss + partition, gradient + expected
+        return loss, gradient * is_free
 
     best = _minimize(objective, len(observed), steps)
     return best[:-4], best[-4:].reshape(2, 2)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from natalytics.llm.crf import Beliefs, chain_starts, fit_chain
+from natalytics.llm.crf import Beliefs, Examples, chain_starts, fit_chains
 from natalytics.llm.frames import LONGEST_EXAMPLE, labelled_texts
 from natalytics.llm.tasks import list_array, struct_array, text_function
 from natalytics.llm.text import GOLDEN, Texts, owners, slices_of
@@ -89,22 +89,34 @@ class QualityModel:
         return struct_array(score=score, line_scores=list_array(good.astype(np.float32), counts))
 
 
+def _examples(batch: pa.Array, good: np.ndarray) -> Examples:
+    """The texts' lines, labelled like their texts. A line's features are kept once, though three lines use them."""
+    described, _, counts = _describe_lines(batch)
+    own = np.stack([feature.astype(np.float32) for feature in described])
+    first = chain_starts(counts) & (owners(counts) % _SPLICE_EVERY != _SPLICE_EVERY - 1)
+
+    def score(weights: np.ndarray) -> np.ndarray:
+        effects = weights[1:].reshape(-1, len(own)) @ own
+        return weights[0] + sum(effect[lines] for effect, lines in zip(effects, _contexts(first), strict=True))
+
+    def gather(values: np.ndarray) -> np.ndarray:
+        uses = np.stack([np.bincount(lines, values, len(first)) for lines in _contexts(first)])
+        return np.append(values.sum(), uses @ own.T)
+
+    return Examples(score, gather, good.repeat(counts), first)
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, sample_size: int = 6000, longest: int = LONGEST_EXAMPLE, penalty: float = 0.05
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``; ``label`` 1 for good, 0 for bad), which lines inherit from their document.
 
     Some documents are spliced together, so that the model also sees good text turn bad within a chain. Training
-    uses at most ``sample_size`` labelled documents of up to ``longest`` bytes. Null labels and texts are skipped;
-    without any example every line is good with probability one half.
+    uses at most ``sample_size`` labelled documents of up to ``longest`` bytes, and keeps 74 bytes for each of
+    their lines. Null labels and texts are skipped; without any example every line is good with probability one half.
     """
     texts, marks = labelled_texts(docs, labels, sample_size, longest)
-    parts = (_describe_lines(texts[part]) for part in slices_of(texts))
-    own, counts = map(np.concatenate, zip(*((np.column_stack(list(own)), counts) for own, _, counts in parts)))
-    first = chain_starts(counts) & (owners(counts) % _SPLICE_EVERY != _SPLICE_EVERY - 1)
-    features = np.hstack([np.ones((len(own), 1)), *(own[lines] for lines in _contexts(first))])
-    states = np.repeat(marks == 1, counts).astype(int)
-    return QualityModel(*fit_chain(features.dot, features.T.dot, states, first, penalty))
+    return QualityModel(*fit_chains([_examples(texts[part], marks[part] == 1) for part in slices_of(texts)], penalty))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from natalytics.llm.crf import Beliefs, chain_starts, fit_chain
+from natalytics.llm.crf import Beliefs, Examples, chain_starts, fit_chains
 from natalytics.llm.frames import LONGEST_EXAMPLE, labelled_texts
 from natalytics.llm.tasks import list_array, struct_array, text_function
 from natalytics.llm.text import FIRST_BYTES, GOLDEN, LETTERS, Spans, Texts, bounds_of, mix, owners, slices_of
@@ -31,8 +31,6 @@ _LEAST_PAIRS = 5
 _SCREEN_BITS = 18
 # Near copies almost surely agree in one of so many least hashes.
 _COPY_HASHES = 4
-# Training keeps all tokens near a known word or stem, and one in so many runs of this length of the others.
-_BACKGROUND = 32
 # At most how many telling words chance may account for: as a rule, and where that leaves none.
 _FEW_FLUKES, _MORE_FLUKES = np.exp(-2), 1.0
 
@@ -72,6 +70,11 @@ class _Tokens:
     def joined(cls, parts: list[_Tokens]) -> _Tokens:
         return cls(*map(np.concatenate, zip(*((part.hashes, part.heads, part.counts) for part in parts))))
 
+    def of_texts(self, chosen: np.ndarray) -> _Tokens:
+        """The tokens of the marked texts."""
+        kept = chosen.repeat(self.counts)
+        return _Tokens(self.hashes[kept], self.heads[kept], self.counts[chosen])
+
     def keys(self) -> Iterator[np.ndarray]:
         """Yield the key of each token's word, then those of its stems."""
         yield self.hashes
@@ -209,33 +212,41 @@ def _infer_token_labels(tokens: _Tokens, toxic: np.ndarray, precision: float, fl
     return marked
 
 
-def _fit_tagger(tokens: _Tokens, states: np.ndarray, usable: np.ndarray, penalty: float) -> _Tagger:
-    """Fit the field to the ``usable`` texts, with weights for the words, stems and common pairs of toxic tokens."""
-    pairs, times = np.unique([keys[states] for keys in tokens.pairs()], return_counts=True)
-    vocabulary = _Vocabulary(np.union1d([keys[states] for keys in tokens.keys()], pairs[times >= _LEAST_PAIRS]))
-    first = chain_starts(tokens.counts)
+def _examples(vocabulary: _Vocabulary, tokens: _Tokens, states: np.ndarray) -> Examples:
     token, feature = vocabulary.features(tokens)
-    near = np.bincount(token, minlength=len(first)) > 0
-    background = np.arange(len(first)) // _BACKGROUND % _BACKGROUND == 0
-    kept = usable.repeat(tokens.counts) & (near | np.roll(near, 1) | np.roll(near, -1) | background)
-    token, feature, count = bounds_of(kept)[token[kept[token]]], feature[kept[token]], kept.sum()
 
     def gather(values: np.ndarray) -> np.ndarray:
         return np.append(np.bincount(feature, values[token], len(vocabulary.keys)), values.sum())
 
-    score, first = partial(_scores, token=token, feature=feature, count=count), first | ~np.roll(kept, 1)
-    return _Tagger(vocabulary, *fit_chain(score, gather, states[kept].astype(int), first[kept], penalty))
+    score = partial(_scores, token=token, feature=feature, count=len(states))
+    return Examples(score, gather, states, chain_starts(tokens.counts))
+
+
+def _fit_tagger(parts: list[_Tokens], states: np.ndarray, usable: np.ndarray, penalty: float) -> _Tagger:
+    """Fit the field to the ``usable`` texts, with weights for the words, stems and common pairs of toxic tokens."""
+    marks = np.split(states, np.cumsum([len(part.hashes) for part in parts])[:-1])
+    chosen = np.split(usable, np.cumsum([len(part.counts) for part in parts])[:-1])
+    words = np.concatenate([keys[toxic] for part, toxic in zip(parts, marks) for keys in part.keys()])
+    pairs = np.concatenate([keys[toxic] for part, toxic in zip(parts, marks) for keys in part.pairs()])
+    pairs, times = np.unique(pairs, return_counts=True)
+    vocabulary = _Vocabulary(np.union1d(words, pairs[times >= _LEAST_PAIRS]))
+    examples = [
+        _examples(vocabulary, part.of_texts(texts), toxic[texts.repeat(part.counts)])
+        for part, toxic, texts in zip(parts, marks, chosen)
+    ]
+    return _Tagger(vocabulary, *fit_chains(examples, penalty, enclosed=True))
 
 
 def _fit(parts: list[_Tokens], states: np.ndarray, toxic: np.ndarray, penalty: float) -> ToxicityModel:
     """Fit the tagger to the tokens' ``states``, then the score to the texts, as chains of length one."""
-    tokens = _Tokens.joined(parts)
-    explained = np.bincount(owners(tokens.counts), states, len(toxic)) > 0
-    tagger = _fit_tagger(tokens, states, explained | ~toxic, penalty)
+    text = owners(np.concatenate([part.counts for part in parts]))
+    explained = np.bincount(text[states], minlength=len(toxic)) > 0
+    tagger = _fit_tagger(parts, states, explained | ~toxic, penalty)
     if not explained.any():
         return ToxicityModel(tagger, np.array([-np.inf, 0, 0]))
     found = np.concatenate([_aggregates(tagger.marginals(part), part.counts) for part in parts])
-    return ToxicityModel(tagger, fit_chain(found.dot, found.T.dot, toxic.astype(int), np.ones_like(toxic), penalty)[0])
+    weights, _ = fit_chains([Examples(found.dot, found.T.dot, toxic, np.ones_like(toxic))], penalty)
+    return ToxicityModel(tagger, weights)
 
 
 def train_from_spans(
@@ -243,8 +254,8 @@ def train_from_spans(
 ) -> ToxicityModel:
     """Learn from annotated tokens: ``label`` lists a document's toxic spans, as `score_toxicity` returns them.
 
-    Training uses at most ``sample_size`` labelled documents of up to ``longest`` bytes. Null labels and texts
-    are skipped; without any toxic token the model finds nothing toxic.
+    Training uses every token of at most ``sample_size`` labelled documents of up to ``longest`` bytes. Null labels
+    and texts are skipped; without any toxic token the model finds nothing toxic.
     """
     texts, annotations = labelled_texts(docs, labels, sample_size, longest)
     states = [np.zeros(0, bool)]

@@ -82,6 +82,29 @@ def test_a_text_of_very_many_lines_takes_little_memory_for_each(quality_model):
     assert peak < 300 * lines
 
 
+def test_training_on_very_many_lines_takes_little_memory_for_each(spark):
+    lines, labels = 2000, [number % 2 for number in range(200)]
+    texts = [("Kalo mi nuta remi so lu.\n" if good else "BUY!! NOW!! ### 12345 ###\n") * lines for good in labels]
+    docs = documents(spark, texts)
+    tracemalloc.start()
+    model = train_quality_model(docs, labelled(spark, labels))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [round(found["score"]) for found in model.assess(pa.array(texts[:2])).to_pylist()] == [0, 1]
+    assert peak < 200 * lines * len(texts)
+
+
+def test_clean_tokens_far_from_any_insult_all_count_in_training(spark):
+    def usual_odds(padding):
+        texts = [f"{INSULTS[0]} {'kalo ' * 40}", f"{'mi ' * (40 + padding)}"]
+        spans = labelled(spark, [[{"start": 0, "end": 7}], []], "array<struct<start: long, end: long>>")
+        tagger = train_from_spans(documents(spark, texts), spans).tagger
+        (clean, enter), (leave, _) = tagger.transitions
+        return tagger.weights[-1] + enter + leave - 2 * clean
+
+    assert usual_odds(800) < usual_odds(0) - 1
+
+
 def test_toxicity_finds_unseen_toxic_texts(spark, toxicity_model):
     source = random.Random(1)
     texts = [insulting(source) if number % 2 else f"{prose(source)} bystander" for number in range(100)]

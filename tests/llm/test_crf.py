@@ -7,7 +7,8 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from natalytics.llm.crf import Beliefs, chain_starts, fit_chain
+from natalytics.llm.crf import Beliefs, Examples, chain_starts, fit_chains
+from natalytics.models.augmentation import ConvergenceWarning
 
 
 def enumerated(scores, transitions):
@@ -36,12 +37,27 @@ def test_a_very_long_chain_with_extreme_evidence_stays_finite():
     assert np.allclose(marginals, scores > 0)
 
 
-def test_fitting_finds_the_weights_that_made_the_labels():
+def drawn_examples(parts):
+    """6,000 chains of three positions, drawn from a known field."""
     random = np.random.default_rng(0)
     features, paths = random.normal(size=(6000, 3, 2)), np.array(list(product((0, 1), repeat=3)))
     path_scores = features @ [1.5, -0.5] @ paths.T + (paths[:, 1:] == paths[:, :-1]).sum(axis=1)
     states = paths[(path_scores + random.gumbel(size=path_scores.shape)).argmax(axis=1)].ravel()
-    features = features.reshape(-1, 2)
-    weights, transitions = fit_chain(features.dot, features.T.dot, states, chain_starts(np.full(6000, 3)), penalty=0.01)
+    pieces = (np.split(whole, parts) for whole in (features.reshape(-1, 2), states, chain_starts(np.full(6000, 3))))
+    return [Examples(rows.dot, rows.T.dot, labels, first) for rows, labels, first in zip(*pieces)]
+
+
+def test_the_fit_does_not_depend_on_how_the_chains_are_parted():
+    for whole, parted in zip(fit_chains(drawn_examples(1), 0.01), fit_chains(drawn_examples(8), 0.01)):
+        assert parted == pytest.approx(whole, abs=1e-6)
+
+
+def test_running_out_of_steps_gives_a_warning():
+    with pytest.warns(ConvergenceWarning, match="in 2 steps"):
+        fit_chains(drawn_examples(1), 0.01, steps=2)
+
+
+def test_fitting_finds_the_weights_that_made_the_labels():
+    weights, transitions = fit_chains(drawn_examples(1), penalty=0.01)
     assert weights == pytest.approx([1.5, -0.5], abs=0.08)
     assert (transitions - transitions[0, 1]).ravel() == pytest.approx([1, 0, 0, 1], abs=0.15)
