@@ -25,7 +25,7 @@ from natalytics.llm.frames import fields, gather_notes, identified, notes_by_doc
 from natalytics.llm.tasks import list_array, map_groups, struct_array, text_function
 from natalytics.llm.text import PhraseHashes, Texts, bounds_of, owners, ranges
 from natalytics.operators.rows import union_all
-from natalytics.operators.skew import Limit, attach_summary
+from natalytics.operators.skew import HeavyKeys, Limit, attach_summary, find_heavy_keys, salted_join
 from natalytics.operators.staging import stage
 
 # Distinct blocks of one anchor that a task may parse together.
@@ -164,26 +164,43 @@ def _distinct_blocks(blocks: DataFrame) -> DataFrame:
     return found.select("anchor", "digest", "first.*", (F.col("first") != F.col("last")).alias("copied"))
 
 
+def _in_company(blocks: DataFrame, frequent: HeavyKeys | None) -> DataFrame:
+    """The blocks whose anchor has others too, with the ``count`` of them all."""
+
+    def counts(some: DataFrame) -> DataFrame:
+        return some.groupBy("anchor").count().where(F.col("count") > 1)
+
+    if frequent is None:
+        return attach_summary(blocks, counts(blocks), "anchor", "inner")
+    common = frequent.heavy(blocks)
+    counted = salted_join(common, stage(counts(common), "frequent-anchors"), "anchor", census=common)
+    return union_all(_in_company(frequent.light(blocks), None), counted)
+
+
 def _whole_factors(blocks: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The blocks that equal another."""
-    return attach_summary(blocks, distinct.where("copied"), ["anchor", "digest"], "left_semi").select(*_SPAN)
+    """The blocks that equal another. Taking away those that equal none goes by place, so copies never meet."""
+    return blocks.join(distinct.where(~F.col("copied")), blocks.columns, "left_anti").select(*_SPAN)
 
 
-def _single_windows(quoted: DataFrame, window: int) -> DataFrame:
-    """Blocks cut into one block per window. Two of those share a window only by being equal."""
+def _window_factors(quoted: DataFrame, window: int) -> DataFrame:
+    """Cut the blocks into one block per window, and list those that have the same words as another."""
     blocks = quoted.withColumn("words", F.split(F.col("words").cast("string"), " "))
     blocks = blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
-    digest = F.xxhash64(F.array_join(F.slice("words", F.col("offset") + 1, window), " "))
-    placed = blocks.withColumns({"start": F.col("start") + F.col("offset"), "length": F.lit(window), "digest": digest})
-    return placed.select(*_SPAN, "anchor", "digest")
+    words = F.array_join(F.slice("words", F.col("offset") + 1, window), " ")
+    windows = blocks.withColumns({"start": F.col("start") + F.col("offset"), "length": F.lit(window), "words": words})
+    place = ["doc_id", "start"]
+    is_alone = (F.min("doc_id") == F.max("doc_id")) & (F.min("start") == F.max("start"))
+    kinds = windows.groupBy("words").agg(*(F.min(name).alias(name) for name in place), is_alone.alias("alone"))
+    return windows.select(*_SPAN).join(kinds.where("alone"), place, "left_anti")
 
 
 def duplicate_factors(docs: DataFrame, window: int = 35) -> DataFrame:
     """Runs of words (``doc_id``, ``start`` from 0, ``length``) that together cover exactly the repeated windows.
 
     Only hashes are shuffled, and the words of one of each set of equal blocks whose anchor has other blocks too.
-    An anchor with too many distinct blocks for one task is indexed by single windows instead, which only need
-    counting. So neither a passage nor a phrase can be too frequent.
+    An anchor with too many distinct blocks for one task is indexed by blocks of a single window instead,
+    which are compared word for word and are either one factor or none. Frequent anchors are joined apart from the
+    rest, so neither a passage nor a phrase can be too frequent.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -191,12 +208,11 @@ def duplicate_factors(docs: DataFrame, window: int = 35) -> DataFrame:
     cut_up = docs.select("doc_id", text_function(spark, parser.blocks, _BLOCKS_SCHEMA)("text").alias("found"))
     cut_up = stage(cut_up.select("doc_id", "found.*"), "blocks")
     index, echoes = (cut_up.select("doc_id", F.inline(name)) for name in ("blocks", "echoes"))
-    repeated = index.groupBy("anchor").count().where(F.col("count") > 1)
-    shared = stage(attach_summary(index, repeated, "anchor", "left_semi"), "shared-blocks")
+    frequent = find_heavy_keys(index, ["anchor"], BLOCKS_PER_ANCHOR.of(spark))
+    shared = stage(_in_company(index, frequent).drop("count"), "shared-blocks")
     distinct = stage(_distinct_blocks(shared), "distinct-blocks")
 
-    rivals = distinct.groupBy("anchor").count().where(F.col("count") > 1)
-    wanted = attach_summary(distinct, rivals, "anchor", "inner").select(*_SPAN, "anchor", "count")
+    wanted = _in_company(distinct, frequent).select(*_SPAN, "anchor", "count")
     quotes = text_function(spark, _quote, "array<binary>")("text", "notes").alias("words")
     sources = docs.join(notes_by_document(wanted, "wanted-blocks"), "doc_id").dropDuplicates(["doc_id"])
     quoted = sources.select("doc_id", "notes", quotes)
@@ -204,9 +220,7 @@ def duplicate_factors(docs: DataFrame, window: int = 35) -> DataFrame:
     quoted, crowded = stage(quoted, "quoted-blocks"), F.col("count") > BLOCKS_PER_ANCHOR.of(spark)
 
     parsed = map_groups(quoted.where(~crowded), "anchor", parser.factors, "doc_id long, start int, length int")
-    windows = _single_windows(quoted.where(crowded), window)
-    copies = _whole_factors(shared, distinct), _whole_factors(windows, _distinct_blocks(windows))
-    return union_all(echoes, parsed, *copies)
+    return union_all(echoes, parsed, _whole_factors(shared, distinct), _window_factors(quoted.where(crowded), window))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from natalytics.llm.frames import BROADCAST_RECORDS
 from natalytics.llm.substrings import BLOCKS_PER_ANCHOR, drop_repeated_passages
 from tests.comparing import by_key, rows_of
+from tests.conftest import NO_BROADCASTS
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 
 RESULT = ["doc_id", "text", "n_words", "n_removed"]
@@ -55,8 +56,9 @@ def test_patchwork_and_odd_rows(window, spark):
     assert cleaned.columns == [*docs.columns, "n_removed", "spans"]
 
 
-def test_anchors_too_crowded_for_one_task_lose_nothing(spark, settings):
-    settings({BLOCKS_PER_ANCHOR.setting: 2, BROADCAST_RECORDS.setting: 0})
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "salted"])
+def test_anchors_too_crowded_for_one_task_lose_nothing(joins, spark, settings):
+    settings({BLOCKS_PER_ANCHOR.setting: 2, BROADCAST_RECORDS.setting: 0} | joins)
     rows = patchwork(12)
     assert Counter(rows_of(drop_repeated_passages(documents(spark, rows), 12).select(RESULT))) == brute_force(rows, 12)
 
