@@ -69,6 +69,12 @@ def study_of(spark):
     return cache(lambda folder: Study.open(spark, folder))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on a warehouse made of the given parts."""
+    return lambda job, *parts: job(spark, write_warehouse(tmp_path, *parts))
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -17,36 +16,10 @@ from natalytics.features.births import delivery_details
 from natalytics.monitoring.orders import massive_transfusion
 from natalytics.monitoring.vitals import hourly_vitals_grid, severe_pressure_episodes, shock_index_peaks
 from tests.comparing import by_key, rows_of
-from tests.warehouses import (
-    at,
-    birth,
-    delivery,
-    drug_order,
-    entry,
-    frame,
-    lab_order,
-    mother,
-    rules,
-    sheet,
-    write_warehouse,
-)
-
-NOON = "2023-08-10 12:00"
-DRUGS = [
-    part
-    for generic in ("1182", "2263")
-    for part in (entry("generic", generic, "a generic"), entry("medication", f"m{generic}", "a drug", generic))
-]
-
-
-def later(hours=0, minutes=0, seconds=0):
-    """So long after `NOON`, at which the babies here are born."""
-    return str(at(NOON) + timedelta(hours=hours, minutes=minutes, seconds=seconds))
-
-
-def born(csn, stay=None, **record):
-    """A delivery at `NOON` to a mother whose id is its ``csn``."""
-    return mother(str(csn)) | delivery(csn, str(csn), NOON, stay, **record)
+from tests.ward import NOON, born, drug, later
+from tests.warehouses import at, birth, drug_order, entry, frame, lab_order, rules, sheet
+
+DRUGS = [drug("1182"), drug("2263")]
 
 
 def red_cells(order, csn, units, **columns):
@@ -56,11 +29,6 @@ def red_cells(order, csn, units, **columns):
     return {"order_proc": [row | {"blood_admin": scans} | columns]}
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda job, *parts: job(spark, write_warehouse(tmp_path, *parts))
-
-
 def test_hemorrhage_outcomes(run):
     edges = sheet(3, 3, [("1221", "499.5", NOON), ("8605", "500", later(24)), ("25204", "900", NOON)])
     labels = run(
