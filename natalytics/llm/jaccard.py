@@ -8,7 +8,8 @@ first, which keeps shared boilerplate from bringing strangers together.
 
 Pairs are never listed. Documents that share a segment meet in the neighbourhood of its smallest id, where tasks
 compare bit sketches, verify the sets that come close, and emit just enough links to connect what is similar, or
-each document's number of links.
+each document's number of links. Where a neighbourhood needs several blocks, only the sketches go to every pair of
+them, and a text follows just to those where its sketch came close to another's.
 """
 
 from __future__ import annotations
@@ -65,6 +66,13 @@ def _tile_bounds(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
     return pairwise([*np.unique(batch["tile"].to_numpy(), return_index=True)[1], len(batch)])
 
 
+def _folded(sketches: pa.ListArray) -> np.ndarray:
+    """Foldable sketches as rows that are as long as the shortest."""
+    words = sketches.value_lengths().to_numpy()
+    layers = sketches.flatten().to_numpy().view(np.uint64).reshape(-1, words.min())
+    return np.bitwise_xor.reduceat(layers, bounds_of(words // words.min())[:-1])
+
+
 @dataclass(frozen=True)
 class _Similarity:
     """Two texts are similar if their sets of ``width``-word shingles have a Jaccard index of ``least`` or more."""
@@ -119,6 +127,35 @@ class _Similarity:
         np.bitwise_xor.at(sketches.ravel(), word, np.uint64(1) << (shingles & 63))
         return sketches
 
+    def foldable_sketches(self, batch: pa.Array) -> pa.StructArray:
+        """Each text's set ``size``, and its bit ``sketch`` in a power of two of words.
+
+        XORing the halves of such a sketch gives the one of half the length, so any two can be compared.
+        """
+        shingles, sizes = shingle_sets(batch, self.width)
+        words = 1 << np.frexp(self._allowance(sizes) * _BITS_PER_DIFFERENCE // 64)[1].astype(np.int64)
+        sketches = np.zeros(words.sum(), np.uint64)
+        word = bounds_of(words)[:-1].repeat(sizes) + (shingles >> 6).view(np.int64) % words.repeat(sizes)
+        np.bitwise_xor.at(sketches, word, np.uint64(1) << (shingles & 63))
+        return struct_array(size=sizes, sketch=list_array(sketches.view(np.int64), words))
+
+    def screen_tiles(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The documents whose sketch allows them to be similar to one of another group in their tile."""
+        sizes, groups, close = batch["size"].to_numpy(), batch["group"].to_numpy(), np.zeros(len(batch), bool)
+        for begin, end in _tile_bounds(batch):
+            _, group, members = np.unique(groups[begin:end], return_inverse=True, return_counts=True)
+            # Each document is compared with the groups after its own, and the largest group comes last.
+            rank = members[group] * len(members) + group
+            order = np.argsort(rank)
+            nexts = np.searchsorted(rank[order], rank[order], "right")
+            sketches, own_sizes = _folded(batch["sketch"][begin:end])[order].T.copy(), sizes[begin + order]
+            for one, rest in enumerate(nexts[nexts < len(order)]):
+                distances = np.bitwise_count(sketches[:, rest:] ^ sketches[:, one, None]).sum(axis=0, dtype=np.int64)
+                others = order[rest:][self._allows(distances, own_sizes[one] + own_sizes[rest:])]
+                if len(others):
+                    close[begin + others] = close[begin + order[one]] = True
+        return batch.select(["doc_id", "tile", "group"]).filter(close)
+
     def _verify(self, left: np.ndarray, right: np.ndarray) -> bool:
         merged = np.sort(np.concatenate([left, right]), kind="stable")
         return self._allows(len(merged) - 2 * np.count_nonzero(merged[1:] == merged[:-1]), len(merged))
@@ -235,6 +272,14 @@ def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame
     return placed.select("doc_id", tile.alias("tile"), "group")
 
 
+def _screened(tiles: DataFrame, candidates: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Of documents' places in tiles, those where their sketches leave room for a new link."""
+    sketch = text_function(tiles.sparkSession, similarity.foldable_sketches, "size long, sketch array<long>")
+    placed = candidates.drop("notes").join(notes_by_document(tiles, "tiles"), "doc_id")
+    placed = placed.withColumn("found", sketch("text")).select("doc_id", F.inline("notes"), "found.*")
+    return map_groups(placed, "tile", similarity.screen_tiles, "doc_id long, tile long, group long")
+
+
 def _candidates(docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The documents that are in some neighbourhood, each once, with its pivots as ``notes``."""
     candidates = docs.join(notes_by_document(_neighbourhoods(signatures), "neighbourhoods"), "doc_id")
@@ -254,7 +299,8 @@ def _components(candidates: DataFrame, similarity: _Similarity) -> DataFrame:
     components = connected_components(links_in(_tiles_within_blocks(members.fillna({"blocks": 1}))))
     if not split_count:
         return components
-    tiles = notes_by_document(_tiles_across_blocks(members.dropna(subset="blocks"), components), "tiles")
+    tiles = _tiles_across_blocks(members.dropna(subset="blocks"), components)
+    tiles = notes_by_document(_screened(tiles, candidates, similarity), "close-tiles")
     placed = candidates.drop("notes").join(tiles, "doc_id").select(F.inline("notes"), "text")
     return connected_components(components.union(links_in(placed)))
 

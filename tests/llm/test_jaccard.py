@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from natalytics.llm import jaccard
 from natalytics.llm.components import LINKS_PER_TASK, connected_components
 from natalytics.llm.frames import BROADCAST_RECORDS
 from natalytics.llm.jaccard import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
@@ -65,6 +66,28 @@ def test_groups_of_all_sizes_and_odd_rows(width, threshold, spark):
     assert Counter(rows_of(near_duplicate_groups(docs, width, threshold))) == brute_force(rows, width, threshold)
 
 
+def test_pages_of_one_template_meet_as_sketches_and_not_as_texts(spark, settings, monkeypatch):
+    settings({BLOCK_BYTES.setting: 100_000})
+    source, places, screened = random.Random(1), [], jaccard._screened
+    template = words(source, 100)
+
+    def page(number):
+        slots = source.sample(range(len(template)), 3)
+        return " ".join(f"page{number}" if slot in slots else word for slot, word in enumerate(template))
+
+    def counting(tiles, *arguments):
+        kept = screened(tiles, *arguments)
+        places.extend([tiles.count(), kept.count()])
+        return kept
+
+    monkeypatch.setattr(jaccard, "_screened", counting)
+    texts = [page(number) for number in range(300)]
+    rows = numbered(source, texts + [f"{text} again" for text in texts[:10]])
+    assert Counter(rows_of(near_duplicate_groups(documents(spark, rows), 3, 0.9))) == brute_force(rows, 3, 0.9)
+    sketches_sent, texts_sent = places
+    assert texts_sent < len(rows) < sketches_sent / 5
+
+
 def test_neighbourhoods_too_large_for_one_block_lose_no_link(spark, settings):
     settings({BLOCK_BYTES.setting: 100_000, BROADCAST_RECORDS.setting: 0})
     source = random.Random(0)
