@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalytics.functions.columns import literal
 from natalytics.llm.frames import bounded_sample
 from natalytics.llm.tasks import ship_library
 from natalytics.llm.vectors import (
     STEP,
+    TILE_VECTORS,
     Leaders,
     as_matrix,
     dimension_of,
@@ -145,6 +148,30 @@ def _nearest(k: int, candidates: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _nearest_in_leaves(k: int, candidates: pa.Table, queries: pa.Table) -> pa.Table:
+    """Each query's ``k`` nearest of the candidates whose ``leaf`` is among its ``leaves``."""
+    leaves, ids, homes = queries["leaves"].combine_chunks(), queries["vec_id"], candidates["leaf"].to_numpy()
+    visitor, visited = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
+    leaders = Leaders.above(np.full(len(queries), -2), k, float)
+    for leaf in np.intersect1d(homes, visited):
+        found = _nearest(k, candidates.filter(homes == leaf), queries.take(visitor[visited == leaf]))
+        query = pc.index_in(found["query_id"], ids).to_numpy()
+        scores = found["score"].to_numpy()
+        worthy = scores >= leaders.floors[query]
+        leaders.offer(query[worthy], found["vec_id"].to_numpy()[worthy], scores[worthy])
+    return leaders.table(ids.to_numpy())
+
+
+def _bundles(sizes: dict[int, int], capacity: int) -> dict[int, int]:
+    """Number the leaves so that neighbours share a bundle while they fit in it. A larger leaf has its own."""
+    bundles, bundle, load = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if load and load + size > capacity:
+            bundle, load = bundle + 1, 0
+        bundles[leaf], load = bundle, load + size
+    return bundles
+
+
 @dataclass(frozen=True)
 class TreeIndex:
     """Vectors with the leaf (``cell``) of each, for finding up to ``k`` neighbours."""
@@ -199,17 +226,29 @@ class TreeIndex:
         return min(visits, self.tree.leaf_count)
 
     def search(self, queries: DataFrame, visits: int) -> DataFrame:
-        """Each query's nearest ``k`` in the first ``visits`` leaves on its way; see `approximate_neighbours`."""
+        """Each query's nearest ``k`` in the first ``visits`` leaves on its way; see `approximate_neighbours`.
+
+        Leaves are bundled to the size of a task, and a query goes to a bundle once, with the leaves that it wants.
+        """
         tree, k, sizes = self.tree, self.k, dict(self.rows.groupBy("cell").count().collect())
+        bundles = _bundles(sizes, TILE_VECTORS.of(queries.sparkSession))
 
-        def route(vectors: pa.Array) -> pa.Array:
-            leaves = [_first_leaves(way, visits, sizes, k) for way in tree.routes(vectors)]
-            return pa.array(leaves, pa.list_(pa.int32()))
+        def stops(way: Iterator[int]) -> list[tuple[int, list[int]]]:
+            wanted = defaultdict(list)
+            for leaf in filter(bundles.__contains__, _first_leaves(way, visits, sizes, k)):
+                wanted[bundles[leaf]].append(leaf)
+            return list(wanted.items())
 
-        queries = _usable(queries).dropDuplicates(["vec_id"])
-        routed = queries.withColumn("cell", F.arrow_udf(route, "array<int>")("vector"))
-        probes = stage(routed, "routes").withColumn("cell", F.explode("cell"))
-        return ranked(search_cells(self.rows, probes, partial(_nearest, self.k), "double"), self.k)
+        def route(vectors: pa.Array) -> pa.Array:
+            stop = pa.struct({"cell": pa.int32(), "leaves": pa.list_(pa.int32())})
+            return pa.array(list(map(stops, tree.routes(vectors))), pa.list_(stop))
+
+        itinerary = F.arrow_udf(route, "array<struct<cell: int, leaves: array<int>>>")("vector")
+        routed = stage(_usable(queries).dropDuplicates(["vec_id"]).withColumn("stops", itinerary), "routes")
+        probes = routed.select("vec_id", "vector", F.inline("stops"))
+        by_node = literal([bundles.get(node) for node in range(len(tree.children))], "array<int>")
+        bundled = self.rows.withColumns({"leaf": F.col("cell"), "cell": by_node[F.col("cell")]})
+        return ranked(search_cells(bundled, probes, partial(_nearest_in_leaves, k), "double"), k)
 
 
 def approximate_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.96) -> DataFrame:
