@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from natalytics.llm.vectors import (
 from natalytics.operators.staging import stage
 
 _LENGTH_BANDS = 16
+# The bands at which the waves of the search begin. Each wave raises the floors for the next.
+_WAVES = (0, 1, 4)
 # This many vectors of the longest band give every query a first floor.
 _SEEDS = 1024
 # Bounds are widened by this share of the product of the lengths, far more than their rounding error.
@@ -125,20 +128,37 @@ def _count_tops(tops: list[float], reaches: Callable[[Column], Column]) -> Colum
     return F.size(F.filter(F.lit(tops).cast("array<double>"), reaches))
 
 
+def _search_in_waves(vectors: DataFrame, queries: DataFrame, tops: list[float], scanner: _Scanner) -> DataFrame:
+    """The queries' best vectors, from bands whose greatest lengths are ``tops``."""
+    reach = _count_tops(tops, lambda top: top * F.col("length") * (1 + _SLACK) >= F.col("floor"))
+    best, floored = None, queries
+    for first, end in pairwise([*_WAVES, _LENGTH_BANDS]):
+        bands = F.sequence(F.lit(first), F.least(reach, F.lit(end)) - 1)
+        probes = floored.where(reach > first).withColumn("cell", F.explode(bands))
+        if best is not None and probes.isEmpty():
+            break
+        found = search_cells(vectors.where(F.col("cell").between(first, end - 1)), probes, scanner.search, "long")
+        best = stage(ranked(found if best is None else found.unionByName(best.drop("rank")), scanner.k), "best")
+        last = best.where(F.col("rank") == scanner.k).select(F.col("query_id").alias("vec_id"), "score")
+        floored = queries.join(last, "vec_id", "left").withColumn("floor", F.greatest("floor", "score")).drop("score")
+    return best
+
+
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256, energy: float = 0.9
 ) -> DataFrame:
     """Find each query's ``k`` vectors of highest inner product, other than its own id, exactly.
 
-    Every component x becomes the integer floor(``scale`` * x), and scores must fit in 64 bits. Returns
+    Every component x becomes the integer floor(``scale`` * x). If the longest query and the longest vector could
+    have a score beyond 64 bits, `OverflowError` asks for a smaller scale. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and with fewer than ``k``
     candidates all are returned. Rows whose id or vector is null, and vectors with a null or non-finite component,
     take no part. Empty and shorter vectors count as filled up with zeros. Repeated rows count once, other columns
     are ignored, and no rows give no rows.
 
-    Vectors are split into bands by length, and a query is only sent to the bands that are long enough to beat its
-    floor, in tiles of bounded size. ``energy`` is the share of the squared singular values that the partial sums
-    cover; it changes the speed, never the result.
+    Vectors are split into bands by length, which are searched in waves, longest first. A query is only sent to the
+    bands that are long enough to beat its k-th best score so far, in tiles of bounded size. ``energy`` is the share
+    of the squared singular values that the partial sums cover; it changes the speed, never the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -149,6 +169,8 @@ def top_inner_products(
     # The greatest length in each band, longest first. The top quantile is the exact maximum.
     tops = vectors.approxQuantile("length", [1 - band / _LENGTH_BANDS for band in range(_LENGTH_BANDS)], 0.01)
     tops = sorted(set(tops), reverse=True)
+    if max(tops, default=0) * (queries.agg(F.max("length")).first()[0] or 0) * (1 + _SLACK) >= 2**63:
+        raise OverflowError(f"inner products may not fit in 64 bits at the scale {scale}")
     vectors = vectors.withColumn("cell", _count_tops(tops, lambda top: top >= F.col("length")) - 1)
     seeds = vectors.where(F.col("cell") == 0).limit(_SEEDS).toArrow()
 
@@ -157,6 +179,4 @@ def top_inner_products(
 
     floor = F.arrow_udf(floor_of, "double")("vec_id", "vector", "length")
     queries = stage(queries.withColumn("floor", floor), "queries")
-    bands = _count_tops(tops, lambda top: top * F.col("length") * (1 + _SLACK) >= F.col("floor"))
-    probes = queries.where(bands > 0).withColumn("cell", F.explode(F.sequence(F.lit(0), bands - 1)))
-    return ranked(search_cells(vectors, probes, scanner.search, "long"), k)
+    return _search_in_waves(vectors, queries, tops, scanner)

@@ -67,6 +67,23 @@ def test_few_negative_and_ragged_candidates_by_inner_product(spark):
     assert sorted(rows_of(found)) == [(0, 1, 3, 0), (0, 2, 1, -257 * 256), (0, 3, 2, -512 * 256)]
 
 
+def test_scores_are_exact_up_to_64_bits_and_refused_beyond(spark):
+    vectors, queries = tables(spark, [(0, [2.0**23, 2.0**-8]), (1, [2.0**23, 2.0**-8])])
+    assert rows_of(top_inner_products(vectors, queries)) == [(0, 1, 1, 2**62 + 1)]
+    with pytest.raises(OverflowError, match="64 bits"):
+        top_inner_products(vectors, queries, scale=512)
+
+
+def test_the_recall_holds_on_unclustered_vectors_for_queries_that_did_not_calibrate_it(spark):
+    points = np.random.default_rng(1).normal(size=(8000, 32)).astype(np.float32)
+    vectors, calibrating = tables(spark, list(enumerate(points.tolist())))
+    index = TreeIndex.build(vectors)
+    found = index.search(vectors.where("vec_id % 50 = 1"), index.calibrate(calibrating, recall=0.96)).collect()
+    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-directions[1::50] @ directions.T)[:, 1:6]
+    assert sum(row.vec_id in nearest[row.query_id // 50] for row in found) >= 0.9 * nearest.size
+
+
 def test_the_tree_reaches_its_recall_in_few_leaves_and_is_exact_in_all(spark, settings):
     points = clustered(6000)
     rows = list(enumerate(points.tolist()))
