@@ -189,7 +189,8 @@ def matrix_multiple_imputation(
 
     One row per risk factor and analyzed measure, from the deliveries with a recorded loss. ``odds_ratio`` is for
     an increase of ``per_units`` within the site's limits; values beyond them get terms of their own, which are not
-    reported. ``missing_information`` is the share of the estimate's variance that comes from the gaps.
+    reported. ``missing_information`` is the share of the estimate's variance that comes from the gaps, and
+    ``converged`` says whether ``passes`` were enough for the imputations.
     """
     if imputations < 2:
         raise ValueError("pooling needs at least two imputations")
@@ -199,4 +200,4 @@ def matrix_multiple_imputation(
     models = fit_models(completed, [*numbers, *factors], is_case(), models=F.array("imputation"))
     by_term = zip(*(model.terms for model in models.values()))
     pooled = [pool(fits) for fits in by_term if fits[0].kind in ("number", "factor")]
-    return study.spark.range(1, numPartitions=1).select(F.inline(literal(pooled, _POOLED_SCHEMA)))
+    return completed.select("converged").limit(1).select(F.inline(literal(pooled, _POOLED_SCHEMA)), "converged")
