@@ -3,7 +3,8 @@
 An anchor is an index event such as a delivery; its entity is whoever it happened to. Pairing anchors
 with all their entity's events is cheapest while an entity has few anchors, but is quadratic for one
 that has many, such as a placeholder patient. Such *crowded* entities are answered from a timeline of
-running totals instead, which is linear in anchors plus events and gives the same result.
+running totals instead, which is linear in anchors plus events and gives the same result. An entity
+with few anchors but very many events is spread over tasks by a `salted_join`.
 """
 
 from __future__ import annotations
@@ -101,14 +102,12 @@ class Anchors:
         by: Sequence[str] = (),
         inclusive: bool = True,
         horizon: Column | None = None,
-        salted: bool = False,
     ) -> DataFrame:
         """Measure the entity's events whose ``time`` is before, or if ``inclusive`` equal to, ``at``.
 
         Gives one row per anchor and combination of ``by`` that has such events, with the key, the
         entity, ``anchor_time`` (the value of ``at``), ``by`` and the measures. A caller that has no use for
         events more than the interval ``horizon`` before the anchor can say so; they may then be skipped.
-        Events that are cheap to read and may hold many copies of a row should be ``salted``; see `salted_join`.
         """
         anchors = self._timed(at)
         events = events.where(F.col(time).isNotNull())
@@ -116,7 +115,7 @@ class Anchors:
         if horizon is not None:
             known &= F.col(time) >= F.col("anchor_time") - horizon
         aggregates = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
-        paired = self._from_pairs(anchors, events, known, by, aggregates, salted)
+        paired = self._from_pairs(anchors, events, known, by, aggregates)
         if self.crowded is None:
             return paired
         return paired.unionByName(self.from_timeline(anchors, events, measures, time, by, inclusive))
@@ -148,7 +147,7 @@ class Anchors:
         opens, closes = ordinal(at, unit) + first, ordinal(at, unit) + last
         anchors = self.rows.withColumn("_block", F.explode(F.sequence(F.floor(opens / width), F.floor(closes / width))))
         blocks = events.withColumn("_block", F.floor(ordinal(time, unit) / width))
-        pairs = anchors.join(blocks, [self.entity, "_block"])
+        pairs = _paired(anchors, blocks, [self.entity, "_block"])
         return pairs.where(ordinal(time, unit).between(opens, closes)).drop("_block")
 
     def earlier_linked(self, events: DataFrame, link: str, *, time: str, at: str) -> DataFrame:
@@ -156,25 +155,18 @@ class Anchors:
 
         Being strict keeps out the anchor's own event, whose ``time`` is ``at`` itself.
         """
-        return self.rows.join(events, link).where(F.col(time) < F.col(at))
+        return _paired(self.rows, events, [link]).where(F.col(time) < F.col(at))
 
     def _timed(self, at: ColumnOrName) -> DataFrame:
         anchors = self.rows.select(self.key, self.entity, as_column(at).alias("anchor_time"))
         return anchors.where(F.col("anchor_time").isNotNull())
 
     def _from_pairs(
-        self,
-        anchors: DataFrame,
-        events: DataFrame,
-        known: Column,
-        by: Sequence[str],
-        aggregates: Mapping[str, Column],
-        salted: bool = False,
+        self, anchors: DataFrame, events: DataFrame, known: Column, by: Sequence[str], aggregates: Mapping[str, Column]
     ) -> DataFrame:
         if self.crowded is not None:
             anchors = self.crowded.light(anchors)
-        on = self.entity
-        pairs = salted_join(events, anchors, on, census=events) if salted else events.join(anchors, on)
+        pairs = salted_join(events, anchors, self.entity)
         return pairs.where(known).groupBy(*anchors.columns, *by).agg(*named(aggregates))
 
     def from_timeline(
@@ -202,6 +194,11 @@ class Anchors:
         return answers.where(F.col("_turn") != 0).select(*anchors.columns, *by, *measures)
 
 
+def _paired(anchors: DataFrame, events: DataFrame, on: list[str]) -> DataFrame:
+    """Each anchor's columns beside those of every event that agrees with it in ``on``."""
+    return salted_join(events, anchors, on).select(*dict.fromkeys([*on, *anchors.columns, *events.columns]))
+
+
 def _instants(events: DataFrame, series: Sequence[str], time: str, measures: Mapping[str, Measure]) -> DataFrame:
     """What each instant of a series contributes. A distinct value counts when it first occurs."""
     values = {name: F.lit(0) if measure.counts_distinct else measure.value for name, measure in measures.items()}

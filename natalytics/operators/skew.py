@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.operators.staging import stage, stage_and_measure
-from natalytics.session import fits_broadcast, shuffle_partitions
+from natalytics.session import fits_broadcast, needs_shuffle, shuffle_partitions
 
 # A key at the limit shows up about this often in the census, which sizes it to within about 10 %.
 _CENSUS_HITS = 100
@@ -98,27 +98,30 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, census: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", *, census: DataFrame | None = None
 ) -> DataFrame:
     """An inner, left or semi join of ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
 
     Adaptive splitting goes by compressed bytes, and so overlooks a million copies of one row. Here the rows of a
     hot key take turns over many salts, whatever they hold, and its lookup rows are copied once for each salt.
     A lookup that Spark will broadcast needs none of this, so it should be staged. Otherwise the keys are sized now.
-    That stages ``rows``, unless ``census`` is given: a frame that is cheap to read and has the same hot keys.
+    They are taken from ``census``, a frame that is cheap to read and has the same hot keys, or else from ``rows``,
+    which are staged first if reading them twice would repeat a shuffle.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"a salted join keeps or drops only rows of its left side, and cannot be {how!r}")
     if fits_broadcast(lookup):
         return rows.join(lookup, on, how)
     if census is None:
-        rows = census = stage(rows, "unsalted")
-    salts = _salts_of_hot_keys(census, on)
+        rows = census = stage(rows, "unsalted") if needs_shuffle(rows) else rows
+    keys = [on] if isinstance(on, str) else on
+    salts = _salts_of_hot_keys(census, keys)
     if salts is None:
         return rows.join(lookup, on, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(salts, F.col(on).eqNullSafe(F.col("_hot_key")), "left").fillna({"_salts": 1}).drop("_hot_key")
+        is_listed = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+        return side.join(salts, is_listed, "left").fillna({"_salts": 1}).drop(*(f"_hot_{key}" for key in keys))
 
     # A task that is run again may get its rows in another order, and must still give each the same salt.
     hashed = with_salts(rows).withColumn("_hash", F.when(F.col("_salts") > 1, F.xxhash64("*")))
@@ -126,11 +129,11 @@ def salted_join(
     spread = hashed.sortWithinPartitions("_hash").withColumn("_salt", F.pmod(turn, "_salts")).drop("_salts", "_hash")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copies = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copies, [on, "_salt"], how).drop("_salt")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(census: DataFrame, key: str) -> DataFrame | None:
-    """Each ``_hot_key`` with its number of ``_salts``, for broadcast; None if no key is hot.
+def _salts_of_hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each hot key, in columns prefixed ``_hot_``, with its number of ``_salts``, for broadcast; None without any.
 
     Once one key is over the limit, salting others costs nothing more, so those with a tenth of it are listed too.
     The list is bounded. A key that finds no room on it holds less than a hundred thousandth of the rows.
@@ -139,8 +142,8 @@ def _salts_of_hot_keys(census: DataFrame, key: str) -> DataFrame | None:
     limit = JOIN_ROWS.of(spark)
     pieces = F.ceil(F.col("_rows") / min(limit, _LEAST_ROWS_PER_SALT))
     count = F.least(pieces, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark)))
-    large = _sizes(census, [key], limit).where(F.col("_rows") > limit / 10)
-    hottest = large.orderBy(F.desc("_rows"), key).limit(_MOST_BROADCAST_KEYS)
+    large = _sizes(census, keys, limit).where(F.col("_rows") > limit / 10)
+    hottest = large.orderBy(F.desc("_rows"), *keys).limit(_MOST_BROADCAST_KEYS)
     hottest, found = stage_and_measure(hottest, "hot-keys", over_limit=F.count_if(F.col("_rows") > limit))
-    salts = hottest.select(F.col(key).alias("_hot_key"), count.alias("_salts"))
+    salts = hottest.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), count.alias("_salts"))
     return F.broadcast(salts) if found["over_limit"] else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -64,6 +65,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether Spark plans a shuffle to compute the rows. Nothing is read."""
+    return re.search(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()) is not None
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on each item from its own thread, so that their Spark jobs share the cluster.
 

@@ -19,6 +19,7 @@ from natalytics.functions.clock import ordinal
 from natalytics.operators.anchored import Anchors
 from natalytics.operators.pushdown import Between, Condition, where_all
 from natalytics.operators.selective import KeyFilter
+from natalytics.operators.skew import salted_join
 from natalytics.operators.staging import Staging, stage
 from natalytics.session import enable_skew_handling
 from natalytics.sources.schemas import SCHEMAS, declared_types
@@ -137,7 +138,7 @@ class Study:
 
     def during_stay(self, events: DataFrame) -> DataFrame:
         """The events whose ``csn`` is a delivery's encounter, with its ``pat_id`` and ``delivery_time``."""
-        return events.drop("pat_id").join(self.stays.rows, "csn")
+        return salted_join(events.drop("pat_id"), self.stays.rows, "csn")
 
     def scanned_during_stay(self, rows: DataFrame) -> DataFrame:
         """`during_stay` for rows that come straight from a large table: other stays' rows never leave the scan."""

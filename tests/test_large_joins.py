@@ -16,12 +16,14 @@ from natalytics import Site, Study
 from natalytics.features.flowsheet import admission_vitals, charted_before_birth
 from natalytics.features.medications import anesthesia_administrations, medication_flags, predelivery_doses
 from natalytics.monitoring.vitals import hourly_vitals_grid
+from natalytics.operators.anchored import Anchors, total
 from natalytics.operators.bloom import FILTER_BYTES, BloomFilter
 from natalytics.operators.pushdown import Between, Not, OneOf, Partitioning, where_all
 from natalytics.operators.selective import KeyFilter, Route, join_where_any, sift_any
 from natalytics.operators.skew import JOIN_ROWS, salted_join
 from natalytics.operators.staging import stage
 from natalytics.plans.extracts import chart_extract, lab_extract
+from natalytics.session import needs_shuffle
 from tests.comparing import assert_same_rows, rows_of
 from tests.conftest import NO_BROADCASTS
 from tests.executed import measured, shuffled_rows
@@ -133,6 +135,43 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(how, spark, settings):
     assert_same_rows(rows_of(salted), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_a_key_of_several_columns_is_salted_even_where_some_are_null(spark, settings):
+    settings(NO_BROADCASTS)
+    keys = [(1, "a")] * 300 + [(1, None)] * 200 + [(1, "b"), (2, "a"), (None, "a")]
+    rows = stage(frame(spark, keys, "number long, letter string"), "rows")
+    labels = [(1, "a", "hot"), (1, "a", "twice"), (1, None, "never"), (2, "a", "cold")]
+    lookup = stage(frame(spark, labels, "number int, letter string, label string"), "lookup")
+    salted = salted_join(rows, lookup, ["number", "letter"], "left")
+    assert "_salt" in salted._jdf.queryExecution().sparkPlan().toString()
+    assert Counter(row.label for row in salted.collect()) == {"hot": 300, "twice": 300, "cold": 1, None: 202}
+
+
+def test_rows_are_staged_for_their_census_only_if_they_come_out_of_a_shuffle(spark, settings):
+    settings({THRESHOLD: -1})
+    scanned, lookup = stage(spark.range(50), "scanned"), spark.range(5)
+    assert not needs_shuffle(scanned.join(F.broadcast(lookup), "id"))
+    for rows, is_staged in ((scanned, False), (scanned.distinct(), True)):
+        assert any("unsalted" in file for file in salted_join(rows, lookup, "id").inputFiles()) == is_staged
+
+
+def test_anchors_meet_a_third_of_all_events_in_many_tasks(spark, settings):
+    settings({THRESHOLD: -1, "spark.sql.shuffle.partitions": 16, COALESCING: "false", JOIN_ROWS.setting: 1000})
+    noon = F.lit(NOON).cast("timestamp_ntz")
+    timed = spark.range(2000).select("id", F.col("id").alias("entity"), noon.alias("at"))
+    anchors = Anchors(stage(timed, "anchors"), key="id", entity="entity")
+    entity = F.when(F.col("id") < 20_000, F.col("id") % 2000).otherwise(0).alias("entity")
+    events = stage(spark.range(30_000).select(entity, (noon - F.expr("INTERVAL 1 HOUR")).alias("time")), "events")
+
+    nearby = anchors.events_between(events, -2, 0, "hour", time="time", at="at")
+    for pairs in (nearby, anchors.earlier_linked(events, "entity", time="time", at="at")):
+        sizes = Counter(rows_of(pairs.select(F.spark_partition_id()))).values()
+        assert pairs.columns == ["entity", "id", "at", "time"]
+        assert sum(sizes) == 30_000 and max(sizes) <= 3 * median(sizes)
+    counts = anchors.as_of(events, {"events": total(F.lit(1))}, time="time", at="at")
+    assert "_salt" in counts._jdf.queryExecution().sparkPlan().toString()
+    assert Counter(row.events for row in counts.collect()) == {10: 1999, 10_010: 1}
+
+
 def test_salts_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark, settings):
     settings(NO_BROADCASTS | {COALESCING: "false"})
 

@@ -29,6 +29,7 @@ SPLITTING_JOBS = """
 SIFTING_JOBS = """
     admission_vitals blood_loss_totals delivery_feature_matrix hemoglobin_drop hemorrhage_outcomes hourly_vitals_grid
     medication_flags postpartum_doses predelivery_labs purchase_anchor_features specified_order_features
+    diagnosis_flags history_as_of_delivery postpartum_labs prior_admissions readmission_curve transfusion_units
 """.split()
 
 CASES = [

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from natalytics.features import diagnoses, flowsheet, labs, medications
+from natalytics import Study
+from natalytics.features import diagnoses, event_log, flowsheet, labs, medications
 from natalytics.monitoring import infusions, orders
 from tests.comparing import assert_same_rows, by_key, rows_of
 from tests.ward import NOON, born, drug, later, problems
-from tests.warehouses import at, drug_order, entry, lab_order, rules, sheet
+from tests.warehouses import at, drug_order, entry, frame, lab_order, rules, sheet
 
 
 def hour(number):
@@ -131,3 +132,38 @@ def test_look_backs_by_boundaries_and_by_elapsed_time(run, either_path):
     found = run(labs.lab_recency_windows, born(1), rules(("lab", "k", "exact", "k")), *draws)
     expected = [("k", "24 hours", 1, 2, 1, 1), ("k", "1 month", 4, 5, 1, 1), ("k", "9 months", 6, 7, 1, 1)]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_the_windows_around_a_first_purchase_count_clock_hours(spark):
+    of_users = {
+        1: [
+            (1, "2024-01-09 23:59", "purchase", 1.0),
+            (2, "2024-01-11 10:59", "purchase", 2.0),
+            (3, "2024-01-01", "view", float("nan")),
+            (5, "2024-01-02", "view", 1.0),
+            (4, "2024-01-02", "view", 9.0),
+            (6, "2024-01-11 10:59", "view", 4.0),
+            (6, "2024-01-11 10:59", "view", 3.0),
+            (7, "2024-01-11 11:00", "view", 99.0),
+            (8, "2024-01-10 10:00", "error", None),
+            (9, "2024-01-11 13:59", "purchase", 1000.0),
+            *[(10, "2024-01-11 14:00", "purchase", 10.0)] * 2,
+            (11, "2024-01-13 10:59", "purchase", float("inf")),
+            (12, "2024-01-13 11:00", "purchase", 1000.0),
+        ],
+        2: [
+            (13, "2024-01-10", "purchase", None),
+            (14, "2024-01-09", "click", 7.0),
+            (15, "2024-01-10", "click", None),
+            (16, "2024-01-08 23:59", "error", 1.0),
+            (17, None, "view", 5.0),
+        ],
+        3: [(18, "2024-01-12", "Purchase", 1.0)],
+        None: [(19, "2024-01-12", "purchase", 1.0)],
+    }
+    rows = [(user, number, ts and at(ts), *rest) for user, own in of_users.items() for number, ts, *rest in own]
+    events = frame(spark, rows, "user_id long, event_id long, ts timestamp_ntz, event_type string, value double")
+    assert sorted(rows_of(event_log.purchase_anchor_features.on(Study(spark, {"events": events})))) == [
+        (1, at("2024-01-11 10:59"), 9.0, 4.0, 1.0, 9.0, 4.0, 1, 3, 20.0),
+        (2, at("2024-01-10"), None, None, None, None, 7.0, 0, 0, 0.0),
+    ]
