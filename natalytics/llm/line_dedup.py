@@ -14,8 +14,9 @@ from xxhash import xxh3_128_digest
 
 from natalytics.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
 from natalytics.llm.frames import deal, fields, identified, notes_by_document, with_lookup
+from natalytics.llm.patched import Patched
 from natalytics.llm.tasks import list_array, ship_library, struct_array, text_function
-from natalytics.operators.skew import Limit
+from natalytics.operators.skew import Limit, salted_join
 from natalytics.operators.staging import stage
 
 # Bytes of filters that may be sent to every executor.
@@ -70,6 +71,17 @@ class LineRule:
         return struct_array(text=pa.array(texts, pa.binary()).view(pa.string()), n_lines=totals, n_dropped=dropped)
 
 
+def _ids_of(docs: DataFrame) -> DataFrame:
+    return stage(docs.select(F.col("doc_id").cast("long")).dropna().distinct(), "line-documents")
+
+
+def _counted(counts: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``counts`` with further ``holders`` added to them."""
+    singles = holders.select(*_KEY, F.lit(1).alias("n_docs"), F.col("doc_id").alias("keeper"))
+    totals = F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")
+    return stage(counts.unionByName(singles).groupBy(*_KEY).agg(*totals), "line-counts")
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """Which documents hold which lines. Inserting or deleting gives a new index and leaves this one usable.
@@ -79,22 +91,38 @@ class LineIndex:
     present: a key goes in when its count reaches the limit and comes out when it falls below. The filters turn
     away nearly all other lines before they are joined with the counts, which have the last word.
 
-    Texts are never stored or changed, so deleting documents brings back the lines that they had suppressed.
+    Texts are never stored or changed, so deleting documents brings back the lines that they had suppressed. A small
+    update scans the holders and the counts, but shuffles only the rows that it touches, and writes them as a patch.
     """
 
     rule: LineRule
     buckets: int
     shards: int
-    holders: DataFrame
-    counts: DataFrame
+    _holders: Patched
+    _counts: Patched
     filters: DataFrame
 
+    @property
+    def holders(self) -> DataFrame:
+        """The key, as ``high`` and ``low``, and the ``doc_id`` of every distinct long line of a document."""
+        return self._holders.rows
+
+    @property
+    def counts(self) -> DataFrame:
+        """Each key that is held, with its ``n_docs`` and ``keeper``."""
+        return self._counts.rows
+
+    @classmethod
+    def _of(cls, rule: LineRule, buckets: int, shards: int, **tables: DataFrame) -> LineIndex:
+        holders, counts = Patched(["doc_id"], tables["holders"]), Patched(_KEY, tables["counts"])
+        return cls(rule, buckets, shards, holders, counts, tables["filters"])
+
     @classmethod
     def empty(cls, spark: SparkSession, rule: LineRule | None = None, buckets: int = 1 << 14) -> LineIndex:
         """An index without documents. Each filter has ``buckets`` buckets; shards are added as they fill up."""
         ship_library(spark)
         tables = {name: spark.createDataFrame([], schema).limit(0) for name, schema in _SCHEMAS.items()}
-        return cls(rule or LineRule(), buckets, shards=4, **tables)
+        return cls._of(rule or LineRule(), buckets, shards=4, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
@@ -102,7 +130,7 @@ class LineIndex:
         ship_library(spark)
         settings = json.loads(spark.read.text(f"{folder}/settings").first()[0])
         tables = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _SCHEMAS.items()}
-        return cls(LineRule(**settings.pop("rule")), **settings, **tables)
+        return cls._of(LineRule(**settings.pop("rule")), **settings, **tables)
 
     def save(self, folder: str) -> None:
         """Store the index in a new folder. The settings come last, so a stopped save cannot be loaded."""
@@ -115,23 +143,30 @@ class LineIndex:
         """Add documents. Adding one again changes nothing; to change a document's text, delete it first."""
         keys = text_function(docs.sparkSession, self.rule.keys, "array<struct<high: long, low: long>>")
         held = identified(docs).select(F.inline(keys("text")), "doc_id")
-        new = stage(held.distinct().join(self.holders, held.columns, "left_anti"), "line-holders")
-        return self._recounted(self.holders.unionByName(new), self.counts, new)
+        if self.holders.isEmpty():
+            new = stage(held.distinct(), "line-holders")
+            before = self.counts.limit(0)
+        else:
+            known = self.holders.join(_ids_of(docs), "doc_id", "left_semi")
+            new = stage(held.distinct().join(known, held.columns, "left_anti"), "line-holders")
+            before = self._counts_of(new)
+        return self._changed(self._holders.changed(new), before, _counted(before, new))
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Take out the documents with these values of ``doc_id``, as if they had never been inserted."""
-        gone = docs.select("doc_id").distinct()
-        touched = stage(self.holders.join(gone, "doc_id", "left_semi").select(*_KEY).distinct(), "line-keys")
-        holders = stage(self.holders.join(gone, "doc_id", "left_anti"), "line-holders")
-        untouched = self.counts.join(touched, _KEY, "left_anti")
-        return self._recounted(holders, untouched, holders.join(touched, _KEY, "left_semi"))
+        gone = _ids_of(docs)
+        holders = self._holders.changed(dropped=gone)
+        before = self._counts_of(self.holders.join(gone, "doc_id", "left_semi"))
+        left = salted_join(holders.rows, before.select(_KEY), _KEY, "left_semi")
+        return self._changed(holders, before, _counted(before.limit(0), left))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Drop the boilerplate from the ``text`` of inserted documents, except from each key's keeper.
 
         Adds ``n_lines``, counted before, and ``n_dropped``. Documents that are not in the index stay as they are.
         """
-        suspects = self._suspects().join(self._boilerplate(), _KEY)
+        boilerplate = stage(self._boilerplate(self.counts), "boilerplate")
+        suspects = salted_join(self._suspects(), boilerplate, _KEY, census=self.holders)
         doomed = suspects.where(F.col("doc_id") != F.col("keeper")).select("doc_id", *_KEY)
         without = text_function(docs.sparkSession, self.rule.without, "text string, n_lines long, n_dropped long")
         return with_lookup(
@@ -140,27 +175,30 @@ class LineIndex:
             lambda keys: fields(without("text", keys), "text", "n_lines", "n_dropped"),
         )
 
-    def _boilerplate(self) -> DataFrame:
-        return self.counts.where(F.col("n_docs") >= self.rule.min_docs)
-
     def _shard(self) -> Column:
         return F.pmod("high", F.lit(self.shards)).alias("shard")
 
-    def _recounted(self, holders: DataFrame, counted: DataFrame, uncounted: DataFrame) -> LineIndex:
-        """The index of ``holders``, whose counts are those ``counted`` plus those of the holders ``uncounted``."""
-        singles = uncounted.select(*_KEY, F.lit(1).alias("n_docs"), F.col("doc_id").alias("keeper"))
-        totals = F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")
-        counts = stage(counted.unionByName(singles).groupBy(*_KEY).agg(*totals), "line-counts")
-        index, before = replace(self, holders=holders, counts=counts), self._boilerplate()
-        needed = math.ceil(index._boilerplate().count() / (_HIGHEST_LOAD * SLOTS_PER_BUCKET * self.buckets))
-        if needed > self.shards:
-            index, before = replace(index, shards=2 * needed, filters=self.filters.limit(0)), before.limit(0)
-        return replace(index, filters=stage(index._updated_filters(before), "line-filters"))
+    def _counts_of(self, holders: DataFrame) -> DataFrame:
+        """The present counts of these holders' keys."""
+        touched = stage(holders.select(_KEY).distinct(), "line-keys")
+        return stage(self.counts.join(touched, _KEY, "left_semi"), "line-counts")
+
+    def _boilerplate(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("n_docs") >= self.rule.min_docs)
 
-    def _updated_filters(self, before: DataFrame) -> DataFrame:
-        """The filters, which hold the keys of ``before``, changed to hold those that are boilerplate now."""
-        now = self._boilerplate().withColumn("change", F.lit(1))
-        moves = now.unionByName(before.withColumn("change", F.lit(-1)))
+    def _changed(self, holders: Patched, before: DataFrame, after: DataFrame) -> LineIndex:
+        """The index of ``holders``, in which the counts ``after`` take the place of those ``before``."""
+        index = replace(self, _holders=holders, _counts=self._counts.changed(after, before.select(_KEY)))
+        needed = math.ceil(self._boilerplate(index.counts).count() / (_HIGHEST_LOAD * SLOTS_PER_BUCKET * self.buckets))
+        if needed > self.shards:
+            index = replace(index, shards=2 * needed, filters=self.filters.limit(0))
+            before, after = before.limit(0), index.counts
+        return replace(index, filters=stage(index._updated_filters(before, after), "line-filters"))
+
+    def _updated_filters(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The filters with the boilerplate among the counts ``after`` in place of that among those ``before``."""
+        now = self._boilerplate(after).withColumn("change", F.lit(1))
+        moves = now.unionByName(self._boilerplate(before).withColumn("change", F.lit(-1)))
         changes = moves.groupBy(*_KEY).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
         buckets = self.buckets
 
@@ -210,7 +248,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5
     Adds ``n_lines``, counted before, and ``n_dropped``. Texts of any length are split whole at line feeds. A null
     or empty text is one empty line and stays as it is; a text that loses all lines becomes empty. A line counts
     once per id, so repeated rows count once and are cleaned alike, and rows without an id are left alone. No rows
-    give no rows, and columns named like a result are replaced. Counts are added up before they are shuffled, so a
-    line may be in any number of documents.
+    give no rows, and columns named like a result are replaced. Counts are added up before they are shuffled, and
+    frequent keys are salted, so a line may be in any number of documents.
     """
     return LineIndex.empty(docs.sparkSession, LineRule(min_length, min_docs)).insert(docs).clean(docs)

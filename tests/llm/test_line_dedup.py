@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from natalytics.llm.cuckoo import CuckooFilter
 from natalytics.llm.frames import BROADCAST_RECORDS
 from natalytics.llm.line_dedup import BROADCAST_FILTER_BYTES, LineIndex, LineRule, drop_repeated_lines
+from natalytics.llm.patched import Patched
+from natalytics.operators.staging import stage
+from natalytics.sources.scratch import shared_folder
 from tests.comparing import rows_of
+from tests.conftest import NO_BROADCASTS
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
@@ -64,7 +71,7 @@ def test_the_limits_of_length_and_count(spark):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_odd_rows_and_a_line_in_every_document(broadcast, spark, settings):
     if not broadcast:
-        settings({BROADCAST_FILTER_BYTES.setting: 0, BROADCAST_RECORDS.setting: 0})
+        settings(NO_BROADCASTS | {BROADCAST_FILTER_BYTES.setting: 0, BROADCAST_RECORDS.setting: 0})
     rows = [(doc_id, f"{text}\nin all documents") for doc_id, text in random_rows(150)]
     rows += [*enumerate(ODD_TEXTS, 200), (None, rows[0][1]), *[(300, "only in one document")] * 3, rows[1]]
     rows += [(-9, "in all documents"), (-8, "in all documents\nstays\n" * 60_000)]
@@ -92,3 +99,33 @@ def test_insertions_and_deletions_give_the_index_of_what_is_left(spark, tmp_path
     assert_cleans(grown, rows)
     assert_cleans(grown.delete(documents(spark, [*rows[60:], (999, "never inserted")])), rows[:60])
     assert_cleans(first, rows[:60])
+
+
+def test_small_updates_write_only_the_lines_that_they_touch(spark):
+    rows = [(doc_id, f"the own line of {doc_id}\nshared by trio {doc_id // 3}") for doc_id in range(3000)]
+    index = LineIndex.empty(spark, LineRule(8, 3)).insert(documents(spark, rows))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(scratch.rglob("part-*.parquet"))
+
+    # The first trio falls below the limit, and the second one's keeper gives way to a document with a new text.
+    rewritten = (2, "shared by trio 1")
+    index = index.delete(documents(spark, [rows[2], rows[5]])).insert(documents(spark, [rewritten, rows[7]]))
+    index = index.delete(documents(spark, []))
+    assert sum(pq.read_metadata(file).num_rows for file in set(scratch.rglob("part-*.parquet")) - earlier) < 100
+
+    left = [rewritten, *(row for row in rows if row[0] not in (2, 5))]
+    assert Counter(rows_of(index.clean(documents(spark, left)).select(RESULT))) == brute_force(left, 8, 3)
+    assert sum(np.count_nonzero(np.frombuffer(row.content, "<u2")) for row in index.filters.collect()) == 999
+
+
+def test_patches_are_folded_in_once_they_have_cost_as_much_as_the_table(spark):
+    def numbers(start, end):
+        return stage(spark.range(start, end, numPartitions=1), "numbers")
+
+    table, expected, patched = Patched(["id"], numbers(0, 10)), set(range(10)), []
+    for added, dropped in (((0, 0), (0, 0)), ((1, 2), (0, 2)), ((10, 12), (1, 2)), ((0, 1), (11, 12))):
+        table = table.changed(numbers(*added), numbers(*dropped))
+        expected = expected - set(range(*dropped)) | set(range(*added))
+        assert sorted(row.id for row in table.rows.collect()) == sorted(expected)
+        patched.append(table.patch is not None)
+    assert patched == [True, True, True, False]
