@@ -14,13 +14,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from natalytics.llm.frames import deal
 from natalytics.llm.tasks import ship_library
 from natalytics.llm.text import bounds_of, owners
+from natalytics.operators.ordered import position, scan
 from natalytics.operators.staging import stage
 
 _TOLERANCE = 1e-7
@@ -157,13 +158,17 @@ def best_assignment(lengths: np.ndarray, capacity: int, schemes: Sequence[tuple[
     return min(tried, key=lambda sequences: sequences.max(initial=0))
 
 
-def _shard(staged: DataFrame, shards: int, most: int) -> Column:
-    """Deal the pieces by id or, if repeated ids would give a shard more than ``most``, by their place in the files."""
-    by_id = deal(shards, "doc_id", "piece")
+def _dealt(staged: DataFrame, shards: int, most: int) -> DataFrame:
+    """Each piece's ``shard`` and whole ``row``. If repeated ids would give a shard over ``most``, they are numbered."""
+    identity, row = ["doc_id", "piece"], F.struct("*").alias("row")
+    by_id = deal(shards, *identity).alias("shard")
     if shards == 1 or staged.groupBy(by_id).count().agg(F.max("count")).first()[0] <= most:
-        return by_id
+        return staged.select(by_id, *identity, "length", row)
+    # The place in the files only tells apart pieces of one id and length, which can stand in for each other.
     source = staged.metadataColumn("_metadata")
-    return deal(shards, source["file_name"], source["row_index"])
+    placed = staged.select(*identity, "length", row, F.struct(source["file_name"], source["row_index"]).alias("place"))
+    numbered = scan(placed, identity, ["length", "place"], {"copy": position()}, census=staged)
+    return numbered.select(deal(shards, *identity, "copy").alias("shard"), *identity, "length", "row")
 
 
 def pack_pieces(
@@ -196,8 +201,7 @@ def pack_pieces(
         offsets = before[:-1] - before[np.searchsorted(sequences, sequences)]
         return pa.table({"row": shard["row"], "sequence_id": sequences * shards + key[0].as_py(), "offset": offsets})
 
-    shard = _shard(pieces, shards, most=2 * shard_pieces).alias("shard")
-    boxed = pieces.select(shard, "doc_id", "piece", "length", F.struct("*").alias("row"))
+    boxed = _dealt(pieces, shards, most=2 * shard_pieces)
     schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
     return boxed.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
