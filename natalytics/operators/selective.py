@@ -22,7 +22,7 @@ from natalytics.operators.pushdown import Condition, disjoint_branches
 from natalytics.operators.rows import union_all
 from natalytics.operators.skew import salted_join
 from natalytics.operators.staging import stage_and_measure
-from natalytics.session import fits_broadcast
+from natalytics.session import fits_broadcast, is_small_on_disk
 
 # Gives a table's rows that meet the conditions it is called with.
 Scan = Callable[..., DataFrame]
@@ -39,8 +39,8 @@ class _Prepared(NamedTuple):
 class KeyFilter:
     """Some chosen ``rows``, by whose ``key`` other tables are cut down where they are read.
 
-    The rows are staged and summarized once, when the first large table is cut. A table that is itself small
-    enough to broadcast is not worth that, and is left as it is.
+    The rows are staged and summarized once, when the first large table is cut. A table of a few
+    megabytes is not worth that, and is left as it is.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -55,7 +55,7 @@ class KeyFilter:
 
     def sift(self, facts: DataFrame, on: str | None = None) -> DataFrame:
         """The facts whose column ``on``, by default the key, is a chosen key, and perhaps others. Nothing moves."""
-        if fits_broadcast(facts):
+        if is_small_on_disk(facts):
             return facts
         on, (rows, _, bloom) = on or self.key, self._prepare()
         facts = facts.where(self.in_range(on))
@@ -73,7 +73,7 @@ class KeyFilter:
 
     def join(self, facts: DataFrame) -> DataFrame:
         """The exact inner join of the facts, which should be a scan and may have hot keys, to the chosen rows."""
-        if fits_broadcast(facts):
+        if fits_broadcast(facts) or (is_small_on_disk(facts) and fits_broadcast(self.rows)):
             return facts.join(self.rows, self.key)
         rows, _, bloom = self._prepare()
         facts = facts.where(self.in_range(self.key)) if bloom is None else self.sift(facts)
@@ -100,7 +100,7 @@ class Route(NamedTuple):
 
 def sift_any(facts: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """The facts that one of the routes wants, and perhaps others that meet a condition, from a single scan."""
-    if fits_broadcast(facts):
+    if is_small_on_disk(facts):
         return facts.where(any_of(route.condition for route in routes))
     marked = facts.where(any_of(route.condition & route.chosen.in_range(route.on) for route in routes))
     marks = {f"_route{number}": route for number, route in enumerate(routes)}

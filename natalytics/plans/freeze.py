@@ -42,7 +42,7 @@ def _change(field: StructField) -> Column:
 def changed_values(frozen: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` and column in which two tables with the same keys and columns differ."""
     pairs = frozen.select(key, F.struct(*current.columns).alias("frozen"))
-    pairs = pairs.join(current.select(key, F.struct("*").alias("current")), key)
+    pairs = pairs.join(current.select(key, F.struct("*").alias("current")).hint("merge"), key)
     changes = F.array_compact(F.array(*(_change(field) for field in current.schema if field.name != key)))
     return pairs.where(F.col("frozen") != F.col("current")).select(key, F.inline(changes))
 

@@ -23,6 +23,16 @@ _SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Spark takes a table for as large as its files. Ids, codes and flags shrink so much in Parquet that a few megabytes
+# of them, once broadcast, fill hundreds on the driver.
+_EXPANSION = "spark.sql.sources.fileCompressionFactor"
+_SIZE_SETTINGS = {
+    _EXPANSION: "16",
+    # For the same reason, a task that sorts or groups its rows can take only a quarter of the usual bytes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 _CONCURRENT_JOBS = 24
 
 
@@ -54,15 +64,29 @@ def enable_skew_handling(spark: SparkSession) -> None:
     set_defaults(spark, _SKEW_SETTINGS)
 
 
+def allow_for_compression(spark: SparkSession) -> None:
+    """Let a session plan by the room that hospital tables take in memory, not on disk."""
+    set_defaults(spark, _SIZE_SETTINGS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass the size check by which Spark broadcasts one side of a join. Nothing is read."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small_on_disk(rows: DataFrame) -> bool:
+    """Whether the rows would pass `fits_broadcast` by their compressed size. Nothing is read."""
+    spark = rows.sparkSession
+    return _estimated_bytes(rows) <= spark._jconf.autoBroadcastJoinThreshold() * float(spark.conf.get(_EXPANSION))
 
 
 def needs_shuffle(rows: DataFrame) -> bool:
