@@ -84,7 +84,8 @@ def leak_free_feature_table(
     stages = compute_stages(with_extracts(study), instead={name: build for name, build in corrections.items() if build})
     table = StoredTable(study.spark, f"{output or scratch_path(study.spark, 'leak-free')}/features")
     wide = assemble_matrix(stages, study.site, single_row=True, own_admissions=admissions)
-    table.replace(wide.join(factors, "csn").select(*wide.columns, "risk_factors"), write=Layout(PER_DELIVERY).write)
+    rows = wide.join(factors.hint("merge"), "csn").select(*wide.columns, "risk_factors")
+    table.replace(rows, write=Layout(PER_DELIVERY).write)
     history = ("prior_cd", "prior_hosp", *_SOCIAL, *_OBSTETRIC)
     results = ("blood_type", "rh_factor", *_ROUTINE_LABS)
     return table.read().select("csn", *history, *results, "prior_hemorrhage", "risk_factors")

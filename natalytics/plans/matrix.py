@@ -182,7 +182,7 @@ def assemble_matrix(
     that a stage already has is not derived. See `delivery_feature_matrix` for ``own_admissions``.
 
     If the stages with one row per delivery come in buckets, the few narrow blocks that the others give are
-    staged in the same buckets now. The join itself then neither shuffles nor sorts.
+    staged in the same buckets now. The join itself then neither shuffles, sorts nor broadcasts.
     """
     cohort = stages["delivery_cohort"]
     admissions = stages["prior_admissions"].select(F.col("csn" if own_admissions else "prior_csn").alias("csn"))
@@ -200,6 +200,9 @@ def assemble_matrix(
         # The cohort is narrow but its rows are about to become wide and many, so all cores get a share.
         spine = spread_over_cores(spine, "csn")
     blocks += [_block(name, stages[name]) for name in _SINGLE_ROW_STAGES]
+    if buckets:
+        # A block of flags is tiny on disk however many deliveries it has, so its size is no guide.
+        blocks = [block.hint("merge") for block in blocks]
     absent_means_none = ["prior_hosp", *(name for name in COLUMNS if name.endswith("_postpartum"))]
     return _with_derived(assemble(spine, "csn", blocks, zero_fill=absent_means_none), _DERIVED).select(*COLUMNS)
 
