@@ -51,7 +51,8 @@ _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 def _link_values(study: Study, target: _Target, links: tuple[str, ...]) -> DataFrame:
     """Each link's distinct values with their number of ``uses`` and whether the target has them."""
-    keys = study.dictionary(target.category).select("code") if target.category else study[target.table]
+    # Spark takes a key for a small share of its table's bytes, and would broadcast millions of them.
+    keys = study.dictionary(target.category).select("code") if target.category else study[target.table].hint("merge")
     values = (
         study[table].select(F.lit(f"{table}.{column}").alias("link"), F.col(column).alias("value"))
         for table, column in (link.split(".") for link in links)

@@ -51,3 +51,8 @@ def test_two_versions_of_a_table_are_compared_without_a_broadcast(spark):
     changes = changed_values(frozen, frozen.withColumn("value", F.col("id").cast("int")), "id")
     assert "Broadcast" not in final_plan(changes)
     assert sorted(row.id for row in changes.collect()) == [0, 2]
+
+
+def test_the_reference_audit_broadcasts_only_the_dictionary(generated, study_of):
+    plan = planned(source_reference_audit.on(study_of(generated)))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 4)
