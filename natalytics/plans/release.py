@@ -64,7 +64,7 @@ def released_rows(wide: DataFrame, crosswalk: DataFrame, least_patients: int) ->
     changes = {name: F.col(name) - span(1, "day") * F.col("shift_days") for name in _TIMES}
     changes["age_band"] = F.col("pat_age") - F.pmod("pat_age", F.lit(_BAND_YEARS))
     columns = [_REPLACED.get(name, name) for name in wide.columns]
-    masked = wide.join(crosswalk.drop("pat_mrn_id"), "csn").withColumns(changes).select(*columns)
+    masked = wide.join(crosswalk.drop("pat_mrn_id").hint("merge"), "csn").withColumns(changes).select(*columns)
     return _without_rare_traits(stage(masked, "masked"), least_patients)
 
 

@@ -56,3 +56,12 @@ def test_two_versions_of_a_table_are_compared_without_a_broadcast(spark):
 def test_the_reference_audit_broadcasts_only_the_dictionary(generated, study_of):
     plan = planned(source_reference_audit.on(study_of(generated)))
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 4)
+
+
+def test_the_tokens_of_a_release_are_not_broadcast(generated, study_of, monkeypatch):
+    deliveries, staged = study_of(generated).deliveries, []
+    monkeypatch.setattr(release, "stage", lambda rows, _: staged.append(rows) or rows)
+    traits = {"pat_age": F.col("age")} | dict.fromkeys(("race", "ethnicity", "insurance"), F.lit("any"))
+    release.released_rows(deliveries.drop("pat_id").withColumns(traits), release.crosswalk_of(deliveries, "x"), 11)
+    [masked] = staged
+    assert "SortMergeJoin" in planned(masked) and "BroadcastHashJoin" not in planned(masked)
