@@ -65,3 +65,9 @@ def test_the_tokens_of_a_release_are_not_broadcast(generated, study_of, monkeypa
     release.released_rows(deliveries.drop("pat_id").withColumns(traits), release.crosswalk_of(deliveries, "x"), 11)
     [masked] = staged
     assert "SortMergeJoin" in planned(masked) and "BroadcastHashJoin" not in planned(masked)
+
+
+def test_stored_stages_are_joined_in_their_buckets_however_small_their_files(hostile, study_of, tmp_path):
+    study = study_of(hostile)
+    plan = planned(assemble_matrix(run_study(study, str(tmp_path)), study.site))
+    assert plan.count("SortMergeJoin") == 18 and "Broadcast" not in plan
