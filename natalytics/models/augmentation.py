@@ -19,11 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.models.sums import sum_by_model
-from natalytics.operators.rows import spread_over_cores
+from natalytics.operators.skew import tasks_for
 from natalytics.operators.staging import stage
 
 # The chains have converged once the twins' moments differ by this share of what they did after the first pass.
 _MEMORY_LEFT = 0.02
+# The arrays of so many rows stay in the processor's cache while all chains work on them.
+_BLOCK_ROWS = 512
+# From so many rows with the same gaps on, inverting their system once is cheaper than solving it for each.
+_LEAST_SHARED_ROWS = 4
+
+_Filler = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[int, slice, np.ndarray]]]
 
 
 class ConvergenceWarning(UserWarning):
@@ -37,35 +43,67 @@ class _Parameters(NamedTuple):
     precision: np.ndarray
 
 
-def _filler(chains: Mapping[int, _Parameters], seed: list[int]) -> Callable[..., np.ndarray]:
+def _filler(chains: Mapping[int, _Parameters], seed: list[int]) -> _Filler:
     """A function that draws the missing ``values`` of some rows, given their other values and covariates.
 
-    A row's random numbers are a hash of its key, so neither partitioning nor a retried task changes them.
+    It goes through the rows block by block, and yields each chain's number, the block and its completed values.
+    A row's random numbers are a hash of its key, so neither partitioning nor a retried task changes them. Nor does
+    the order of the rows, but neighbours with the same gaps share most of the work.
     """
-    parameters = {chain: tuple(pair) for chain, pair in chains.items()}
-
-    def normal_noise(chain: int, keys: np.ndarray, width: int) -> np.ndarray:
-        salts = np.random.default_rng([*seed, max(chain, 1)]).integers(2**64, size=(2, 1, width), dtype=np.uint64)
+    parameters = {chain: (*pair, np.linalg.cholesky(pair.precision).T) for chain, pair in chains.items()}
+    salts = {
+        max(chain, 1): np.random.default_rng([*seed, max(chain, 1)]).integers(
+            2**64, size=(2, 1, len(pair.precision)), dtype=np.uint64
+        )
+        for chain, pair in chains.items()
+    }
+
+    def normal_noise(keys: np.ndarray, salt: np.ndarray) -> np.ndarray:
         # The SplitMix64 finalizer gives uniform numbers, which the Box-Muller transform makes normal.
-        bits = keys.astype(np.uint64)[:, None] + salts
-        bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-        bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-        radius, angle = (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
+        bits = keys.astype(np.uint64)[:, None] + salt
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            bits ^= bits >> shift
+            bits *= factor
+        bits ^= bits >> 31
+        bits >>= 12
+        radius, angle = (bits.view(np.int64) + 0.5) * 2.0**-52
         return np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
 
-    def fill(chain: int, keys: np.ndarray, covariates: np.ndarray, values: np.ndarray) -> np.ndarray:
-        slopes, precision = parameters[chain]
-        missing, expected = np.isnan(values), covariates @ slopes
-        noise = normal_noise(chain, keys, len(precision)) @ np.linalg.cholesky(precision).T
-        pull = noise - np.where(missing, 0.0, values - expected) @ precision
-        completed, gaps = values.copy(), missing.sum(axis=1)
-        # Rows with equally many gaps have equally large systems to solve, which NumPy takes in one call.
+    def solver(missing: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        starts = np.flatnonzero(np.r_[True, (missing[1:] != missing[:-1]).any(axis=1)])
+        lengths = np.diff(starts, append=len(missing))
+        is_shared = lengths >= _LEAST_SHARED_ROWS
+        runs = [
+            (slice(start, start + length), np.flatnonzero(missing[start]))
+            for start, length in zip(starts[is_shared], lengths[is_shared])
+        ]
+        # Other rows with equally many gaps have equally large systems to solve, which NumPy takes in one call.
+        gaps, others = np.where(np.repeat(is_shared, lengths), 0, missing.sum(axis=1)), []
         for size in np.unique(gaps[gaps > 0]):
-            rows = np.flatnonzero(gaps == size)[:, None]
-            columns = np.nonzero(missing[rows[:, 0]])[1].reshape(-1, size)
-            deviations = np.linalg.solve(precision[columns[:, :, None], columns[:, None, :]], pull[rows, columns, None])
-            completed[rows, columns] = expected[rows, columns] + deviations[:, :, 0]
-        return completed
+            rows = np.flatnonzero(gaps == size)
+            others.append((rows[:, None], np.nonzero(missing[rows])[1].reshape(-1, size)))
+
+        def solve(precision: np.ndarray, pull: np.ndarray) -> np.ndarray:
+            deviations = np.zeros_like(pull)
+            for rows, columns in runs:
+                deviations[rows, columns] = pull[rows, columns] @ np.linalg.inv(precision[columns][:, columns])
+            for rows, columns in others:
+                systems = precision[columns[:, :, None], columns[:, None, :]]
+                deviations[rows, columns] = np.linalg.solve(systems, pull[rows, columns, None])[:, :, 0]
+            return deviations
+
+        return solve
+
+    def fill(keys: np.ndarray, covariates: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        for start in range(0, len(keys), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
+            missing = np.isnan(values[block])
+            solve, noise = solver(missing), {chain: normal_noise(keys[block], salt) for chain, salt in salts.items()}
+            known, is_gap, is_known = np.where(missing, 0.0, values[block]), 1.0 * missing, 1.0 - missing
+            for chain, (slopes, precision, root) in parameters.items():
+                expected = covariates[block] @ slopes
+                pull = noise[max(chain, 1)] @ root - (known - expected * is_known) @ precision
+                yield chain, block, known + expected * is_gap + solve(precision, pull)
 
     return fill
 
@@ -85,12 +123,28 @@ def _draw_parameters(products: np.ndarray, covariates: int, random: np.random.Ge
     return _Parameters(slopes + scatter, root @ root.T)
 
 
-def _cross_products(rows: DataFrame, fill: Callable[..., np.ndarray]) -> dict[int, np.ndarray]:
-    def term(chain: int, keys: np.ndarray, covariates: np.ndarray, values: np.ndarray) -> np.ndarray:
-        completed = np.hstack([covariates, fill(chain, keys, covariates, values)])
-        return completed.T @ completed
+def _cross_products(rows: DataFrame, fill: _Filler, chains: int) -> np.ndarray:
+    """For each chain, the flattened cross products of the covariates and the completed values."""
+
+    def term(_: int, keys: np.ndarray, covariates: np.ndarray, values: np.ndarray) -> np.ndarray:
+        covariates, split = covariates.astype(float, copy=False), covariates.shape[1]
+        sums = np.zeros((chains, split + values.shape[1], split + values.shape[1]))
+        sums[:, :split, :split] = covariates.T @ covariates
+        for chain, block, completed in fill(keys, covariates, values):
+            sums[chain, :split, split:] += covariates[block].T @ completed
+            sums[chain, split:, split:] += completed.T @ completed
+        sums[:, split:, :split] = sums[:, :split, split:].mT
+        return sums
+
+    inputs = rows.select(F.lit([0]).alias("models"), "hash", "covariates", "values")
+    return sum_by_model(inputs, term)[0].reshape(chains, -1)
+
 
-    return sum_by_model(rows.select("models", "hash", "covariates", "values"), term)
+def _by_gaps(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in even shares, at least one per core, in which those with the same gaps are neighbours."""
+    marked = rows.withColumn("_gaps", F.xxhash64(F.transform("values", F.isnull)))
+    shares = marked.repartitionByRange(tasks_for(rows.sparkSession, rows.count()), "_gaps", key)
+    return shares.sortWithinPartitions("_gaps", key).drop("_gaps")
 
 
 def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: int, passes: int, seed: int) -> DataFrame:
@@ -103,19 +157,18 @@ def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: in
     covariates, width = shape
     chains = dict.fromkeys(range(imputations + 1), _Parameters(np.zeros(shape), np.eye(width)))
     chains[0] = _Parameters(np.outer(np.arange(covariates) == 0, np.ones(width)), np.eye(width))
-    spread = stage(spread_over_cores(rows, key), "incomplete")
-    spread = spread.withColumns({"models": F.lit(list(chains)), "hash": F.xxhash64(key)})
+    spread = stage(_by_gaps(rows, key), "incomplete").withColumn("hash", F.xxhash64(key))
     gaps, converged = [], not width or spread.isEmpty()
     while not converged and (step := len(gaps)) < passes:
-        products = _cross_products(spread, _filler(chains, [seed, step]))
-        for chain, sums in products.items():
+        products = _cross_products(spread, _filler(chains, [seed, step]), len(chains))
+        for chain, sums in enumerate(products):
             random = np.random.default_rng([seed, step, max(chain, 1), 1])
             chains[chain] = _draw_parameters(sums.reshape(covariates + width, -1), covariates, random)
         gaps.append(np.linalg.norm(products[0] - products[1]))
         converged = bool(gaps[-1] <= _MEMORY_LEFT * gaps[0])
     if not converged:
         warnings.warn(f"the imputations have not converged in {passes} passes", ConvergenceWarning, stacklevel=2)
-    fill = _filler(chains, [seed, passes])
+    fill = _filler({chain: chains[chain] for chain in range(1, imputations + 1)}, [seed, passes])
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +176,10 @@ def impute(rows: DataFrame, key: str, shape: tuple[int, int], *, imputations: in
                 batch[name].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
                 for name in ("covariates", "values")
             )
-            for chain in range(1, imputations + 1):
-                drawn = fill(chain, batch["hash"].to_numpy(), known, values)
+            draws = np.empty((imputations, *values.shape))
+            for chain, block, drawn in fill(batch["hash"].to_numpy(), known, values):
+                draws[chain - 1, block] = drawn
+            for chain, drawn in enumerate(draws, 1):
                 lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, drawn.ravel())
                 number = np.full(len(batch), chain, dtype=np.int32)
                 yield pa.record_batch({key: batch[key], "imputation": number, "values": lists})

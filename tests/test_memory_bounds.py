@@ -71,3 +71,20 @@ def test_stored_stages_are_joined_in_their_buckets_however_small_their_files(hos
     study = study_of(hostile)
     plan = planned(assemble_matrix(run_study(study, str(tmp_path)), study.site))
     assert plan.count("SortMergeJoin") == 18 and "Broadcast" not in plan
+
+
+def test_neighbours_with_the_same_gaps_share_a_system_and_keep_their_draws(monkeypatch):
+    random = np.random.default_rng(0)
+    keys, covariates, values = np.arange(600), np.ones((600, 1)), random.normal(size=(600, 3))
+    values[:300, :2] = values[300:, 2] = np.nan
+    fill = augmentation._filler({1: augmentation._Parameters(random.normal(size=(1, 3)), np.eye(3) + 0.5)}, [0])
+
+    def completed(order):
+        return np.vstack([drawn for _, _, drawn in fill(keys[order], covariates, values[order])])
+
+    alternating = keys.reshape(2, -1).T.ravel()
+    one_by_one = completed(alternating)
+    monkeypatch.setattr(np.linalg, "solve", lambda *_: pytest.fail("a row was solved on its own"))
+    shared = completed(keys)
+    assert np.allclose(shared[alternating], one_by_one, rtol=0, atol=1e-12)
+    assert (shared == values)[~np.isnan(values)].all()
