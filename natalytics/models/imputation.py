@@ -128,7 +128,7 @@ def _completed(
         "rejected": F.filter(F.lit(list(MEASURES)), lambda _, place: ~kept[place].eqNullSafe(F.col("measures")[place])),
     }
     return (
-        rows.join(drawn, "csn")
+        rows.join(drawn.hint("merge"), "csn")
         .withColumns(observed | filled)
         .withColumns(_in_order(observed))
         .select("imputation", "csn", "recorded_loss", "risk_factors", "converged", *named(notes), *MEASURES)

@@ -88,3 +88,11 @@ def test_neighbours_with_the_same_gaps_share_a_system_and_keep_their_draws(monke
     shared = completed(keys)
     assert np.allclose(shared[alternating], one_by_one, rtol=0, atol=1e-12)
     assert (shared == values)[~np.isnan(values)].all()
+
+
+def test_rows_with_the_same_gaps_become_neighbours_without_crowding_one_task(spark):
+    values = F.array(F.when(F.col("id") % 10 == 0, 1.0), F.lit(2.0))
+    rows = augmentation._by_gaps(spark.range(4000).withColumn("values", values), "id")
+    found = rows.select(F.col("values")[0].isNull().alias("gap"), F.spark_partition_id().alias("task")).toPandas()
+    assert np.count_nonzero(np.diff(found["gap"])) == 1
+    assert found["task"].value_counts().max() < 2 * 4000 / spark.sparkContext.defaultParallelism
