@@ -13,6 +13,7 @@ from natalytics.functions.numbers import is_number_pair, number, split_pair, who
 from natalytics.operators.intervals import number_runs
 from natalytics.operators.ordered import running_max, scan
 from natalytics.operators.rows import union_all
+from natalytics.operators.skew import distinct_by_key
 from natalytics.study import Study, job
 
 _GRID_HOURS = 12
@@ -73,7 +74,7 @@ def shock_index_peaks(study: Study) -> DataFrame:
     rows = chart_rows(study["flowsheet_meas"], [items.pressure, *items.heart_rates]).where(is_placed())
     is_rate, reading = F.col("is_rate"), F.col("reading")
     parsed = {"is_rate": is_item(*items.heart_rates), "reading": whole_number(leading_text(items))}
-    readings = rows.select("csn", *CHART_ORDER, *named(parsed)).distinct()
+    readings = distinct_by_key(rows.select("csn", *CHART_ORDER, *named(parsed)), ["csn"], census=rows)
     pressure = F.when(~is_rate & reading.between(*_PLAUSIBLE_SYSTOLIC), F.struct(*CHART_ORDER, reading))
     pressures_first = ["entry_time", "is_rate", "fsd_id", "line_no"]
     merged = scan(readings, ["csn"], pressures_first, {"pressure": running_max(pressure)}, census=rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,13 @@ JOIN_ROWS = Limit("spark.natalytics.maxJoinRows", 10_000)
 ANCHORS_PER_ENTITY = Limit("spark.natalytics.maxAnchorsPerEntity", 16)
 # Intervals that each point of a key may be compared with.
 INTERVALS_PER_KEY = Limit("spark.natalytics.maxIntervalsPerKey", 200)
+# Rows of all keys together that one task is given to sort or to rid of repeats.
+TASK_ROWS = Limit("spark.natalytics.maxTaskRows", 500_000)
+
+
+def tasks_for(spark: SparkSession, count: float) -> int:
+    """Among how many tasks to share so many rows: one per core, and more once each would get over `TASK_ROWS`."""
+    return max(math.ceil(count / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -83,6 +91,20 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyKe
     return HeavyKeys(keys, F.broadcast(values) if count <= _MOST_BROADCAST_KEYS else values, estimated_rows)
 
 
+def distinct_by_key(rows: DataFrame, keys: Sequence[str], census: DataFrame) -> DataFrame:
+    """The distinct rows of a large table in which repeats are rare, with each ordinary key in one partition.
+
+    A plain ``distinct`` holds all rows of an input partition in memory, only to remove next to none. Here they are
+    first shared out by `tasks_for`. Only heavy keys, which may be copies of one row, are thinned out before they
+    move. ``census`` is cheap to read and has at least as many rows for each key.
+    """
+    spark = rows.sparkSession
+    groups, tasks = find_heavy_keys(census, keys, GROUP_ROWS.of(spark)), tasks_for(spark, census.count())
+    if groups is None:
+        return rows.repartition(tasks, *keys).distinct()
+    return groups.light(rows).repartition(tasks, *keys).distinct().unionByName(groups.heavy(rows).distinct())
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``summary`` that was just aggregated by that key.
 

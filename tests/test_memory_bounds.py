@@ -96,3 +96,22 @@ def test_rows_with_the_same_gaps_become_neighbours_without_crowding_one_task(spa
     found = rows.select(F.col("values")[0].isNull().alias("gap"), F.spark_partition_id().alias("task")).toPandas()
     assert np.count_nonzero(np.diff(found["gap"])) == 1
     assert found["task"].value_counts().max() < 2 * 4000 / spark.sparkContext.defaultParallelism
+
+
+def test_repeats_are_removed_from_null_and_hot_keys_alike(spark, either_path):
+    key = F.when(F.col("id") < 50, 0).when(F.col("id") < 190, F.col("id") % 70)
+    rows = spark.range(200).select(key.alias("key"), (F.col("id") % 2).alias("value"))
+    assert_same_rows(rows_of(skew.distinct_by_key(rows, ["key"], census=rows)), rows_of(rows.distinct()))
+
+
+def assert_tasks_follow_rows(job, study, settings):
+    usual = job.on(study)
+    expected = rows_of(usual)
+    settings({TASK_ROWS: 500})
+    divided = job.on(study)
+    assert most_tasks(divided) > max(most_tasks(usual), 30)
+    assert_same_rows(rows_of(divided), expected)
+
+
+def test_shock_indexes_take_more_tasks_for_more_readings(generated, study_of, settings):
+    assert_tasks_follow_rows(shock_index_peaks, study_of(generated), settings)
