@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalytics.operators.staging import stage, stage_and_measure
+from natalytics.operators.staging import stage
 from natalytics.session import fits_broadcast, needs_shuffle, shuffle_partitions
 
 # A key at the limit shows up about this often in the census, which sizes it to within about 10 %.
@@ -137,9 +137,9 @@ def salted_join(
     if census is None:
         rows = census = stage(rows, "unsalted") if needs_shuffle(rows) else rows
     keys = [on] if isinstance(on, str) else on
-    salts = _salts_of_hot_keys(census, keys)
+    salts, count = _salts_of_hot_keys(census, keys)
     if salts is None:
-        return rows.join(lookup, on, how)
+        return _sized_join(rows, lookup, keys, how, count)
 
     def with_salts(side: DataFrame) -> DataFrame:
         is_listed = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
@@ -151,21 +151,33 @@ def salted_join(
     spread = hashed.sortWithinPartitions("_hash").withColumn("_salt", F.pmod(turn, "_salts")).drop("_salts", "_hash")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copies = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _sized_join(spread, copies, [*keys, "_salt"], how, count).drop("_salt")
+
+
+def _sized_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, count: float) -> DataFrame:
+    """A join of about ``count`` rows, in tasks that do not grow with that number."""
+    spark = rows.sparkSession
+    if (tasks := tasks_for(spark, count)) > spark.sparkContext.defaultParallelism:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    return rows.join(lookup, keys, how)
 
 
-def _salts_of_hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _salts_of_hot_keys(census: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, float]:
     """Each hot key, in columns prefixed ``_hot_``, with its number of ``_salts``, for broadcast; None without any.
 
     Once one key is over the limit, salting others costs nothing more, so those with a tenth of it are listed too.
     The list is bounded. A key that finds no room on it holds less than a hundred thousandth of the rows.
+    Beside it comes the estimated number of all rows.
     """
     spark = census.sparkSession
     limit = JOIN_ROWS.of(spark)
     pieces = F.ceil(F.col("_rows") / min(limit, _LEAST_ROWS_PER_SALT))
     count = F.least(pieces, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark)))
-    large = _sizes(census, keys, limit).where(F.col("_rows") > limit / 10)
-    hottest = large.orderBy(F.desc("_rows"), *keys).limit(_MOST_BROADCAST_KEYS)
-    hottest, found = stage_and_measure(hottest, "hot-keys", over_limit=F.count_if(F.col("_rows") > limit))
+    sizes = _sizes(census, keys, limit)
+    total, largest = sizes.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
+    if largest <= limit:
+        return None, total
+    large = sizes.where(F.col("_rows") > limit / 10)
+    hottest = stage(large.orderBy(F.desc("_rows"), *keys).limit(_MOST_BROADCAST_KEYS), "hot-keys")
     salts = hottest.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), count.alias("_salts"))
-    return F.broadcast(salts) if found["over_limit"] else None
+    return F.broadcast(salts), total

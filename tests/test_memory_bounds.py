@@ -115,3 +115,8 @@ def assert_tasks_follow_rows(job, study, settings):
 
 def test_shock_indexes_take_more_tasks_for_more_readings(generated, study_of, settings):
     assert_tasks_follow_rows(shock_index_peaks, study_of(generated), settings)
+
+
+def test_lab_windows_take_more_tasks_for_more_results(spark, generated, settings):
+    settings(NO_BROADCASTS)
+    assert_tasks_follow_rows(lab_recency_windows, Study.open(spark, generated), settings)
