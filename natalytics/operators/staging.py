@@ -11,6 +11,9 @@ from natalytics.sources.scratch import scratch_path
 
 Staging = Literal["table", "cache", "lazy"]
 
+# Readers share out files by their bytes. Without this bound, rows that compress well would reach a task by millions.
+_ROWS_PER_FILE = 500_000
+
 
 def stage(rows: DataFrame, label: str, mode: Staging = "table") -> DataFrame:
     """The same rows, kept for reuse.
@@ -27,7 +30,7 @@ def stage(rows: DataFrame, label: str, mode: Staging = "table") -> DataFrame:
     if mode != "table":
         raise ValueError(f"unknown way of staging: {mode!r}")
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

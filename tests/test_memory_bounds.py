@@ -120,3 +120,9 @@ def test_shock_indexes_take_more_tasks_for_more_readings(generated, study_of, se
 def test_lab_windows_take_more_tasks_for_more_results(spark, generated, settings):
     settings(NO_BROADCASTS)
     assert_tasks_follow_rows(lab_recency_windows, Study.open(spark, generated), settings)
+
+
+def test_a_staged_file_has_few_rows_however_well_they_compress(spark):
+    staged = stage(spark.range(1_200_000, numPartitions=1).select(F.lit(0).alias("flag")), "flags")
+    sizes = staged.groupBy(F.input_file_name()).count()
+    assert sorted(row["count"] for row in sizes.collect()) == [200_000, 500_000, 500_000]
