@@ -126,3 +126,11 @@ def test_a_staged_file_has_few_rows_however_well_they_compress(spark):
     staged = stage(spark.range(1_200_000, numPartitions=1).select(F.lit(0).alias("flag")), "flags")
     sizes = staged.groupBy(F.input_file_name()).count()
     assert sorted(row["count"] for row in sizes.collect()) == [200_000, 500_000, 500_000]
+
+
+def test_a_study_asks_for_smaller_partitions_unless_the_owner_chose(spark):
+    scans, shuffles = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = spark.newSession()
+    session.conf.set(scans, "1g")
+    Study(session, {})
+    assert (session.conf.get(scans), session.conf.get(shuffles)) == ("1g", "16m")
