@@ -134,3 +134,12 @@ def test_a_study_asks_for_smaller_partitions_unless_the_owner_chose(spark):
     session.conf.set(scans, "1g")
     Study(session, {})
     assert (session.conf.get(scans), session.conf.get(shuffles)) == ("1g", "16m")
+
+
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_a_salted_join_takes_more_tasks_for_more_rows(hot_rows, spark, settings):
+    settings(NO_BROADCASTS | {TASK_ROWS: 40})
+    rows = spark.range(4000).withColumn("key", F.greatest("id", F.lit(hot_rows)))
+    joined = skew.salted_join(rows, spark.range(4000).toDF("key"), "key")
+    assert most_tasks(joined) == 100
+    assert sorted(rows_of(joined)) == [(max(id, hot_rows), id) for id in range(4000)]
