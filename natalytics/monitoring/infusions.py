@@ -10,7 +10,8 @@ from natalytics.features.medications import LABOR_INFUSIONS, infusion_intervals
 from natalytics.functions.columns import flag, named, ratio
 from natalytics.functions.numbers import number
 from natalytics.operators.intervals import number_overlaps, summarize_within
-from natalytics.operators.skew import keep_matching
+from natalytics.operators.selective import KeyFilter
+from natalytics.operators.skew import distinct_by_key
 from natalytics.operators.staging import stage
 from natalytics.study import Study, job
 
@@ -36,8 +37,10 @@ def vitals_during_infusion(study: Study) -> DataFrame:
     identity = ["order_med_id", "line_no", "csn", "start_time", "end_time"]
     intervals = stage(infusion_intervals(study, LABOR_INFUSIONS).select(*identity), "infusions")
     rows = chart_rows(study["flowsheet_meas"], [*items.heart_rates, items.respirations, items.oxygen])
-    parsed = rows.where(is_placed()).select("csn", *CHART_ORDER, "flo_meas_id", number("meas_value").alias("reading"))
-    readings = keep_matching(parsed, intervals.select("csn")).distinct()
+    rows = rows.where(is_placed()).select("csn", *CHART_ORDER, "flo_meas_id", "meas_value")
+    infused = KeyFilter(intervals.select("csn").distinct(), "csn").sift(rows)
+    parsed = infused.withColumn("reading", number("meas_value")).drop("meas_value")
+    readings = distinct_by_key(parsed, ["csn"], census=rows)
     reading = F.col("reading")
     heart_rate = F.when(is_item(*items.heart_rates), reading)
     points = readings.withColumns(

@@ -143,3 +143,7 @@ def test_a_salted_join_takes_more_tasks_for_more_rows(hot_rows, spark, settings)
     joined = skew.salted_join(rows, spark.range(4000).toDF("key"), "key")
     assert most_tasks(joined) == 100
     assert sorted(rows_of(joined)) == [(max(id, hot_rows), id) for id in range(4000)]
+
+
+def test_vitals_in_infusions_take_more_tasks_for_more_readings(generated, study_of, settings):
+    assert_tasks_follow_rows(vitals_during_infusion, study_of(generated), settings)
