@@ -33,6 +33,9 @@ _SIZE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# The JVM only interprets methods of over 8,000 bytes. With this limit, Spark runs such a step in smaller pieces.
+_CODE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _CONCURRENT_JOBS = 24
 
 
@@ -69,6 +72,11 @@ def allow_for_compression(spark: SparkSession) -> None:
     set_defaults(spark, _SIZE_SETTINGS)
 
 
+def avoid_interpreted_code(spark: SparkSession) -> None:
+    """Let a session run steps with dozens of features at the speed of compiled code."""
+    set_defaults(spark, _CODE_SETTINGS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

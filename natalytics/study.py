@@ -21,7 +21,7 @@ from natalytics.operators.pushdown import Between, Condition, where_all
 from natalytics.operators.selective import KeyFilter
 from natalytics.operators.skew import salted_join
 from natalytics.operators.staging import Staging, stage
-from natalytics.session import allow_for_compression, enable_skew_handling
+from natalytics.session import allow_for_compression, avoid_interpreted_code, enable_skew_handling
 from natalytics.sources.schemas import SCHEMAS, declared_types
 from natalytics.sources.source import Frames, Source
 from natalytics.sources.warehouse import Warehouse
@@ -54,6 +54,7 @@ class Study:
     def __post_init__(self) -> None:
         enable_skew_handling(self.spark)
         allow_for_compression(self.spark)
+        avoid_interpreted_code(self.spark)
 
     @classmethod
     def open(

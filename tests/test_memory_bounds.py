@@ -147,3 +147,12 @@ def test_a_salted_join_takes_more_tasks_for_more_rows(hot_rows, spark, settings)
 
 def test_vitals_in_infusions_take_more_tasks_for_more_readings(generated, study_of, settings):
     assert_tasks_follow_rows(vitals_during_infusion, study_of(generated), settings)
+
+
+def test_a_study_keeps_generated_methods_short_enough_to_compile_unless_the_owner_chose(spark):
+    setting, session = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    Study(session, {})
+    assert session.conf.get(setting) == "8000"
+    session.conf.set(setting, "20000")
+    Study(session, {})
+    assert session.conf.get(setting) == "20000"
