@@ -17,9 +17,12 @@ from pyspark.sql.types import DataType
 from natalytics.functions.columns import named
 from natalytics.operators.skew import Limit
 from natalytics.operators.staging import stage
+from natalytics.session import driver_heap
 
 # The bits that one filter may broadcast, in bytes. More keys fill it further, so that it lets more rows through.
 FILTER_BYTES = Limit("spark.natalytics.maxBloomFilterBytes", 128 << 20)
+# The driver holds several copies of a filter while it broadcasts it, and may broadcast several filters at once.
+_HEAP_PER_BYTE = 128
 
 _WORDS = tuple(f"_word{place}" for place in range(8))
 _BLOCK_BYTES, _BYTES_PER_KEY = 8 * len(_WORDS), 2
@@ -50,7 +53,8 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str, count: int) -> BloomFilter:
         """A filter of the rows' non-null keys, sized for ``count`` of them. No key passes through the driver."""
-        size = max(min(count * _BYTES_PER_KEY, FILTER_BYTES.of(rows.sparkSession)) // _BLOCK_BYTES, 1)
+        room = min(FILTER_BYTES.of(rows.sparkSession), driver_heap(rows.sparkSession) // _HEAP_PER_BYTE)
+        size = max(min(count * _BYTES_PER_KEY, room) // _BLOCK_BYTES, 1)
         hashed = rows.where(F.col(key).isNotNull()).select(*named(_hashes(F.col(key), size)))
         words = {word: F.bit_or(bit) for word, bit in _bits().items()}
         blocks = hashed.groupBy(F.col("_block").alias("_number")).agg(*named(words))

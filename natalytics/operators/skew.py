@@ -120,7 +120,13 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", *, census: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    census: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """An inner, left or semi join of ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
 
@@ -129,6 +135,9 @@ def salted_join(
     A lookup that Spark will broadcast needs none of this, so it should be staged. Otherwise the keys are sized now.
     They are taken from ``census``, a frame that is cheap to read and has the same hot keys, or else from ``rows``,
     which are staged first if reading them twice would repeat a shuffle.
+
+    ``strategy`` is a join hint for a lookup that is too large to broadcast. Without one, Spark may still broadcast
+    the few columns that are used, which then fill several times their size on the driver.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"a salted join keeps or drops only rows of its left side, and cannot be {how!r}")
@@ -139,7 +148,7 @@ def salted_join(
     keys = [on] if isinstance(on, str) else on
     salts, count = _salts_of_hot_keys(census, keys)
     if salts is None:
-        return _sized_join(rows, lookup, keys, how, count)
+        return _sized_join(rows, lookup, keys, how, count, strategy)
 
     def with_salts(side: DataFrame) -> DataFrame:
         is_listed = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
@@ -151,15 +160,17 @@ def salted_join(
     spread = hashed.sortWithinPartitions("_hash").withColumn("_salt", F.pmod(turn, "_salts")).drop("_salts", "_hash")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copies = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
-    return _sized_join(spread, copies, [*keys, "_salt"], how, count).drop("_salt")
+    return _sized_join(spread, copies, [*keys, "_salt"], how, count, strategy).drop("_salt")
 
 
-def _sized_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, count: float) -> DataFrame:
+def _sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, count: float, strategy: str | None
+) -> DataFrame:
     """A join of about ``count`` rows, in tasks that do not grow with that number."""
     spark = rows.sparkSession
     if (tasks := tasks_for(spark, count)) > spark.sparkContext.defaultParallelism:
         rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
-    return rows.join(lookup, keys, how)
+    return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how)
 
 
 def _salts_of_hot_keys(census: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, float]:

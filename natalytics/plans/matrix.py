@@ -18,7 +18,7 @@ from natalytics.operators.specification import Specification
 from natalytics.operators.specified import derive_features
 from natalytics.operators.staging import stage
 from natalytics.plans.extracts import with_extracts
-from natalytics.plans.stages import PER_DELIVERY, STAGES
+from natalytics.plans.stages import PER_DELIVERY, STAGES, in_running_order
 from natalytics.session import concurrently, fits_broadcast
 from natalytics.sources.layout import Layout, bucket_count
 from natalytics.study import Study, job
@@ -224,7 +224,9 @@ def compute_stages(
         rows = builders[name](study)
         return STAGES[name].layout(study).stage(rows, name) if is_large else stage(rows, name, study.staging)
 
-    return dict(zip(names, concurrently(study.spark, computed, names), strict=True))
+    order = in_running_order(names)
+    stages = dict(zip(order, concurrently(study.spark, computed, order), strict=True))
+    return {name: stages[name] for name in names}
 
 
 def measurement_columns(study: Study) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from operator import attrgetter
 from typing import Any
@@ -95,7 +96,15 @@ STAGES: dict[str, Stage] = {
     )
 }
 
+_FEEDS = ("flowsheet_meas", "order_results", "mar_admin_info")
 # The stages that read the flowsheet, the lab results or the drug actions.
-FED_STAGES = tuple(
-    name for name, stage in STAGES.items() if {"flowsheet_meas", "order_results", "mar_admin_info"} & {*stage.sources}
-)
+FED_STAGES = tuple(name for name, stage in STAGES.items() if {*_FEEDS} & {*stage.sources})
+
+
+def in_running_order(names: Collection[str]) -> list[str]:
+    """The stages so that a few threads do not all wait for the extract of the same large table.
+
+    One reader of each such table comes first. Its other readers come last, when the extract is likely to be ready.
+    """
+    leaders = {next((name for name in names if feed in STAGES[name].sources), None) for feed in _FEEDS}
+    return sorted(names, key=lambda name: (name not in leaders, name in FED_STAGES))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from natalytics.functions.columns import literal
 from natalytics.operators.codebook import codebook
 from natalytics.operators.rows import count_changes, label_grid, union_all
 from natalytics.plans.extracts import with_extracts
 from natalytics.plans.matrix import MATRIX_KEY, assemble_matrix
-from natalytics.plans.stages import STAGES
+from natalytics.plans.stages import STAGES, in_running_order
 from natalytics.quality.required import warn_of_missing_rules
 from natalytics.session import concurrently
 from natalytics.sources import files
@@ -79,22 +80,33 @@ class StudyRun:
 
     def stages(self) -> dict[str, DataFrame]:
         """The 21 stages as stored, with their buckets. A source that only current stages need is not read."""
-        spark, stale = self.study.spark, [name for name in STAGES if self.table(name).tag != self.tags[name]]
-        if stale:
+        self._refresh_stages()
+        return self._stored_stages()
+
+    def matrix(self, stages: dict[str, DataFrame] | None = None) -> StoredTable:
+        """The wide table, assembled from the stored stages alone. They are not opened while it is current."""
+        if not stages:
+            self._refresh_stages()
+
+        def assembled() -> DataFrame:
+            return assemble_matrix(stages or self._stored_stages(), self.study.site)
+
+        return self.refresh(MATRIX, self.tags[MATRIX], assembled, Layout(MATRIX_KEY))
+
+    def _refresh_stages(self) -> None:
+        if stale := [name for name in STAGES if self.table(name).tag != self.tags[name]]:
             study = with_extracts(self.study)
 
             def redo(name: str) -> None:
                 self.refresh(name, self.tags[name], lambda: STAGES[name].on(study), STAGES[name].layout(study))
 
-            concurrently(spark, redo, stale)
+            concurrently(study.spark, redo, in_running_order(stale))
+
+    def _stored_stages(self) -> dict[str, DataFrame]:
+        spark = self.study.spark
         stored = concurrently(spark, lambda name: read_folder(spark, self.table(name).folder), STAGES)
         return dict(zip(STAGES, stored, strict=True))
 
-    def matrix(self, stages: dict[str, DataFrame] | None = None) -> StoredTable:
-        """The wide table, assembled from the stored stages alone."""
-        stages, site = stages or self.stages(), self.study.site
-        return self.refresh(MATRIX, self.tags[MATRIX], lambda: assemble_matrix(stages, site), Layout(MATRIX_KEY))
-
 
 def run_study(study: Study, output: str) -> dict[str, DataFrame]:
     """Store each stage as the table ``<output>/<stage>`` and return the tables as stored; see `StudyRun`."""
@@ -125,17 +137,22 @@ def study_dataset_run(study: Study, *, output: str | None = None) -> DataFrame:
     return run.refresh(CODEBOOK, run.tags[CODEBOOK], lambda: codebook(wide.read(), ["csn"]), Layout()).read()
 
 
-def _changes(spark: SparkSession, table: StoredTable, earlier_version: str | None) -> dict[str, object]:
-    """What has become of a table since one of its versions, each of which is the name of a subfolder."""
+def _row_counts(spark: SparkSession, tables: Mapping[str, StoredTable]) -> dict[str, int]:
+    """The number of rows in each table as stored, from one query that reads no column."""
+    reader = spark.read.schema(StructType())
+    rows = (reader.parquet(table.folder).select(F.lit(name).alias("table")) for name, table in tables.items())
+    return dict.fromkeys(tables, 0) | dict(union_all(*rows).groupBy("table").count().collect())
+
+
+def _changes(spark: SparkSession, table: StoredTable, size: int, earlier_version: str | None) -> dict[str, object]:
+    """What has become of a table of ``size`` rows since one of its versions, each of which names a subfolder."""
     folder, earlier_folder = table.folder, f"{table.path}/{earlier_version}"
-    rows = spark.read.parquet(folder)
-    size = rows.count()
     if folder == earlier_folder:
         added, removed = 0, 0
     elif earlier_version is None:
         added, removed = size, 0
     elif files.exists(spark, earlier_folder):
-        added, removed = count_changes(spark.read.parquet(earlier_folder), rows)
+        added, removed = count_changes(spark.read.parquet(earlier_folder), spark.read.parquet(folder))
     else:
         added = removed = None
     figures = {"row_count": size, "rows_added": added, "rows_removed": removed}
@@ -157,10 +174,12 @@ def study_selective_rerun(study: Study, *, output: str | None = None) -> DataFra
     versions = {}
     if last_run:
         versions = dict(log.read().where(F.col("run_no") == last_run).select("stage", "version").collect())
+    tables = {name: run.table(name) for name in (*STAGES, MATRIX)}
+    sizes = _row_counts(spark, tables)
 
     def line(name: str) -> dict[str, object]:
-        return {"run_no": last_run + 1, "stage": name} | _changes(spark, run.table(name), versions.get(name))
+        return {"run_no": last_run + 1, "stage": name} | _changes(spark, tables[name], sizes[name], versions.get(name))
 
-    lines = literal(concurrently(spark, line, [*STAGES, MATRIX]), _REPORT_SCHEMA)
+    lines = literal(concurrently(spark, line, tables), _REPORT_SCHEMA)
     log.add(spark.range(1, numPartitions=1).select(F.inline(lines)), str(last_run + 1))
     return log.read()

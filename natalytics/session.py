@@ -36,7 +36,8 @@ _SIZE_SETTINGS = {
 # The JVM only interprets methods of over 8,000 bytes. With this limit, Spark runs such a step in smaller pieces.
 _CODE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-_CONCURRENT_JOBS = 24
+# Every running job keeps its plans, generated code, threads and broadcasts on the driver.
+_HEAP_PER_JOB, _LEAST_JOBS, _MOST_JOBS = 256 << 20, 2, 24
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -82,6 +83,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def driver_heap(spark: SparkSession) -> int:
+    """The bytes to which the heap of Spark's driver may grow."""
+    return spark._jvm.Runtime.getRuntime().maxMemory()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
@@ -103,10 +109,11 @@ def needs_shuffle(rows: DataFrame) -> bool:
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``work`` on each item from its own thread, so that their Spark jobs share the cluster.
+    """Call ``work`` on the items from several threads, so that their Spark jobs share the cluster.
 
-    Threads inherit the caller's job group and scheduler pool. Results keep the order of ``items``.
+    As many run at once as the driver's heap has room for. Threads inherit the caller's job group and scheduler
+    pool. Results keep the order of ``items``.
     """
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(max(driver_heap(spark) // _HEAP_PER_JOB, _LEAST_JOBS), _MOST_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from copy import copy
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import AtomicType
@@ -15,6 +15,9 @@ from pyspark.sql.types import AtomicType
 from natalytics.session import concurrently
 from natalytics.sources.schemas import SCHEMAS, declared_types
 
+# The digest of an empty listing.
+NO_FILES = "0_None"
+
 
 class SourceError(ValueError):
     """A source table is missing, does not have the declared columns, or cannot be read as a feed."""
@@ -28,6 +31,12 @@ def content_digest(rows: DataFrame) -> str:
     return f"{count}_{total}"
 
 
+def listing_digest() -> Column:
+    """The aggregate that digests a `Source.listing`."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modified"))
+    return F.coalesce(F.concat(F.count("*").cast("string"), F.lit("_"), digest.cast("string")), F.lit(NO_FILES))
+
+
 def file_feeds(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of streams in which every file arrives once, and a backlog in batches of so many files."""
     # By default a stream skips a file that is a week older than the newest, even if it only just came.
@@ -77,8 +86,7 @@ class Source(Mapping[str, DataFrame]):
         listing = self.listing(names)
         if listing is None:
             return sha256(repr(self.reopened().versions(names)).encode()).hexdigest()[:32]
-        count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
-        return f"{count}_{digest}"
+        return listing.agg(listing_digest()).first()[0]
 
     def reopened(self) -> Source:
         """The same source, with none of its tables opened yet."""

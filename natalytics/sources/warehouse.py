@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalytics.session import concurrently
+from natalytics.operators.rows import union_all
 from natalytics.sources import files
 from natalytics.sources.schemas import SCHEMAS
-from natalytics.sources.source import Source, file_feeds
+from natalytics.sources.source import NO_FILES, Source, file_feeds, listing_digest
 
 
 class Warehouse(Source):
@@ -42,9 +42,10 @@ class Warehouse(Source):
         return dict(self.spark.read.parquet(path).dtypes) if files.exists(self.spark, path) else None
 
     def versions(self, names: Iterable[str]) -> dict[str, str]:
-        """The `fingerprint` of each table."""
-        names = list(names)
-        return dict(zip(names, concurrently(self.spark, lambda name: self.fingerprint([name]), names), strict=True))
+        """The `fingerprint` of each table, all from one query."""
+        listings = {name: self.listing([name]).withColumn("table", F.lit(name)) for name in names}
+        digests = union_all(*listings.values()).groupBy("table").agg(listing_digest()).collect() if listings else []
+        return dict.fromkeys(listings, NO_FILES) | dict(digests)
 
     def listing(self, names: Iterable[str]) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
