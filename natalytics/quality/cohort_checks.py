@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ _PLAUSIBLE_GESTATION_DAYS = (140, 308)
 
 # What a delivery's rows hold in a column. Rows that disagree cannot all be null.
 _EMPTY, _CONSTANT, _VARYING = 0, 1, 2
+_MASK_BITS = 16
 
 
 @job
@@ -86,23 +89,29 @@ def profile_matrix(matrix: DataFrame) -> DataFrame:
         agree = (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
         return classify({_EMPTY: F.count(name) == 0, _CONSTANT: agree}, _VARYING)
 
-    # Most columns cannot differ within a delivery, so only whether they are filled is shuffled.
+    # Most columns cannot differ within a delivery, so only a bit for whether they are filled is sorted or shuffled.
+    bits = {name: (f"_mask{place // _MASK_BITS}", 1 << place % _MASK_BITS) for place, name in enumerate(constant)}
+    masks = defaultdict(lambda: F.lit(0))
+    for name, (mask, bit) in bits.items():
+        masks[mask] = masks[mask].bitwiseOR(F.when(F.isnotnull(name), bit).otherwise(0))
     month = F.coalesce(month_label("delivery_time"), F.lit("unknown")).alias("delivery_month")
-    filled = F.array(*(F.isnotnull(name) for name in constant)).cast("array<int>").alias("constant")
-    deliveries = matrix.select("csn", month, filled, *REPEATING_COLUMNS).groupBy("csn", "delivery_month", "constant")
-    states = deliveries.agg(F.array(*(state(name) for name in REPEATING_COLUMNS)).alias("repeating")).select(
-        "delivery_month", F.posexplode(F.concat("constant", "repeating")).alias("place", "state")
-    )
-    has_value = F.count_if(F.col("state") != _EMPTY)
-    figures = {
-        "deliveries": F.count("*"),
-        "filled": has_value,
-        "filled_share": ratio(has_value, F.count("*")),
-        "varying_deliveries": F.count_if(F.col("state") == _VARYING),
-    }
-    column_name = F.get(F.lit([*constant, *REPEATING_COLUMNS]), "place").alias("column_name")
-    profile = states.groupBy("place", "delivery_month").agg(*named(figures))
-    return profile.select(column_name, "delivery_month", *figures)
+    rows = matrix.select("csn", month, *named(masks), *REPEATING_COLUMNS)
+    states = rows.groupBy("csn", "delivery_month", *masks).agg(*(state(name).alias(name) for name in REPEATING_COLUMNS))
+
+    def line(name: str) -> Column:
+        if name in bits:
+            mask, bit = bits[name]
+            filled, varying = F.count_if(F.col(mask).bitwiseAND(bit) != 0), F.lit(0).cast("long")
+        else:
+            filled, varying = F.count_if(F.col(name) != _EMPTY), F.count_if(F.col(name) == _VARYING)
+        return F.struct(*named({"column_name": F.lit(name), "filled": filled, "varying_deliveries": varying}))
+
+    # The columns become rows only once the deliveries are counted.
+    lines = F.array(*map(line, [*constant, *REPEATING_COLUMNS]))
+    months = states.groupBy("delivery_month").agg(F.count("*").alias("deliveries"), lines.alias("lines"))
+    profile = months.select("delivery_month", "deliveries", F.inline("lines"))
+    share = ratio("filled", "deliveries").alias("filled_share")
+    return profile.select("column_name", "delivery_month", "deliveries", "filled", share, "varying_deliveries")
 
 
 @job
