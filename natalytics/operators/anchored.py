@@ -166,7 +166,7 @@ class Anchors:
     ) -> DataFrame:
         if self.crowded is not None:
             anchors = self.crowded.light(anchors)
-        pairs = salted_join(events, anchors, self.entity)
+        pairs = salted_join(events, anchors, self.entity, strategy="shuffle_hash")
         return pairs.where(known).groupBy(*anchors.columns, *by).agg(*named(aggregates))
 
     def from_timeline(

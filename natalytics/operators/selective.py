@@ -77,7 +77,7 @@ class KeyFilter:
             return facts.join(self.rows, self.key)
         rows, _, bloom = self._prepare()
         facts = facts.where(self.in_range(self.key)) if bloom is None else self.sift(facts)
-        return salted_join(facts, rows, self.key, census=facts, strategy="merge")
+        return salted_join(facts, rows, self.key, census=facts, strategy="shuffle_hash")
 
     def _prepare(self) -> _Prepared:
         with self._lock:

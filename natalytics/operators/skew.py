@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalytics.operators.staging import stage
-from natalytics.session import fits_broadcast, needs_shuffle, shuffle_partitions
+from natalytics.session import fits_broadcast, fits_hash_tables, has_fixed_order, needs_shuffle, shuffle_partitions
 
 # A key at the limit shows up about this often in the census, which sizes it to within about 10 %.
 _CENSUS_HITS = 100
@@ -137,7 +137,9 @@ def salted_join(
     which are staged first if reading them twice would repeat a shuffle.
 
     ``strategy`` is a join hint for a lookup that is too large to broadcast. Without one, Spark may still broadcast
-    the few columns that are used, which then fill several times their size on the driver.
+    the few columns that are used, which then fill several times their size on the driver. 'shuffle_hash' spares the
+    tasks from holding and sorting their rows. It is for a lookup without any hot key, and gives way to 'merge' if a
+    task's share of the lookup is large.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"a salted join keeps or drops only rows of its left side, and cannot be {how!r}")
@@ -147,6 +149,8 @@ def salted_join(
         rows = census = stage(rows, "unsalted") if needs_shuffle(rows) else rows
     keys = [on] if isinstance(on, str) else on
     salts, count = _salts_of_hot_keys(census, keys)
+    if strategy == "shuffle_hash" and not fits_hash_tables(lookup, _join_tasks(rows.sparkSession, count)):
+        strategy = "merge"
     if salts is None:
         return _sized_join(rows, lookup, keys, how, count, strategy)
 
@@ -155,14 +159,23 @@ def salted_join(
         return side.join(salts, is_listed, "left").fillna({"_salts": 1}).drop(*(f"_hot_{key}" for key in keys))
 
     # A task that is run again may get its rows in another order, and must still give each the same salt.
-    hashed = with_salts(rows).withColumn("_hash", F.when(F.col("_salts") > 1, F.xxhash64("*")))
+    ordered = with_salts(rows)
+    if not has_fixed_order(rows):
+        hashed = ordered.withColumn("_hash", F.when(F.col("_salts") > 1, F.xxhash64("*")))
+        ordered = hashed.sortWithinPartitions("_hash")
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    spread = hashed.sortWithinPartitions("_hash").withColumn("_salt", F.pmod(turn, "_salts")).drop("_salts", "_hash")
+    spread = ordered.withColumn("_salt", F.pmod(turn, "_salts")).drop("_salts", "_hash")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copies = with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
     return _sized_join(spread, copies, [*keys, "_salt"], how, count, strategy).drop("_salt")
 
 
+def _join_tasks(spark: SparkSession, count: float) -> int:
+    """The fewest tasks that a `_sized_join` of ``count`` rows runs in, unless it is tiny."""
+    tasks = tasks_for(spark, count)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else min(tasks, shuffle_partitions(spark))
+
+
 def _sized_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, count: float, strategy: str | None
 ) -> DataFrame:

@@ -172,7 +172,7 @@ class _Meeting:
 
     def _from_pairs(self, timed: DataFrame, points: DataFrame) -> DataFrame:
         at, windows = F.col(_AT), {feature.window: None for figure in self.figures for feature in figure.features}
-        pairs = salted_join(points, timed, self.on)
+        pairs = salted_join(points, timed, self.on, strategy="shuffle_hash")
         if None not in windows:
             pairs = pairs.where(any_of(window.in_steps().holds(F.col("_when"), at) for window in windows))
         masked = {}

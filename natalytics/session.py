@@ -36,6 +36,9 @@ _SIZE_SETTINGS = {
 # The JVM only interprets methods of over 8,000 bytes. With this limit, Spark runs such a step in smaller pieces.
 _CODE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A join's hash table cannot spill to disk.
+_HASHED_BYTES_PER_TASK = 64 << 20
+
 # Every running job keeps its plans, generated code, threads and broadcasts on the driver.
 _HEAP_PER_JOB, _LEAST_JOBS, _MOST_JOBS = 256 << 20, 2, 24
 
@@ -97,6 +100,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_hash_tables(rows: DataFrame, tasks: int) -> bool:
+    """Whether so many tasks can each hold an even share of the rows in memory. Nothing is read."""
+    return _estimated_bytes(rows) <= tasks * _HASHED_BYTES_PER_TASK
+
+
 def is_small_on_disk(rows: DataFrame) -> bool:
     """Whether the rows would pass `fits_broadcast` by their compressed size. Nothing is read."""
     spark = rows.sparkSession
@@ -108,6 +116,13 @@ def needs_shuffle(rows: DataFrame) -> bool:
     return re.search(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()) is not None
 
 
+def has_fixed_order(rows: DataFrame) -> bool:
+    """Whether the rows come from Parquet files without a shuffle, so that a repeated task sees them in one order."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    is_scanned = all(leaves.apply(place).nodeName().startswith("Scan parquet") for place in range(leaves.size()))
+    return is_scanned and not needs_shuffle(rows)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` on the items from several threads, so that their Spark jobs share the cluster.
 
