@@ -8,7 +8,8 @@ holds on a null. An example: ``{"any": [{"name": {"prefix": "red"}}, {"kind": "p
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import Any
 
@@ -63,3 +64,20 @@ def matches(match: Match, column: Callable[[str], Column] = F.col) -> Column:
         else:
             conditions.extend(TESTS[test](column(name), argument) for test, argument in _tests(wanted).items())
     return reduce(operator.and_, conditions) if conditions else F.lit(True)
+
+
+def matches_any(alternatives: Iterable[Match]) -> Column:
+    """True where one of the matches holds. Those that only seek texts in the same array share one test of it.
+
+    A test for each would make the generated code of a step with dozens of features too long to be compiled.
+    """
+    sought, others = defaultdict(list), []
+    for match in alternatives:
+        name = next(iter(match), _ANY)
+        is_plain = len(match) == 1 and name != _ANY and list(_tests(match[name])) == ["has"]
+        elements = _listed(match[name]["has"]) if is_plain else []
+        if elements and all(isinstance(element, str) for element in elements):
+            sought[name] += elements
+        else:
+            others.append(matches(match))
+    return any_of([*(F.arrays_overlap(name, F.lit(texts)) for name, texts in sought.items()), *others])

@@ -14,6 +14,9 @@ from natalytics.functions.numbers import number, split_pair
 
 NumberReader = Callable[[ColumnOrName], Column]
 
+_ROW_FIGURES = {"first_text": first_row, "last_text": last_row}
+_NUMBER_FIGURES = {"min_number": F.min, "max_number": F.max}
+
 
 class Pick(NamedTuple):
     """One figure of `summarize_values` for one code."""
@@ -73,12 +76,20 @@ def pivot_measures(
     picks: Mapping[str, Pick],
     read: NumberReader = number,
 ) -> DataFrame:
-    """One row per key that has any of the picked codes, with one column per pick."""
+    """One row per key that has any of the picked codes, with one column per pick.
+
+    All picks come from one aggregate, so an input partition sends one row per key, whatever the number of codes.
+    """
+
+    def picked(pick: Pick) -> Column:
+        is_own = F.col(code) == pick.code
+        if pick.figure in _ROW_FIGURES:
+            return _ROW_FIGURES[pick.figure](order, text, where=is_own)[text]
+        return _NUMBER_FIGURES[pick.figure](F.when(is_own, F.col("_number")))
+
     wanted = rows.where(F.col(code).isin(*sorted({pick.code for pick in picks.values()})))
-    figures = F.struct(*sorted({pick.figure for pick in picks.values()}))
-    wide = gather_by_code(summarize_values(wanted, [*keys, code], text, order, read), keys, code, figures, "_codes")
-    codes = F.col("_codes")
-    return wide.select(*keys, *(codes[pick.code][pick.figure].alias(name) for name, pick in picks.items()))
+    columns = {name: picked(pick) for name, pick in picks.items()}
+    return wanted.withColumn("_number", read(text)).groupBy(*keys).agg(*named(columns))
 
 
 def count_distinct_by_code(

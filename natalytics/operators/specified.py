@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalytics.functions.columns import any_of, flag, named
-from natalytics.functions.matching import matches
+from natalytics.functions.matching import matches, matches_any
 from natalytics.operators.anchored import Anchors, Measure, highest, lowest, total
 from natalytics.operators.intervals import tile_intervals
 from natalytics.operators.rows import union_all
@@ -98,7 +98,7 @@ def _figures(features: Sequence[Feature], time: str) -> Iterator[_Figure]:
         (reduction, window), value = _needs(alike[0]), alike[0].value or F.lit(0)
         ties = {f"tie{place}": column for place, column in enumerate(alike[0].ties)}
         event = F.struct(*named({"time": time, **ties, "value": value}))
-        share = F.when(any_of(matches(feature.match) for feature in alike), reduction.share(event))
+        share = F.when(matches_any(feature.match for feature in alike), reduction.share(event))
         yield _Figure(f"_figure{number}", share, reduction, window, alike)
 
 
