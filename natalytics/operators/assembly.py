@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark generates no joint code for steps on rows with more columns than this.
+_MOST_LOOSE_COLUMNS = 100
+
 
 def presence(related: DataFrame, key: str, name: str) -> DataFrame:
     """A block with ``name`` = 1 for each key that occurs in ``related``, however often."""
     return related.select(key).distinct().withColumn(name, F.lit(1))
 
 
+def _join_all(spine: DataFrame, key: str, blocks: Iterable[DataFrame]) -> DataFrame:
+    for block in blocks:
+        spine = spine.join(block, key, "left")
+    return spine
+
+
+def _join_packed(spine: DataFrame, key: str, blocks: Sequence[DataFrame]) -> DataFrame:
+    """`_join_all` with each frame's columns in one struct, which a join copies whole and not value by value."""
+    frames = {f"_packed{place}": frame for place, frame in enumerate((spine, *blocks))}
+    packed = (frame.select(key, F.struct(*frame.drop(key).columns).alias(name)) for name, frame in frames.items())
+    return _join_all(next(packed), key, packed).select(key, *(f"{name}.*" for name in frames))
+
+
 def assemble(spine: DataFrame, key: str, blocks: Sequence[DataFrame], zero_fill: Sequence[str] = ()) -> DataFrame:
     """Left-join the blocks to the spine by ``key``; the columns ``zero_fill`` get 0 instead of null.
 
@@ -25,8 +41,8 @@ def assemble(spine: DataFrame, key: str, blocks: Sequence[DataFrame], zero_fill:
     if clashes:
         raise ValueError(f"these columns come from more than one block: {', '.join(clashes)}")
     # Each join copies the row built so far, so the wide blocks come last.
-    for block in sorted(blocks, key=lambda block: len(block.columns)):
-        spine = spine.join(block, key, "left")
+    blocks = sorted(blocks, key=lambda block: len(block.columns))
+    spine = _join_packed(spine, key, blocks) if len(names) >= _MOST_LOOSE_COLUMNS else _join_all(spine, key, blocks)
     return spine.fillna(0, subset=list(zero_fill)) if zero_fill else spine
 
 

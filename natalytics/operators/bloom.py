@@ -6,7 +6,6 @@ in a thousand finds all its bits set. Its size does not depend on how wide the k
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,14 +31,19 @@ def _hashes(key: Column, size: int) -> dict[str, Column]:
     return {"_block": F.pmod(F.xxhash64(key), F.lit(size)), "_bits": F.xxhash64(key, F.lit(1))}
 
 
+def _places() -> dict[str, Column]:
+    """Which bit a key has in each word of its block; every six bits of its hash choose one."""
+    return {word: F.shiftright("_bits", 6 * place).bitwiseAND(63).cast("int") for place, word in enumerate(_WORDS)}
+
+
 def _bits() -> dict[str, Column]:
-    """The bit that a key has in each word of its block; every six bits of its hash choose one."""
-    places = (F.shiftright("_bits", 6 * place).bitwiseAND(63).cast("int") for place in range(len(_WORDS)))
-    return {word: F.call_function("shiftleft", F.lit(1).cast("long"), place) for word, place in zip(_WORDS, places)}
+    return {word: F.call_function("shiftleft", F.lit(1).cast("long"), place) for word, place in _places().items()}
 
 
 def _all_bits_set() -> Column:
-    return reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
+    # One comparison for all words keeps the generated code of a scan with two filters short enough to be compiled.
+    shifted = (F.call_function("shiftright", F.col(word), place) for word, place in _places().items())
+    return reduce(lambda found, word: found.bitwiseAND(word), shifted).bitwiseAND(1) == 1
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from threading import Lock
 
@@ -21,7 +21,8 @@ from natalytics.study import Study
 def chart_extract(study: Study) -> DataFrame:
     """The mothers' body measures from anywhere, the delivery stays' volumes, and other items up to the births.
 
-    The flowsheet is read once and nothing is shuffled, so a few rows of other patients may stay in.
+    The flowsheet is read once and nothing is shuffled, so a few rows of other patients may stay in. Only the body
+    measures keep their ``pat_id``; all other rows belong to the patient of their stay.
     """
     items = study.site.chart
     checklist = (question.item for question in study.site.checklist.questions.values())
@@ -31,6 +32,7 @@ def chart_extract(study: Study) -> DataFrame:
     of_mother = is_item(items.height, items.weight, items.bmi) & study.until_admissions("entry_time").holds
     routes = [Route(of_stay, "pat_enc_csn_id", study.stays), Route(of_mother, "pat_id", study.mothers)]
     rows, births = sift_any(study["flowsheet_meas"], routes), study.deliveries.select("csn", "delivery_time")
+    rows = rows.withColumn("pat_id", F.when(of_mother, F.col("pat_id")))
     if not fits_broadcast(births):
         return rows
     # Where it costs no shuffle, what was charted after each stay's own birth goes as well.
@@ -54,8 +56,8 @@ EXTRACTED = {name: name for name in _EXTRACTS} | {"order_results": MOTHERS_RESUL
 class _Extracts(Mapping[str, DataFrame]):
     """Stages an extract when it is first asked for, so that stages which need none do not wait."""
 
-    def __init__(self, study: Study) -> None:
-        self._study = study
+    def __init__(self, study: Study, unused: Sequence[str]) -> None:
+        self._study, self._unused = study, unused
         self._locks = {name: Lock() for name in _EXTRACTS}
         self._staged: dict[str, DataFrame] = {}
 
@@ -63,7 +65,7 @@ class _Extracts(Mapping[str, DataFrame]):
         name = EXTRACTED[table]
         with self._locks[name]:
             if name not in self._staged:
-                self._staged[name] = stage(_EXTRACTS[name](self._study), name, self._study.staging)
+                self._staged[name] = stage(_EXTRACTS[name](self._study).drop(*self._unused), name, self._study.staging)
         return self._staged[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -73,9 +75,10 @@ class _Extracts(Mapping[str, DataFrame]):
         return len(EXTRACTED)
 
 
-def with_extracts(study: Study) -> Study:
+def with_extracts(study: Study, *, load_times: bool = False) -> Study:
     """The study with its flowsheet, lab results and drug actions cut down to the rows that the 21 stages use.
 
-    The stages give the same results on it. Other jobs may need rows that it lacks.
+    The stages give the same results on it. Other jobs may need rows that it lacks. No stage reads ``load_time``, so
+    that column is kept only with ``load_times``.
     """
-    return study.with_facts(_Extracts(study))
+    return study.with_facts(_Extracts(study, unused=() if load_times else ("load_time",)))

@@ -57,7 +57,7 @@ def data_freeze_changes(
     and share the other stages and one reading of those three tables. A value was 'filled', 'cleared' or 'changed';
     numbers count as equal within a millionth. The table ``<output>/frozen`` also has the ``freeze_time``.
     """
-    now = with_extracts(study)
+    now = with_extracts(study, load_times=True)
     stages = compute_stages(now)
     then = now.with_facts({name: now[name].where(F.col("load_time") < moment(freeze)) for name in EXTRACTED})
     frozen = assemble_matrix(stages | compute_stages(then, FED_STAGES), study.site, single_row=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from natalytics.config import Site
 from natalytics.functions.aggregates import first_row
 from natalytics.functions.columns import named
+from natalytics.functions.matching import tests_in
 from natalytics.functions.numbers import is_number, number
 from natalytics.operators.assembly import assemble, presence
 from natalytics.operators.rows import spread_over_cores
@@ -131,6 +132,12 @@ _DERIVED = _BODY_MEASURES | {
     "gbs": {"match": {"any": [{"dx_gbs": 1}, {"lab_gbs": 1}]}},
     "invasive_placentation": {"match": {"checklist_placenta_accreta": {"at_least": 1}}},
 }
+# The columns that the table shows, or derives others from.
+_USED = {
+    *COLUMNS,
+    *(name for how in _DERIVED.values() for name in how.get("first_of", ())),
+    *(name for how in _DERIVED.values() for name, _ in tests_in(how.get("match", {}))),
+}
 
 
 def _block(name: str, rows: DataFrame) -> DataFrame:
@@ -200,6 +207,7 @@ def assemble_matrix(
         # The cohort is narrow but its rows are about to become wide and many, so all cores get a share.
         spine = spread_over_cores(spine, "csn")
     blocks += [_block(name, stages[name]) for name in _SINGLE_ROW_STAGES]
+    spine, *blocks = (rows.drop(*set(rows.columns) - _USED) for rows in (spine, *blocks))
     if buckets:
         # A block of flags is tiny on disk however many deliveries it has, so its size is no guide.
         blocks = [block.hint("merge") for block in blocks]
